@@ -21,11 +21,3 @@ def enclosing_folder(path: Column) -> Column:
 def file_month(path: Column) -> Column:
     """The month that the stem names after its last underscore, or null."""
     return parse_date(F.concat(F.substring_index(file_stem(path), "_", -1), F.lit("-01")))
-
-
-def path_below(folder_path: str) -> Column:
-    """The path of the file that a row was read from, relative to a folder above it."""
-    encoded = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(//[^/]*)?", "")
-    # url_decode reads a plus sign as a space, which is not what it means in a path.
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(folder_path.rstrip("/")) + 2))

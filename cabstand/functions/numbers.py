@@ -37,10 +37,12 @@ def parse_non_finite(text: Column) -> Column:
 
 def parse_bigint(text: Column) -> Column:
     """A decimal number cut toward zero; null for any other text and if it does not fit."""
-    number = text.try_cast("double")
+    whole, number = text.try_cast("bigint"), text.try_cast("double")
     truncated = F.when(F.abs(number) < _BIGINT_LIMIT, number.try_cast("bigint"))
-    # Plain integers skip the detour through double, which holds only 53 bits.
-    return F.when(text.rlike(_DECIMAL), F.coalesce(text.try_cast("bigint"), truncated))
+    # Plain integers skip the regular expression, and the detour through double with its 53 bits.
+    return F.when(whole.cast("string") == text, whole).when(
+        text.rlike(_DECIMAL), F.coalesce(whole, truncated)
+    )
 
 
 def or_zero(number: Column | str) -> Column:

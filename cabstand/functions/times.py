@@ -12,7 +12,8 @@ from datetime import date, datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+_TIME_LAYOUT = "yyyy-MM-dd HH:mm:ss"
+_SEPARATORS = {at: mark for at, mark in enumerate(_TIME_LAYOUT, start=1) if not mark.isalpha()}
 
 
 def wall_clock(moment: date | datetime) -> Column:
@@ -27,12 +28,21 @@ def utc_now() -> datetime:
 
 def parse_time(text: Column) -> Column:
     """Read exactly ``yyyy-MM-dd HH:mm:ss``; null for other text and for impossible times."""
-    return F.when(text.rlike(rf"\A{_DATE} \d\d:\d\d:\d\d\z"), text.try_cast("timestamp_ntz"))
+    # The cast checks digits and calendar but accepts other layouts. These tests rule those out,
+    # and the year 0, at a fraction of the cost of a regular expression.
+    separators = F.concat(*[F.substring(text, at, 1) for at in _SEPARATORS])
+    has_layout = (
+        (F.octet_length(text) == len(_TIME_LAYOUT))
+        & (separators == "".join(_SEPARATORS.values()))
+        & F.substring(text, len(_TIME_LAYOUT), 1).between("0", "9")
+        & (text >= "0001")
+    )
+    return F.when(has_layout, text.try_cast("timestamp_ntz"))
 
 
 def parse_date(text: Column) -> Column:
     """Read exactly ``yyyy-MM-dd``; null for other text and for impossible dates."""
-    return F.when(text.rlike(rf"\A{_DATE}\z"), text.try_cast("date"))
+    return F.when(text.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d\z"), text.try_cast("date"))
 
 
 def format_time(name: str) -> Column:
@@ -42,8 +52,8 @@ def format_time(name: str) -> Column:
 
 def whole_seconds(name: str) -> Column:
     """The time without its fraction of a second."""
-    fraction = F.extract(F.lit("second"), name) % 1
-    return F.col(name) - F.make_dt_interval(secs=fraction)
+    midnight = day_of(name).cast("timestamp_ntz")
+    return midnight + (F.col(name) - midnight).cast("bigint").cast("interval second")
 
 
 def day_of(name: str) -> Column:
@@ -57,9 +67,11 @@ def month_of(name: str) -> Column:
 
 
 def on_days(name: str, days: list[date]) -> Column:
-    """Whether a time falls on one of ``days``, with outer bounds that reach the Parquet scan."""
+    """Whether a time or date falls on one of ``days``, with bounds that reach the Parquet scan."""
     if not days:
         return F.lit(False)
     last_moment = datetime.combine(max(days), datetime.max.time())
     inside_bounds = F.col(name).between(wall_clock(min(days)), wall_clock(last_moment))
-    return inside_bounds & day_of(name).isin(days)
+    # As SQL text the list takes one call into the JVM; Column.isin takes several for each date.
+    dates = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return inside_bounds & F.expr(f"CAST(`{name}` AS DATE) IN ({dates})")

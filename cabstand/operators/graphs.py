@@ -1,6 +1,6 @@
 """Graph algorithms as iterated joins. Edges are rows with a ``source`` and a ``target``.
 
-Every iteration is pinned, which keeps plans short and lets the work survive executor loss. Loops
+Iterations are pinned, which keeps plans short and lets the work survive executor loss. Loops
 end on convergence, never on a cap.
 """
 
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from cabstand.functions.numbers import or_zero
 from cabstand.session import pin, pin_and_measure
 
+_STEPS_PER_PIN = 10
+
 
 def _link_to_smallest(edges: DataFrame) -> DataFrame:
     """Add to each edge the ``smallest`` of its source and all that source's targets."""
@@ -59,39 +61,49 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Per ``node``: ``weight_out``, ``weight_in`` and its PageRank ``score`` by edge ``weight``.
 
-    Nodes without outgoing edges share their score among all nodes. The iteration ends when the
-    scores together change by less than ``tolerance``.
+    Jumps, and all moves out of dead ends, go through one extra node that leads to all others.
+    That leaves the proportions of the scores as they are and makes each step a single join.
+    The iteration ends when one step changes the scores together by less than ``tolerance``.
     """
     edges = pin(edges)
-    weight, zero, score = F.col("weight"), F.lit(0), F.col("score")
-    is_dead_end = F.col("weight_out") == 0
+    weight, zero, node = F.col("weight"), F.lit(0), F.col("node")
     nodes, counts = pin_and_measure(
         edges.select(F.col("source").alias("node"), weight.alias("out"), zero.alias("in"))
         .union(edges.select("target", zero, weight))
-        .groupBy("node")
+        .groupBy(node)
         .agg(F.sum("out").alias("weight_out"), F.sum("in").alias("weight_in")),
         nodes=F.count("*"),
-        dead_ends=F.count_if(is_dead_end),
     )
+    # A state is an array of the node, or empty for the extra one, which so needs no spare id.
+    here, extra = F.array(node), F.slice(F.array(node), 1, 0)
     even_share = 1 / max(counts["nodes"], 1)
-    scores = nodes.withColumn("score", F.lit(even_share))
-    state = {"stranded": counts["dead_ends"] * even_share, "change": 1.0}
-    while state["change"] >= tolerance:
-        inflows = (
-            edges.join(scores, F.col("source") == F.col("node"))
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(score * weight / F.col("weight_out")).alias("inflow"))
-        )
-        base = (1 - damping + damping * state["stranded"]) * even_share
-        updated = or_zero("inflow") * damping + base
-        scores, state = pin_and_measure(
-            scores.join(inflows, "node", "left").select(
-                *nodes.columns, updated.alias("score"), score.alias("previous")
-            ),
-            stranded=or_zero(F.sum(F.when(is_dead_end, score))),
-            change=or_zero(F.sum(F.abs(score - F.col("previous")))),
+    moves = pin(
+        edges.join(nodes, F.col("source") == node)
+        .select(here, F.array("target"), weight / F.col("weight_out") * damping)
+        .union(nodes.select(here, extra, 1 - F.signum("weight_out") * damping))
+        .union(nodes.select(extra, here, F.lit(even_share / 2)))
+        # Staying half of the time keeps the scores from swinging between it and the dead ends.
+        .union(nodes.select(extra, extra, F.lit(even_share / 2)))
+        .toDF("state", "next_state", "chance")
+    )
+
+    def step(scores: DataFrame) -> DataFrame:
+        return (
+            moves.join(scores.hint("shuffle_hash"), "state")
+            .groupBy(F.col("next_state").alias("state"))
+            .agg(F.sum(F.col("score") * F.col("chance")).alias("score"))
         )
-    return scores.drop("previous")
+
+    scores, change = nodes.select(here.alias("state"), F.lit(even_share).alias("score")), 1.0
+    while change >= tolerance:
+        for _ in range(_STEPS_PER_PIN):
+            scores = step(scores)
+        of_nodes = F.sum(F.col("score") * F.size("state"))
+        scores, totals = pin_and_measure(scores, of_nodes=of_nodes)
+        compared = scores.join(step(scores).toDF("state", "next_score"), "state")
+        change = compared.agg(or_zero(F.sum(F.abs(F.col("next_score") - F.col("score"))))).first()[0]
+    score = (F.col("score") / F.lit(totals["of_nodes"])).alias("score")
+    return nodes.join(scores, here == F.col("state")).select(*nodes.columns, score)
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -101,8 +113,11 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     best path of more than n hops starts with a best path of exactly n, so only those are extended.
     """
     best, hops = pin(edges.select("source", "target", "cost", F.lit(1).alias("hops"))), 1
+    cores = edges.sparkSession.sparkContext.defaultParallelism
     while True:
-        heads = best.where(F.col("hops") == hops).toDF("start", "via", "head_cost", "head_hops")
+        # Few rows make much work here, so they are spread by hand, each source to one task.
+        heads = best.where(F.col("hops") == hops).repartition(cores, "source")
+        heads = heads.toDF("start", "via", "head_cost", "head_hops")
         longer = heads.join(best, F.col("via") == F.col("source")).select(
             "start", "target", F.col("head_cost") + F.col("cost"), F.col("hops") + hops
         )

@@ -1,0 +1,51 @@
+"""Dividing rows among the tasks of a partitioned write."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# About 100 MB of trips as Parquet.
+ROWS_PER_TASK = 5_000_000
+
+# Smaller writes still use a few tasks for speed: one per this many rows or folders.
+_SMALL_WRITE_TASKS = 16
+_SMALL_WRITE_ROWS = 100_000
+_SMALL_WRITE_FOLDERS = 16
+
+# A shuffle must cut the files, or the work per task, by more than this factor to be worth it.
+_WORTHWHILE_GAIN = 3
+
+
+def arrange_for_writing(
+    rows: DataFrame, folder: str, order: Sequence[Column | str] = (), always_shuffle: bool = False
+) -> DataFrame:
+    """Give tasks like shares of ``rows`` and few values of ``folder`` each, so files are large.
+
+    A pass over that one column shows how the rows lie. Input that is already grouped, as
+    monthly files or a table being rewritten are, stays where it is. Other input is cut into
+    equal ranges of ``folder`` and ``order``, which splits a hot folder over many tasks.
+    """
+    pieces = rows.select(folder, F.spark_partition_id().alias("_task")).groupBy(folder, "_task")
+    num_rows, files_now, tasks_now, folders = (
+        pieces.count()
+        .agg(F.sum("count"), F.count("*"), *map(F.approx_count_distinct, ("_task", folder)))
+        .first()
+    )
+    if not num_rows:
+        return rows
+    for_speed = max(num_rows / _SMALL_WRITE_ROWS, folders / _SMALL_WRITE_FOLDERS)
+    cores = min(rows.sparkSession.sparkContext.defaultParallelism, _SMALL_WRITE_TASKS)
+    tasks = math.ceil(max(num_rows / ROWS_PER_TASK, min(for_speed, cores)))
+    gain = max(files_now / (tasks + folders), tasks / tasks_now)
+    if gain <= _WORTHWHILE_GAIN and not always_shuffle:
+        return rows
+    # The task that a row comes from breaks ties, so that even copies of one row are split.
+    return (
+        rows.withColumn("_task", F.spark_partition_id())
+        .repartitionByRange(tasks, folder, *order, "_task")
+        .drop("_task")
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from cabstand.functions.numbers import or_zero
+from cabstand.session import pin_and_measure, small_table
 
 BROADCAST_LIMIT_SETTING = "spark.cabstand.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
@@ -17,31 +18,38 @@ _SALTS = 64
 _WORD_BYTES = 8
 
 
+def _fixed_bytes(data_type: DataType) -> int | None:
+    if isinstance(data_type, StructType):
+        sizes = [_fixed_bytes(field.dataType) for field in data_type]
+        return None if None in sizes else sum(sizes, _WORD_BYTES)
+    return None if isinstance(data_type, ArrayType | StringType | BinaryType) else _WORD_BYTES
+
+
 def _bytes_in_memory(value: Column, data_type: DataType) -> Column:
-    word = F.lit(_WORD_BYTES).cast("bigint")
+    if size := _fixed_bytes(data_type):
+        return F.lit(size).cast("bigint")
     if isinstance(data_type, StructType):
-        return sum((_bytes_in_memory(value[f.name], f.dataType) for f in data_type), word)
-    if isinstance(data_type, ArrayType):
-        item_type = data_type.elementType
-        total = F.aggregate(value, word, lambda size, x: size + _bytes_in_memory(x, item_type))
-        return word + or_zero(total)
-    if isinstance(data_type, StringType | BinaryType):
-        return word + or_zero(F.octet_length(value))
-    return word
+        content = sum(_bytes_in_memory(value[field.name], field.dataType) for field in data_type)
+    elif isinstance(data_type, ArrayType):
+        sizes = F.transform(value, lambda item: _bytes_in_memory(item, data_type.elementType))
+        content = F.aggregate(sizes, F.lit(0).cast("bigint"), lambda total, size: total + size)
+    else:
+        content = F.octet_length(value).cast("bigint")
+    return or_zero(content) + _WORD_BYTES
 
 
 class Lookup:
-    """The small side of a join, measured once and then joined as often as needed.
+    """The small side of a join, pinned and measured once and then joined as often as needed.
 
     Within the broadcast limit the large side is not shuffled at all. Beyond it, the join is
     salted, so that a key with a third of all rows is still spread over many tasks.
     """
 
     def __init__(self, rows: DataFrame) -> None:
-        self.rows = rows
         limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
         size = or_zero(F.sum(_bytes_in_memory(F.struct(*rows.columns), rows.schema)))
-        self.is_broadcast = rows.agg(size).first()[0] <= int(limit)
+        self._rows, measured = pin_and_measure(rows, size=size)
+        self.is_broadcast = measured["size"] <= int(limit)
 
     def attach(
         self,
@@ -56,7 +64,7 @@ class Lookup:
         ``keys`` maps each key column of the lookup to its value in a row of ``facts``, and
         ``where`` is a further condition for a match.
         """
-        side = self.rows
+        side = self._rows
         if self.is_broadcast:
             side = F.broadcast(side)
         else:
@@ -70,3 +78,9 @@ class Lookup:
         if where is not None:
             conditions.append(where)
         return facts.join(side, conditions, how).drop("_salt", *hidden.values())
+
+
+def with_position(rows: DataFrame, column: str, texts: Sequence[str], name: str) -> DataFrame:
+    """Add the position of ``column`` in ``texts``: a key that sorts fast and suits any path."""
+    positions = small_table(rows.sparkSession, enumerate(texts), f"{name} int, text string")
+    return Lookup(positions).attach(rows, {"text": F.col(column)})

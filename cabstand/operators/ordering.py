@@ -52,10 +52,10 @@ def with_running_total(
 
 def with_row_number(rows: DataFrame, order: Sequence[str], name: str, ranges: int) -> DataFrame:
     """Number ``rows`` from 1 in ascending ``order``; partitions and their rows are in order too."""
-    # The tie-breaker lets a long run of equal rows span several ranges.
+    # The task that a row comes from breaks ties, so that copies of one row span several ranges.
     keys = [*order, "_tie"]
     ordered = pin(
-        rows.withColumn("_tie", F.monotonically_increasing_id())
+        rows.withColumn("_tie", F.spark_partition_id())
         .repartitionByRange(ranges, *keys)
         .sortWithinPartitions(*keys)
         .drop("_tie")

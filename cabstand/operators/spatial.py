@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.functions.evaluation import computed_once
 from cabstand.functions.geometry import distance_to_edge, encloses, upward_edge
 from cabstand.functions.numbers import nan_to_null
 from cabstand.operators.lookup import Lookup
@@ -22,7 +23,11 @@ _CELLS_ACROSS_A_POLYGON = 12
 
 
 def _cell(coordinate: Column, size: float) -> Column:
-    return F.floor(nan_to_null(coordinate) / size)
+    return F.floor(coordinate / size)
+
+
+def _cell_of(x: str, y: str, size: float) -> dict[str, Column]:
+    return {"cell_x": _cell(nan_to_null(x), size), "cell_y": _cell(nan_to_null(y), size)}
 
 
 def _each_cell(low: Column, high: Column, size: float) -> Column:
@@ -64,14 +69,13 @@ class ShapeIndex:
 
     @cached_property
     def _cells(self) -> Lookup:
-        """Per cell, the polygons that reach into it.
+        """Per cell, the shapes that cover all of it and the polygons whose border crosses it.
 
-        A polygon's ``border`` holds the edges that a ray from the cell to the right can meet. It
-        is null if the polygon covers the whole cell, where points need no test.
+        A crossing polygon comes with the edges that a ray from the cell to the right can meet.
         """
         size, edge, column = self._cell_size, F.col("edge"), F.col("cell_x")
         strips = (
-            self._edges.withColumn("cell_y", _each_cell(edge.y1, edge.y2, size))
+            self._by_grid_row(size)
             .groupBy(*_POLYGON_KEY, "cell_y")
             .agg(
                 F.collect_list(edge).alias("edges"),
@@ -80,28 +84,35 @@ class ShapeIndex:
             )
         )
         centre = [(F.col(name) + 0.5) * size for name in ("cell_x", "cell_y")]
-        border = F.when(F.col("is_crossed"), F.col("edges")).alias("border")
-        cells = (
+        is_crossed, shape = F.col("is_crossed"), F.struct("objectid", "locationid").alias("shape")
+        return Lookup(
             strips.withColumn("cell_x", _each_cell(F.col("left"), F.col("right"), size))
             .withColumn("edges", F.filter("edges", lambda e: _cell(_right(e), size) >= column))
             .withColumn("is_crossed", F.exists("edges", lambda e: _cell(_left(e), size) <= column))
-            .where(F.col("is_crossed") | encloses(F.col("edges"), *centre))
+            .withColumn("is_covered", ~is_crossed & encloses(F.col("edges"), *centre))
             .groupBy("cell_x", "cell_y")
-            .agg(F.collect_list(F.struct("objectid", "locationid", border)).alias("_polygons"))
+            .agg(
+                F.collect_set(F.when(F.col("is_covered"), shape)).alias("_covering"),
+                F.collect_list(F.when(is_crossed, F.struct(shape, "edges"))).alias("_crossing"),
+            )
         )
-        return Lookup(pin(cells))
+
+    def _by_grid_row(self, size: float, margin: float = 0.0) -> DataFrame:
+        """Each edge in every row of cells near it. Grouping within rows needs no more shuffles."""
+        edge, cores = F.col("edge"), self._edges.sparkSession.sparkContext.defaultParallelism
+        rows = _each_cell(edge.y1 - margin, edge.y2 + margin, size)
+        return self._edges.withColumn("cell_y", rows).repartition(cores, "cell_y")
 
     def with_shapes(self, points: DataFrame, x: str, y: str, name: str) -> DataFrame:
         """Add the array ``name``: (``objectid``, ``locationid``) of each shape holding a point."""
-        point, size = (F.col(x), F.col(y)), self._cell_size
-        keys = {"cell_x": _cell(point[0], size), "cell_y": _cell(point[1], size)}
-        holding = F.filter("_polygons", lambda p: p.border.isNull() | encloses(p.border, *point))
-        shapes = F.array_distinct(F.transform(holding, lambda p: p.dropFields("border")))
-        return (
-            self._cells.attach(points, keys)
-            .withColumn(name, F.coalesce(shapes, F.array()))
-            .drop("_polygons")
+        holding = F.filter("_crossing", lambda polygon: encloses(polygon.edges, F.col(x), F.col(y)))
+        shapes = (
+            F.when(F.isnull("_covering"), F.array())
+            .when(F.size("_crossing") == 0, F.col("_covering"))
+            .otherwise(F.array_union("_covering", holding["shape"]))
         )
+        located = self._cells.attach(points, _cell_of(x, y, self._cell_size))
+        return located.select(*points.columns, computed_once(shapes).alias(name))
 
     def near_misses(
         self, points: DataFrame, x: str, y: str, reach: float, tie_margin: float
@@ -113,13 +124,12 @@ class ShapeIndex:
         size, edge = max(self._cell_size, 2 * reach), F.col("edge")
         margin = reach + tie_margin
         nearby_edges = (
-            self._edges.withColumn("cell_y", _each_cell(edge.y1 - margin, edge.y2 + margin, size))
+            self._by_grid_row(size, margin)
             .withColumn("cell_x", _each_cell(_left(edge) - margin, _right(edge) + margin, size))
             .groupBy("cell_x", "cell_y")
             .agg(F.collect_list(F.struct("locationid", "edge")).alias("_nearby"))
         )
         outside = self.with_shapes(points, x, y, "_shapes").where(F.size("_shapes") == 0)
-        keys = {"cell_x": _cell(F.col(x), size), "cell_y": _cell(F.col(y), size)}
 
         def measured(near: Column) -> Column:
             distance = distance_to_edge(near.edge, F.col(x), F.col(y))
@@ -127,9 +137,9 @@ class ShapeIndex:
 
         tied = F.filter("_nearby", lambda near: near.distance <= F.col("distance") + tie_margin)
         return (
-            Lookup(pin(nearby_edges))
-            .attach(outside, keys, "inner")
-            .withColumn("_nearby", F.transform("_nearby", measured))
+            Lookup(nearby_edges)
+            .attach(outside, _cell_of(x, y, size))
+            .withColumn("_nearby", computed_once(F.transform("_nearby", measured)))
             .withColumn("distance", F.array_min("_nearby.distance"))
             .where(F.col("distance") <= reach)
             .select(*points.columns, F.array_min(tied.locationid).alias("locationid"), "distance")

@@ -17,11 +17,11 @@ from cabstand import schemas
 from cabstand.functions.times import day_of, on_days, parse_date, utc_now
 from cabstand.functions.trips import pickup_day, trip_key
 from cabstand.operators.stacking import stack
-from cabstand.schemas import TRIP_COLUMNS
+from cabstand.schemas import PICKUP_ORDER, TRIP_COLUMNS
 from cabstand.session import pin_and_measure, scratch_folder
 from cabstand.sources.paths import Location
 from cabstand.sources.snapshots import read_snapshot
-from cabstand.sources.tables import Grain, PickupTable, Table, distinct_dates, only_days
+from cabstand.sources.tables import PickupTable, Table, distinct_dates, only_days
 from cabstand.sources.warehouse import Change, Warehouse
 
 _log = logging.getLogger(__name__)
@@ -43,17 +43,13 @@ class Outbox:
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        location: Location,
-        delivered: DataFrame | None = None,
-        grain: Grain = "month",
+        self, spark: SparkSession, location: Location, delivered: DataFrame | None = None
     ) -> None:
         self.warehouse = warehouse = Warehouse(spark, location)
         sent_trip = f"{schemas.TRIP}, export_date date"
         self.extracts = Table(warehouse, "extracts", f"trip_key string, {sent_trip}", "export_date")
         # The same trips by pickup time: a night compares a few days, not the whole history.
-        self.sent = PickupTable(warehouse, "sent", sent_trip, grain=grain)
+        self.sent = PickupTable(warehouse, "sent", sent_trip)
         self.rejected_requests = Table(warehouse, "rejected_requests", schemas.EXPORT_REQUEST)
         self._delivered = delivered
 
@@ -101,7 +97,9 @@ class Outbox:
             stack([candidates, known])
             .groupBy(*TRIP_COLUMNS)
             .agg(F.min("export_date").alias("export_date"), F.max("is_known").alias("is_known"))
-            .where(F.isnull("is_known")),
+            .where(F.isnull("is_known"))
+            # This order suits both tables, so that neither write has to shuffle again.
+            .repartitionByRange("export_date", *PICKUP_ORDER),
             trips=F.count("*"),
         )
         self.extracts.append(change, new.withColumn("trip_key", trip_key()))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabstand import schemas
-from cabstand.functions.times import day_of
+from cabstand.functions.times import day_of, on_days
 from cabstand.functions.trips import pickup_day
 from cabstand.operators.stacking import stack
 from cabstand.plans.export.outbox import requested_date
@@ -26,7 +26,7 @@ def missed_dates(trips: DataFrame, requests: DataFrame) -> DataFrame:
     A trip is stranded unless a copy of it was also inserted on a covered date.
     """
     insert_date = day_of("inserted_at")
-    is_covered = insert_date.isin(distinct_dates(requests, requested_date()))
+    is_covered = on_days("inserted_at", distinct_dates(requests, requested_date()))
     # Copies share their pickup day, so other days cannot rescue a trip and are not shuffled.
     days = distinct_dates(trips.where(~is_covered), pickup_day())
     is_rescued = F.max(F.isnull("insert_date")).over(Window.partitionBy(*TRIP_COLUMNS))
@@ -111,7 +111,7 @@ def synchronize(target: PickupTable, trips: DataFrame) -> DataFrame:
     if partitions := target.partitions_holding(differing["days"]):
         record = F.struct("record_id", *TRIP_COLUMNS).alias("record")
         before = target.read(partitions).select("*", record)
-        kept = before.join(deletes.select(record), "record", "left_anti")
+        kept = pin(before.join(deletes.select(record), "record", "left_anti").drop("record"))
         with target.warehouse.change() as change:
             target.replace(change, stack([kept, inserts]), partitions)
     return deletes.union(inserts.select(F.lit("insert"), "record_id", *TRIP_COLUMNS))

@@ -99,7 +99,8 @@ def _needed_fields(era: Era) -> Column:
 
 def schema_problems(listing_with_era: DataFrame) -> DataFrame:
     """Each field that a readable file's ``era`` needs and that is 'missing' or of 'wrong_type'."""
-    same_name = F.filter("footer_fields", lambda f: F.lower(f.field_name) == F.col("field_name"))
+    in_any_case = F.format_string(r"(?i)\A%s\z", "field_name")
+    same_name = F.filter("footer_fields", lambda field: F.rlike(field.field_name, in_any_case))
     found_type = F.col("found.field_type")
     mistyped = F.col("is_double") & ~found_type.eqNullSafe("double")
     problem = F.when(F.isnull("found"), "missing").when(mistyped, "wrong_type")

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.functions.evaluation import computed_once
 from cabstand.functions.times import format_time, wall_clock
 from cabstand.operators.spatial import ShapeIndex
 from cabstand.plans.zones.directory import LAST_REAL_ZONE
@@ -42,12 +43,13 @@ def select_trips(
 
     Eras with coordinates get their zones from ``index``.
     """
-    trips = era.normalize(raw).where(bounds.contain(F.col("pickup_datetime")))
+    trips, pickup = era.normalize(raw), F.col("pickup_datetime")
     if era.has_coordinates:
-        trips = match_zones(trips, index)
+        parsed = trips.withColumn("pickup_datetime", computed_once(pickup))
+        trips = match_zones(parsed.where(bounds.contain(pickup)), index)
     else:
-        for zone_id in ROUTE_COLUMNS:
-            trips = trips.where(F.col(zone_id) <= LAST_REAL_ZONE)
+        start, end = (F.col(zone_id) <= LAST_REAL_ZONE for zone_id in ROUTE_COLUMNS)
+        trips = trips.where(bounds.contain(pickup) & start & end)
     return trips.select("source_file", *TRIP_COLUMNS)
 
 

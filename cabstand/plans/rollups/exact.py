@@ -17,7 +17,6 @@ from cabstand.plans.rollups.sketches import REPORTED_PERCENTS, trips_over
 from cabstand.plans.rollups.stored import DailyRollup
 from cabstand.plans.zones.directory import with_pickup_zone
 from cabstand.schemas import TRIP_COLUMNS
-from cabstand.session import pin
 from cabstand.sources.snapshots import read_normalized, read_snapshot
 
 
@@ -58,7 +57,7 @@ def exact_threshold(trips: DataFrame, percent: int = 90) -> float | None:
 def trips_over_group_percentile(trips: DataFrame, group: str, percent: int = 90) -> DataFrame:
     """The trips strictly longer than a percentile of their ``group``, with it as ``threshold``."""
     percentiles = exact_percentiles(value_counts(trips, [group], distance()), [group], [percent])
-    thresholds = Lookup(pin(percentiles.select(group, F.col(f"p{percent}").alias("threshold"))))
+    thresholds = Lookup(percentiles.select(group, F.col(f"p{percent}").alias("threshold")))
     return thresholds.attach(trips, {group: F.col(group)}).where(longer_than(F.col("threshold")))
 
 

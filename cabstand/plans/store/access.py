@@ -13,13 +13,11 @@ from cabstand.operators.stacking import stack
 from cabstand.plans.rollups.sketches import DistanceSketches, estimate_threshold, trips_over
 from cabstand.plans.rollups.summary import DailySummary, daily_statistics
 from cabstand.plans.store.trip_store import TripStore
-from cabstand.schemas import ROUTE_COLUMNS, TIME_COLUMNS, TRIP_COLUMNS
+from cabstand.schemas import MEASURE_COLUMNS, ROUTE_COLUMNS, TIME_COLUMNS, TRIP_COLUMNS
 from cabstand.session import scratch_folder
 from cabstand.sources.snapshots import read_snapshot
 from cabstand.sources.stage import MAX_ROWS_PER_FILE
 
-_MEASURES = ("trip_distance", "fare_amount", "passenger_count")
-
 # Spark pads the task number in a file name to five digits and the file counter to three. Names
 # sort in writing order only while both fit.
 _MAX_DUMP_TASKS = 100_000
@@ -33,9 +31,10 @@ def newest_per_route(trips: DataFrame, count: int = 5) -> DataFrame:
 
     Spark applies the limit in every task before the shuffle, so a busy route stays small.
     """
-    newest_first = [F.desc_nulls_last(name) for name in (*TIME_COLUMNS, *_MEASURES)]
-    recency = F.row_number().over(Window.partitionBy(*ROUTE_COLUMNS).orderBy(*newest_first))
-    numbered = trips.select(*ROUTE_COLUMNS, recency.alias("recency"), *TIME_COLUMNS, *_MEASURES)
+    others = (*TIME_COLUMNS, *MEASURE_COLUMNS)
+    newest_first = Window.partitionBy(*ROUTE_COLUMNS).orderBy(*map(F.desc_nulls_last, others))
+    recency = F.row_number().over(newest_first).alias("recency")
+    numbered = trips.select(*ROUTE_COLUMNS, recency, *others)
     return numbered.where(F.col("recency") <= count)
 
 
@@ -45,8 +44,7 @@ def dump_in_pickup_order(
     """Write numbered trips to a new folder whose files, in name order, are in pickup order."""
     needed = trips.count() // (max_rows_per_file * _FILES_PER_DUMP_TASK)
     tasks = min(max(needed, trips.sparkSession.sparkContext.defaultParallelism), _MAX_DUMP_TASKS)
-    order = (*TIME_COLUMNS, *ROUTE_COLUMNS, *_MEASURES)
-    numbered = with_row_number(trips.select(*TRIP_COLUMNS), order, "trip_no", tasks)
+    numbered = with_row_number(trips.select(*TRIP_COLUMNS), schemas.PICKUP_ORDER, "trip_no", tasks)
     numbered.write.option("maxRecordsPerFile", max_rows_per_file).parquet(path)
 
 

@@ -12,7 +12,7 @@ from cabstand.functions.numbers import or_zero
 from cabstand.functions.times import day_of, wall_clock
 from cabstand.operators.lookup import Lookup
 from cabstand.plans.store.compaction import partition_files
-from cabstand.session import pin, scratch_folder
+from cabstand.session import scratch_folder
 from cabstand.sources.paths import Location
 from cabstand.sources.snapshots import read_snapshot
 from cabstand.sources.tables import Table
@@ -46,7 +46,7 @@ def with_chunks(trips: DataFrame, catalog: DataFrame) -> DataFrame:
         .withColumn("day", F.explode(F.sequence(start.cast("date"), end.cast("date"))))
         .select("day", "chunk_id", start, end, "is_compressed")
     )
-    return Lookup(pin(chunks_by_day)).attach(
+    return Lookup(chunks_by_day).attach(
         trips, {"day": day_of("pickup_datetime")}, where=(start <= pickup) & (pickup < end)
     )
 

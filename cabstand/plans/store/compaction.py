@@ -9,7 +9,6 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.functions.filenames import path_below
 from cabstand.functions.times import month_of
 from cabstand.functions.trips import fare, pickup_month
 from cabstand.operators.lookup import Lookup
@@ -59,7 +58,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
     if not numbers:
         return 0
     named = [(file.relative_to(table.folder), number) for file, number in numbers.items()]
-    rows = table.read_paths(list(numbers)).withColumn("_file", path_below(table.folder.plain))
+    rows = table.read_paths(list(numbers)).withColumn("_file", table.folder.path_of_row())
     bundled = (
         Lookup(small_table(table.spark, named, "file string, _bundle int"))
         .attach(rows, {"file": F.col("_file")})

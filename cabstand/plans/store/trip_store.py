@@ -15,7 +15,7 @@ from cabstand.plans.zones.directory import ZoneIds
 from cabstand.session import scratch_folder
 from cabstand.sources.paths import Location, StorePath
 from cabstand.sources.snapshots import read_snapshot
-from cabstand.sources.tables import Grain, PickupTable, Table
+from cabstand.sources.tables import PickupTable, Table
 from cabstand.sources.warehouse import Change, Warehouse
 
 MAX_LOCATION_TEXT = 50
@@ -33,7 +33,7 @@ _REJECTED_TRIP = f"{schemas.STORED_TRIP}, reason string"
 class TripStore:
     """A folder with the locations under ``zones/`` and all that is made of trips under ``trips/``."""
 
-    def __init__(self, spark: SparkSession, location: Location, grain: Grain = "month") -> None:
+    def __init__(self, spark: SparkSession, location: Location) -> None:
         self.spark = spark
         self.root = StorePath.at(spark, location)
 
@@ -42,7 +42,7 @@ class TripStore:
         self.rejected_locations = Table(zones, "rejected_locations", schemas.LOCATION)
 
         self.warehouse = trips = Warehouse(spark, self.root / "trips")
-        self.trip = PickupTable(trips, "trip", schemas.STORED_TRIP, grain=grain)
+        self.trip = PickupTable(trips, "trip", schemas.STORED_TRIP)
         self.rejected_trips = Table(trips, "rejected_trips", _REJECTED_TRIP)
         self.rejected_lines = Table(trips, "rejected_lines", _REJECTED_LINE)
         self.ledger = Table(trips, "loaded_files", _LEDGER)

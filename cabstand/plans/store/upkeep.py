@@ -15,7 +15,7 @@ from cabstand.functions.trips import fare, pickup_day
 from cabstand.plans.rollups.stored import DailyRollup
 from cabstand.plans.rollups.summary import statistics
 from cabstand.plans.store.trip_store import TripStore
-from cabstand.session import pin_and_measure, scratch_folder
+from cabstand.session import pin, pin_and_measure, scratch_folder
 from cabstand.sources.snapshots import read_snapshot
 from cabstand.sources.tables import PickupTable, distinct_dates
 from cabstand.sources.warehouse import Warehouse
@@ -63,19 +63,27 @@ def replace_month(
 
 
 def first_insertions(trips: DataFrame) -> DataFrame:
-    """One row per distinct trip, with its first and last insertion and its number of copies."""
-    return trips.groupBy(*schemas.TRIP_COLUMNS).agg(
-        F.min("inserted_at").alias("inserted_at"),
-        F.max("inserted_at").alias("last_inserted_at"),
-        F.count("*").alias("num_copies"),
+    """One row per distinct trip, with its first and last insertion and its number of copies.
+
+    The rows come in ranges of pickup time, ready to be written.
+    """
+    return (
+        trips.groupBy(*schemas.TRIP_COLUMNS)
+        .agg(
+            F.min("inserted_at").alias("inserted_at"),
+            F.max("inserted_at").alias("last_inserted_at"),
+            F.count("*").alias("num_copies"),
+        )
+        .repartitionByRange(*schemas.PICKUP_ORDER)
     )
 
 
 def remove_copies(table: PickupTable, rollups: Sequence[DailyRollup] = ()) -> list[date]:
     """Keep only the first insertion of each trip, and return the days that had copies."""
-    copied = first_insertions(table.read()).where(F.col("num_copies") > 1)
+    copied = table.read().groupBy(*schemas.TRIP_COLUMNS).count().where(F.col("count") > 1)
     days = distinct_dates(copied, pickup_day())
-    _rewrite(table, first_insertions(table.read(table.partitions_holding(days))), days, rollups)
+    distinct = pin(first_insertions(table.read(table.partitions_holding(days))))
+    _rewrite(table, distinct, days, rollups)
     return days
 
 
@@ -92,8 +100,9 @@ def dedupe_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the trip table without the copies that repeated loads left, and read it back."""
     warehouse = Warehouse(spark, scratch_folder(spark, "distinct-trips"))
     table = PickupTable(warehouse, "trip", _DISTINCT_TRIP)
+    distinct = first_insertions(read_snapshot(spark, data_dir, "trips"))
     with warehouse.change() as change:
-        table.replace(change, first_insertions(read_snapshot(spark, data_dir, "trips")))
+        table.append_as_distributed(change, distinct)
     return table.read().drop(table.partition_by)
 
 

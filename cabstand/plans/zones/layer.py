@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.functions.evaluation import computed_once
 from cabstand.functions.projection import EPSG_2263
 from cabstand.operators.spatial import ShapeIndex
 from cabstand.plans.zones.directory import CORE_SERVICE_ZONE, zones_served_as
@@ -23,10 +24,9 @@ def read_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _unnest(rows: DataFrame, array: str, number: str, item: str) -> DataFrame:
     """One row per ``item`` of ``array``, with its ``number`` counted from 1."""
-    # A plain explode adds a filter on the array, and so would parse each outline three times.
     return (
-        rows.select("*", F.posexplode_outer(array).alias(number, item))
-        .where(F.col(number).isNotNull())
+        rows.withColumn(array, computed_once(F.col(array)))
+        .select("*", F.posexplode(array).alias(number, item))
         .withColumn(number, F.col(number) + 1)
         .drop(array)
     )

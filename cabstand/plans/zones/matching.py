@@ -34,11 +34,8 @@ def match_zones(trips: DataFrame, index: ShapeIndex) -> DataFrame:
     for end, zone_id in TRIP_ENDS.items():
         trips = (
             with_shapes_at(trips, index, end)
-            # A plain explode adds a filter on the array, and so would test each point three times.
-            .withColumn("_shape", F.explode_outer(f"{end}_shapes"))
-            .where(F.col("_shape").isNotNull())
-            .withColumn(zone_id, F.col("_shape.locationid"))
-            .drop("_shape", f"{end}_shapes")
+            .withColumn(zone_id, F.explode(f"{end}_shapes.locationid"))
+            .drop(f"{end}_shapes")
         )
     return trips
 

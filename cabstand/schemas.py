@@ -11,6 +11,10 @@ TRIP_COLUMNS = (
 )
 ROUTE_COLUMNS = ("pulocationid", "dolocationid")
 TIME_COLUMNS = ("pickup_datetime", "dropoff_datetime")
+MEASURE_COLUMNS = ("trip_distance", "fare_amount", "passenger_count")
+
+# All trip columns, as sort keys for an order by pickup time.
+PICKUP_ORDER = (*TIME_COLUMNS, *ROUTE_COLUMNS, *MEASURE_COLUMNS)
 
 _TRIP_NUMBERS = (
     "trip_distance double, fare_amount double, passenger_count int, "

@@ -76,14 +76,14 @@ class Database:
             stage_file, num_parts, part_no = (value.as_py() for value in key)
             rows = list(zip(*(part[name].to_pylist() for name in TRIP_COLUMNS)))
             if num_parts == 1:
-                self._commit_file(stage_file, run_id, rows)
+                self._commit_rows(stage_file, rows)
             else:
                 self._upload_part(stage_file, run_id, part_no, rows)
             return pyarrow.table({"rows_sent": [len(rows)]})
 
         def settle(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
             for batch in batches:
-                loaded = [self._commit_file(f, run_id, []) for f in batch["stage_file"].to_pylist()]
+                loaded = [self._commit_parts(f, run_id) for f in batch["stage_file"].to_pylist()]
                 yield batch.append_column("rows_loaded", pyarrow.array(loaded, pyarrow.int64()))
 
         sent = (
@@ -98,18 +98,25 @@ class Database:
         self._run(cursor, "SELECT rows_loaded FROM trip_receipt WHERE stage_file = ?", stage_file)
         return cursor.fetchone()
 
-    def _commit_file(self, stage_file: str, run_id: str, rows: Sequence[tuple]) -> int:
-        """Commit ``rows`` and the file's uploaded parts, unless it has a receipt already."""
+    def _commit_rows(self, stage_file: str, rows: Sequence[tuple]) -> None:
+        def work(cursor: Any) -> None:
+            if not self._receipt(cursor, stage_file):
+                # The receipt goes first, so that its key stops a second attempt running alongside.
+                self._insert(cursor, "trip_receipt", [(stage_file, len(rows))])
+                self._insert(cursor, f"trip ({_COLUMNS})", rows)
+
+        self._transaction(work)
+
+    def _commit_parts(self, stage_file: str, run_id: str) -> int:
+        """Take over the file's uploaded parts, if it has no receipt yet; return its rows."""
 
         def work(cursor: Any) -> int:
             if receipt := self._receipt(cursor, stage_file):
                 return receipt[0]
             uploaded = "FROM trip_part WHERE stage_file = ? AND run_id = ?"
             self._run(cursor, f"SELECT count(*) {uploaded}", stage_file, run_id)
-            num_rows = cursor.fetchone()[0] + len(rows)
-            # The receipt goes first, so that its key stops a second attempt running alongside.
+            (num_rows,) = cursor.fetchone()
             self._insert(cursor, "trip_receipt", [(stage_file, num_rows)])
-            self._insert(cursor, f"trip ({_COLUMNS})", rows)
             take_over = f"INSERT INTO trip ({_COLUMNS}) SELECT {_COLUMNS} {uploaded}"
             self._run(cursor, take_over, stage_file, run_id)
             self._run(cursor, "DELETE FROM trip_part WHERE stage_file = ?", stage_file)

@@ -12,7 +12,8 @@ from typing import NamedTuple, TypeVar
 
 from py4j.java_gateway import JavaClass, JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -90,15 +91,22 @@ class StorePath:
             raise ValueError(f"{self} is not inside {folder}")
         return self.uri.removeprefix(prefix)
 
+    def path_of_row(self) -> Column:
+        """For rows read from files below this folder, the segments of their file below it."""
+        prefix = self._path.toUri().toString().rstrip("/") + "/"
+        encoded = F.substr("_metadata.file_path", F.lit(len(prefix) + 1))
+        # url_decode is slow, and reads a plus sign as a space, which in a path it is not.
+        decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+        return F.when(encoded.contains("%"), decoded).otherwise(encoded)
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._path)
 
     def entries(self) -> list[Entry]:
         """What the folder holds, if it exists. Like Spark, skip names starting with _ or a dot."""
-        if not self.exists():
-            return []
-        statuses = self._file_system.listStatus(self._path)
+        path = self._path
+        statuses = self._file_system.listStatus(path) if self._file_system.exists(path) else []
         named = ((status.getPath().getName(), status) for status in statuses)
         return sorted(
             Entry(self / name, status.isDirectory(), status.getLen())

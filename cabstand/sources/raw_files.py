@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from cabstand import schemas
-from cabstand.functions.filenames import path_below
 from cabstand.functions.times import format_time
 from cabstand.operators.stacking import stack
 from cabstand.session import small_table
@@ -20,8 +19,8 @@ from cabstand.sources.paths import Location, StorePath, in_parallel
 
 RAW_PREFIX = "raw/"
 
-# A path up to the end of the monthly file's name. Python and Java read this pattern alike.
-_MONTHLY_FILE = r"(?s)\A.*?\.parquet(?![^/])"
+# A path up to the end of the monthly file's name.
+_MONTHLY_FILE = re.compile(r".*?\.parquet(?=/|\Z)", re.DOTALL)
 
 
 @dataclass(frozen=True)
@@ -48,7 +47,7 @@ class RawFolder:
         """Find the files and their schemas, from one footer per file."""
         parts = defaultdict(list)
         for entry in self.root.files():
-            if name := re.match(_MONTHLY_FILE, entry.path.relative_to(self.root)):
+            if name := _MONTHLY_FILE.match(entry.path.relative_to(self.root)):
                 parts[name.group()].append(entry)
         samples = [entries[0].path for entries in parts.values()]
         footers = in_parallel(StorePath.parquet_footer, samples)
@@ -87,12 +86,12 @@ class RawFolder:
             paths[_matching_fields(file.schema, wanted)].append(file.path.literal)
         if not paths:
             return small_table(self.spark, [], f"source_file string, {schema}")
-        name = F.regexp_extract(path_below(self.root.plain), _MONTHLY_FILE, 0)
-        source_file = F.concat(F.lit(RAW_PREFIX), name).alias("source_file")
+        path = F.concat(F.lit(RAW_PREFIX), self.root.path_of_row(), F.lit("/"))
+        source_file = F.concat(F.substring_index(path, ".parquet/", 1), F.lit(".parquet"))
         return stack(
             self.spark.read.schema(StructType([field for field in found if field]))
             .parquet(*group)
-            .select(source_file, *map(_convert, found, wanted))
+            .select(source_file.alias("source_file"), *map(_convert, found, wanted))
             for found, group in paths.items()
         )
 

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand import schemas
-from cabstand.functions.filenames import path_below
-from cabstand.operators.lookup import Lookup
+from cabstand.operators.lookup import Lookup, with_position
 from cabstand.session import small_table
 from cabstand.sources.paths import Location, StorePath, in_parallel
 from cabstand.sources.tables import require_fields
@@ -84,15 +83,15 @@ class Stage:
         """
         require_fields(trips, schemas.STAGED_TRIP)
         folders = {s: self.root / name for s, name in _folder_names(source_files).items()}
-        drafted = {f"source={_digest(source)}": folder for source, folder in folders.items()}
+        drafted = {f"source={number}": folder for number, folder in enumerate(folders.values())}
+        rows = with_position(trips, "source_file", list(folders), "source")
         with self._warehouse.change() as change:
             for listing in in_parallel(StorePath.files, folders.values()):
                 for entry in listing:
                     change.supersede(entry.path)
             draft = change.new_draft()
-            rows = trips.select(*schemas.TRIP_COLUMNS, F.md5("source_file").alias("source"))
-            writer = rows.write.partitionBy("source").option("maxRecordsPerFile", max_rows_per_file)
-            writer.csv(draft.uri)
+            writer = rows.select(*schemas.TRIP_COLUMNS, "source").write.partitionBy("source")
+            writer.option("maxRecordsPerFile", max_rows_per_file).csv(draft.uri)
             for file, _, _ in draft.files():
                 name = file.name.removesuffix(".csv") + TYPED_FILE_SUFFIX
                 target = drafted[file.parent.name] / name
@@ -113,7 +112,7 @@ class Stage:
         rows = (
             self.spark.read.schema(schemas.STAGED_TRIP)
             .csv([folder.literal for folder in folders.values()])
-            .withColumn("folder", F.substring_index(path_below(self.root.plain), "/", 1))
+            .withColumn("folder", F.substring_index(self.root.path_of_row(), "/", 1))
         )
         return (
             Lookup(small_table(self.spark, sources, "folder string, source_file string"))
@@ -135,7 +134,7 @@ class Stage:
         )
 
     def _named(self, lines: DataFrame) -> DataFrame:
-        stage_file = F.concat(F.lit(STAGE_PREFIX), path_below(self.root.plain))
+        stage_file = F.concat(F.lit(STAGE_PREFIX), self.root.path_of_row())
         return lines.select(stage_file.alias("stage_file"), F.col("value").alias("line_text"))
 
     def _finished_folders(self) -> set[StorePath]:

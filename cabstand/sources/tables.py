@@ -12,11 +12,14 @@ from pyspark.sql.types import StructType
 
 from cabstand.errors import ConstraintError, SchemaError
 from cabstand.functions.times import day_of, month_of, on_days, wall_clock
+from cabstand.operators.layout import arrange_for_writing
 from cabstand.sources.paths import Entry, StorePath, in_parallel
 from cabstand.sources.warehouse import Change, Note, Warehouse
 
 Grain = Literal["month", "day"]
 
+GRAIN_SETTING = "spark.cabstand.tripGrain"
+
 _PARTITION_COLUMNS = {"month": "pickup_month", "day": "pickup_date"}
 
 
@@ -39,7 +42,7 @@ def only_days(rows: DataFrame, time_column: str, days: list[date]) -> DataFrame:
     """The rows of ``days``. If they come from a :class:`PickupTable`, its partitions are pruned."""
     for grain, partition in _PARTITION_COLUMNS.items():
         if partition in rows.columns:
-            rows = rows.where(F.col(partition).isin(_periods(days, grain)))
+            rows = rows.where(on_days(partition, _periods(days, grain)))
     return rows.where(on_days(time_column, days))
 
 
@@ -52,7 +55,11 @@ def _declaration(warehouse: Warehouse, name: str) -> Note:
 
 
 class Table:
-    """A table in a warehouse. ``partition_by`` names the last column of ``schema``, if any."""
+    """A table in a warehouse.
+
+    ``partition_by`` names the last column of ``schema``, if any. With ``sort_by``, the rows of
+    each write are stored in that order within their partition.
+    """
 
     def __init__(
         self,
@@ -103,17 +110,15 @@ class Table:
         return reader.parquet(*[path.literal for path in paths])
 
     def append(self, change: Change, rows: DataFrame) -> list[StorePath]:
-        """Add ``rows`` and return the new files.
+        """Add ``rows`` as files of a good size, and return those.
 
-        Rebalancing gives a small partition one file and splits a hot one over many tasks.
+        A partitioned table reads ``rows`` more than once, so pin them if they are costly.
         """
-        rows = self._conform(rows)
-        keys = [self.partition_by] if self.partition_by else []
-        return self.append_as_distributed(change, rows.hint("rebalance", *keys))
+        return self.append_as_distributed(change, self._arrange(self._conform(rows)))
 
     def append_as_distributed(self, change: Change, rows: DataFrame) -> list[StorePath]:
-        """Add rows of the table's schema unshuffled: a file per task and partition."""
-        keys = [self.partition_by] if self.partition_by else []
+        """Add ``rows`` without moving them: a file per task and partition."""
+        rows, keys = self._conform(rows), [self.partition_by] if self.partition_by else []
         if self._sort_by:
             # The writer sorts by partition anyway, and keeps only an order that starts with it.
             rows = rows.sortWithinPartitions(*keys, *self._sort_by)
@@ -147,6 +152,11 @@ class Table:
         require_fields(rows, self.schema)
         return rows.select(self.schema.names)
 
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        if not self.partition_by:
+            return rows.hint("rebalance")
+        return arrange_for_writing(rows, self.partition_by, self._sort_by, bool(self._sort_by))
+
     def _folders(self, partitions: Iterable[object] | None) -> list[StorePath]:
         self.warehouse.recover()
         if partitions is None:
@@ -156,10 +166,10 @@ class Table:
 
 
 class PickupTable(Table):
-    """A table partitioned by the month or day of ``time_column``, and sorted by that column.
+    """A table partitioned by the month or day of ``time_column``.
 
-    Months suit rollups and moderate volumes; days suit trips once a day fills many files.
-    A table that already exists keeps its grain.
+    Months suit rollups and moderate volumes; days suit trips once a day fills several files.
+    The default is the setting ``spark.cabstand.tripGrain``. An existing table keeps its grain.
     """
 
     def __init__(
@@ -168,12 +178,13 @@ class PickupTable(Table):
         name: str,
         schema: str,
         time_column: str = "pickup_datetime",
-        grain: Grain = "month",
+        grain: Grain | None = None,
     ) -> None:
-        self.grain = self._stored_grain(warehouse, name) or grain
+        wanted = grain or warehouse.spark.conf.get(GRAIN_SETTING, "month")
+        self.grain = self._stored_grain(warehouse, name) or wanted
         self._time_column = time_column
         partition = _PARTITION_COLUMNS[self.grain]
-        super().__init__(warehouse, name, f"{schema}, {partition} date", partition, [time_column])
+        super().__init__(warehouse, name, f"{schema}, {partition} date", partition)
 
     @staticmethod
     def _stored_grain(warehouse: Warehouse, name: str) -> Grain | None:
@@ -208,6 +219,16 @@ class PickupTable(Table):
             rows = rows.unionByName(self.read(partitions).where(~on_days(self._time_column, days)))
         self.replace(change, rows, partitions)
 
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        return arrange_for_writing(rows, self.partition_by, [self._time_column])
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         period_of = month_of if self.grain == "month" else day_of
         return super()._conform(rows.withColumn(self.partition_by, period_of(self._time_column)))
+
+
+class AggregateTable(PickupTable):
+    """A :class:`PickupTable` for the few rows of a costly aggregation, which it reads only once."""
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", self.partition_by)

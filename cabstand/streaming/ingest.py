@@ -13,7 +13,6 @@ from cabstand.plans.ingest.staging import DEFAULT_BOUNDS, PickupBounds, select_t
 from cabstand.plans.store.trip_store import TripStore
 from cabstand.plans.zones.directory import ZoneIds
 from cabstand.schemas import TIME_COLUMNS
-from cabstand.session import pin
 from cabstand.sources.eras import ERA_ZONED
 from cabstand.sources.paths import Location
 from cabstand.sources.stage import Stage
@@ -57,7 +56,7 @@ def load_staged_files(
     def load(change: Change, lines: DataFrame) -> None:
         if store.ledger.data_files():
             files = lines.select("stage_file").distinct()
-            new = Lookup(pin(files.join(store.ledger.read(), "stage_file", "left_anti")))
+            new = Lookup(files.join(store.ledger.read(), "stage_file", "left_anti"))
             lines = new.attach(lines, {"stage_file": F.col("stage_file")}, "inner")
         load_lines(store, change, lines, zone_ids)
 
