@@ -50,8 +50,11 @@ def upward_edge(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
     return F.when(y1 <= y2, edge(x1, y1, x2, y2)).otherwise(edge(x2, y2, x1, y1))
 
 
-def encloses(edges: Column, x: Column, y: Column) -> Column:
-    """Whether a point is on one of the upward ``edges`` or has an odd number to its right."""
+def encloses(edges: Column, beyond: Column, x: Column, y: Column) -> Column:
+    """Whether a point is on one of the upward ``edges`` or has an odd number to its right.
+
+    ``beyond`` counts further edges that are known to be to its right.
+    """
 
     def crossings(count: Column, edge: Column) -> Column:
         side = (edge.x2 - edge.x1) * (y - edge.y1) - (edge.y2 - edge.y1) * (x - edge.x1)
@@ -64,7 +67,7 @@ def encloses(edges: Column, x: Column, y: Column) -> Column:
             .otherwise(count)
         )
 
-    return F.coalesce(F.aggregate(edges, F.lit(0), crossings) % 2 == 1, F.lit(True))
+    return F.coalesce(F.aggregate(edges, beyond, crossings) % 2 == 1, F.lit(True))
 
 
 def distance_to_edge(edge: Column, x: Column, y: Column) -> Column:

@@ -7,7 +7,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_INTEGER = r"\A[+-]?\d++\z"
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_INT_LIMIT = 2.0**31
 _BIGINT_LIMIT = 2.0**63
 
 # How Spark's CSV writer spells doubles that are not finite.
@@ -21,7 +23,8 @@ def nan_to_null(number: Column | str) -> Column:
 
 def truncate_to_int(number: Column) -> Column:
     """Cut toward zero; null for NaN and for values that do not fit."""
-    return number.try_cast("double").try_cast("int")
+    # A failing try_cast raises and catches an exception, which is slow if many values are bad.
+    return F.when(F.abs(number.cast("double")) < _INT_LIMIT + 1, number.try_cast("int"))
 
 
 def parse_double(text: Column) -> Column:
@@ -37,11 +40,11 @@ def parse_non_finite(text: Column) -> Column:
 
 def parse_bigint(text: Column) -> Column:
     """A decimal number cut toward zero; null for any other text and if it does not fit."""
-    whole, number = text.try_cast("bigint"), text.try_cast("double")
+    number = text.try_cast("double")
     truncated = F.when(F.abs(number) < _BIGINT_LIMIT, number.try_cast("bigint"))
-    # Plain integers skip the regular expression, and the detour through double with its 53 bits.
-    return F.when(whole.cast("string") == text, whole).when(
-        text.rlike(_DECIMAL), F.coalesce(whole, truncated)
+    # Integers skip the detour through double, which has only 53 bits.
+    return F.when(text.rlike(_INTEGER), text.try_cast("bigint")).when(
+        text.rlike(_DECIMAL), truncated
     )
 
 

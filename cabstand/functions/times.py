@@ -7,13 +7,14 @@ nothing here uses those functions.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TIME_LAYOUT = "yyyy-MM-dd HH:mm:ss"
-_SEPARATORS = {at: mark for at, mark in enumerate(_TIME_LAYOUT, start=1) if not mark.isalpha()}
+# Casts check the calendar but accept many layouts, and the year 0. These patterns do not.
+_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+_TIME = rf"{_DATE} \d\d:\d\d:\d\d"
 
 
 def wall_clock(moment: date | datetime) -> Column:
@@ -23,26 +24,17 @@ def wall_clock(moment: date | datetime) -> Column:
 
 def utc_now() -> datetime:
     """The time with which new rows are stamped."""
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    return datetime.now(UTC).replace(tzinfo=None)
 
 
 def parse_time(text: Column) -> Column:
     """Read exactly ``yyyy-MM-dd HH:mm:ss``; null for other text and for impossible times."""
-    # The cast checks digits and calendar but accepts other layouts. These tests rule those out,
-    # and the year 0, at a fraction of the cost of a regular expression.
-    separators = F.concat(*[F.substring(text, at, 1) for at in _SEPARATORS])
-    has_layout = (
-        (F.octet_length(text) == len(_TIME_LAYOUT))
-        & (separators == "".join(_SEPARATORS.values()))
-        & F.substring(text, len(_TIME_LAYOUT), 1).between("0", "9")
-        & (text >= "0001")
-    )
-    return F.when(has_layout, text.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(rf"\A{_TIME}\z"), text.try_cast("timestamp_ntz"))
 
 
 def parse_date(text: Column) -> Column:
     """Read exactly ``yyyy-MM-dd``; null for other text and for impossible dates."""
-    return F.when(text.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d\z"), text.try_cast("date"))
+    return F.when(text.rlike(rf"\A{_DATE}\z"), text.try_cast("date"))
 
 
 def format_time(name: str) -> Column:

@@ -9,8 +9,6 @@ from cabstand.functions.numbers import nan_to_null
 from cabstand.functions.times import day_of, month_of
 from cabstand.schemas import TRIP_COLUMNS
 
-_DOUBLE_COLUMNS = ("trip_distance", "fare_amount")
-
 
 def pickup_day() -> Column:
     """The calendar date of the pickup, named ``day``."""
@@ -51,17 +49,12 @@ def longer_than(threshold: Column) -> Column:
     return (F.col("trip_distance") > threshold) & ~F.isnan("trip_distance")
 
 
-def trip_key() -> Column:
-    """A key that is the same for equal trips in every run, since trips have no id of their own.
-
-    It is the SHA-256 of the seven values as text, joined by ``|``, with null as empty text.
-    """
-    # Adding zero turns -0.0 into 0.0, which compare equal but print differently.
-    values = [F.col(c) + 0.0 if c in _DOUBLE_COLUMNS else F.col(c) for c in TRIP_COLUMNS]
-    texts = [F.coalesce(value.cast("string"), F.lit("")) for value in values]
-    return F.sha2(F.concat_ws("|", *texts), 256)
+def fingerprint(*names: str, seed: int = 0) -> Column:
+    """A 64-bit hash of columns that, unlike ``xxhash64``, tells (null, 1) from (1, null)."""
+    return F.xxhash64(F.lit(seed), *names, *map(F.isnull, names))
 
 
-def fingerprint(*names: str) -> Column:
-    """A 64-bit hash of columns that, unlike ``xxhash64``, tells (null, 1) from (1, null)."""
-    return F.xxhash64(*names, *[F.isnull(name) for name in names])
+def trip_key() -> Column:
+    """32 hex digits that are the same for equal trips in every run, since trips have no id."""
+    halves = [fingerprint(*TRIP_COLUMNS, seed=seed) for seed in (1, 2)]
+    return F.concat(*[F.lpad(F.hex(half), 16, "0") for half in halves])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -45,11 +45,20 @@ class Lookup:
     salted, so that a key with a third of all rows is still spread over many tasks.
     """
 
-    def __init__(self, rows: DataFrame) -> None:
+    def __init__(self, rows: DataFrame, size_bytes: int | None = None) -> None:
+        if size_bytes is None:
+            size = or_zero(F.sum(_bytes_in_memory(F.struct(*rows.columns), rows.schema)))
+            rows, measured = pin_and_measure(rows, size=size)
+            size_bytes = measured["size"]
         limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
-        size = or_zero(F.sum(_bytes_in_memory(F.struct(*rows.columns), rows.schema)))
-        self._rows, measured = pin_and_measure(rows, size=size)
-        self.is_broadcast = measured["size"] <= int(limit)
+        self._rows = rows
+        self.is_broadcast = size_bytes <= int(limit)
+
+    @classmethod
+    def of_values(cls, spark: SparkSession, rows: Sequence[tuple], schema: str) -> Lookup:
+        """A lookup of job metadata, such as file names, whose size is known without a job."""
+        size_bytes = sum(len(str(value).encode()) + _WORD_BYTES for row in rows for value in row)
+        return cls(small_table(spark, rows, schema), size_bytes)
 
     def attach(
         self,
@@ -82,5 +91,6 @@ class Lookup:
 
 def with_position(rows: DataFrame, column: str, texts: Sequence[str], name: str) -> DataFrame:
     """Add the position of ``column`` in ``texts``: a key that sorts fast and suits any path."""
-    positions = small_table(rows.sparkSession, enumerate(texts), f"{name} int, text string")
-    return Lookup(positions).attach(rows, {"text": F.col(column)})
+    schema = f"{name} int, text string"
+    positions = Lookup.of_values(rows.sparkSession, list(enumerate(texts)), schema)
+    return positions.attach(rows, {"text": F.col(column)})

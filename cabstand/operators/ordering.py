@@ -25,15 +25,17 @@ def with_running_total(
     # Range bounds come from a sample, so both passes must read the same pinned result.
     ranges = pin(
         rows.repartitionByRange(*groups, order).withColumn("_range", F.spark_partition_id())
-    ).withColumn("_piece", F.struct(*groups, "_range"))
+    )
+    # As a struct, the key of a group's piece also matches where a part of it is null.
+    piece_key = F.struct(*groups, "_range").alias("_piece")
 
     whole_group = Window.partitionBy(*groups)
     # Only groups that cross a range border need a shift: at most two rows per range.
     shifts = (
-        ranges.groupBy("_piece", *groups, "_range")
+        ranges.groupBy(*groups, "_range")
         .agg(F.sum(weight).alias("_weight"))
         .select(
-            "_piece",
+            piece_key,
             (F.sum("_weight").over(whole_group.orderBy("_range")) - F.col("_weight")).alias("_by"),
             F.sum("_weight").over(whole_group).alias("_total"),
             F.count("*").over(whole_group).alias("_pieces"),
@@ -41,12 +43,21 @@ def with_running_total(
         .where(F.col("_pieces") > 1)
     )
 
-    piece = Window.partitionBy("_piece")
-    so_far = piece.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return ranges.join(F.broadcast(shifts), "_piece", "left").select(
+    piece, first = Window.partitionBy(*groups, "_range").orderBy(order), Window.unboundedPreceding
+    within_pieces = ranges.select(
         *rows.columns,
-        (F.sum(weight).over(so_far) + or_zero("_by")).alias("running_total"),
-        F.coalesce("_total", F.sum(weight).over(piece)).alias("group_total"),
+        F.sum(weight).over(piece.rowsBetween(first, Window.currentRow)).alias("_so_far"),
+        F.sum(weight).over(piece.rowsBetween(first, Window.unboundedFollowing)).alias("_in_piece"),
+        "_range",
+    )
+    return (
+        within_pieces.select("*", piece_key)
+        .join(F.broadcast(shifts), "_piece", "left")
+        .select(
+            *rows.columns,
+            (F.col("_so_far") + or_zero("_by")).alias("running_total"),
+            F.coalesce("_total", "_in_piece").alias("group_total"),
+        )
     )
 
 

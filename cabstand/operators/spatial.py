@@ -1,12 +1,14 @@
 """Point-in-polygon and nearest-polygon joins on a grid.
 
-Polygons are cut into grid cells once. A point then joins on its cell, which has one row, and is
-tested against the few edges stored there. Points are neither multiplied nor grouped back, so
-they need no id, and a crowded spot is no more work per point than a quiet one.
+Polygons are cut into grid cells once, and cells into horizontal bands at the height of each
+vertex. A point then joins the one row of its band and is tested against the one or two edges that
+cross it, if any. Points are neither multiplied nor grouped back, so they need no id, and neither
+a crowded spot nor a detailed coast line makes more work per point.
 """
 
 from __future__ import annotations
 
+import math
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -67,34 +69,62 @@ class ShapeIndex:
         typical = extents.agg(F.sqrt(F.avg(F.pow("extent", 2)))).first()[0]
         return (typical or 1.0) / _CELLS_ACROSS_A_POLYGON
 
-    @cached_property
-    def _cells(self) -> Lookup:
-        """Per cell, the shapes that cover all of it and the polygons whose border crosses it.
+    def _cells(self) -> DataFrame:
+        """Per cell, its ``polygons``, each with its ``shape`` and the ``edges`` in that cell.
 
-        A crossing polygon comes with the edges that a ray from the cell to the right can meet.
+        Of the edges further right, a ray from the cell needs to know only the heights at which
+        they begin and end. These are the polygon's ``ends``.
         """
         size, edge, column = self._cell_size, F.col("edge"), F.col("cell_x")
         strips = (
             self._by_grid_row(size)
+            .withColumns({"first": _cell(_left(edge), size), "last": _cell(_right(edge), size)})
             .groupBy(*_POLYGON_KEY, "cell_y")
             .agg(
-                F.collect_list(edge).alias("edges"),
-                F.min(_left(edge)).alias("left"),
-                F.max(_right(edge)).alias("right"),
+                F.collect_list(F.struct("edge", "first", "last")).alias("spans"),
+                F.sequence(F.min("first"), F.max("last")).alias("columns"),
             )
         )
-        centre = [(F.col(name) + 0.5) * size for name in ("cell_x", "cell_y")]
-        is_crossed, shape = F.col("is_crossed"), F.struct("objectid", "locationid").alias("shape")
-        return Lookup(
-            strips.withColumn("cell_x", _each_cell(F.col("left"), F.col("right"), size))
-            .withColumn("edges", F.filter("edges", lambda e: _cell(_right(e), size) >= column))
-            .withColumn("is_crossed", F.exists("edges", lambda e: _cell(_left(e), size) <= column))
-            .withColumn("is_covered", ~is_crossed & encloses(F.col("edges"), *centre))
+        here = F.filter("spans", lambda span: column.between(span["first"], span["last"]))
+        further = F.filter("spans", lambda span: span["first"] > column)
+        polygon = F.struct(
+            F.struct("objectid", "locationid").alias("shape"),
+            here["edge"].alias("edges"),
+            F.concat("further.y1", "further.y2").alias("ends"),
+        )
+        return (
+            strips.withColumn("cell_x", F.explode("columns"))
+            .withColumn("further", further["edge"])
             .groupBy("cell_x", "cell_y")
-            .agg(
-                F.collect_set(F.when(F.col("is_covered"), shape)).alias("_covering"),
-                F.collect_list(F.when(is_crossed, F.struct(shape, "edges"))).alias("_crossing"),
+            .agg(F.collect_list(polygon).alias("polygons"))
+        )
+
+    @cached_property
+    def _bands(self) -> Lookup:
+        """Per band, the shapes that cover all of it and the polygons whose border crosses it."""
+        size, row, bottom, top = self._cell_size, F.col("cell_y"), F.col("_bottom"), F.col("_top")
+        edges = F.flatten("polygons.edges")
+        cuts = F.filter(F.array_union(edges.y1, edges.y2), lambda y: _cell(y, size) == row)
+        bands = F.arrays_zip(F.array_prepend("cuts", -math.inf), F.array_append("cuts", math.inf))
+
+        def within_band(polygon: Column) -> Column:
+            # An edge is beside the band if just one of its ends is lower; only odd or even counts.
+            lower_ends = F.filter(polygon.ends, lambda y: (y <= bottom) | (_cell(y, size) < row))
+            return F.struct(
+                polygon["shape"].alias("shape"),
+                F.filter(polygon.edges, lambda e: (e.y1 < top) & (e.y2 >= bottom)).alias("edges"),
+                (F.size(lower_ends) % 2).alias("beyond"),
             )
+
+        covering = F.filter("polygons", lambda p: (F.size(p.edges) == 0) & (p.beyond == 1))
+        return Lookup(
+            self._cells()
+            .withColumn("cuts", F.sort_array(cuts))
+            .select("cell_x", row, "polygons", F.inline(bands).alias("_bottom", "_top"))
+            .withColumn("polygons", computed_once(F.transform("polygons", within_band)))
+            .withColumn("_covering", F.array_distinct(covering["shape"]))
+            .withColumn("_crossing", F.filter("polygons", lambda p: F.size(p.edges) > 0))
+            .drop("polygons")
         )
 
     def _by_grid_row(self, size: float, margin: float = 0.0) -> DataFrame:
@@ -105,13 +135,15 @@ class ShapeIndex:
 
     def with_shapes(self, points: DataFrame, x: str, y: str, name: str) -> DataFrame:
         """Add the array ``name``: (``objectid``, ``locationid``) of each shape holding a point."""
-        holding = F.filter("_crossing", lambda polygon: encloses(polygon.edges, F.col(x), F.col(y)))
+        point_x, point_y = F.col(x), F.col(y)
+        holding = F.filter("_crossing", lambda p: encloses(p.edges, p.beyond, point_x, point_y))
         shapes = (
             F.when(F.isnull("_covering"), F.array())
             .when(F.size("_crossing") == 0, F.col("_covering"))
             .otherwise(F.array_union("_covering", holding["shape"]))
         )
-        located = self._cells.attach(points, _cell_of(x, y, self._cell_size))
+        in_band = (F.col("_bottom") <= point_y) & (point_y < F.col("_top"))
+        located = self._bands.attach(points, _cell_of(x, y, self._cell_size), where=in_band)
         return located.select(*points.columns, computed_once(shapes).alias(name))
 
     def near_misses(

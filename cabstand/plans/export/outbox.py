@@ -21,11 +21,19 @@ from cabstand.schemas import PICKUP_ORDER, TRIP_COLUMNS
 from cabstand.session import pin_and_measure, scratch_folder
 from cabstand.sources.paths import Location
 from cabstand.sources.snapshots import read_snapshot
-from cabstand.sources.tables import PickupTable, Table, distinct_dates, only_days
+from cabstand.sources.tables import Table, distinct_dates, only_days
 from cabstand.sources.warehouse import Change, Warehouse
 
 _log = logging.getLogger(__name__)
 
+_EXTRACT = f"trip_key string, {schemas.TRIP}, export_date date"
+_MANIFEST = "export_date date, day date, num_trips bigint"
+
+
+def yesterday() -> date:
+    """The insertion date that a nightly export covers."""
+    return utc_now().date() - timedelta(days=1)
+
 
 def requested_date() -> Column:
     """The insertion date that a scheduler request asks for; null if its date is unreadable.
@@ -37,7 +45,7 @@ def requested_date() -> Column:
 
 
 class Outbox:
-    """A folder with one extract per export date, and the record of what they contain.
+    """A folder with one extract per export date, and a manifest of what they contain.
 
     ``delivered`` are the trips that the downstream system got in some other way.
     """
@@ -46,10 +54,8 @@ class Outbox:
         self, spark: SparkSession, location: Location, delivered: DataFrame | None = None
     ) -> None:
         self.warehouse = warehouse = Warehouse(spark, location)
-        sent_trip = f"{schemas.TRIP}, export_date date"
-        self.extracts = Table(warehouse, "extracts", f"trip_key string, {sent_trip}", "export_date")
-        # The same trips by pickup time: a night compares a few days, not the whole history.
-        self.sent = PickupTable(warehouse, "sent", sent_trip)
+        self.extracts = Table(warehouse, "extracts", _EXTRACT, "export_date")
+        self.manifest = Table(warehouse, "manifest", _MANIFEST)
         self.rejected_requests = Table(warehouse, "rejected_requests", schemas.EXPORT_REQUEST)
         self._delivered = delivered
 
@@ -57,16 +63,21 @@ class Outbox:
         """All trips in the extracts, with their ``export_date``."""
         return self.extracts.read().select("export_date", *TRIP_COLUMNS)
 
-    def export_day(self, trips: DataFrame, day: date | None = None) -> int:
-        """Export the trips inserted on ``day``, by default yesterday; return how many are new."""
-        return self.export_days(trips, [day or utc_now().date() - timedelta(days=1)])
+    def extract_sizes(self) -> DataFrame:
+        """``num_trips`` per ``export_date``."""
+        by_date = self.manifest.read().groupBy("export_date")
+        return by_date.agg(F.sum("num_trips").alias("num_trips"))
 
-    def export_days(self, trips: DataFrame, days: Iterable[date]) -> int:
+    def export_day(self, trips: DataFrame, day: date | None = None) -> None:
+        """Export the trips inserted on ``day``, by default yesterday."""
+        self.export_days(trips, [day or yesterday()])
+
+    def export_days(self, trips: DataFrame, days: Iterable[date]) -> None:
         """Export several insertion dates in one pass, as if one by one in ascending order."""
         with self.warehouse.change() as change:
-            return self.send(change, trips.where(on_days("inserted_at", list(days))))
+            self.send(change, trips.where(on_days("inserted_at", list(days))))
 
-    def serve(self, trips: DataFrame, requests: DataFrame) -> int:
+    def serve(self, trips: DataFrame, requests: DataFrame) -> None:
         """Export the dates that scheduler ``requests`` ask for, and report the unreadable ones."""
         unreadable = requests.where(requested_date().isNull())
         unreported, counts = pin_and_measure(
@@ -80,31 +91,34 @@ class Outbox:
                 counts["requests"],
                 self.rejected_requests.folder,
             )
-        return self.export_days(trips, distinct_dates(requests, requested_date()))
+        self.export_days(trips, distinct_dates(requests, requested_date()))
 
-    def send(self, change: Change, trips: DataFrame) -> int:
+    def send(self, change: Change, trips: DataFrame) -> None:
         """Add each trip that was never sent to the extract of its earliest insertion date."""
         days = distinct_dates(trips, pickup_day())
         if not days:
-            return 0
-        known = [self.sent.read_days(days)]
-        if self._delivered is not None:
-            known.append(only_days(self._delivered, "pickup_datetime", days))
-        known = stack(known).select(*TRIP_COLUMNS, F.lit(True).alias("is_known"))
+            return
+        known = self._known_trips(days).select(*TRIP_COLUMNS, F.lit(True).alias("is_known"))
         candidates = trips.select(*TRIP_COLUMNS, day_of("inserted_at").alias("export_date"))
         # One grouping both removes copies and compares, and it thins copies out before shuffling.
-        new, counts = pin_and_measure(
+        new = (
             stack([candidates, known])
             .groupBy(*TRIP_COLUMNS)
             .agg(F.min("export_date").alias("export_date"), F.max("is_known").alias("is_known"))
             .where(F.isnull("is_known"))
-            # This order suits both tables, so that neither write has to shuffle again.
-            .repartitionByRange("export_date", *PICKUP_ORDER),
-            trips=F.count("*"),
+            .repartitionByRange("export_date", *PICKUP_ORDER)
         )
-        self.extracts.append(change, new.withColumn("trip_key", trip_key()))
-        self.sent.append(change, new)
-        return counts["trips"]
+        draft = self.extracts.append_as_distributed(change, new.withColumn("trip_key", trip_key()))
+        sent = self.extracts.read_draft(draft).groupBy("export_date", pickup_day())
+        self.manifest.append(change, sent.agg(F.count("*").alias("num_trips")))
+
+    def _known_trips(self, days: list[date]) -> DataFrame:
+        """What went downstream of some pickup days. Only the extracts that have any are read."""
+        listed = self.manifest.read().where(on_days("day", days))
+        sources = [self.extracts.read(distinct_dates(listed, F.col("export_date")))]
+        if self._delivered is not None:
+            sources.append(self._delivered)
+        return stack(only_days(rows, "pickup_datetime", days) for rows in sources)
 
 
 def _serve_requests(spark: SparkSession, data_dir: str, which: Column) -> DataFrame:

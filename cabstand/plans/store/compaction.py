@@ -16,7 +16,9 @@ from cabstand.session import small_table
 from cabstand.sources.paths import Entry, StorePath
 from cabstand.sources.tables import PickupTable, Table
 
-TARGET_FILE_BYTES = 128 * 1024 * 1024
+# Merged files are as large as this allows while the table still has one for every core.
+_MIN_TARGET_BYTES = 8 * 1024 * 1024
+_MAX_TARGET_BYTES = 128 * 1024 * 1024
 
 
 def partition_files(table: Table) -> DataFrame:
@@ -47,20 +49,23 @@ def _bundles(files: Iterable[Entry], target_bytes: int) -> list[list[StorePath]]
     return [bundle for bundle in bundles if len(bundle) > 1]
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
+def compact(table: Table, target_bytes: int | None = None) -> int:
     """Merge small files into files of up to ``target_bytes``; return how many were merged.
 
     Large files, and partitions with a single small one, are not read. Each new file is one
     task, so a partition of any size spreads over the cluster.
     """
-    bundles = _bundles(table.data_files(), target_bytes)
+    files = table.data_files()
+    per_core = sum(file.size_bytes for file in files) // table.spark.sparkContext.defaultParallelism
+    target_bytes = target_bytes or min(max(per_core, _MIN_TARGET_BYTES), _MAX_TARGET_BYTES)
+    bundles = _bundles(files, target_bytes)
     numbers = {file: number for number, bundle in enumerate(bundles) for file in bundle}
     if not numbers:
         return 0
     named = [(file.relative_to(table.folder), number) for file, number in numbers.items()]
     rows = table.read_paths(list(numbers)).withColumn("_file", table.folder.path_of_row())
     bundled = (
-        Lookup(small_table(table.spark, named, "file string, _bundle int"))
+        Lookup.of_values(table.spark, named, "file string, _bundle int")
         .attach(rows, {"file": F.col("_file")})
         .select(*table.schema.names, "_bundle")
         .repartitionById(len(bundles), "_bundle")
@@ -78,7 +83,7 @@ def _files_by_month(table: PickupTable, name: str) -> DataFrame:
     return partition_files(table).groupBy(month).agg(F.sum("num_files").alias(name))
 
 
-def compact_and_report(table: PickupTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+def compact_and_report(table: PickupTable, target_bytes: int | None = None) -> DataFrame:
     """Compact a trip table; return each month's contents and its files before and after."""
     before = _files_by_month(table, "files_before")
     compact(table, target_bytes)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from dataclasses import dataclass, field, replace
@@ -168,3 +168,26 @@ class StorePath:
 
 
 Location = str | PathLike | StorePath
+
+
+def _move_or_split(move: tuple[StorePath, StorePath]) -> list[tuple[StorePath, StorePath]]:
+    source, target = move
+    if target.exists():
+        return [(entry.path, target / entry.path.name) for entry in source.entries()]
+    source.move_to(target)
+    return []
+
+
+def move_all(moves: Mapping[StorePath, StorePath]) -> None:
+    """Move files and folders, skipping moves that are done.
+
+    A folder takes one rename if its target is new; otherwise its content joins the target's.
+    """
+    in_parallel(StorePath.make_folder, {target.parent for target in moves.values()})
+    remaining = list(moves.items())
+    while remaining:
+        # Moves with the same target take turns, since only the first may create it.
+        due = {target: source for source, target in remaining}
+        remaining = [(source, target) for source, target in remaining if due[target] != source]
+        for further in in_parallel(_move_or_split, zip(due.values(), due)):
+            remaining += further

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from cabstand import schemas
 from cabstand.operators.lookup import Lookup, with_position
-from cabstand.session import small_table
 from cabstand.sources.paths import Location, StorePath, in_parallel
 from cabstand.sources.tables import require_fields
 from cabstand.sources.warehouse import Warehouse
@@ -115,7 +114,7 @@ class Stage:
             .withColumn("folder", F.substring_index(self.root.path_of_row(), "/", 1))
         )
         return (
-            Lookup(small_table(self.spark, sources, "folder string, source_file string"))
+            Lookup.of_values(self.spark, sources, "folder string, source_file string")
             .attach(rows, {"folder": F.col("folder")})
             .select("source_file", *schemas.TRIP_COLUMNS)
         )

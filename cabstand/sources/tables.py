@@ -109,25 +109,27 @@ class Table:
             reader = reader.option("basePath", self.folder.uri)
         return reader.parquet(*[path.literal for path in paths])
 
-    def append(self, change: Change, rows: DataFrame) -> list[StorePath]:
-        """Add ``rows`` as files of a good size, and return those.
+    def read_draft(self, draft: StorePath) -> DataFrame:
+        """The rows that an append wrote. They are there until its change is published."""
+        return self.spark.read.schema(self.schema).parquet(draft.literal)
+
+    def append(self, change: Change, rows: DataFrame) -> StorePath:
+        """Add ``rows`` as files of a good size, and return the draft folder that holds them.
 
         A partitioned table reads ``rows`` more than once, so pin them if they are costly.
         """
         return self.append_as_distributed(change, self._arrange(self._conform(rows)))
 
-    def append_as_distributed(self, change: Change, rows: DataFrame) -> list[StorePath]:
-        """Add ``rows`` without moving them: a file per task and partition."""
+    def append_as_distributed(self, change: Change, rows: DataFrame) -> StorePath:
+        """Like :meth:`append` without moving rows: it writes a file per task and partition."""
         rows, keys = self._conform(rows), [self.partition_by] if self.partition_by else []
         if self._sort_by:
             # The writer sorts by partition anyway, and keeps only an order that starts with it.
             rows = rows.sortWithinPartitions(*keys, *self._sort_by)
         draft = change.new_draft()
         rows.write.parquet(draft.uri, partitionBy=keys or None, compression=self._compression)
-        targets = {e.path: self.folder / e.path.relative_to(draft) for e in draft.files()}
-        for file, target in targets.items():
-            change.add(file, target)
-        return list(targets.values())
+        change.add(draft, self.folder)
+        return draft
 
     def clear(self, change: Change, partitions: Iterable[object] | None = None) -> None:
         """Take out the rows of the given partitions, by default of the whole table."""
@@ -142,9 +144,9 @@ class Table:
         ``rows`` may be computed from the table itself. A partition without new rows ends empty.
         """
         self.clear(change, partitions)
-        written = self.append(change, rows)
+        draft = self.append(change, rows)
         if partitions is not None:
-            stray = {self.partition_of(file) for file in written} - set(map(str, partitions))
+            stray = {entry.path.name for entry in draft.entries()} - self._folder_names(partitions)
             if stray:
                 raise ConstraintError(f"rows lie outside the replaced partitions: {sorted(stray)}")
 
@@ -157,11 +159,14 @@ class Table:
             return rows.hint("rebalance")
         return arrange_for_writing(rows, self.partition_by, self._sort_by, bool(self._sort_by))
 
+    def _folder_names(self, partitions: Iterable[object]) -> set[str]:
+        return {f"{self.partition_by}={value}" for value in partitions}
+
     def _folders(self, partitions: Iterable[object] | None) -> list[StorePath]:
         self.warehouse.recover()
         if partitions is None:
             return [self.folder] if self.folder.exists() else []
-        names = {f"{self.partition_by}={value}" for value in partitions}
+        names = self._folder_names(partitions)
         return [entry.path for entry in self.folder.entries() if entry.path.name in names]
 
 
@@ -195,6 +200,11 @@ class PickupTable(Table):
             columns = [e.path.name.partition("=")[0] for e in (warehouse.root / name).entries()]
         return next((grain for grain, c in _PARTITION_COLUMNS.items() if c in columns), None)
 
+    def with_partition(self, rows: DataFrame) -> DataFrame:
+        """Add the partition column."""
+        period_of = month_of if self.grain == "month" else day_of
+        return rows.withColumn(self.partition_by, period_of(self._time_column))
+
     def partitions_holding(self, days: Iterable[date]) -> list[date]:
         """The partitions in which rows of ``days`` lie."""
         return _periods(days, self.grain)
@@ -223,8 +233,7 @@ class PickupTable(Table):
         return arrange_for_writing(rows, self.partition_by, [self._time_column])
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        period_of = month_of if self.grain == "month" else day_of
-        return super()._conform(rows.withColumn(self.partition_by, period_of(self._time_column)))
+        return super()._conform(self.with_partition(rows))
 
 
 class AggregateTable(PickupTable):

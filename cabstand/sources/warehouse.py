@@ -16,7 +16,7 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 from cabstand.functions.times import utc_now
-from cabstand.sources.paths import Location, StorePath, in_parallel
+from cabstand.sources.paths import Location, StorePath, move_all
 
 
 class Change:
@@ -32,9 +32,9 @@ class Change:
         """An unused path to write to."""
         return self.drafts / uuid4().hex
 
-    def add(self, draft_file: StorePath, target: StorePath) -> None:
-        """Publish a drafted file under a name that was never used before."""
-        self.moves[draft_file.relative_to(self._root)] = target.relative_to(self._root)
+    def add(self, draft: StorePath, target: StorePath) -> None:
+        """Publish a drafted file, or the files of a folder, under names never used before."""
+        self.moves[draft.relative_to(self._root)] = target.relative_to(self._root)
 
     def supersede(self, file: StorePath) -> None:
         """Take a file out of its table. It is kept under ``_replaced``, so this can be undone."""
@@ -73,12 +73,8 @@ class Warehouse:
     def recover(self) -> None:
         """Finish pending moves. File names are never reused, so repeating this is harmless."""
         for entry in self._pending.entries():
-            moves = [
-                (self.root / source, self.root / target)
-                for source, target in json.loads(entry.path.read_text()).items()
-            ]
-            in_parallel(StorePath.make_folder, {target.parent for _, target in moves})
-            in_parallel(lambda move: StorePath.move_to(*move), moves)
+            moves = json.loads(entry.path.read_text())
+            move_all({self.root / source: self.root / target for source, target in moves.items()})
             self._published.make_folder()
             entry.path.move_to(self._published / entry.path.name)
 
