@@ -101,7 +101,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
         of_nodes = F.sum(F.col("score") * F.size("state"))
         scores, totals = pin_and_measure(scores, of_nodes=of_nodes)
         compared = scores.join(step(scores).toDF("state", "next_score"), "state")
-        change = compared.agg(or_zero(F.sum(F.abs(F.col("next_score") - F.col("score"))))).first()[0]
+        difference = F.abs(F.col("next_score") - F.col("score"))
+        change = compared.agg(or_zero(F.sum(difference))).first()[0]
     score = (F.col("score") / F.lit(totals["of_nodes"])).alias("score")
     return nodes.join(scores, here == F.col("state")).select(*nodes.columns, score)
 

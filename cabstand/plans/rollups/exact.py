@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.numbers import or_zero
 from cabstand.functions.times import month_of
-from cabstand.functions.trips import distance, fare, longer_than, pickup_day
+from cabstand.functions.trips import distance, fare, longer_than, pickup_day, pickup_month
 from cabstand.operators.lookup import Lookup
 from cabstand.operators.percentiles import exact_percentiles, value_counts
 from cabstand.plans.rollups.sketches import REPORTED_PERCENTS, trips_over
@@ -104,6 +104,12 @@ def trips_over_p90_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips_over_group_percentile(trips, "source_file")
 
 
+def trips_over_p90_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored trips that are longer than the exact 90th percentile of their pickup month."""
+    trips = read_snapshot(spark, data_dir, "trips").select(pickup_month(), *TRIP_COLUMNS)
+    return trips_over_group_percentile(trips, "pickup_month")
+
+
 def long_trip_share_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the longest tenth of all trips start, and what they earn."""
     trips = read_snapshot(spark, data_dir, "trips")

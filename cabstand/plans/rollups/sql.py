@@ -54,6 +54,14 @@ SELECT source_file, pickup_datetime, dropoff_datetime, trip_distance, fare_amoun
 FROM raw_trips JOIN thresholds USING (source_file) WHERE {DISTANCE} > threshold
 """
 
+TRIPS_OVER_P90_BY_MONTH = f"""
+WITH thresholds AS (
+    SELECT {MONTH} AS pickup_month, {percentile(DISTANCE, 90)} AS threshold FROM trips GROUP BY 1
+)
+SELECT pickup_month, {TRIP}, threshold
+FROM trips JOIN thresholds ON pickup_month = {MONTH} WHERE {DISTANCE} > threshold
+"""
+
 LONG_TRIP_SHARE_BY_ZONE = f"""
 SELECT pulocationid, borough, zone_name, count(*) AS num_trips,
     count(*) FILTER (trip_distance > threshold) AS long_trips, long_trips / num_trips AS long_share,
@@ -61,3 +69,14 @@ SELECT pulocationid, borough, zone_name, count(*) AS num_trips,
 FROM trips LEFT JOIN zone_lookup ON pulocationid = locationid, {_THRESHOLD}
 WHERE {DISTANCE} IS NOT NULL GROUP BY 1, 2, 3
 """
+
+STALE_SUMMARY_DAYS = f"""
+WITH zones AS (
+    SELECT {DAY} AS day, count(*) AS in_table,
+        count(*) FILTER (inserted_at < TIMESTAMP '2023-03-15') AS in_summary
+    FROM trips GROUP BY 1, pulocationid
+)
+SELECT day, sum(in_summary)::BIGINT AS summarized_trips, sum(in_table)::BIGINT AS stored_trips,
+    count(*) FILTER (in_summary <> in_table) AS stale_zones
+FROM zones GROUP BY day HAVING stale_zones > 0
+"""

@@ -65,9 +65,8 @@ def preview_sections(
 
 def preview_store(store: TripStore) -> dict[str, DataFrame]:
     """:func:`preview_sections` of a store's tables as they are; nothing is refreshed."""
-    trips = store.trip.read().drop(store.trip.partition_by)
     return preview_sections(
-        store.location.read(), trips, store.sketches.read(), store.summary.read()
+        store.location.read(), store.trips(), store.sketches.read(), store.summary.read()
     )
 
 

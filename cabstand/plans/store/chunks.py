@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +12,13 @@ from cabstand.functions.numbers import or_zero
 from cabstand.functions.times import day_of, wall_clock
 from cabstand.operators.lookup import Lookup
 from cabstand.plans.store.compaction import partition_files
+from cabstand.plans.store.compression import SETTLING_TIME, compressed
 from cabstand.session import scratch_folder
 from cabstand.sources.paths import Location
 from cabstand.sources.snapshots import read_snapshot
 from cabstand.sources.tables import Table
 from cabstand.sources.warehouse import Warehouse
 
-# A chunk is expected to be complete, and is due for compression, this long after its end.
-SETTLING_TIME = timedelta(days=1)
-
 _CHUNKED_TRIP = f"{schemas.STORED_TRIP}, chunk_id bigint"
 
 
@@ -80,18 +78,12 @@ def inventory(trips: DataFrame, catalog: DataFrame, as_of: datetime) -> DataFram
 
 
 class ChunkedTrips:
-    """A trip table with one folder per chunk, and the catalog that describes it.
-
-    A compressed chunk keeps each route's trips together, newest first. That shrinks it and lets
-    Parquet statistics skip the other routes.
-    """
+    """A trip table with one folder per chunk, and the catalog that describes it."""
 
     def __init__(self, spark: SparkSession, location: Location) -> None:
         self.warehouse = warehouse = Warehouse(spark, location)
         self.catalog = Table(warehouse, "catalog", schemas.CHUNK)
-        self.trip = Table(warehouse, "trip", _CHUNKED_TRIP, "chunk_id", compression="none")
-        by_route = [*schemas.ROUTE_COLUMNS, *map(F.desc, schemas.TIME_COLUMNS)]
-        self._compressed = Table(warehouse, "trip", _CHUNKED_TRIP, "chunk_id", by_route, "zstd")
+        self.trip = Table(warehouse, "trip", _CHUNKED_TRIP, "chunk_id").written_as("none")
 
     def load(self, trips: DataFrame, catalog: DataFrame) -> None:
         """Replace the content by ``trips``, storing each chunk in the form ``catalog`` states."""
@@ -100,7 +92,7 @@ class ChunkedTrips:
         with self.warehouse.change() as change:
             self.catalog.replace(change, catalog)
             self.trip.replace(change, chunked.where(~is_compressed))
-            self._compressed.append(change, chunked.where(is_compressed))
+            compressed(self.trip).append(change, chunked.where(is_compressed))
 
     def compress(self, due_as_of: datetime | None = None) -> DataFrame:
         """Compress all uncompressed chunks, or only those due, and describe them afterwards."""
@@ -110,7 +102,7 @@ class ChunkedTrips:
         if ids:
             now_compressed = F.col("is_compressed") | F.col("chunk_id").isin(ids)
             with self.warehouse.change() as change:
-                self._compressed.replace(change, self.trip.read(ids), ids)
+                compressed(self.trip).replace(change, self.trip.read(ids), ids)
                 self.catalog.replace(change, catalog.withColumn("is_compressed", now_compressed))
         return self._describe(ids)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cabstand.functions.times import month_of
 from cabstand.functions.trips import fare, pickup_month
 from cabstand.operators.lookup import Lookup
+from cabstand.plans.store.compression import uncompressed_files
 from cabstand.session import small_table
 from cabstand.sources.paths import Entry, StorePath
 from cabstand.sources.tables import PickupTable, Table
@@ -52,10 +53,10 @@ def _bundles(files: Iterable[Entry], target_bytes: int) -> list[list[StorePath]]
 def compact(table: Table, target_bytes: int | None = None) -> int:
     """Merge small files into files of up to ``target_bytes``; return how many were merged.
 
-    Large files, and partitions with a single small one, are not read. Each new file is one
-    task, so a partition of any size spreads over the cluster.
+    Large and compressed files, and partitions with a single small one, are not read. Each new
+    file is one task, so a partition of any size spreads over the cluster.
     """
-    files = table.data_files()
+    files = uncompressed_files(table)
     per_core = sum(file.size_bytes for file in files) // table.spark.sparkContext.defaultParallelism
     target_bytes = target_bytes or min(max(per_core, _MIN_TARGET_BYTES), _MAX_TARGET_BYTES)
     bundles = _bundles(files, target_bytes)

@@ -31,7 +31,7 @@ _REJECTED_TRIP = f"{schemas.STORED_TRIP}, reason string"
 
 
 class TripStore:
-    """A folder with the locations under ``zones/`` and all that is made of trips under ``trips/``."""
+    """A folder with the locations under ``zones/`` and everything else under ``trips/``."""
 
     def __init__(self, spark: SparkSession, location: Location) -> None:
         self.spark = spark
@@ -72,6 +72,10 @@ class TripStore:
                     rollup.forget_progress(change)
         self.refresh_rollups()
 
+    def trips(self) -> DataFrame:
+        """All stored trips, with their insertion time."""
+        return self.trip.read().drop(self.trip.partition_by)
+
     def load_locations(self, zone_lookup: DataFrame) -> None:
         """Replace the locations. Rows with over-long text are set aside; a bad key is an error."""
         ids = zone_lookup.groupBy("locationid").count()

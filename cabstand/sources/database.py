@@ -92,7 +92,8 @@ class Database:
             .applyInArrow(send, "rows_sent bigint")
         )
         sent.write.format("noop").mode("append").save()
-        return files.select("stage_file").mapInArrow(settle, "stage_file string, rows_loaded bigint")
+        names = files.select("stage_file")
+        return names.mapInArrow(settle, "stage_file string, rows_loaded bigint")
 
     def _receipt(self, cursor: Any, stage_file: str) -> tuple[int] | None:
         self._run(cursor, "SELECT rows_loaded FROM trip_receipt WHERE stage_file = ?", stage_file)

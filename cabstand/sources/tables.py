@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from copy import copy
 from datetime import date, datetime
-from typing import Literal
+from typing import Literal, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,20 +56,10 @@ def _declaration(warehouse: Warehouse, name: str) -> Note:
 
 
 class Table:
-    """A table in a warehouse.
-
-    ``partition_by`` names the last column of ``schema``, if any. With ``sort_by``, the rows of
-    each write are stored in that order within their partition.
-    """
+    """A table in a warehouse. ``partition_by`` names the last column of ``schema``, if any."""
 
     def __init__(
-        self,
-        warehouse: Warehouse,
-        name: str,
-        schema: str,
-        partition_by: str | None = None,
-        sort_by: Sequence[Column | str] = (),
-        compression: str = "snappy",
+        self, warehouse: Warehouse, name: str, schema: str, partition_by: str | None = None
     ) -> None:
         self.warehouse = warehouse
         self.spark = warehouse.spark
@@ -76,8 +67,14 @@ class Table:
         self.folder = warehouse.root / name
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
-        self._sort_by = sort_by
-        self._compression = compression
+        self._sort_by: Sequence[Column | str] = ()
+        self._compression = "snappy"
+
+    def written_as(self, compression: str, sort_by: Sequence[Column | str] = ()) -> Self:
+        """The same table, for writes with another codec and with sorted rows in each partition."""
+        table = copy(self)
+        table._compression, table._sort_by = compression, sort_by
+        return table
 
     def create(self) -> None:
         """Declare the table if it is absent; fail if it exists with another schema."""
@@ -230,6 +227,8 @@ class PickupTable(Table):
         self.replace(change, rows, partitions)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
+        if self._sort_by:
+            return super()._arrange(rows)
         return arrange_for_writing(rows, self.partition_by, [self._time_column])
 
     def _conform(self, rows: DataFrame) -> DataFrame:

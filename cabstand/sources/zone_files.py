@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand import schemas
 from cabstand.functions.geometry import outline_from_geojson, outline_from_wkt
 
 # Coordinates stay JSON text, because Polygon and MultiPolygon nest them to different depths.
-_FEATURE = (
-    "properties struct<objectid: string, locationid: string>, "
-    "geometry struct<type: string, coordinates: string>"
-)
+_FEATURE = "properties map<string, string>, geometry struct<type: string, coordinates: string>"
 
 
 def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -38,11 +35,16 @@ def shapes_from_wkt(zone_shapes: DataFrame) -> DataFrame:
     return zone_shapes.select("objectid", "locationid", outline)
 
 
+def _id_property(name: str) -> Column:
+    in_any_case = F.map_filter("properties", lambda key, _: F.lower(key) == name)
+    return F.get(F.map_values(in_any_case), 0).cast("bigint").alias(name)
+
+
 def read_geojson_shapes(spark: SparkSession, path: str, one_per_line: bool = False) -> DataFrame:
     """``objectid``, ``locationid`` and ``outline`` of the features in GeoJSON files.
 
     A file holds one Feature or FeatureCollection, or with ``one_per_line`` one on each line,
-    which lets Spark split it. Ids may be written as numbers or as text.
+    which lets Spark split it. Ids may be numbers or text, and their names in any case.
     """
     documents = spark.read.json(
         path,
@@ -53,7 +55,14 @@ def read_geojson_shapes(spark: SparkSession, path: str, one_per_line: bool = Fal
     features = F.coalesce("features", F.array(F.struct("properties", "geometry")))
     geometry = F.col("geometry")
     return documents.select(F.inline(features)).select(
-        F.col("properties.objectid").cast("bigint").alias("objectid"),
-        F.col("properties.locationid").cast("bigint").alias("locationid"),
+        _id_property("objectid"),
+        _id_property("locationid"),
         outline_from_geojson(geometry["type"], geometry["coordinates"]).alias("outline"),
     )
+
+
+def read_shape_file(spark: SparkSession, path: str) -> DataFrame:
+    """Shapes from GeoJSON, or from a Parquet table with ``wkt``, going by the path's ending."""
+    if path.endswith((".json", ".geojson", ".geojsonl")):
+        return read_geojson_shapes(spark, path, one_per_line=path.endswith(".geojsonl"))
+    return shapes_from_wkt(spark.read.schema(schemas.ZONE_SHAPE).parquet(path))

@@ -39,8 +39,9 @@ def apply_each_batch(
     name: str,
     apply: Callable[[Change, DataFrame], object],
     every: str | None = None,
+    afterwards: Callable[[], object] | None = None,
 ) -> StreamingQuery:
-    """Publish what ``apply`` makes of each batch as one change.
+    """Publish what ``apply`` makes of each batch as one change, and then call ``afterwards``.
 
     After a stop Spark hands over the last batch again. Its change is named after its number, so
     that is noticed. Progress is kept inside the warehouse, where it cannot outlive those names.
@@ -50,6 +51,8 @@ def apply_each_batch(
         if not warehouse.has_published(f"{name}-{number}"):
             with warehouse.change(f"{name}-{number}") as change:
                 apply(change, batch)
+        if afterwards:
+            afterwards()
 
     writer = restartable(stream, warehouse.root / "_streams" / name, every)
     return writer.foreachBatch(apply_once).start()

@@ -1,4 +1,4 @@
-"""Streams into the trip table."""
+"""Streams into the trip table. With ``refresh``, the store's rollups follow after each batch."""
 
 from __future__ import annotations
 
@@ -27,6 +27,7 @@ def ingest_zoned_files(
     bounds: PickupBounds = DEFAULT_BOUNDS,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
+    refresh: bool = False,
 ) -> StreamingQuery:
     """Append the trips of raw files from 2011 on as they land, by the rules of the batch load."""
     raw = watch_parquet(store.spark, landing_folder, ERA_ZONED.schema, files_per_batch)
@@ -41,7 +42,8 @@ def ingest_zoned_files(
     def insert(change: Change, batch: DataFrame) -> None:
         store.insert(change, batch.withColumn("inserted_at", wall_clock(utc_now())), zone_ids)
 
-    return apply_each_batch(trips, store.warehouse, "zoned-files", insert, every)
+    afterwards = store.refresh_rollups if refresh else None
+    return apply_each_batch(trips, store.warehouse, "zoned-files", insert, every, afterwards)
 
 
 def load_staged_files(
@@ -50,6 +52,7 @@ def load_staged_files(
     zone_ids: ZoneIds,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
+    refresh: bool = False,
 ) -> StreamingQuery:
     """Load each staged file as it appears, unless the ledger has it from a batch load."""
 
@@ -61,4 +64,5 @@ def load_staged_files(
         load_lines(store, change, lines, zone_ids)
 
     lines = stage.stream_lines(files_per_batch)
-    return apply_each_batch(lines, store.warehouse, "staged-files", load, every)
+    afterwards = store.refresh_rollups if refresh else None
+    return apply_each_batch(lines, store.warehouse, "staged-files", load, every, afterwards)

@@ -57,7 +57,7 @@ def assert_matches_sql(result, data_dir, sql):
 
 
 def assert_estimates(estimate, share, values):
-    """``estimate`` is within 1% of the ranks, and one more value, of that quantile of ``values``."""
+    """``estimate`` is within 1% of the ranks, plus one value, of that quantile of ``values``."""
     values = sorted(values)
     if not values:
         assert estimate is None
