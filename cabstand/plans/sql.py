@@ -10,8 +10,9 @@ TRIP = (
 )
 DAY = "CAST(pickup_datetime AS DATE)"
 MONTH = "CAST(date_trunc('month', pickup_datetime) AS DATE)"
-FARE = "nullif(fare_amount, 'NaN'::DOUBLE)"
-DISTANCE = "nullif(trip_distance, 'NaN'::DOUBLE)"
+# DuckDB may decide a comparison by Parquet statistics, which leave NaN out; isnan is always run.
+FARE = "if(isnan(fare_amount), NULL, fare_amount)"
+DISTANCE = "if(isnan(trip_distance), NULL, trip_distance)"
 EXACT_SECONDS = "((epoch_us(dropoff_datetime) - epoch_us(pickup_datetime)) / 1e6)"
 IN_BOUNDS = "pickup_datetime BETWEEN TIMESTAMP '2009-01-01' AND TIMESTAMP '2023-03-31'"
 CORE_ZONES = "(SELECT locationid FROM zone_lookup WHERE service_zone = 'Yellow Zone')"

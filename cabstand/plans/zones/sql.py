@@ -122,6 +122,7 @@ WITH RECURSIVE {RAW_TRIPS}, pickups AS (
     SELECT pickup_x, pickup_y, [floor(round(pickup_x * 1e6) / 1000)::INTEGER,
         floor(round(pickup_y * 1e6) / 1000)::INTEGER] AS cell
     FROM located_trips WHERE pickup_x BETWEEN -75 AND -73 AND pickup_y BETWEEN 40 AND 42
+        AND NOT isnan(pickup_x + pickup_y)
 ), dense AS (
     SELECT cell FROM pickups GROUP BY cell
     HAVING count(*) >= 3 AND count(*) * 4000 >= (SELECT count(*) FROM pickups)
