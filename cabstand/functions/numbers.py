@@ -12,9 +12,6 @@ _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _INT_LIMIT = 2.0**31
 _BIGINT_LIMIT = 2.0**63
 
-# How Spark's CSV writer spells doubles that are not finite.
-_NON_FINITE_TEXTS = ("NaN", "Infinity", "-Infinity")
-
 
 def nan_to_null(number: Column | str) -> Column:
     """Hide NaN from aggregates and comparisons, where Spark treats it as the largest number."""
@@ -33,11 +30,6 @@ def parse_double(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL) & (F.abs(number) < math.inf), number)
 
 
-def parse_non_finite(text: Column) -> Column:
-    """NaN or an infinity as Spark writes them; null for any other text."""
-    return F.when(text.isin(*_NON_FINITE_TEXTS), text.try_cast("double"))
-
-
 def parse_bigint(text: Column) -> Column:
     """A decimal number cut toward zero; null for any other text and if it does not fit."""
     number = text.try_cast("double")
@@ -48,6 +40,11 @@ def parse_bigint(text: Column) -> Column:
     )
 
 
+def parse_int(text: Column) -> Column:
+    """Like :func:`parse_bigint`, for the range of an int."""
+    return parse_bigint(text).try_cast("int")
+
+
 def or_zero(number: Column | str) -> Column:
     """Zero in place of null, keeping the type."""
     return F.coalesce(number, F.lit(0))

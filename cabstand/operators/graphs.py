@@ -116,10 +116,11 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     best, hops = pin(edges.select("source", "target", "cost", F.lit(1).alias("hops"))), 1
     cores = edges.sparkSession.sparkContext.defaultParallelism
     while True:
-        # Few rows make much work here, so they are spread by hand, each source to one task.
+        # Few rows make much work here, so both sides are spread, whichever Spark broadcasts.
         heads = best.where(F.col("hops") == hops).repartition(cores, "source")
         heads = heads.toDF("start", "via", "head_cost", "head_hops")
-        longer = heads.join(best, F.col("via") == F.col("source")).select(
+        tails = best.repartition(cores, "target")
+        longer = heads.join(tails, F.col("via") == F.col("source")).select(
             "start", "target", F.col("head_cost") + F.col("cost"), F.col("hops") + hops
         )
         hops *= 2

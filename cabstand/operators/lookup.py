@@ -30,6 +30,8 @@ def _bytes_in_memory(value: Column, data_type: DataType) -> Column:
         return F.lit(size).cast("bigint")
     if isinstance(data_type, StructType):
         content = sum(_bytes_in_memory(value[field.name], field.dataType) for field in data_type)
+    elif isinstance(data_type, ArrayType) and (item_size := _fixed_bytes(data_type.elementType)):
+        content = F.array_size(value).cast("bigint") * item_size
     elif isinstance(data_type, ArrayType):
         sizes = F.transform(value, lambda item: _bytes_in_memory(item, data_type.elementType))
         content = F.aggregate(sizes, F.lit(0).cast("bigint"), lambda total, size: total + size)

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabstand import schemas
 from cabstand.functions.times import day_of, on_days
-from cabstand.functions.trips import pickup_day
+from cabstand.functions.trips import fingerprint, pickup_day
 from cabstand.operators.stacking import stack
 from cabstand.plans.export.outbox import requested_date
 from cabstand.schemas import TRIP_COLUMNS
-from cabstand.session import pin, pin_and_measure, scratch_folder
+from cabstand.session import scratch_folder, spill
 from cabstand.sources.snapshots import read_snapshot
 from cabstand.sources.tables import PickupTable, distinct_dates, only_days
 from cabstand.sources.warehouse import Warehouse
@@ -19,6 +19,8 @@ from cabstand.sources.warehouse import Warehouse
 # The records of one trip are spread over this many join keys, one for each bit of a bigint.
 _SALTS = 64
 
+_MATCH_KEY = ["key_hash", "key"]
+
 
 def missed_dates(trips: DataFrame, requests: DataFrame) -> DataFrame:
     """The insertion dates that no request covers, with their rows and their ``stranded_trips``.
@@ -66,22 +68,27 @@ def reconcile(trips: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def _match_key(*names: str) -> list[Column]:
+    """Join keys by which null matches null. The hash leads, as structs are slow to sort."""
+    return [fingerprint(*names).alias("key_hash"), F.struct(*names).alias("key")]
+
+
 def _deletions(salted_records: DataFrame, compared: DataFrame) -> DataFrame:
     """The records to delete. A trip is repeated only for the salts that its records have."""
-    is_stored = F.col("is_stored")
-    salts = F.filter(F.lit(list(range(_SALTS))), lambda salt: F.getbit("salts", salt) == 1)
-    faulty = compared.where(F.col("records") > 0).select(
-        F.struct(*TRIP_COLUMNS).alias("trip"),
-        F.explode(salts).alias("salt"),
-        is_stored,
-        F.col("record_id").alias("kept_id"),
+    is_stored, key = F.col("is_stored"), _match_key("salt", *TRIP_COLUMNS)
+    faulty = (
+        compared.where(F.col("records") > 0)
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        .where(F.getbit("salts", "salt") == 1)
+        .select(*key, is_stored, F.col("record_id").alias("kept_id"))
     )
     action = F.when(is_stored, "delete_copy").otherwise("delete_unmatched")
     return (
-        salted_records.select(F.struct(*TRIP_COLUMNS).alias("trip"), "salt", "record_id")
-        .join(faulty, ["trip", "salt"])
+        salted_records.select(*key, "record_id")
+        .join(faulty, _MATCH_KEY)
         .where(~is_stored | ~F.col("record_id").eqNullSafe(F.col("kept_id")))
-        .select(action.alias("action"), "record_id", "trip.*")
+        .select(action.alias("action"), "record_id", "key.*")
+        .drop("salt")
     )
 
 
@@ -94,7 +101,7 @@ def synchronize(target: PickupTable, trips: DataFrame) -> DataFrame:
     is_stored, records = F.col("is_stored"), F.col("records")
     salted = target.read().withColumn("salt", F.pmod(F.hash("record_id"), _SALTS))
     salt_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("salt"))
-    compared, differing = pin_and_measure(
+    compared = spill(
         _side_by_side(trips, salted)
         .groupBy(*TRIP_COLUMNS)
         .agg(
@@ -104,14 +111,13 @@ def synchronize(target: PickupTable, trips: DataFrame) -> DataFrame:
             F.bit_or(salt_bit).alias("salts"),
             F.min(day_of("inserted_at")).alias("export_date"),
         )
-        .where(~is_stored | (records != 1)),
-        days=F.collect_set(pickup_day()),
+        .where(~is_stored | (records != 1))
     )
-    inserts, deletes = compared.where(records == 0), pin(_deletions(salted, compared))
-    if partitions := target.partitions_holding(differing["days"]):
-        record = F.struct("record_id", *TRIP_COLUMNS).alias("record")
-        before = target.read(partitions).select("*", record)
-        kept = pin(before.join(deletes.select(record), "record", "left_anti").drop("record"))
+    inserts, deletes = compared.where(records == 0), spill(_deletions(salted, compared))
+    if partitions := target.partitions_holding(distinct_dates(compared, pickup_day())):
+        key = _match_key("record_id", *TRIP_COLUMNS)
+        before = target.read(partitions).select("*", *key)
+        kept = spill(before.join(deletes.select(*key), _MATCH_KEY, "left_anti").drop(*_MATCH_KEY))
         with target.warehouse.change() as change:
             target.replace(change, stack([kept, inserts]), partitions)
     return deletes.union(inserts.select(F.lit("insert"), "record_id", *TRIP_COLUMNS))

@@ -10,19 +10,20 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.functions.numbers import parse_bigint, parse_double, parse_non_finite
+from cabstand.functions.numbers import parse_bigint, parse_double, parse_int
 from cabstand.functions.times import parse_time, utc_now, wall_clock
 from cabstand.functions.trips import fare, pickup_day
 from cabstand.operators.lookup import Lookup
 from cabstand.operators.stacking import stack
 from cabstand.plans.store.trip_store import TripStore
 from cabstand.plans.zones.directory import ZoneIds
-from cabstand.schemas import TRIP_COLUMNS
-from cabstand.session import pin, pin_and_measure, small_table
+from cabstand.schemas import TRIP_COLUMNS, TRIP_TYPES
+from cabstand.session import pin, small_table, spill
 from cabstand.sources.database import Database
 from cabstand.sources.paths import StorePath
 from cabstand.sources.snapshots import read_snapshot
 from cabstand.sources.stage import MAX_ROWS_PER_FILE, TYPED_FILE_SUFFIX, Stage
+from cabstand.sources.tables import distinct_dates
 from cabstand.sources.warehouse import Change
 
 _log = logging.getLogger(__name__)
@@ -35,29 +36,30 @@ _QUARANTINED = ("malformed", "unknown_zone")
 # Bounds the rows cached at once and the work that a stop can cost.
 FILES_PER_LOAD = 20_000
 
+_PARSERS = {
+    "double": parse_double,
+    "int": parse_int,
+    "bigint": parse_bigint,
+    "timestamp_ntz": parse_time,
+}
+
+
+def _read_field(name: str) -> Column:
+    """One of a line's ``fields``. Those of a typed file skip the checks, which cost the most."""
+    text, data_type = F.get("fields", TRIP_COLUMNS.index(name)), TRIP_TYPES[name]
+    needs_checks = ~F.col("stage_file").endswith(TYPED_FILE_SUFFIX)
+    checked = _PARSERS[data_type](F.trim(text))
+    return F.when(needs_checks, checked).when(text != "", text.try_cast(data_type))
+
 
 def classify_lines(lines: DataFrame, zone_ids: ZoneIds) -> DataFrame:
     """Parse ``line_text`` into the trip columns and give each line the first fitting outcome.
 
     Fields are split at every comma and trimmed; one that cannot be read is null.
     """
-    field = {name: F.trim(F.get("fields", i)) for i, name in enumerate(TRIP_COLUMNS)}
-    is_typed = F.col("stage_file").endswith(TYPED_FILE_SUFFIX)
-
-    def amount(text: Column) -> Column:
-        return F.coalesce(parse_double(text), F.when(is_typed, parse_non_finite(text)))
-
+    fields = {name: _read_field(name) for name in TRIP_COLUMNS}
     parsed = lines.withColumn("fields", F.split("line_text", ",")).withColumns(
-        {
-            "is_malformed": F.size("fields") != len(TRIP_COLUMNS),
-            "trip_distance": amount(field["trip_distance"]),
-            "fare_amount": amount(field["fare_amount"]),
-            "passenger_count": parse_bigint(field["passenger_count"]).try_cast("int"),
-            "pulocationid": parse_bigint(field["pulocationid"]),
-            "dolocationid": parse_bigint(field["dolocationid"]),
-            "pickup_datetime": parse_time(field["pickup_datetime"]),
-            "dropoff_datetime": parse_time(field["dropoff_datetime"]),
-        }
+        {"is_malformed": F.size("fields") != len(fields), **fields}
     )
     outcome = (
         F.when(F.col("is_malformed"), "malformed")
@@ -150,13 +152,10 @@ def merge_lines(store: TripStore, lines: DataFrame, zone_ids: ZoneIds) -> DataFr
     This is for files that may have been loaded without a ledger. Equal trips share their pickup
     day, so only the stored trips of the staged days are compared.
     """
-    staged, seen = pin_and_measure(
-        classify_lines(lines, zone_ids).select("outcome", *TRIP_COLUMNS),
-        days=F.collect_set(pickup_day()),
-    )
-    stored = store.trip.read_days(seen["days"]).withColumn("is_stored", F.lit(True))
-    inserted = pin(
-        stack([_loadable(staged), stored])
+    staged = _loadable(spill(classify_lines(lines, zone_ids).select("outcome", *TRIP_COLUMNS)))
+    stored = store.trip.read_days(distinct_dates(staged, pickup_day()))
+    inserted = spill(
+        stack([staged, stored.withColumn("is_stored", F.lit(True))])
         .groupBy(*TRIP_COLUMNS)
         .agg(F.count("*").alias("num_lines"), F.max("is_stored").alias("is_stored"))
         .where(F.isnull("is_stored"))
@@ -172,8 +171,8 @@ def load_into_database(
 ) -> DataFrame:
     """Load staged files into a database in parallel, one transaction each; return the receipts."""
     database.create_tables()
-    # Pinned, so that a repeated task gets the same rows as its first attempt.
-    classified = pin(
+    # Written down, so that a repeated task gets the same rows as its first attempt.
+    classified = spill(
         classify_lines(lines, zone_ids).withColumn("row_id", F.monotonically_increasing_id())
     )
     num_parts = F.ceil(F.col("loaded") / rows_per_task).alias("num_parts")

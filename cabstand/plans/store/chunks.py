@@ -16,11 +16,9 @@ from cabstand.plans.store.compression import SETTLING_TIME, compressed
 from cabstand.session import scratch_folder
 from cabstand.sources.paths import Location
 from cabstand.sources.snapshots import read_snapshot
-from cabstand.sources.tables import Table
+from cabstand.sources.tables import Table, distinct_dates, only_days
 from cabstand.sources.warehouse import Warehouse
 
-_CHUNKED_TRIP = f"{schemas.STORED_TRIP}, chunk_id bigint"
-
 
 def _trip_chunks(catalog: DataFrame) -> DataFrame:
     """The catalog also lists chunks of other tables."""
@@ -32,28 +30,28 @@ def _is_due(as_of: datetime) -> Column:
     return ~F.col("is_compressed") & (F.col("range_end") <= wall_clock(as_of - SETTLING_TIME))
 
 
-def with_chunks(trips: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add the catalog columns of the chunk holding each pickup; null if there is none.
-
-    Chunks are listed under every day they touch, which turns the range join into an equi-join.
-    """
-    start, end, pickup = F.col("range_start"), F.col("range_end"), F.col("pickup_datetime")
-    chunks_by_day = (
-        _trip_chunks(catalog)
-        .where(start < end)
-        .withColumn("day", F.explode(F.sequence(start.cast("date"), end.cast("date"))))
-        .select("day", "chunk_id", start, end, "is_compressed")
-    )
-    return Lookup(chunks_by_day).attach(
-        trips, {"day": day_of("pickup_datetime")}, where=(start <= pickup) & (pickup < end)
+def _by_day(chunks: DataFrame) -> DataFrame:
+    """Each chunk under every ``day`` that it touches, which makes a range join an equi-join."""
+    days = F.sequence(day_of("range_start"), day_of("range_end"))
+    return chunks.where(F.col("range_start") < F.col("range_end")).select(
+        F.explode(days).alias("day"), "chunk_id", "range_start", "range_end"
     )
 
 
+def _trips_in(chunks: DataFrame, trips: DataFrame) -> DataFrame:
+    """The trips that ``chunks`` hold, with the id and range of their chunk."""
+    pickup = F.col("pickup_datetime")
+    in_range = (F.col("range_start") <= pickup) & (pickup < F.col("range_end"))
+    same_day = {"day": day_of("pickup_datetime")}
+    return Lookup(_by_day(chunks)).attach(trips, same_day, "inner", where=in_range)
+
+
 def inventory(trips: DataFrame, catalog: DataFrame, as_of: datetime) -> DataFrame:
     """Every trip chunk with its rows, its late rows and whether it is due for compression."""
+    chunks = _trip_chunks(catalog)
     is_late = F.col("inserted_at") > F.col("range_end") + SETTLING_TIME
     contents = (
-        with_chunks(trips, catalog)
+        _trips_in(chunks, trips)
         .groupBy("chunk_id")
         .agg(
             F.count("*").alias("num_trips"),
@@ -61,48 +59,46 @@ def inventory(trips: DataFrame, catalog: DataFrame, as_of: datetime) -> DataFram
             F.max("inserted_at").alias("last_insert"),
         )
     )
-    return (
-        _trip_chunks(catalog)
-        .join(contents, "chunk_id", "left")
-        .select(
-            "chunk_id",
-            "chunk",
-            "range_start",
-            "is_compressed",
-            or_zero("num_trips").alias("num_trips"),
-            or_zero("late_trips").alias("late_trips"),
-            "last_insert",
-            _is_due(as_of).alias("policy_due"),
-        )
+    return chunks.join(contents, "chunk_id", "left").select(
+        "chunk_id",
+        "chunk",
+        "range_start",
+        "is_compressed",
+        or_zero("num_trips").alias("num_trips"),
+        or_zero("late_trips").alias("late_trips"),
+        "last_insert",
+        _is_due(as_of).alias("policy_due"),
     )
 
 
-class ChunkedTrips:
-    """A trip table with one folder per chunk, and the catalog that describes it."""
+class ChunkArchive:
+    """A catalog of chunks, and a folder for each chunk that was compressed here."""
 
     def __init__(self, spark: SparkSession, location: Location) -> None:
         self.warehouse = warehouse = Warehouse(spark, location)
         self.catalog = Table(warehouse, "catalog", schemas.CHUNK)
-        self.trip = Table(warehouse, "trip", _CHUNKED_TRIP, "chunk_id").written_as("none")
+        self.trip = Table(warehouse, "trip", f"{schemas.STORED_TRIP}, chunk_id bigint", "chunk_id")
 
-    def load(self, trips: DataFrame, catalog: DataFrame) -> None:
-        """Replace the content by ``trips``, storing each chunk in the form ``catalog`` states."""
-        chunked = with_chunks(trips, catalog)
-        is_compressed = F.col("is_compressed").eqNullSafe(True)
+    def register(self, catalog: DataFrame) -> None:
+        """Take over the chunks of ``catalog`` that are new. Known ones keep their state."""
         with self.warehouse.change() as change:
-            self.catalog.replace(change, catalog)
-            self.trip.replace(change, chunked.where(~is_compressed))
-            compressed(self.trip).append(change, chunked.where(is_compressed))
+            self.catalog.append(change, catalog.join(self.catalog.read(), "chunk_id", "left_anti"))
 
-    def compress(self, due_as_of: datetime | None = None) -> DataFrame:
-        """Compress all uncompressed chunks, or only those due, and describe them afterwards."""
+    def compress(self, trips: DataFrame, due_as_of: datetime | None = None) -> DataFrame:
+        """Rewrite the ``trips`` of all uncompressed chunks, or of those due, and describe these.
+
+        The files and the catalog's marks are published together.
+        """
         catalog = self.catalog.read()
         wanted = _is_due(due_as_of) if due_as_of else ~F.col("is_compressed")
-        ids = [row[0] for row in _trip_chunks(catalog).where(wanted).select("chunk_id").collect()]
+        chunks = _trip_chunks(catalog).where(wanted)
+        ids = [row.chunk_id for row in chunks.select("chunk_id").collect()]
         if ids:
+            days = distinct_dates(_by_day(chunks), F.col("day"))
+            rows = _trips_in(chunks, only_days(trips, "pickup_datetime", days))
             now_compressed = F.col("is_compressed") | F.col("chunk_id").isin(ids)
             with self.warehouse.change() as change:
-                compressed(self.trip).replace(change, self.trip.read(ids), ids)
+                compressed(self.trip).append(change, rows)
                 self.catalog.replace(change, catalog.withColumn("is_compressed", now_compressed))
         return self._describe(ids)
 
@@ -136,8 +132,7 @@ def chunk_inventory(
 
 
 def compress_trip_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the trips by chunk, compress the uncompressed chunks and report on each of them."""
-    store = ChunkedTrips(spark, scratch_folder(spark, "chunks"))
-    trips = read_snapshot(spark, data_dir, "trips")
-    store.load(trips, read_snapshot(spark, data_dir, "trip_chunks"))
-    return store.compress()
+    """Rewrite the trip table's uncompressed chunks in compressed form, and report on each."""
+    archive = ChunkArchive(spark, scratch_folder(spark, "chunks"))
+    archive.register(read_snapshot(spark, data_dir, "trip_chunks"))
+    return archive.compress(read_snapshot(spark, data_dir, "trips"))

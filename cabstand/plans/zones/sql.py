@@ -119,8 +119,8 @@ FROM areas JOIN zone_lookup USING (locationid)
 
 PICKUP_HOTSPOTS = f"""
 WITH RECURSIVE {RAW_TRIPS}, pickups AS (
-    SELECT pickup_x, pickup_y, [floor(round(pickup_x * 1e6) / 1000)::INTEGER,
-        floor(round(pickup_y * 1e6) / 1000)::INTEGER] AS cell
+    SELECT pickup_x, pickup_y, [TRY_CAST(floor(round(pickup_x * 1e6) / 1000) AS INTEGER),
+        TRY_CAST(floor(round(pickup_y * 1e6) / 1000) AS INTEGER)] AS cell
     FROM located_trips WHERE pickup_x BETWEEN -75 AND -73 AND pickup_y BETWEEN 40 AND 42
         AND NOT isnan(pickup_x + pickup_y)
 ), dense AS (

@@ -1,14 +1,15 @@
 """Column layouts that several jobs share, as Spark DDL."""
 
-TRIP_COLUMNS = (
-    "trip_distance",
-    "fare_amount",
-    "passenger_count",
-    "pulocationid",
-    "dolocationid",
-    "pickup_datetime",
-    "dropoff_datetime",
-)
+TRIP_TYPES = {
+    "trip_distance": "double",
+    "fare_amount": "double",
+    "passenger_count": "int",
+    "pulocationid": "bigint",
+    "dolocationid": "bigint",
+    "pickup_datetime": "timestamp_ntz",
+    "dropoff_datetime": "timestamp_ntz",
+}
+TRIP_COLUMNS = tuple(TRIP_TYPES)
 ROUTE_COLUMNS = ("pulocationid", "dolocationid")
 TIME_COLUMNS = ("pickup_datetime", "dropoff_datetime")
 MEASURE_COLUMNS = ("trip_distance", "fare_amount", "passenger_count")
@@ -16,12 +17,8 @@ MEASURE_COLUMNS = ("trip_distance", "fare_amount", "passenger_count")
 # All trip columns, as sort keys for an order by pickup time.
 PICKUP_ORDER = (*TIME_COLUMNS, *ROUTE_COLUMNS, *MEASURE_COLUMNS)
 
-_TRIP_NUMBERS = (
-    "trip_distance double, fare_amount double, passenger_count int, "
-    "pulocationid bigint, dolocationid bigint"
-)
-TRIP = f"{_TRIP_NUMBERS}, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz"
-STAGED_TRIP = f"{_TRIP_NUMBERS}, pickup_datetime string, dropoff_datetime string"
+TRIP = ", ".join(f"{name} {data_type}" for name, data_type in TRIP_TYPES.items())
+STAGED_TRIP = TRIP.replace("timestamp_ntz", "string")
 STORED_TRIP = f"{TRIP}, inserted_at timestamp_ntz"
 EXPORTED_TRIP = f"record_id bigint, {TRIP}, export_date date"
 

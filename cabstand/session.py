@@ -71,6 +71,13 @@ def pin_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dic
     return pin(rows.observe(observation, *named)), observation.get
 
 
+def spill(rows: DataFrame) -> DataFrame:
+    """Like :func:`pin` for rows as many as the trips: Parquet is smaller and is read in part."""
+    folder = scratch_folder(rows.sparkSession, "spill") / "rows"
+    rows.write.parquet(folder.uri)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.literal)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn job metadata, such as a list of files, into a table without starting Python workers."""
     fields = StructType.fromDDL(schema)

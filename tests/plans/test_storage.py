@@ -10,7 +10,7 @@ import pytest
 from cabstand import schemas
 from cabstand.plans.sql import MONTH
 from cabstand.plans.store import compression
-from cabstand.plans.store.chunks import ChunkedTrips, compress_trip_chunks
+from cabstand.plans.store.chunks import ChunkArchive, compress_trip_chunks
 from cabstand.plans.store.compaction import compact, compact_and_report
 from cabstand.plans.store.sql import COMPRESSED_CHUNK_CONTENTS
 from cabstand.session import small_table
@@ -98,17 +98,17 @@ def test_only_uncompressed_chunks_are_rewritten_and_only_once(spark, tmp_path):
         (number, "trip", "s", f"c{number}", start, start + timedelta(7), number == 2)
         for number, start in starts.items()
     ]
-    chunked = ChunkedTrips(spark, tmp_path)
-    chunked.load(trips_table(spark, _TRIPS), small_table(spark, catalog, schemas.CHUNK))
-    untouched = file_names(chunked.trip, [2])
+    archive, trips = ChunkArchive(spark, tmp_path), trips_table(spark, _TRIPS)
+    archive.register(small_table(spark, catalog, schemas.CHUNK))
 
-    report = chunked.compress().select("chunk", "num_trips", "num_segments")
+    due = archive.compress(trips, due_as_of=at("2023-03-01"))
 
-    assert_same_rows(report, [("s.c1", 5, 2), ("s.c3", 0, 0)])
-    _assert_compressed(chunked.trip, 1)
-    assert file_names(chunked.trip, [2]) == untouched
-    assert chunked.compress().isEmpty()
-    assert_same_rows(chunked.trip.read().drop("chunk_id"), _TRIPS)
+    assert_same_rows(due.select("chunk", "num_trips", "num_segments"), [("s.c1", 5, 2)])
+    _assert_compressed(archive.trip, 1)
+    assert_same_rows(archive.compress(trips).select("chunk", "num_trips"), [("s.c3", 0)])
+    archive.register(small_table(spark, catalog, schemas.CHUNK))
+    assert archive.compress(trips).isEmpty()
+    assert_same_rows(archive.trip.read().drop("chunk_id"), _TRIPS[:2] + _TRIPS[3:])
 
 
 def test_compressed_chunks_hold_what_sql_says(spark, data_dir):
