@@ -78,11 +78,12 @@ def etl(
     shapes_path: str,
     first_pickup: datetime,
     last_pickup: datetime,
+    service_zone: str,
 ) -> DataFrame:
     """Load the raw files that are not loaded yet, then refresh the rollups."""
     store, shapes = _open(spark, store_path), read_shape_file(spark, shapes_path)
     bounds = PickupBounds(first_pickup, last_pickup)
-    run = run_etl(raw_path, stage_path, store, store.location.read(), shapes, bounds)
+    run = run_etl(raw_path, stage_path, store, store.location.read(), shapes, bounds, service_zone)
     store.refresh_rollups()
     return run.loaded_files()
 
@@ -158,6 +159,11 @@ def sql(spark: SparkSession, store_path: str, query: str) -> DataFrame:
     return spark.sql(query)
 
 
+def register(spark: SparkSession, store_path: str, database: str) -> None:
+    """Enter the store's tables and their new partitions into Spark's catalog."""
+    _open(spark, store_path).register_tables(database)
+
+
 def export(
     spark: SparkSession, store_path: str, outbox_path: str, dates: list[date] | None
 ) -> DataFrame:
@@ -195,7 +201,7 @@ def dedupe(spark: SparkSession, store_path: str) -> None:
 def drop_trips(spark: SparkSession, store_path: str) -> None:
     """Detach the trips and their rollups from the store; the locations stay."""
     if kept_at := _open(spark, store_path).drop_trips():
-        _log.info("the detached tables are kept at %s", kept_at)
+        _log.info("the trips are kept at %s; use a new stage folder to load again", kept_at)
 
 
 def snapshot(spark: SparkSession, name: str, data_path: str) -> DataFrame:

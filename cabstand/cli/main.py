@@ -13,6 +13,7 @@ from cabstand.cli.reports import SNAPSHOT_JOBS, STORE_REPORTS
 from cabstand.errors import ConstraintError, SchemaError
 from cabstand.plans.ingest.catalog import FIRST_MONTH, LAST_MONTH
 from cabstand.plans.ingest.staging import DEFAULT_BOUNDS
+from cabstand.plans.zones.directory import CORE_SERVICE_ZONE
 from cabstand.session import build_session
 
 
@@ -81,6 +82,7 @@ _COMMANDS = {
         _STAGE,
         _path("shapes", "the zone outlines in EPSG:2263, as GeoJSON or as Parquet with WKT"),
         *_BOUNDS,
+        _option("--service-zone", default=CORE_SERVICE_ZONE, help="where early trips must lie"),
         *_RESULT,
     ],
     commands.load: [_STORE, _STAGE, *_RESULT],
@@ -97,6 +99,7 @@ _COMMANDS = {
     ],
     commands.report: [_name(list(STORE_REPORTS)), _STORE, *_RESULT],
     commands.sql: [_option("query"), _STORE, *_RESULT],
+    commands.register: [_STORE, _option("--database", required=True)],
     commands.export: [
         _STORE,
         _path("outbox", "the folder from which the downstream system takes its extracts"),

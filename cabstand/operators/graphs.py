@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.numbers import or_zero
-from cabstand.session import pin, pin_and_measure
+from cabstand.session import core_count, pin, pin_and_measure
 
 _STEPS_PER_PIN = 10
 
@@ -114,7 +114,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     best path of more than n hops starts with a best path of exactly n, so only those are extended.
     """
     best, hops = pin(edges.select("source", "target", "cost", F.lit(1).alias("hops"))), 1
-    cores = edges.sparkSession.sparkContext.defaultParallelism
+    cores = core_count(edges.sparkSession)
     while True:
         # Few rows make much work here, so both sides are spread, whichever Spark broadcasts.
         heads = best.where(F.col("hops") == hops).repartition(cores, "source")

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.session import core_count
+
 # About 100 MB of trips as Parquet.
 ROWS_PER_TASK = 5_000_000
 
@@ -38,7 +40,7 @@ def arrange_for_writing(
     if not num_rows:
         return rows
     for_speed = max(num_rows / _SMALL_WRITE_ROWS, folders / _SMALL_WRITE_FOLDERS)
-    cores = min(rows.sparkSession.sparkContext.defaultParallelism, _SMALL_WRITE_TASKS)
+    cores = min(core_count(rows.sparkSession), _SMALL_WRITE_TASKS)
     tasks = math.ceil(max(num_rows / ROWS_PER_TASK, min(for_speed, cores)))
     gain = max(files_now / (tasks + folders), tasks / tasks_now)
     if gain <= _WORTHWHILE_GAIN and not always_shuffle:

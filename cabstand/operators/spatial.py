@@ -1,9 +1,12 @@
 """Point-in-polygon and nearest-polygon joins on a grid.
 
-Polygons are cut into grid cells once, and cells into horizontal bands at the height of each
-vertex. A point then joins the one row of its band and is tested against the one or two edges that
-cross it, if any. Points are neither multiplied nor grouped back, so they need no id, and neither
-a crowded spot nor a detailed coast line makes more work per point.
+A point is in a polygon if a ray to its right crosses an odd number of edges. Most of that count
+is the same for all points close together, so it is worked out once: polygons are cut into grid
+cells, and cells into horizontal bands at the height of each vertex in them. A point then joins
+the one row of its band and is tested only against the one or two edges that cross it, if any.
+
+Points are neither multiplied nor grouped back, so they need no id and no shuffle, and a crowded
+spot is no more work per point than a quiet one.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from cabstand.functions.evaluation import computed_once
 from cabstand.functions.geometry import distance_to_edge, encloses, upward_edge
 from cabstand.functions.numbers import nan_to_null
 from cabstand.operators.lookup import Lookup
-from cabstand.session import pin
+from cabstand.session import core_count, pin
 
 _POLYGON_KEY = ("objectid", "locationid", "polygon_no")
 _CELLS_ACROSS_A_POLYGON = 12
@@ -44,6 +47,75 @@ def _right(edge: Column) -> Column:
     return F.greatest(edge.x1, edge.x2)
 
 
+def _by_grid_row(edges: DataFrame, size: float, margin: float = 0.0) -> DataFrame:
+    """Each edge in every row of cells near it. Grouping within rows needs no more shuffles."""
+    edge = F.col("edge")
+    rows = _each_cell(edge.y1 - margin, edge.y2 + margin, size)
+    return edges.withColumn("cell_y", rows).repartition(core_count(edges.sparkSession), "cell_y")
+
+
+def _cut_into_cells(edges: DataFrame, size: float) -> DataFrame:
+    """Per cell, its ``polygons``, each with its ``shape`` and the ``edges`` in that cell.
+
+    Of the edges further right, a ray from the cell needs to know only the heights at which they
+    begin and end. These are the polygon's ``ends``.
+    """
+    edge, column = F.col("edge"), F.col("cell_x")
+    strips = (
+        _by_grid_row(edges, size)
+        .withColumns({"first": _cell(_left(edge), size), "last": _cell(_right(edge), size)})
+        .groupBy(*_POLYGON_KEY, "cell_y")
+        .agg(
+            F.collect_list(F.struct("edge", "first", "last")).alias("spans"),
+            F.sequence(F.min("first"), F.max("last")).alias("columns"),
+        )
+    )
+    here = F.filter("spans", lambda span: column.between(span["first"], span["last"]))
+    further = F.filter("spans", lambda span: span["first"] > column)
+    polygon = F.struct(
+        F.struct("objectid", "locationid").alias("shape"),
+        here["edge"].alias("edges"),
+        F.concat("further.y1", "further.y2").alias("ends"),
+    )
+    return (
+        strips.withColumn("cell_x", F.explode("columns"))
+        .withColumn("further", further["edge"])
+        .groupBy("cell_x", "cell_y")
+        .agg(F.collect_list(polygon).alias("polygons"))
+    )
+
+
+def _cut_into_bands(cells: DataFrame, size: float) -> DataFrame:
+    """Per band of a cell, from ``_bottom`` up to ``_top``: what is known and what is left to test.
+
+    ``_covering`` are the shapes that hold the whole band. ``_crossing`` are the polygons with
+    ``edges`` in it; ``beyond`` is 1 if an odd number of their edges lie right of the cell.
+    """
+    row, bottom, top = F.col("cell_y"), F.col("_bottom"), F.col("_top")
+    edges = F.flatten("polygons.edges")
+    cuts = F.filter(F.array_union(edges.y1, edges.y2), lambda y: _cell(y, size) == row)
+    bands = F.arrays_zip(F.array_prepend("cuts", -math.inf), F.array_append("cuts", math.inf))
+
+    def within_band(polygon: Column) -> Column:
+        # An edge is beside the band if just one of its ends is lower; only odd or even counts.
+        lower_ends = F.filter(polygon.ends, lambda y: (y <= bottom) | (_cell(y, size) < row))
+        return F.struct(
+            polygon["shape"].alias("shape"),
+            F.filter(polygon.edges, lambda e: (e.y1 < top) & (e.y2 >= bottom)).alias("edges"),
+            (F.size(lower_ends) % 2).alias("beyond"),
+        )
+
+    covering = F.filter("polygons", lambda p: (F.size(p.edges) == 0) & (p.beyond == 1))
+    return (
+        cells.withColumn("cuts", F.sort_array(cuts))
+        .select("cell_x", row, "polygons", F.inline(bands).alias("_bottom", "_top"))
+        .withColumn("polygons", computed_once(F.transform("polygons", within_band)))
+        .withColumn("_covering", F.array_distinct(covering["shape"]))
+        .withColumn("_crossing", F.filter("polygons", lambda p: F.size(p.edges) > 0))
+        .drop("polygons")
+    )
+
+
 class ShapeIndex:
     """Finds the shapes that hold a point: inside or on an edge, but not in a hole.
 
@@ -69,69 +141,10 @@ class ShapeIndex:
         typical = extents.agg(F.sqrt(F.avg(F.pow("extent", 2)))).first()[0]
         return (typical or 1.0) / _CELLS_ACROSS_A_POLYGON
 
-    def _cells(self) -> DataFrame:
-        """Per cell, its ``polygons``, each with its ``shape`` and the ``edges`` in that cell.
-
-        Of the edges further right, a ray from the cell needs to know only the heights at which
-        they begin and end. These are the polygon's ``ends``.
-        """
-        size, edge, column = self._cell_size, F.col("edge"), F.col("cell_x")
-        strips = (
-            self._by_grid_row(size)
-            .withColumns({"first": _cell(_left(edge), size), "last": _cell(_right(edge), size)})
-            .groupBy(*_POLYGON_KEY, "cell_y")
-            .agg(
-                F.collect_list(F.struct("edge", "first", "last")).alias("spans"),
-                F.sequence(F.min("first"), F.max("last")).alias("columns"),
-            )
-        )
-        here = F.filter("spans", lambda span: column.between(span["first"], span["last"]))
-        further = F.filter("spans", lambda span: span["first"] > column)
-        polygon = F.struct(
-            F.struct("objectid", "locationid").alias("shape"),
-            here["edge"].alias("edges"),
-            F.concat("further.y1", "further.y2").alias("ends"),
-        )
-        return (
-            strips.withColumn("cell_x", F.explode("columns"))
-            .withColumn("further", further["edge"])
-            .groupBy("cell_x", "cell_y")
-            .agg(F.collect_list(polygon).alias("polygons"))
-        )
-
     @cached_property
     def _bands(self) -> Lookup:
-        """Per band, the shapes that cover all of it and the polygons whose border crosses it."""
-        size, row, bottom, top = self._cell_size, F.col("cell_y"), F.col("_bottom"), F.col("_top")
-        edges = F.flatten("polygons.edges")
-        cuts = F.filter(F.array_union(edges.y1, edges.y2), lambda y: _cell(y, size) == row)
-        bands = F.arrays_zip(F.array_prepend("cuts", -math.inf), F.array_append("cuts", math.inf))
-
-        def within_band(polygon: Column) -> Column:
-            # An edge is beside the band if just one of its ends is lower; only odd or even counts.
-            lower_ends = F.filter(polygon.ends, lambda y: (y <= bottom) | (_cell(y, size) < row))
-            return F.struct(
-                polygon["shape"].alias("shape"),
-                F.filter(polygon.edges, lambda e: (e.y1 < top) & (e.y2 >= bottom)).alias("edges"),
-                (F.size(lower_ends) % 2).alias("beyond"),
-            )
-
-        covering = F.filter("polygons", lambda p: (F.size(p.edges) == 0) & (p.beyond == 1))
-        return Lookup(
-            self._cells()
-            .withColumn("cuts", F.sort_array(cuts))
-            .select("cell_x", row, "polygons", F.inline(bands).alias("_bottom", "_top"))
-            .withColumn("polygons", computed_once(F.transform("polygons", within_band)))
-            .withColumn("_covering", F.array_distinct(covering["shape"]))
-            .withColumn("_crossing", F.filter("polygons", lambda p: F.size(p.edges) > 0))
-            .drop("polygons")
-        )
-
-    def _by_grid_row(self, size: float, margin: float = 0.0) -> DataFrame:
-        """Each edge in every row of cells near it. Grouping within rows needs no more shuffles."""
-        edge, cores = F.col("edge"), self._edges.sparkSession.sparkContext.defaultParallelism
-        rows = _each_cell(edge.y1 - margin, edge.y2 + margin, size)
-        return self._edges.withColumn("cell_y", rows).repartition(cores, "cell_y")
+        cells = _cut_into_cells(self._edges, self._cell_size)
+        return Lookup(_cut_into_bands(cells, self._cell_size))
 
     def with_shapes(self, points: DataFrame, x: str, y: str, name: str) -> DataFrame:
         """Add the array ``name``: (``objectid``, ``locationid``) of each shape holding a point."""
@@ -153,10 +166,11 @@ class ShapeIndex:
 
         The zone is the smallest among those at most ``tie_margin`` further than the nearest.
         """
-        size, edge = max(self._cell_size, 2 * reach), F.col("edge")
+        edge = F.col("edge")
+        size = max(self._cell_size, 2 * reach)
         margin = reach + tie_margin
         nearby_edges = (
-            self._by_grid_row(size, margin)
+            _by_grid_row(self._edges, size, margin)
             .withColumn("cell_x", _each_cell(_left(edge) - margin, _right(edge) + margin, size))
             .groupBy("cell_x", "cell_y")
             .agg(F.collect_list(F.struct("locationid", "edge")).alias("_nearby"))

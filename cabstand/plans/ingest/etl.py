@@ -1,7 +1,8 @@
 """The main run: monthly raw files, through the stage, into the trip table.
 
 It can be stopped at any point and simply started again. A finished stage folder says that a raw
-file needs no transform, and the store's ledger says that a staged file needs no load.
+file needs no transform, and the store's ledger says that a staged file needs no load. The ledger
+also names the folders, so clearing the stage after a run does not load their raw files again.
 """
 
 from __future__ import annotations
@@ -18,10 +19,10 @@ from cabstand.errors import SchemaError
 from cabstand.functions.times import wall_clock
 from cabstand.operators.stacking import stack
 from cabstand.plans.ingest.catalog import UNROUTABLE, route_files, schema_problems
-from cabstand.plans.ingest.loading import ledger_of, load_stage
+from cabstand.plans.ingest.loading import ledger_of, load_stage, loaded_folders
 from cabstand.plans.ingest.staging import DEFAULT_BOUNDS, PickupBounds, as_staged, select_trips
 from cabstand.plans.store.trip_store import TripStore
-from cabstand.plans.zones.directory import ZoneIds
+from cabstand.plans.zones.directory import CORE_SERVICE_ZONE, ZoneIds
 from cabstand.plans.zones.layer import service_zone_index
 from cabstand.schemas import TRIP_COLUMNS
 from cabstand.sources.eras import ERAS, Era
@@ -82,7 +83,7 @@ def stage_and_load(
     loaded, because their source is transformed again.
     """
     leftover_loads = load_stage(stage, store, zone_ids, finished_only=True)
-    remaining, new_loads = stage.unstaged(sorted(source_sizes)), []
+    remaining, new_loads = stage.unstaged(sorted(source_sizes), loaded_folders(store)), []
     for wave in _waves(remaining, source_sizes, wave_bytes):
         stage.write(as_staged(transform(wave)), wave)
         _log.info("staged %d raw files", len(wave))
@@ -124,15 +125,19 @@ def run_etl(
     zone_lookup: DataFrame,
     shapes: DataFrame,
     bounds: PickupBounds = DEFAULT_BOUNDS,
+    service_zone: str = CORE_SERVICE_ZONE,
     wave_bytes: int = WAVE_BYTES,
 ) -> EtlRun:
-    """Load the monthly files of all eras below ``raw_folder`` that are not loaded yet."""
+    """Load the monthly files of all eras below ``raw_folder`` that are not loaded yet.
+
+    Trips that have only coordinates are kept if both of their ends lie in ``service_zone``.
+    """
     raw, stage = RawFolder(store.spark, raw_folder), Stage(store.spark, stage_folder)
     if not raw.root.exists():
         raise FileNotFoundError(f"there is no raw folder {raw.root}")
     files = {file.source_file: file for file in raw.files()}
-    eras = _route(raw, [files[name] for name in stage.unstaged(files)])
-    index = service_zone_index(shapes, zone_lookup)
+    eras = _route(raw, [files[name] for name in stage.unstaged(files, loaded_folders(store))])
+    index = service_zone_index(shapes, zone_lookup, service_zone)
 
     def transform(names: list[str]) -> DataFrame:
         return stack(

@@ -10,6 +10,7 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.functions.filenames import enclosing_folder
 from cabstand.functions.numbers import parse_bigint, parse_double, parse_int
 from cabstand.functions.times import parse_time, utc_now, wall_clock
 from cabstand.functions.trips import fare, pickup_day
@@ -141,6 +142,14 @@ def _not_in_ledger(store: TripStore, names: list[str]) -> list[str]:
     return sorted(row.stage_file for row in new.collect())
 
 
+def loaded_folders(store: TripStore) -> set[str]:
+    """The names of the stage folders, one per raw file, from which the store has loaded files."""
+    if not store.ledger.data_files():
+        return set()
+    folders = store.ledger.read().select(enclosing_folder(F.col("stage_file"))).distinct()
+    return {row[0] for row in folders.collect()}
+
+
 def ledger_of(store: TripStore, insertions: list[datetime]) -> DataFrame:
     """The ledger rows of the loads with the given insertion times."""
     return store.ledger.read().where(F.col("inserted_at").isin(*map(wall_clock, insertions)))

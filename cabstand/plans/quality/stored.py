@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cabstand.functions.evaluation import computed_once
 from cabstand.functions.times import day_of
 from cabstand.functions.trips import (
     distance,
@@ -50,16 +51,22 @@ def implausible_by_month(trips: DataFrame) -> DataFrame:
     )
 
 
-def _estimate_distinct(*names: str) -> Column:
-    return F.hll_sketch_estimate(F.hll_sketch_agg(fingerprint(*names), _REGISTER_BITS))
+def _estimate_distinct(name: str) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(name, _REGISTER_BITS))
 
 
 def distinct_by_month(trips: DataFrame) -> DataFrame:
     """Per month, its rows and estimates of its distinct trips and routes, without moving trips."""
-    return trips.groupBy(pickup_month()).agg(
-        F.count("*").alias("num_rows"),
-        _estimate_distinct(*TRIP_COLUMNS).alias("distinct_trips"),
-        _estimate_distinct(*ROUTE_COLUMNS).alias("distinct_routes"),
+    # Inside the aggregate, the hashes would be interpreted instead of compiled.
+    return (
+        trips.withColumn("trip", computed_once(fingerprint(*TRIP_COLUMNS)))
+        .withColumn("route", computed_once(fingerprint(*ROUTE_COLUMNS)))
+        .groupBy(pickup_month())
+        .agg(
+            F.count("*").alias("num_rows"),
+            _estimate_distinct("trip").alias("distinct_trips"),
+            _estimate_distinct("route").alias("distinct_routes"),
+        )
     )
 
 

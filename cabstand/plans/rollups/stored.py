@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cabstand.functions.times import wall_clock
 from cabstand.functions.trips import pickup_day
 from cabstand.session import pin_and_measure, scratch_folder
-from cabstand.sources.tables import AggregateTable, Grain, only_days
+from cabstand.sources.tables import AggregateTable, Grain, SmallAggregateTable, only_days
 from cabstand.sources.warehouse import Change, Note, Warehouse
 
 
@@ -26,10 +26,11 @@ class StoredRollup(ABC):
     name: ClassVar[str]
     keys: ClassVar[tuple[str, ...]]
     schema: ClassVar[str]
+    table_type: ClassVar[type[AggregateTable]] = SmallAggregateTable
 
     def __init__(self, warehouse: Warehouse, grain: Grain = "month") -> None:
         self.warehouse = warehouse
-        self.table = AggregateTable(warehouse, self.name, self.schema, self.keys[0], grain)
+        self.table = self.table_type(warehouse, self.name, self.schema, self.keys[0], grain)
 
     @abstractmethod
     def summarize(self, trips: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from cabstand.plans.rollups.sketches import DistanceSketches, estimate_threshold
 from cabstand.plans.rollups.summary import DailySummary, daily_statistics
 from cabstand.plans.store.trip_store import TripStore
 from cabstand.schemas import MEASURE_COLUMNS, ROUTE_COLUMNS, TIME_COLUMNS, TRIP_COLUMNS
-from cabstand.session import scratch_folder
+from cabstand.session import core_count, scratch_folder
 from cabstand.sources.snapshots import read_snapshot
 from cabstand.sources.stage import MAX_ROWS_PER_FILE
 
@@ -43,7 +43,7 @@ def dump_in_pickup_order(
 ) -> None:
     """Write numbered trips to a new folder whose files, in name order, are in pickup order."""
     needed = trips.count() // (max_rows_per_file * _FILES_PER_DUMP_TASK)
-    tasks = min(max(needed, trips.sparkSession.sparkContext.defaultParallelism), _MAX_DUMP_TASKS)
+    tasks = min(max(needed, core_count(trips.sparkSession)), _MAX_DUMP_TASKS)
     numbered = with_row_number(trips.select(*TRIP_COLUMNS), schemas.PICKUP_ORDER, "trip_no", tasks)
     numbered.write.option("maxRecordsPerFile", max_rows_per_file).parquet(path)
 

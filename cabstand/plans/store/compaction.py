@@ -13,7 +13,7 @@ from cabstand.functions.times import month_of
 from cabstand.functions.trips import fare, pickup_month
 from cabstand.operators.lookup import Lookup
 from cabstand.plans.store.compression import uncompressed_files
-from cabstand.session import small_table
+from cabstand.session import core_count, small_table
 from cabstand.sources.paths import Entry, StorePath
 from cabstand.sources.tables import PickupTable, Table
 
@@ -57,7 +57,7 @@ def compact(table: Table, target_bytes: int | None = None) -> int:
     file is one task, so a partition of any size spreads over the cluster.
     """
     files = uncompressed_files(table)
-    per_core = sum(file.size_bytes for file in files) // table.spark.sparkContext.defaultParallelism
+    per_core = sum(file.size_bytes for file in files) // core_count(table.spark)
     target_bytes = target_bytes or min(max(per_core, _MIN_TARGET_BYTES), _MAX_TARGET_BYTES)
     bundles = _bundles(files, target_bytes)
     numbers = {file: number for number, bundle in enumerate(bundles) for file in bundle}

@@ -49,6 +49,7 @@ class TripStore:
         self.summary = DailySummary(trips)
         self.sketches = DistanceSketches(trips)
         self.rollups = (self.summary, self.sketches)
+        self._main_tables = (self.location, self.trip, self.summary.table, self.sketches.table)
 
     @classmethod
     def in_scratch(cls, spark: SparkSession, trips: DataFrame | None = None) -> TripStore:
@@ -61,7 +62,7 @@ class TripStore:
 
     def setup(self, zone_lookup: DataFrame, trips: DataFrame | None = None) -> None:
         """Create the tables that are absent and fill them. ``trips`` go in only the first time."""
-        for table in (self.location, self.trip, self.summary.table, self.sketches.table):
+        for table in self._main_tables:
             table.create()
         self.load_locations(zone_lookup)
         if trips is not None and not self.warehouse.has_published(_INITIAL_LOAD):
@@ -123,6 +124,13 @@ class TripStore:
         daily_statistics(self.summary.read()).createOrReplaceTempView(self.summary.name)
         self.sketches.read().createOrReplaceTempView(self.sketches.name)
 
+    def register_tables(self, database: str) -> None:
+        """Make the four tables known to all sessions that share the catalog. Repeat after loads."""
+        self.warehouse.recover()
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        for table in self._main_tables:
+            table.register(database)
+
     def describe(self) -> DataFrame:
         """Per table: its rows, the rows set aside, and the first and last pickup day it covers."""
         lines = [

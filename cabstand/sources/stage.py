@@ -55,9 +55,9 @@ class Stage:
         """What ledgers call a staged file."""
         return STAGE_PREFIX + file.relative_to(self.root)
 
-    def unstaged(self, source_files: Iterable[str]) -> list[str]:
-        """Those of ``source_files`` that have no finished folder."""
-        finished = {folder.name for folder in self._finished_folders()}
+    def unstaged(self, source_files: Iterable[str], past_folders: Iterable[str] = ()) -> list[str]:
+        """Those of ``source_files`` that have no finished folder, nor one in ``past_folders``."""
+        finished = {folder.name for folder in self._finished_folders()}.union(past_folders)
         return [s for s in source_files if finished.isdisjoint({_stem(s), _digest(s)})]
 
     def files(self, finished_only: bool = False) -> list[StorePath]:

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from cabstand.errors import ConstraintError, SchemaError
 from cabstand.functions.times import day_of, month_of, on_days, wall_clock
 from cabstand.operators.layout import arrange_for_writing
+from cabstand.session import core_count
 from cabstand.sources.paths import Entry, StorePath, in_parallel
 from cabstand.sources.warehouse import Change, Note, Warehouse
 
@@ -86,6 +87,19 @@ class Table:
         elif StructType.fromDDL(declared) != self.schema:
             raise SchemaError(f"{self.folder} exists as ({declared}), not ({self.schema.toDDL()})")
 
+    def register(self, database: str) -> None:
+        """Enter the table and its present partitions into Spark's catalog, as an external table."""
+        name = f"`{database}`.`{self.name}`"
+        partitioning = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
+        location = self.folder.uri.replace("'", r"\'")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({self.schema.toDDL()}) "
+            f"USING parquet {partitioning} LOCATION '{location}'"
+        )
+        if self.partition_by:
+            self.spark.catalog.recoverPartitions(name)
+        self.spark.catalog.refreshTable(name)
+
     def data_files(self, partitions: Iterable[object] | None = None) -> list[Entry]:
         """The files of the given partitions, by default of the whole table."""
         listings = in_parallel(StorePath.files, self._folders(partitions))
@@ -236,7 +250,15 @@ class PickupTable(Table):
 
 
 class AggregateTable(PickupTable):
-    """A :class:`PickupTable` for the few rows of a costly aggregation, which it reads only once."""
+    """A :class:`PickupTable` for the rows of a costly aggregation, which it computes only once."""
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance", self.partition_by)
+
+
+class SmallAggregateTable(AggregateTable):
+    """For partitions that the number of days and zones keeps small: each becomes one file."""
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        # Going by size alone, Spark would have a single task write all the files in turn.
+        return rows.repartition(core_count(self.spark), self.partition_by)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
         multiLine=True,
         escape='"',
         # Spark's default null marker is empty text, which would also swallow quoted "".
-        nullValue="\0",
+        nullValue=uuid4().hex,
         mode="FAILFAST",
     )
 

@@ -63,9 +63,9 @@ def raw(tmp_path):
 
 @pytest.fixture
 def run(spark, tmp_path, raw, store):
-    def start(**options):
+    def start(stage="stage", **options):
         zones = lookup_table(spark), shapes_table(spark)
-        return run_etl(raw, tmp_path / "stage", store, *zones, **options)
+        return run_etl(raw, tmp_path / stage, store, *zones, **options)
 
     return start
 
@@ -82,7 +82,7 @@ def test_all_eras_are_loaded_once_and_new_files_are_added(tmp_path, raw, store,
     assert not list((tmp_path / "stage").rglob("*.csv"))
 
     files = file_names(store.trip)
-    assert run().transformed == []
+    assert run().transformed == run(stage="another stage").transformed == []
     assert file_names(store.trip) == files
 
     write_parquet(raw / "Post2011/trips_2023-02.parquet", [zoned_record(fare=4.0)])

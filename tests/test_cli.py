@@ -80,6 +80,15 @@ def test_sql_sees_the_tables(loaded, capsys):
     assert "|Market|20|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_registered_tables_are_external_and_complete(spark, loaded):
+    for _ in range(2):
+        _run(loaded, "register --database cabs", "store")
+
+        assert spark.table("cabs.trip").count() == 20
+        assert spark.table("cabs.trip_distance_daily").count() == 2
+        spark.sql("DROP TABLE cabs.trip")
+
+
 def test_only_missing_months_are_to_be_downloaded(loaded, capsys):
     _run(loaded, "plan-downloads --first-month 2023-01 --last-month 2023-02", "raw")
     _run(loaded, "audit-schemas", "raw")
