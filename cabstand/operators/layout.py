@@ -1,13 +1,19 @@
-"""Dividing rows among the tasks of a partitioned write."""
+"""Dividing rows among the tasks of a partitioned write.
+
+Each task gets an equal share of the rows and as few folders as possible. So files are large,
+and a folder with a third of all rows is still written by many tasks.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from cabstand.operators.lookup import Lookup
 from cabstand.session import core_count
 
 # About 100 MB of trips as Parquet.
@@ -16,38 +22,87 @@ ROWS_PER_TASK = 5_000_000
 # Smaller writes still use a few tasks for speed: one per this many rows or folders.
 _SMALL_WRITE_TASKS = 16
 _SMALL_WRITE_ROWS = 100_000
-_SMALL_WRITE_FOLDERS = 16
+_SMALL_WRITE_FOLDERS = 8
 
 # A shuffle must cut the files, or the work per task, by more than this factor to be worth it.
 _WORTHWHILE_GAIN = 3
 
+# The grouping ids of a rollup by folder and group.
+_PER_GROUP, _PER_FOLDER, _IN_TOTAL = 0, 1, 3
+
 
-def arrange_for_writing(
-    rows: DataFrame, folder: str, order: Sequence[Column | str] = (), always_shuffle: bool = False
-) -> DataFrame:
-    """Give tasks like shares of ``rows`` and few values of ``folder`` each, so files are large.
+def arrange_for_writing(rows: DataFrame, folder: str, group: Column | None = None) -> DataFrame:
+    """Spread ``rows`` over tasks, keeping together the rows of each ``group`` within a ``folder``.
 
-    A pass over that one column shows how the rows lie. Input that is already grouped, as
-    monthly files or a table being rewritten are, stays where it is. Other input is cut into
-    equal ranges of ``folder`` and ``order``, which splits a hot folder over many tasks.
+    A group is a whole folder by default, or a part of which there are few, such as the day in a
+    month. One pass over that column shows how the rows lie. If they are grouped already, as
+    monthly files or a table being rewritten are, they stay where they are.
     """
-    pieces = rows.select(folder, F.spark_partition_id().alias("_task")).groupBy(folder, "_task")
-    num_rows, files_now, tasks_now, folders = (
-        pieces.count()
-        .agg(F.sum("count"), F.count("*"), *map(F.approx_count_distinct, ("_task", folder)))
-        .first()
-    )
-    if not num_rows:
+    grouped = rows.withColumn("_group", F.col(folder) if group is None else group)
+    counts = _count_rows_and_tasks(grouped, folder)
+    if not counts[_PER_GROUP]:
         return rows
-    for_speed = max(num_rows / _SMALL_WRITE_ROWS, folders / _SMALL_WRITE_FOLDERS)
-    cores = min(core_count(rows.sparkSession), _SMALL_WRITE_TASKS)
-    tasks = math.ceil(max(num_rows / ROWS_PER_TASK, min(for_speed, cores)))
-    gain = max(files_now / (tasks + folders), tasks / tasks_now)
-    if gain <= _WORTHWHILE_GAIN and not always_shuffle:
+    [total], folders = counts[_IN_TOTAL], counts[_PER_FOLDER]
+    tasks = _tasks_for(rows, total.num_rows, len(folders))
+    files_now = sum(row.num_tasks for row in folders)
+    if max(files_now / (tasks + len(folders)), tasks / total.num_tasks) <= _WORTHWHILE_GAIN:
         return rows
+    return _deal_out(grouped, counts[_PER_GROUP], tasks).select(rows.columns)
+
+
+def arrange_in_order(rows: DataFrame, folder: str, order: Sequence[Column | str]) -> DataFrame:
+    """Give each task one range of ``folder`` and ``order``, so that sorted files do not overlap."""
+    num_rows, num_folders = rows.agg(F.count("*"), F.count_distinct(folder)).first()
     # The task that a row comes from breaks ties, so that even copies of one row are split.
     return (
-        rows.withColumn("_task", F.spark_partition_id())
-        .repartitionByRange(tasks, folder, *order, "_task")
-        .drop("_task")
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(_tasks_for(rows, num_rows, num_folders), folder, *order, "_origin")
+        .drop("_origin")
+    )
+
+
+def _tasks_for(rows: DataFrame, num_rows: int, num_folders: int) -> int:
+    for_speed = max(num_rows / _SMALL_WRITE_ROWS, num_folders / _SMALL_WRITE_FOLDERS)
+    for_speed = min(for_speed, core_count(rows.sparkSession), _SMALL_WRITE_TASKS)
+    return math.ceil(max(num_rows / ROWS_PER_TASK, for_speed, 1))
+
+
+def _count_rows_and_tasks(grouped: DataFrame, folder: str) -> dict[int, list[Row]]:
+    """``num_rows``, and the ``num_tasks`` that hold them now: per group, per folder and in all."""
+    counts = (
+        grouped.select(folder, F.col("_group").alias("group"), F.spark_partition_id().alias("task"))
+        .groupBy(folder, "group", "task")
+        .count()
+        .rollup(folder, "group")
+        .agg(
+            F.grouping_id().alias("level"),
+            F.sum("count").alias("num_rows"),
+            F.approx_count_distinct("task").alias("num_tasks"),
+        )
+        .collect()
+    )
+    levels = (_PER_GROUP, _PER_FOLDER, _IN_TOTAL)
+    return {level: [row for row in counts if row.level == level] for level in levels}
+
+
+def _deal_out(grouped: DataFrame, groups: list[Row], tasks: int) -> DataFrame:
+    """Line the groups up in order and cut that line into equal parts.
+
+    This is range partitioning from known sizes, which saves the scan that sampling would take.
+    """
+    groups = sorted(groups, key=lambda row: (row.group is not None, row.group))
+    *starts, num_rows = accumulate((row.num_rows for row in groups), initial=0)
+    spans = Lookup.of_values(
+        grouped.sparkSession,
+        [(row.group, start, row.num_rows) for row, start in zip(groups, starts)],
+        f"group {dict(grouped.dtypes)['_group']}, _start bigint, _size bigint",
+    )
+    # A repeated task must deal alike, so a row's place follows from its values. The task that it
+    # comes from counts too, so that even copies of one row are split.
+    place = F.col("_start") + F.pmod(F.xxhash64(*grouped.columns, "_origin"), "_size")
+    with_origin = grouped.withColumn("_origin", F.spark_partition_id())
+    return (
+        spans.attach(with_origin, {"group": F.col("_group")})
+        .withColumn("_task", (place / math.ceil(num_rows / tasks)).cast("int"))
+        .repartitionById(tasks, "_task")
     )

@@ -123,14 +123,14 @@ def load_stage(
     all, and never twice. ``on_loaded`` is then told the files, so that their owner can remove
     them. By default, those that ``stage`` itself wrote are removed and all others stay.
     """
-    files = {stage.name_of(file): file for file in stage.files(finished_only)}
+    files = {stage.name_of(file): (file, size) for file, size in stage.files(finished_only).items()}
     insertions = []
     for names in batched(_not_in_ledger(store, list(files)), files_per_load):
-        batch = [files[name] for name in names]
+        batch = dict(files[name] for name in names)
         with store.warehouse.change() as change:
             insertions.append(load_lines(store, change, stage.read_lines(batch), zone_ids))
         _log.info("loaded %d staged files", len(batch))
-        (on_loaded or stage.discard)(batch)
+        (on_loaded or stage.discard)(list(batch))
     return insertions
 
 

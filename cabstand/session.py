@@ -22,15 +22,30 @@ SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and iterations then reuse their compiled code instead of compiling it for each step.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# One machine lists its own disk faster than it could start a job to do so.
+_LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "100000"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session tuned for these jobs. They give the same results in any other session."""
-    builder = SparkSession.builder.appName("cabstand").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    settings = {**SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("cabstand").config(map=settings)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if _is_local(spark):
+        for key, value in _LOCAL_SETTINGS.items():
+            spark.conf.set(key, settings.get(key, value))
+    return spark
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def core_count(spark: SparkSession) -> int:
@@ -47,7 +62,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder:
-            if not context.master.startswith("local"):
+            if not _is_local(spark):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="cabstand-")
             StorePath.at(spark, folder).remove_at_exit()

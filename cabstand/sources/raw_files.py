@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +17,15 @@ from cabstand.functions.times import format_time
 from cabstand.operators.stacking import stack
 from cabstand.session import small_table
 from cabstand.sources.paths import Location, StorePath, in_parallel
+from cabstand.sources.scans import read_evenly
 
 RAW_PREFIX = "raw/"
 
 # A path up to the end of the monthly file's name.
 _MONTHLY_FILE = re.compile(r".*?\.parquet(?=/|\Z)", re.DOTALL)
 
+_Matches = tuple[StructField | None, ...]
+
 
 @dataclass(frozen=True)
 class RawFile:
@@ -79,20 +83,25 @@ class RawFolder:
         absent columns are null, and so are values that do not fit the wanted type.
         """
         wanted = StructType.fromDDL(schema)
-        paths = defaultdict(list)
+        alike = defaultdict(dict)
         for file in files:
             if file.schema is None:
                 raise OSError(f"{file.path} is not readable Parquet")
-            paths[_matching_fields(file.schema, wanted)].append(file.path.literal)
-        if not paths:
+            alike[_matching_fields(file.schema, wanted)][file.path] = file.size_bytes
+        if not alike:
             return small_table(self.spark, [], f"source_file string, {schema}")
+        return stack(
+            read_evenly(partial(self._read_alike, found, wanted), sizes)
+            for found, sizes in alike.items()
+        )
+
+    def _read_alike(self, found: _Matches, wanted: StructType, paths: list[str]) -> DataFrame:
         path = F.concat(F.lit(RAW_PREFIX), self.root.path_of_row(), F.lit("/"))
         source_file = F.concat(F.substring_index(path, ".parquet/", 1), F.lit(".parquet"))
-        return stack(
+        return (
             self.spark.read.schema(StructType([field for field in found if field]))
-            .parquet(*group)
+            .parquet(*paths)
             .select(source_file.alias("source_file"), *map(_convert, found, wanted))
-            for found, group in paths.items()
         )
 
 
@@ -100,7 +109,7 @@ def _footer_fields(schema: StructType | None) -> list[tuple[str, str]] | None:
     return None if schema is None else [(f.name, f.dataType.simpleString()) for f in schema]
 
 
-def _matching_fields(stored: StructType, wanted: StructType) -> tuple[StructField | None, ...]:
+def _matching_fields(stored: StructType, wanted: StructType) -> _Matches:
     """For each wanted field, the stored field of that name, as it has to be read."""
     by_name = {}
     for field in stored:

@@ -1,0 +1,25 @@
+"""Reading a list of files of very different sizes."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import DataFrame
+
+from cabstand.operators.stacking import stack
+from cabstand.sources.paths import StorePath
+
+_LARGE_FILE_BYTES = 2 * 1024 * 1024
+
+
+def read_evenly(
+    read: Callable[[list[str]], DataFrame], sizes: Mapping[StorePath, int]
+) -> DataFrame:
+    """Apply ``read`` to the large and to the small files in ``sizes``, and unite the rows.
+
+    Spark sizes its tasks as if each file had 4 MB more. Among hundreds of small files, the few
+    large ones would so end up in a single task.
+    """
+    large = [path.literal for path, size in sizes.items() if size >= _LARGE_FILE_BYTES]
+    small = [path.literal for path, size in sizes.items() if size < _LARGE_FILE_BYTES]
+    return stack(map(read, (large, small))) if large and small else read(large + small)

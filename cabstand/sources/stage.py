@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cabstand import schemas
 from cabstand.operators.lookup import Lookup, with_position
 from cabstand.sources.paths import Location, StorePath, in_parallel
+from cabstand.sources.scans import read_evenly
 from cabstand.sources.tables import require_fields
 from cabstand.sources.warehouse import Warehouse
 
@@ -42,6 +43,10 @@ def _folder_names(source_files: Sequence[str]) -> dict[str, str]:
     return {s: _stem(s) if _stem(s) in fit else _digest(s) for s in source_files}
 
 
+def _with_size(folder: StorePath) -> tuple[StorePath, int]:
+    return folder, sum(entry.size_bytes for entry in folder.entries())
+
+
 class Stage:
     """A stage folder. Its files are named ``stage/<path below the folder>``."""
 
@@ -60,15 +65,15 @@ class Stage:
         finished = {folder.name for folder in self._finished_folders()}.union(past_folders)
         return [s for s in source_files if finished.isdisjoint({_stem(s), _digest(s)})]
 
-    def files(self, finished_only: bool = False) -> list[StorePath]:
-        """The CSV files that hold anything."""
+    def files(self, finished_only: bool = False) -> dict[StorePath, int]:
+        """The CSV files that hold anything, with their sizes."""
         finished = self._finished_folders()
-        return [
-            path
+        return {
+            path: size_bytes
             for path, _, size_bytes in self.root.files()
             if path.name.endswith(".csv") and size_bytes
             if not finished_only or path.parent in finished
-        ]
+        }
 
     def write(
         self,
@@ -107,21 +112,23 @@ class Stage:
 
     def read_trips(self, folders: Mapping[str, StorePath]) -> DataFrame:
         """The trips in the ``folders`` that :meth:`write` returned, with their ``source_file``."""
+
+        def read(paths: list[str]) -> DataFrame:
+            trips = self.spark.read.csv(paths, schema=schemas.STAGED_TRIP)
+            return trips.withColumn("folder", F.substring_index(self.root.path_of_row(), "/", 1))
+
+        rows = read_evenly(read, dict(in_parallel(_with_size, folders.values())))
         sources = [(folder.name, source_file) for source_file, folder in folders.items()]
-        rows = (
-            self.spark.read.schema(schemas.STAGED_TRIP)
-            .csv([folder.literal for folder in folders.values()])
-            .withColumn("folder", F.substring_index(self.root.path_of_row(), "/", 1))
-        )
         return (
             Lookup.of_values(self.spark, sources, "folder string, source_file string")
             .attach(rows, {"folder": F.col("folder")})
             .select("source_file", *schemas.TRIP_COLUMNS)
         )
 
-    def read_lines(self, files: Sequence[StorePath]) -> DataFrame:
+    def read_lines(self, files: Mapping[StorePath, int]) -> DataFrame:
         """``stage_file`` and ``line_text`` of every line, also of empty and torn ones."""
-        return self._named(self.spark.read.text([file.literal for file in files], lineSep="\n"))
+        reader = self.spark.read.option("lineSep", "\n")
+        return read_evenly(lambda paths: self._named(reader.text(paths)), files)
 
     def stream_lines(self, files_per_batch: int) -> DataFrame:
         """Like :meth:`read_lines`, for files as they appear."""

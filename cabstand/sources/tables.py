@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from cabstand.errors import ConstraintError, SchemaError
 from cabstand.functions.times import day_of, month_of, on_days, wall_clock
-from cabstand.operators.layout import arrange_for_writing
+from cabstand.operators.layout import arrange_for_writing, arrange_in_order
 from cabstand.session import core_count
 from cabstand.sources.paths import Entry, StorePath, in_parallel
 from cabstand.sources.warehouse import Change, Note, Warehouse
@@ -168,7 +168,9 @@ class Table:
     def _arrange(self, rows: DataFrame) -> DataFrame:
         if not self.partition_by:
             return rows.hint("rebalance")
-        return arrange_for_writing(rows, self.partition_by, self._sort_by, bool(self._sort_by))
+        if self._sort_by:
+            return arrange_in_order(rows, self.partition_by, self._sort_by)
+        return arrange_for_writing(rows, self.partition_by)
 
     def _folder_names(self, partitions: Iterable[object]) -> set[str]:
         return {f"{self.partition_by}={value}" for value in partitions}
@@ -243,7 +245,7 @@ class PickupTable(Table):
     def _arrange(self, rows: DataFrame) -> DataFrame:
         if self._sort_by:
             return super()._arrange(rows)
-        return arrange_for_writing(rows, self.partition_by, [self._time_column])
+        return arrange_for_writing(rows, self.partition_by, day_of(self._time_column))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return super()._conform(self.with_partition(rows))

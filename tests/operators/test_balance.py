@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,13 +63,20 @@ def test_copies_of_one_row_are_numbered_by_several_tasks(skewed):
     assert _largest_share(numbered) < 0.25
 
 
-def test_a_hot_folder_is_written_by_several_tasks_and_others_by_one(monkeypatch, skewed):
+@pytest.mark.parametrize(
+    "arrange",
+    [layout.arrange_for_writing, partial(layout.arrange_in_order, order=[])],
+    ids=["unsorted", "sorted"],
+)
+def test_a_hot_folder_is_written_by_several_tasks_and_others_by_one(monkeypatch, skewed, arrange):
     monkeypatch.setattr(layout, "ROWS_PER_TASK", _ROWS // 10)
+    rows = skewed.withColumn("key", F.nullif("key", F.lit(7)))
 
-    arranged = layout.arrange_for_writing(skewed, "key")
+    arranged = arrange(rows, "key")
 
     assert _largest_share(arranged) < 0.25
     assert arranged.select("key", F.spark_partition_id()).distinct().count() < 200 + 20
+    assert_same_rows(arranged, rows)
 
 
 def test_rows_that_are_already_grouped_are_written_without_a_shuffle(spark):

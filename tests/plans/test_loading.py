@@ -56,11 +56,11 @@ def test_the_owner_hears_of_a_file_only_once_it_is_loaded(stage, store, zone_ids
 
     with stopped_at(Stage, "read_lines", call=2):
         load_stage(stage, store, zone_ids, on_loaded=reported.extend, files_per_load=1)
-    assert reported == stage.files()[:1]
+    assert reported == list(stage.files())[:1]
     assert store.trips().count() == 3
 
     load_stage(stage, store, zone_ids, on_loaded=reported.extend)
-    assert reported == stage.files()
+    assert reported == list(stage.files())
     assert store.trips().count() == 4
 
 

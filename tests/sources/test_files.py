@@ -6,6 +6,7 @@ import json
 from datetime import UTC
 
 import pytest
+from pyspark.sql import functions as F
 
 from cabstand import schemas
 from cabstand.errors import SchemaError
@@ -106,6 +107,17 @@ def test_the_stage_removes_only_files_that_it_wrote(spark, tmp_path):
     assert [stage.name_of(file) for file in stage.files()] == ["stage/theirs/a.csv"]
 
 
+def test_large_files_among_many_small_ones_are_read_by_several_tasks(spark, configure, tmp_path):
+    configure("spark.sql.files.minPartitionNum", 4)
+    for number in range(100):
+        write_lines(tmp_path / f"a/{number}.csv", *["x" * 99] * (30_000 if number < 4 else 1))
+    stage = Stage(spark, tmp_path)
+
+    tasks = stage.read_lines(stage.files()).groupBy(F.spark_partition_id()).count()
+
+    assert tasks.agg(F.sum("count"), F.max("count")).first() == (120_096, 30_000)
+
+
 def test_lookup_text_is_kept_as_written(spark, tmp_path):
     write_lines(
         tmp_path / "lookup.csv",
