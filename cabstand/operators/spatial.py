@@ -57,30 +57,38 @@ def _by_grid_row(edges: DataFrame, size: float, margin: float = 0.0) -> DataFram
 def _cut_into_cells(edges: DataFrame, size: float) -> DataFrame:
     """Per cell, its ``polygons``, each with its ``shape`` and the ``edges`` in that cell.
 
-    Of the edges further right, a ray from the cell needs to know only the heights at which they
-    begin and end. These are the polygon's ``ends``.
+    Of the edges wholly right of the cell, a ray along its floor crosses ``at_floor``. Since rings
+    are closed, that number turns from odd to even, or back, only at a height where one of these
+    edges meets an edge of the cell. Such heights are the ``turns``.
     """
-    edge, column = F.col("edge"), F.col("cell_x")
+    edge, row, column = F.col("edge"), F.col("cell_y"), F.col("cell_x")
+    right_end_y = F.when(edge.x1 > edge.x2, edge.y1).otherwise(edge.y2)
+    details = {
+        "first": _cell(_left(edge), size),
+        "last": _cell(_right(edge), size),
+        "crosses_floor": _cell(edge.y1, size) < row,
+        "turn": F.when(_cell(right_end_y, size) == row, right_end_y),
+    }
     strips = (
         _by_grid_row(edges, size)
-        .withColumns({"first": _cell(_left(edge), size), "last": _cell(_right(edge), size)})
-        .groupBy(*_POLYGON_KEY, "cell_y")
+        .withColumns(details)
+        .groupBy(*_POLYGON_KEY, row)
         .agg(
-            F.collect_list(F.struct("edge", "first", "last")).alias("spans"),
+            F.collect_list(F.struct(edge, *details)).alias("spans"),
             F.sequence(F.min("first"), F.max("last")).alias("columns"),
         )
     )
-    here = F.filter("spans", lambda span: column.between(span["first"], span["last"]))
-    further = F.filter("spans", lambda span: span["first"] > column)
+    further_at_floor = F.filter("spans", lambda span: span.crosses_floor & (span["first"] > column))
     polygon = F.struct(
         F.struct("objectid", "locationid").alias("shape"),
-        here["edge"].alias("edges"),
-        F.concat("further.y1", "further.y2").alias("ends"),
+        F.col("here.edge").alias("edges"),
+        F.size(further_at_floor).alias("at_floor"),
+        F.filter("here", lambda span: span["last"] > column)["turn"].alias("turns"),
     )
     return (
         strips.withColumn("cell_x", F.explode("columns"))
-        .withColumn("further", further["edge"])
-        .groupBy("cell_x", "cell_y")
+        .withColumn("here", F.filter("spans", lambda s: column.between(s["first"], s["last"])))
+        .groupBy(column, row)
         .agg(F.collect_list(polygon).alias("polygons"))
     )
 
@@ -97,12 +105,11 @@ def _cut_into_bands(cells: DataFrame, size: float) -> DataFrame:
     bands = F.arrays_zip(F.array_prepend("cuts", -math.inf), F.array_append("cuts", math.inf))
 
     def within_band(polygon: Column) -> Column:
-        # An edge is beside the band if just one of its ends is lower; only odd or even counts.
-        lower_ends = F.filter(polygon.ends, lambda y: (y <= bottom) | (_cell(y, size) < row))
+        turns_below = F.size(F.filter(polygon.turns, lambda y: y <= bottom))
         return F.struct(
             polygon["shape"].alias("shape"),
             F.filter(polygon.edges, lambda e: (e.y1 < top) & (e.y2 >= bottom)).alias("edges"),
-            (F.size(lower_ends) % 2).alias("beyond"),
+            ((polygon.at_floor + turns_below) % 2).alias("beyond"),
         )
 
     covering = F.filter("polygons", lambda p: (F.size(p.edges) == 0) & (p.beyond == 1))

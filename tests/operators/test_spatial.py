@@ -88,7 +88,7 @@ def test_edges_and_corners_are_inside_and_holes_are_not(spark, configure, broadc
     assert_same_rows(_found(spark, _TOWN, _LATTICE), expected)
 
 
-@pytest.mark.parametrize("seed", range(2))
+@pytest.mark.parametrize("seed", range(3))
 def test_jagged_overlapping_shapes(spark, seed):
     draw = random.Random(seed)
     layer = {zone: [[_star(draw)]] for zone in range(4)}
