@@ -81,7 +81,8 @@ def etl(
     service_zone: str,
 ) -> DataFrame:
     """Load the raw files that are not loaded yet, then refresh the rollups."""
-    store, shapes = _open(spark, store_path), read_shape_file(spark, shapes_path)
+    store = _open(spark, store_path)
+    shapes = read_shape_file(spark, shapes_path)
     bounds = PickupBounds(first_pickup, last_pickup)
     run = run_etl(raw_path, stage_path, store, store.location.read(), shapes, bounds, service_zone)
     store.refresh_rollups()
@@ -105,7 +106,8 @@ def watch_raw(
     every: str | None,
 ) -> None:
     """Load raw files with zone ids as they land, keeping the rollups current."""
-    store, bounds = _open(spark, store_path), PickupBounds(first_pickup, last_pickup)
+    store = _open(spark, store_path)
+    bounds = PickupBounds(first_pickup, last_pickup)
     zone_ids = ZoneIds(store.location.read())
     stream = ingest_zoned_files(raw_path, store, zone_ids, bounds, every=every, refresh=True)
     stream.awaitTermination()
@@ -113,7 +115,8 @@ def watch_raw(
 
 def watch_stage(spark: SparkSession, store_path: str, stage_path: str, every: str | None) -> None:
     """Load staged CSV files as they appear, keeping the rollups current."""
-    store, stage = _open(spark, store_path), Stage(spark, stage_path)
+    store = _open(spark, store_path)
+    stage = Stage(spark, stage_path)
     zone_ids = ZoneIds(store.location.read())
     load_staged_files(stage, store, zone_ids, every=every, refresh=True).awaitTermination()
 
@@ -140,10 +143,12 @@ def long_trips(
 ) -> DataFrame:
     """Find all trips that are longer than a percentile of distance."""
     store = _open(spark, store_path)
-    trips, sketches = store.trips(), store.sketches.read()
+    trips = store.trips()
+    sketches = store.sketches.read()
     if days:
         period = datetime.combine(min(days), time.min), datetime.combine(max(days), time.max)
-        trips, sketches = store.trip.read_period(*period), store.sketches.table.read_period(*period)
+        trips = store.trip.read_period(*period)
+        sketches = store.sketches.table.read_period(*period)
     threshold = exact_threshold(trips, percent) if exact else estimate_threshold(sketches, percent)
     return trips_over(trips.select(*schemas.TRIP_COLUMNS), threshold)
 
@@ -168,7 +173,8 @@ def export(
     spark: SparkSession, store_path: str, outbox_path: str, dates: list[date] | None
 ) -> DataFrame:
     """Write an extract of the trips inserted yesterday, or back-fill other dates."""
-    outbox, dates = Outbox(spark, outbox_path), dates or [yesterday()]
+    outbox = Outbox(spark, outbox_path)
+    dates = dates or [yesterday()]
     outbox.export_days(_open(spark, store_path).trips(), dates)
     return outbox.extract_sizes().where(on_days("export_date", dates)).orderBy("export_date")
 

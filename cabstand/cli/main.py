@@ -129,7 +129,8 @@ def build_parser() -> ArgumentParser:
     parser.add_argument("--conf", type=setting, action="append", default=[], metavar="KEY=VALUE")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for command, options in _COMMANDS.items():
-        name, purpose = command.__name__.replace("_", "-"), command.__doc__
+        name = command.__name__.replace("_", "-")
+        purpose = command.__doc__
         subparser = subparsers.add_parser(name, parents=options, help=purpose, description=purpose)
         subparser.set_defaults(command=command)
     return parser

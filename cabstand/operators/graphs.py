@@ -75,7 +75,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
         nodes=F.count("*"),
     )
     # A state is an array of the node, or empty for the extra one, which so needs no spare id.
-    here, extra = F.array(node), F.slice(F.array(node), 1, 0)
+    here = F.array(node)
+    extra = F.slice(F.array(node), 1, 0)
     even_share = 1 / max(counts["nodes"], 1)
     moves = pin(
         edges.join(nodes, F.col("source") == node)
@@ -94,7 +95,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
             .agg(F.sum(F.col("score") * F.col("chance")).alias("score"))
         )
 
-    scores, change = nodes.select(here.alias("state"), F.lit(even_share).alias("score")), 1.0
+    scores = nodes.select(here.alias("state"), F.lit(even_share).alias("score"))
+    change = 1.0
     while change >= tolerance:
         for _ in range(_STEPS_PER_PIN):
             scores = step(scores)
@@ -113,7 +115,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     Costs are positive and there is one edge per pair. Each iteration doubles the path length: a
     best path of more than n hops starts with a best path of exactly n, so only those are extended.
     """
-    best, hops = pin(edges.select("source", "target", "cost", F.lit(1).alias("hops"))), 1
+    best = pin(edges.select("source", "target", "cost", F.lit(1).alias("hops")))
+    hops = 1
     cores = core_count(edges.sparkSession)
     while True:
         # Few rows make much work here, so both sides are spread, whichever Spark broadcasts.

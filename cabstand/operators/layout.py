@@ -28,7 +28,9 @@ _SMALL_WRITE_FOLDERS = 8
 _WORTHWHILE_GAIN = 3
 
 # The grouping ids of a rollup by folder and group.
-_PER_GROUP, _PER_FOLDER, _IN_TOTAL = 0, 1, 3
+_PER_GROUP = 0
+_PER_FOLDER = 1
+_IN_TOTAL = 3
 
 
 def arrange_for_writing(rows: DataFrame, folder: str, group: Column | None = None) -> DataFrame:

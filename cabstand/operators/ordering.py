@@ -43,7 +43,8 @@ def with_running_total(
         .where(F.col("_pieces") > 1)
     )
 
-    piece, first = Window.partitionBy(*groups, "_range").orderBy(order), Window.unboundedPreceding
+    piece = Window.partitionBy(*groups, "_range").orderBy(order)
+    first = Window.unboundedPreceding
     within_pieces = ranges.select(
         *rows.columns,
         F.sum(weight).over(piece.rowsBetween(first, Window.currentRow)).alias("_so_far"),

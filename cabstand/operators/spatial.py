@@ -160,11 +160,16 @@ class ShapeIndex:
         shapes = (
             F.when(F.isnull("_covering"), F.array())
             .when(F.size("_crossing") == 0, F.col("_covering"))
-            .otherwise(F.array_union("_covering", holding["shape"]))
+            .otherwise(F.concat("_covering", holding["shape"]))
         )
+        # Two polygons of one shape may touch. Comparing structs is slow, and seldom needed.
+        distinct = F.when(F.size(name) > 1, F.array_distinct(name)).otherwise(F.col(name))
         in_band = (F.col("_bottom") <= point_y) & (point_y < F.col("_top"))
-        located = self._bands.attach(points, _cell_of(x, y, self._cell_size), where=in_band)
-        return located.select(*points.columns, computed_once(shapes).alias(name))
+        return (
+            self._bands.attach(points, _cell_of(x, y, self._cell_size), where=in_band)
+            .select(*points.columns, shapes.alias(name))
+            .withColumn(name, computed_once(distinct))
+        )
 
     def near_misses(
         self, points: DataFrame, x: str, y: str, reach: float, tie_margin: float

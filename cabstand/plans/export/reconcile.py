@@ -75,7 +75,8 @@ def _match_key(*names: str) -> list[Column]:
 
 def _deletions(salted_records: DataFrame, compared: DataFrame) -> DataFrame:
     """The records to delete. A trip is repeated only for the salts that its records have."""
-    is_stored, key = F.col("is_stored"), _match_key("salt", *TRIP_COLUMNS)
+    is_stored = F.col("is_stored")
+    key = _match_key("salt", *TRIP_COLUMNS)
     faulty = (
         compared.where(F.col("records") > 0)
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
@@ -113,7 +114,8 @@ def synchronize(target: PickupTable, trips: DataFrame) -> DataFrame:
         )
         .where(~is_stored | (records != 1))
     )
-    inserts, deletes = compared.where(records == 0), spill(_deletions(salted, compared))
+    inserts = compared.where(records == 0)
+    deletes = spill(_deletions(salted, compared))
     if partitions := target.partitions_holding(distinct_dates(compared, pickup_day())):
         key = _match_key("record_id", *TRIP_COLUMNS)
         before = target.read(partitions).select("*", *key)

@@ -74,7 +74,8 @@ def route_files(listing: DataFrame) -> DataFrame:
     ``stage_clash`` marks files that share their name with another.
     """
     path = F.col("file_path")
-    folder, year = enclosing_folder(path), F.year(file_month(path)).cast("string")
+    folder = enclosing_folder(path)
+    year = F.year(file_month(path)).cast("string")
     has_coordinates = (folder == COORDINATE_FOLDER) & year.isin([e.name for e in COORDINATE_ERAS])
     era = F.when(folder == ZONED_FOLDER, ERA_ZONED.name).when(has_coordinates, year)
     return (

@@ -58,11 +58,13 @@ class EtlRun:
 
 
 def _waves(names: list[str], sizes: Mapping[str, int], wave_bytes: int) -> Iterator[list[str]]:
-    wave, size = [], 0
+    wave = []
+    size = 0
     for name in names:
         if wave and size + sizes[name] > wave_bytes:
             yield wave
-            wave, size = [], 0
+            wave = []
+            size = 0
         wave.append(name)
         size += sizes[name]
     if wave:
@@ -83,7 +85,8 @@ def stage_and_load(
     loaded, because their source is transformed again.
     """
     leftover_loads = load_stage(stage, store, zone_ids, finished_only=True)
-    remaining, new_loads = stage.unstaged(sorted(source_sizes), loaded_folders(store)), []
+    remaining = stage.unstaged(sorted(source_sizes), loaded_folders(store))
+    new_loads = []
     for wave in _waves(remaining, source_sizes, wave_bytes):
         stage.write(as_staged(transform(wave)), wave)
         _log.info("staged %d raw files", len(wave))
@@ -94,7 +97,8 @@ def stage_and_load(
 def _route(raw: RawFolder, files: list[RawFile]) -> dict[str, Era]:
     """The era of each file to load. Stray files are reported, and a broken schema stops the run."""
     listing = raw.listing(files)
-    is_routable, is_readable = F.col("era") != UNROUTABLE, F.isnotnull("footer_fields")
+    is_routable = F.col("era") != UNROUTABLE
+    is_readable = F.isnotnull("footer_fields")
     best_copy_first = Window.partitionBy("stage_folder").orderBy(
         (is_routable & is_readable).desc(), F.length("file_path"), "file_path"
     )
@@ -109,7 +113,8 @@ def _route(raw: RawFolder, files: list[RawFile]) -> dict[str, Era]:
         lines = [f"{row.file_path}: {row.field_name} ({row.problem})" for row in problems]
         raise SchemaError("raw files break the trip schema:\n" + "\n".join(sorted(lines)))
 
-    by_name, eras = {era.name: era for era in ERAS}, {}
+    by_name = {era.name: era for era in ERAS}
+    eras = {}
     for path, era, reason in routed.select("file_path", "era", "skipped_as").collect():
         if reason:
             _log.warning("skipping %s: %s", path, reason)
@@ -132,7 +137,8 @@ def run_etl(
 
     Trips that have only coordinates are kept if both of their ends lie in ``service_zone``.
     """
-    raw, stage = RawFolder(store.spark, raw_folder), Stage(store.spark, stage_folder)
+    raw = RawFolder(store.spark, raw_folder)
+    stage = Stage(store.spark, stage_folder)
     if not raw.root.exists():
         raise FileNotFoundError(f"there is no raw folder {raw.root}")
     files = {file.source_file: file for file in raw.files()}

@@ -47,10 +47,11 @@ _PARSERS = {
 
 def _read_field(name: str) -> Column:
     """One of a line's ``fields``. Those of a typed file skip the checks, which cost the most."""
-    text, data_type = F.get("fields", TRIP_COLUMNS.index(name)), TRIP_TYPES[name]
-    needs_checks = ~F.col("stage_file").endswith(TYPED_FILE_SUFFIX)
+    text = F.get("fields", TRIP_COLUMNS.index(name))
+    data_type = TRIP_TYPES[name]
+    is_untyped = ~F.col("stage_file").endswith(TYPED_FILE_SUFFIX)
     checked = _PARSERS[data_type](F.trim(text))
-    return F.when(needs_checks, checked).when(text != "", text.try_cast(data_type))
+    return F.when(is_untyped, checked).when(text != "", text.try_cast(data_type))
 
 
 def classify_lines(lines: DataFrame, zone_ids: ZoneIds) -> DataFrame:

@@ -43,7 +43,8 @@ def select_trips(
 
     Eras with coordinates get their zones from ``index``.
     """
-    trips, pickup = era.normalize(raw), F.col("pickup_datetime")
+    trips = era.normalize(raw)
+    pickup = F.col("pickup_datetime")
     if era.has_coordinates:
         parsed = trips.withColumn("pickup_datetime", computed_once(pickup))
         trips = match_zones(parsed.where(bounds.contain(pickup)), index)

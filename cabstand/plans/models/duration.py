@@ -88,9 +88,11 @@ def fit_duration_model(history: DataFrame) -> PipelineModel | None:
 def predict_durations(model: PipelineModel | None, trips: DataFrame) -> DataFrame:
     """Add ``predicted_seconds``. Without a model, a typical city pace is assumed."""
     if model is None:
-        scored, seconds = trips, F.col("trip_distance") * _UNTRAINED_SECONDS_PER_MILE
+        scored = trips
+        seconds = F.col("trip_distance") * _UNTRAINED_SECONDS_PER_MILE
     else:
-        scored, seconds = model.transform(_with_features(trips)), F.exp("prediction")
+        scored = model.transform(_with_features(trips))
+        seconds = F.exp("prediction")
     bounded = F.least(F.greatest(seconds, F.lit(1.0)), F.lit(_MAX_SECONDS))
     return scored.select(*trips.columns, bounded.alias("predicted_seconds"))
 

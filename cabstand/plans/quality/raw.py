@@ -84,7 +84,8 @@ def coordinate_losses(
 
 
 def _field_counts(era: Era, field: str) -> Column:
-    published, is_required = F.col(era.published_name(field)), field in _REQUIRED_FIELDS
+    published = F.col(era.published_name(field))
+    is_required = field in _REQUIRED_FIELDS
     usable = era.cleaned(field) if is_required else nan_to_null(published)
     return F.struct(
         F.lit(field).alias("field_name"),

@@ -72,7 +72,9 @@ def distinct_by_month(trips: DataFrame) -> DataFrame:
 
 def arrival_lags(trips: DataFrame) -> DataFrame:
     """Per insertion date, how many days after their pickup its rows came. Over one is late."""
-    insert_date, lag, rows = day_of("inserted_at"), F.col("lag"), F.col("count")
+    insert_date = day_of("inserted_at")
+    lag = F.col("lag")
+    rows = F.col("count")
     # The window sees one row per pickup day, however many trips there are.
     same_date = Window.partitionBy("insert_date")
     reaches_p90 = F.sum(rows).over(same_date.orderBy(lag)) * 10 >= F.sum(rows).over(same_date) * 9

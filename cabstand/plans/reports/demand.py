@@ -48,7 +48,8 @@ def borough_totals(trips: DataFrame, zone_lookup: DataFrame) -> DataFrame:
 
 def busiest_zones(trips: DataFrame, zone_lookup: DataFrame, places: int = 10) -> DataFrame:
     """Each month's top pickup zones; of equally busy ones the smaller id comes first."""
-    month, num_trips = Window.partitionBy("pickup_month"), F.col("num_trips")
+    month = Window.partitionBy("pickup_month")
+    num_trips = F.col("num_trips")
     ranked = (
         trips.where(F.isnotnull("pulocationid"))
         .groupBy(pickup_month(), "pulocationid")
@@ -102,7 +103,8 @@ def core_zone_trend(
     multiplied by overlapping shapes, and from then on those of the whole city.
     """
     in_bounds = bounds.contain(F.col("pickup_datetime"))
-    index, by_shape = service_zone_index(shapes, zone_lookup), coordinate_trips.where(in_bounds)
+    index = service_zone_index(shapes, zone_lookup)
+    by_shape = coordinate_trips.where(in_bounds)
     for end in TRIP_ENDS:
         by_shape = with_shapes_at(by_shape, index, end).where(F.size(f"{end}_shapes") > 0)
     by_id = (

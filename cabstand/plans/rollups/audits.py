@@ -45,7 +45,8 @@ def summary_drift(summary: DataFrame, trips: DataFrame) -> DataFrame:
 
 def _rank_error(percent: int) -> Column:
     """Aggregate by what share of the distances the estimate ``p<percent>`` misses its rank."""
-    estimate, wanted = F.col(f"p{percent}"), percent / 100
+    estimate = F.col(f"p{percent}")
+    wanted = percent / 100
     below = F.count_if(distance() < estimate) / F.count("*")
     at_or_below = F.count_if(distance() <= estimate) / F.count("*")
     return F.struct(

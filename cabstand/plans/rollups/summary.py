@@ -121,7 +121,8 @@ def late_data_refresh(
     spark: SparkSession, data_dir: str, last_refresh: datetime = datetime(2023, 3, 15)
 ) -> DataFrame:
     """Store the summary as of ``last_refresh``, refresh it, and say how each group changed."""
-    trips, then = read_snapshot(spark, data_dir, "trips"), wall_clock(last_refresh)
+    trips = read_snapshot(spark, data_dir, "trips")
+    then = wall_clock(last_refresh)
     summary = DailySummary(Warehouse(spark, scratch_folder(spark, "late-data")))
     summary.refresh(trips.where(F.col("inserted_at") < then))
     summary.refresh(trips)

@@ -82,7 +82,8 @@ def preview_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five rows each of locations, trips, long trips and the daily summary; nothing is stored."""
     trips = read_snapshot(spark, data_dir, "trips")
     locations = read_snapshot(spark, data_dir, "zone_lookup")
-    sketches, summary = DistanceSketches.summarize(trips), DailySummary.summarize(trips)
+    sketches = DistanceSketches.summarize(trips)
+    summary = DailySummary.summarize(trips)
     return as_json_rows(preview_sections(locations, trips, sketches, summary))
 
 

@@ -15,7 +15,7 @@ from cabstand.functions.trips import fare, pickup_day
 from cabstand.plans.rollups.stored import DailyRollup
 from cabstand.plans.rollups.summary import statistics
 from cabstand.plans.store.trip_store import TripStore
-from cabstand.session import pin, pin_and_measure, scratch_folder
+from cabstand.session import pin_and_measure, scratch_folder, spill
 from cabstand.sources.snapshots import read_snapshot
 from cabstand.sources.tables import PickupTable, distinct_dates
 from cabstand.sources.warehouse import Warehouse
@@ -82,8 +82,9 @@ def remove_copies(table: PickupTable, rollups: Sequence[DailyRollup] = ()) -> li
     """Keep only the first insertion of each trip, and return the days that had copies."""
     copied = table.read().groupBy(*schemas.TRIP_COLUMNS).count().where(F.col("count") > 1)
     days = distinct_dates(copied, pickup_day())
-    distinct = pin(first_insertions(table.read(table.partitions_holding(days))))
-    _rewrite(table, distinct, days, rollups)
+    if days:
+        distinct = spill(first_insertions(table.read(table.partitions_holding(days))))
+        _rewrite(table, distinct, days, rollups)
     return days
 
 

@@ -116,7 +116,8 @@ class StorePath:
 
     def files(self) -> list[Entry]:
         """The files at any depth below the folder."""
-        found, level = [], self.entries()
+        found = []
+        level = self.entries()
         while level:
             found += [entry for entry in level if not entry.is_folder]
             listings = in_parallel(StorePath.entries, [e.path for e in level if e.is_folder])
@@ -152,9 +153,11 @@ class StorePath:
     def move_to(self, target: StorePath) -> None:
         """Rename into an existing folder. Finding the move already done is not an error."""
         try:
-            moved, cause = self._file_system.rename(self._path, target._path), None
+            moved = self._file_system.rename(self._path, target._path)
+            cause = None
         except Py4JJavaError as error:
-            moved, cause = False, error
+            moved = False
+            cause = error
         if not moved and (self.exists() or not target.exists()):
             raise OSError(f"could not move {self} to {target}") from cause
 

@@ -74,7 +74,8 @@ class Table:
     def written_as(self, compression: str, sort_by: Sequence[Column | str] = ()) -> Self:
         """The same table, for writes with another codec and with sorted rows in each partition."""
         table = copy(self)
-        table._compression, table._sort_by = compression, sort_by
+        table._compression = compression
+        table._sort_by = sort_by
         return table
 
     def create(self) -> None:
@@ -133,7 +134,8 @@ class Table:
 
     def append_as_distributed(self, change: Change, rows: DataFrame) -> StorePath:
         """Like :meth:`append` without moving rows: it writes a file per task and partition."""
-        rows, keys = self._conform(rows), [self.partition_by] if self.partition_by else []
+        rows = self._conform(rows)
+        keys = [self.partition_by] if self.partition_by else []
         if self._sort_by:
             # The writer sorts by partition anyway, and keeps only an order that starts with it.
             rows = rows.sortWithinPartitions(*keys, *self._sort_by)

@@ -71,10 +71,10 @@ def _found(spark, layer, points):
     return [(x, y, sorted(shape.objectid for shape in found)) for x, y, found in located.collect()]
 
 
-# Neighbours with a shared edge, a hole with an island in it, and an overlapping diamond.
+# Neighbours with a shared edge, a hole with two touching islands, and an overlapping diamond.
 _TOWN = {
     1: [[_box(0, 0, 12), _box(2, 2, 8)]],
-    2: [[_box(12, 0, 12)], [_box(5, 5, 2)]],
+    2: [[_box(12, 0, 12)], [_box(5, 5, 2)], [_box(7, 7, 1)]],
     3: [[[(12, 8), (18, 14), (12, 20), (6, 14)]]],
 }
 _LATTICE = [(x / 2, y / 2) for x, y in product(range(-4, 53), repeat=2)]
