@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cabstand import schemas
 from cabstand.cli.reports import SNAPSHOT_JOBS, STORE_REPORTS
 from cabstand.functions.times import on_days, utc_now
+from cabstand.plans.export import reconcile as reconciliation
 from cabstand.plans.export.outbox import Outbox, yesterday
 from cabstand.plans.ingest import catalog
 from cabstand.plans.ingest.etl import run_etl
@@ -24,7 +25,7 @@ from cabstand.plans.rollups.sketches import estimate_threshold, trips_over
 from cabstand.plans.store import compaction, compression
 from cabstand.plans.store.access import dump_in_pickup_order, preview_store
 from cabstand.plans.store.trip_store import TripStore
-from cabstand.plans.store.upkeep import remove_copies
+from cabstand.plans.store.upkeep import delete_trips, remove_copies
 from cabstand.plans.zones.directory import ZoneIds
 from cabstand.sources.raw_files import RawFolder
 from cabstand.sources.stage import Stage
@@ -179,6 +180,12 @@ def export(
     return outbox.extract_sizes().where(on_days("export_date", dates)).orderBy("export_date")
 
 
+def reconcile(spark: SparkSession, store_path: str, records_path: str) -> DataFrame:
+    """Count, per pickup day, the trips that the downstream system lacks, altered or has twice."""
+    records = spark.read.schema(schemas.TRIP).parquet(records_path)
+    return reconciliation.reconcile(_open(spark, store_path).trips(), records).orderBy("day")
+
+
 def dump(spark: SparkSession, store_path: str, target_path: str) -> None:
     """Write all trips in pickup order to files of bounded size."""
     dump_in_pickup_order(_open(spark, store_path).trips(), target_path)
@@ -204,6 +211,12 @@ def dedupe(spark: SparkSession, store_path: str) -> None:
     _log.info("removed copies on %d days", len(remove_copies(store.trip, store.rollups)))
 
 
+def delete(spark: SparkSession, store_path: str, where: str) -> DataFrame:
+    """Delete the trips that meet a SQL condition, and correct the rollups."""
+    store = _open(spark, store_path)
+    return delete_trips(store.trip, F.expr(where), store.rollups)
+
+
 def drop_trips(spark: SparkSession, store_path: str) -> None:
     """Detach the trips and their rollups from the store; the locations stay."""
     if kept_at := _open(spark, store_path).drop_trips():

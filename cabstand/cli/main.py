@@ -106,6 +106,7 @@ _COMMANDS = {
         _dates("--dates", "+", "insertion dates (default: yesterday)"),
         *_RESULT,
     ],
+    commands.reconcile: [_STORE, _path("records", "what that system holds, as Parquet"), *_RESULT],
     commands.dump: [_STORE, _path("target", "a new folder")],
     commands.compact: [_STORE],
     commands.compress: [
@@ -113,6 +114,7 @@ _COMMANDS = {
         _option("--unsettled-too", action="store_true", help="also the newest partitions"),
     ],
     commands.dedupe: [_STORE],
+    commands.delete: [_STORE, _option("--where", required=True, metavar="CONDITION"), *_RESULT],
     commands.drop_trips: [_STORE],
     commands.snapshot: [
         _name(list(SNAPSHOT_JOBS)),

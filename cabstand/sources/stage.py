@@ -19,6 +19,9 @@ from cabstand.sources.warehouse import Warehouse
 
 STAGE_PREFIX = "stage/"
 FINISHED_MARKER = "_SUCCESS"
+
+# Each file is listed, moved and removed on its own, so very large loads should raise this.
+ROWS_PER_FILE_SETTING = "spark.cabstand.stagedRowsPerFile"
 MAX_ROWS_PER_FILE = 100_000
 
 # Ends the name of a file that was written here from typed values. In such a file "NaN" is the
@@ -75,17 +78,13 @@ class Stage:
             if not finished_only or path.parent in finished
         }
 
-    def write(
-        self,
-        trips: DataFrame,
-        source_files: Sequence[str],
-        max_rows_per_file: int = MAX_ROWS_PER_FILE,
-    ) -> dict[str, StorePath]:
+    def write(self, trips: DataFrame, source_files: Sequence[str]) -> dict[str, StorePath]:
         """Replace the folder of each source by its ``trips``, mark it finished and return it.
 
         All sources are written in one job without a shuffle. One without trips ends up empty.
         """
         require_fields(trips, schemas.STAGED_TRIP)
+        max_rows_per_file = self.spark.conf.get(ROWS_PER_FILE_SETTING, str(MAX_ROWS_PER_FILE))
         folders = {s: self.root / name for s, name in _folder_names(source_files).items()}
         drafted = {f"source={number}": folder for number, folder in enumerate(folders.values())}
         rows = with_position(trips, "source_file", list(folders), "source")

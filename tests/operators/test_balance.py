@@ -79,6 +79,16 @@ def test_a_hot_folder_is_written_by_several_tasks_and_others_by_one(monkeypatch,
     assert_same_rows(arranged, rows)
 
 
+def test_a_repeated_task_deals_its_rows_alike_in_whatever_order_they_come(spark):
+    rows = spark.range(_ROWS, numPartitions=16).withColumn("key", F.col("id") % 50)
+
+    def dealt(rows):
+        return layout.arrange_for_writing(rows, "key").select("id", F.spark_partition_id())
+
+    backwards = rows.mapInArrow(lambda batches: (batch[::-1] for batch in batches), rows.schema)
+    assert_same_rows(dealt(backwards), dealt(rows))
+
+
 def test_rows_that_are_already_grouped_are_written_without_a_shuffle(spark):
     grouped = spark.range(_ROWS, numPartitions=6).select(F.floor(F.col("id") / 10_000).alias("key"))
 

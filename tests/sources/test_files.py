@@ -13,7 +13,7 @@ from cabstand.errors import SchemaError
 from cabstand.session import small_table
 from cabstand.sources.eras import ERA_ZONED
 from cabstand.sources.raw_files import RawFolder
-from cabstand.sources.stage import Stage
+from cabstand.sources.stage import ROWS_PER_FILE_SETTING, Stage
 from cabstand.sources.zone_files import read_lookup_csv, read_shape_file
 from tests.building import NAN, at, write_lines, write_parquet, zoned_record
 from tests.comparing import assert_same_rows
@@ -66,12 +66,13 @@ def test_a_cut_off_download_is_listed_without_a_schema(spark, tmp_path):
     }
 
 
-def test_staged_files_are_bounded_and_read_back_unchanged(spark, tmp_path):
+def test_staged_files_are_bounded_and_read_back_unchanged(spark, configure, tmp_path):
+    configure(ROWS_PER_FILE_SETTING, 2)
     fares = [None, NAN, -0.1, 1e300, 1 / 3]
     rows = [_staged_row(file, fare) for file in ("x/a.parquet", "y/a.parquet") for fare in fares]
     stage, sources = Stage(spark, tmp_path), ["x/a.parquet", "y/a.parquet", "no trips.parquet"]
 
-    folders = stage.write(_staged_trips(spark, rows).coalesce(1), sources, max_rows_per_file=2)
+    folders = stage.write(_staged_trips(spark, rows).coalesce(1), sources)
 
     assert_same_rows(stage.read_trips(folders), rows)
     assert max(len(file.read_text().splitlines()) for file in stage.files()) == 2

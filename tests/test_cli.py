@@ -116,6 +116,10 @@ def test_a_day_of_upkeep(spark, tmp_path):
     assert pyarrow.parquet.read_table(folder / "outbox/extracts").num_rows == 23
     assert pyarrow.parquet.read_table(folder / "target").num_rows == 23
 
+    _run(folder, "delete --where fare_amount<9", "store")
+    days = _result(folder, f"reconcile --records {folder}/outbox/extracts", folder / "differences")
+    assert [(day["matched_trips"], day["unmatched_trips"]) for day in days] == [(1, 0), (20, 2)]
+
     _run(folder, "drop-trips", "store")
     assert _result(folder, "report daily-summary", folder / "nothing") == []
 

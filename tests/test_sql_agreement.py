@@ -7,6 +7,8 @@ from importlib import import_module
 import pytest
 
 from cabstand.cli.reports import SNAPSHOT_JOBS
+from cabstand.operators.lookup import BROADCAST_LIMIT_SETTING
+from cabstand.sources.tables import GRAIN_SETTING
 from tests.comparing import assert_matches_sql, physical_plan
 
 _SUBJECTS = ("export", "ingest", "quality", "reports", "rollups", "store", "zones")
@@ -25,3 +27,14 @@ def test_job_agrees_with_sql(spark, data_dir, name):
 
     assert_matches_sql(result, data_dir, _SQL[name])
     assert not [step for step in _UNSCALABLE_STEPS if step in physical_plan(result)]
+
+
+@pytest.mark.parametrize(
+    "name", ["stage_2010_trips", "setup_trip_store", "chunk_inventory", "sync_export_target"]
+)
+def test_results_are_the_same_by_day_and_without_broadcasts(spark, configure, odd_dir, name):
+    configure(GRAIN_SETTING, "day")
+    configure(BROADCAST_LIMIT_SETTING, 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+    assert_matches_sql(SNAPSHOT_JOBS[name](spark, odd_dir), odd_dir, _SQL[name])
