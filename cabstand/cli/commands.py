@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cabstand import schemas
 from cabstand.cli.reports import SNAPSHOT_JOBS, STORE_REPORTS
+from cabstand.errors import ConstraintError
 from cabstand.functions.times import on_days, utc_now
 from cabstand.plans.export import reconcile as reconciliation
 from cabstand.plans.export.outbox import Outbox, yesterday
@@ -26,7 +27,7 @@ from cabstand.plans.store import compaction, compression
 from cabstand.plans.store.access import dump_in_pickup_order, preview_store
 from cabstand.plans.store.trip_store import TripStore
 from cabstand.plans.store.upkeep import delete_trips, remove_copies
-from cabstand.plans.zones.directory import ZoneIds
+from cabstand.plans.zones.directory import ZoneIds, zones_served_as
 from cabstand.sources.raw_files import RawFolder
 from cabstand.sources.stage import Stage
 from cabstand.sources.zone_files import read_lookup_csv, read_shape_file
@@ -83,6 +84,8 @@ def etl(
 ) -> DataFrame:
     """Load the raw files that are not loaded yet, then refresh the rollups."""
     store = _open(spark, store_path)
+    if zones_served_as(store.location.read(), service_zone).isEmpty():
+        raise ConstraintError(f"no location has the service zone {service_zone!r}")
     shapes = read_shape_file(spark, shapes_path)
     bounds = PickupBounds(first_pickup, last_pickup)
     run = run_etl(raw_path, stage_path, store, store.location.read(), shapes, bounds, service_zone)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 import re
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
@@ -17,6 +18,8 @@ from cabstand.sources.scans import read_evenly
 from cabstand.sources.tables import require_fields
 from cabstand.sources.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 STAGE_PREFIX = "stage/"
 FINISHED_MARKER = "_SUCCESS"
 
@@ -101,6 +104,9 @@ class Stage:
                 change.add(file, target)
                 self._written.add(target)
         in_parallel(lambda folder: (folder / FINISHED_MARKER).write_text(""), folders.values())
+        filled = {file.parent for file in self._written}
+        if empty := [source for source, folder in folders.items() if folder not in filled]:
+            _log.warning("no trips were staged from %s", ", ".join(empty))
         return folders
 
     def discard(self, files: Iterable[StorePath]) -> None:

@@ -93,8 +93,4 @@ def count_routes(
     every: str | None = None,
 ) -> StreamingQuery:
     """Find the zones of a stream of ``raw`` trips with coordinates, and add them to ``counts``."""
-
-    def add(change: Change, batch: DataFrame) -> None:
-        counts.add(change, select_trips(batch, era, index, bounds))
-
-    return apply_each_batch(raw, counts.warehouse, counts.name, add, every)
+    return keep_current(counts, select_trips(raw, era, index, bounds), every)

@@ -79,6 +79,14 @@ def test_staged_files_are_bounded_and_read_back_unchanged(spark, configure, tmp_
     assert stage.unstaged([*sources, "new.parquet"]) == ["new.parquet"]
 
 
+def test_a_source_without_trips_is_reported(spark, tmp_path, caplog):
+    trips = _staged_trips(spark, [_staged_row("a.parquet", 1.0)])
+
+    Stage(spark, tmp_path).write(trips, ["a.parquet", "b.parquet"])
+
+    assert "no trips were staged from b.parquet" in caplog.messages
+
+
 def test_staging_a_source_again_replaces_only_its_folder(spark, tmp_path):
     old = [_staged_row("a.parquet", 1.0), _staged_row("b.parquet", 2.0)]
     folders = Stage(spark, tmp_path).write(_staged_trips(spark, old), ["a.parquet", "b.parquet"])

@@ -133,3 +133,8 @@ def test_a_snapshot_job(spark, odd_dir, capsys):
 def test_a_mistyped_store_is_an_error(spark, tmp_path):
     with pytest.raises(SystemExit, match="there is no store"):
         _run(tmp_path, "preview", "store")
+
+
+def test_a_mistyped_service_zone_is_an_error(loaded):
+    with pytest.raises(SystemExit, match="service zone 'Yelow'"):
+        _run(loaded, "etl --service-zone Yelow", "store", "raw", "stage", "shapes")
