@@ -40,6 +40,13 @@ def _bytes_in_memory(value: Column, data_type: DataType) -> Column:
     return or_zero(content) + _WORD_BYTES
 
 
+def pin_and_size(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Pin ``rows`` and tell about how many bytes they take in memory."""
+    size = or_zero(F.sum(_bytes_in_memory(F.struct(*rows.columns), rows.schema)))
+    rows, measured = pin_and_measure(rows, size=size)
+    return rows, measured["size"]
+
+
 class Lookup:
     """The small side of a join, pinned and measured once and then joined as often as needed.
 
@@ -49,9 +56,7 @@ class Lookup:
 
     def __init__(self, rows: DataFrame, size_bytes: int | None = None) -> None:
         if size_bytes is None:
-            size = or_zero(F.sum(_bytes_in_memory(F.struct(*rows.columns), rows.schema)))
-            rows, measured = pin_and_measure(rows, size=size)
-            size_bytes = measured["size"]
+            rows, size_bytes = pin_and_size(rows)
         limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
         self._rows = rows
         self.is_broadcast = size_bytes <= int(limit)
