@@ -13,6 +13,7 @@ import numpy as np
 _TOLERANCE = 1e-7
 # The program counts as solved within this share of the bins, or half a bin.
 _GAP = 1e-4
+_PIVOTS_PER_PRICING = 20
 
 
 class Pattern(NamedTuple):
@@ -42,78 +43,113 @@ def price_columns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.nd
     return filling[capacity - sizes] + np.eye(len(sizes))
 
 
-def solve_relaxation(
+def _fullest_bin(sizes: np.ndarray, available: np.ndarray, capacity: int) -> np.ndarray:
+    """The fullest bin around the largest item that is available, using large items first."""
+    counts = np.zeros(len(sizes), np.int64)
+    items = np.flatnonzero(available)
+    counts[items[-1]] = 1
+    room = int(capacity - sizes[items[-1]])
+    copies = np.repeat(items, np.minimum(available - counts, room // sizes)[items])
+    # Bit n of reachable[i] tells whether some of the first i copies add up to n.
+    reachable = [1]
+    for size in sizes[copies].tolist():
+        reachable.append((reachable[-1] | reachable[-1] << size) & (2 << room) - 1)
+    load = reachable.pop().bit_length() - 1
+    for item, size in zip(copies[::-1], sizes[copies[::-1]].tolist(), strict=True):
+        if reachable.pop() << size >> load & 1:
+            counts[item] += 1
+            load -= size
+    return counts
+
+
+def _starting_basis(
     sizes: np.ndarray, demand: np.ndarray, capacity: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Greedy patterns, each repeated until one more size is used up, so they are independent."""
+    basis, repeats = np.zeros((len(sizes), len(sizes))), np.zeros(len(sizes))
+    left, is_open = demand.copy(), np.ones(len(sizes), bool)
+    for row in range(len(sizes)):
+        basis[row] = _fullest_bin(sizes, is_open * np.maximum(left, 1).astype(np.int64), capacity)
+        items = np.flatnonzero(basis[row])
+        lasting = left[items] / basis[row, items]
+        repeats[row], is_open[items[lasting.argmin()]] = lasting.min(), False
+        left = np.maximum(left - repeats[row] * basis[row], 0)
+    return basis, repeats
+
+
+def solve_relaxation(
+    sizes: np.ndarray, demand: np.ndarray, capacity: int, pricings: int = 100
 ) -> tuple[np.ndarray, np.ndarray]:
     """Patterns as rows, and fractional repeats that meet the demand with the fewest bins.
 
-    This is the revised simplex method. It starts with bins of one size each, and its dual prices
-    go to the knapsack, whose fillings enter while they are worth more than one bin.
+    This is the revised simplex method. Its dual prices go to the knapsack, whose fillings enter,
+    steepest edge first, while they are worth more than one bin. Every step meets the demand, so
+    stopping after ``pricings`` knapsacks can cost some padding but never an item.
     """
-    basis = np.diag((capacity // sizes).astype(float))
-    inverse = np.diag(1 / basis.diagonal())
     # Slightly uneven demands rule out the ties on which the simplex method could cycle.
-    repeats = inverse @ (demand * (1 + _TOLERANCE * np.random.default_rng(0).random(len(sizes))))
+    uneven = demand * (1 + _TOLERANCE * np.random.default_rng(0).random(len(sizes)))
+    basis, repeats = _starting_basis(sizes, uneven, capacity)
+    inverse = np.linalg.inv(basis.T)
     fewest = sizes @ demand / capacity
-    while True:
+    for _ in range(pricings):
         prices = inverse.sum(axis=0)
         columns = price_columns(sizes, prices, capacity)
         values = columns @ prices
         # Prices scaled down to fit every filling prove a lower bound (Farley, 1990).
         fewest = max(fewest, repeats.sum() / values.max())
         if repeats.sum() - fewest <= max(_GAP * fewest, 0.5):
-            return basis.astype(np.int64), repeats
-        for column in columns[np.argsort(-values, kind="stable")]:
-            items = np.flatnonzero(column)
-            direction = inverse[:, items] @ column[items]
-            if direction.sum() <= 1 + _TOLERANCE:
-                continue
+            break
+        columns = columns[values > 1 + _TOLERANCE]
+        tableau = np.hstack([inverse, inverse @ columns.T])
+        inverse, directions = np.hsplit(tableau, [len(sizes)])
+        for _ in range(_PIVOTS_PER_PRICING):
+            lengths = np.sqrt(1 + np.einsum("ij,ij->j", directions, directions))
+            slopes = (directions.sum(axis=0) - 1) / lengths
+            if slopes.max() <= _TOLERANCE:
+                break
+            direction = directions[:, slopes.argmax()].copy()
             shrinking = np.flatnonzero(direction > _TOLERANCE)
             leaving = shrinking[(repeats[shrinking] / direction[shrinking]).argmin()]
             amount = repeats[leaving] / direction[leaving]
-            pivot_row = inverse[leaving] / direction[leaving]
+            pivot_row = tableau[leaving] / direction[leaving]
             moved = np.flatnonzero(np.abs(direction) > _TOLERANCE**2)
-            inverse[moved] -= direction[moved, None] * pivot_row
+            tableau[moved] -= direction[moved, None] * pivot_row
             repeats = np.maximum(repeats - amount * direction, 0)
-            basis[leaving], inverse[leaving], repeats[leaving] = column, pivot_row, amount
+            tableau[leaving], repeats[leaving] = pivot_row, amount
+            basis[leaving] = columns[slopes.argmax()]
+    return basis.astype(np.int64), repeats
+
 
+def _times_possible(counts: np.ndarray, left: np.ndarray) -> int:
+    return int((left[counts > 0] // counts[counts > 0]).min())
 
-def _largest_first(
-    sizes: np.ndarray, left: np.ndarray, capacity: int
+
+def _whole_patterns(
+    sizes: np.ndarray, demand: np.ndarray, capacity: int
 ) -> Iterator[tuple[np.ndarray, int]]:
+    left = demand.copy()
+    for counts, repeats in zip(*solve_relaxation(sizes, demand, capacity), strict=True):
+        times = min(int(repeats + _GAP), _times_possible(counts, left))
+        left -= times * counts
+        yield counts, times
     while left.any():
-        counts, room = np.zeros_like(left), capacity
-        for item in np.flatnonzero(left)[::-1]:
-            counts[item] = min(left[item], room // sizes[item])
-            room -= counts[item] * sizes[item]
+        counts = _fullest_bin(sizes, left, capacity)
         times = _times_possible(counts, left)
-        left = left - times * counts
+        left -= times * counts
         yield counts, times
 
 
-def _times_possible(counts: np.ndarray, left: np.ndarray) -> int:
-    return int((left[counts > 0] // counts[counts > 0]).min())
-
-
 def plan_bins(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Patterns with exactly one place for each item; ``histogram`` counts the items by size.
 
-    The repeats of the linear program are rounded down, then up while items are left for that,
-    largest fractions first. The few remaining items fill bins in order of size.
+    The repeats of the linear program are rounded down. What that leaves over, less than one bin
+    for each pattern, fills further bins greedily.
     """
     if not histogram:
         return []
-    sizes = np.array(sorted(histogram))
-    left = np.array([histogram[size] for size in sizes])
-    basis, repeats = solve_relaxation(sizes, left, capacity)
-    whole = np.zeros(len(sizes), np.int64)
-    for rounded in (np.floor(repeats), np.ceil(repeats - _GAP)):
-        for row in np.argsort(-(repeats % 1), kind="stable"):
-            more = max(min(int(rounded[row]) - whole[row], _times_possible(basis[row], left)), 0)
-            whole[row] += more
-            left -= more * basis[row]
+    sizes, demand = np.array(sorted(histogram.items())).T
     return [
-        Pattern({int(sizes[item]): int(counts[item]) for item in counts.nonzero()[0]}, int(times))
-        for counts, times in (*zip(basis, whole, strict=True), *_largest_first(sizes, left, capacity))
+        Pattern({int(sizes[item]): int(counts[item]) for item in counts.nonzero()[0]}, times)
+        for counts, times in _whole_patterns(sizes, demand, capacity)
         if times
     ]
