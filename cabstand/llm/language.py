@@ -108,8 +108,9 @@ def _sample(labelled: DataFrame, texts_per_language: int) -> DataFrame:
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages")
     rates = [(lang, (1.2 * texts_per_language + 20) / max(size, 1)) for lang, size in sizes]
+    rate_table = small_table(rows.sparkSession, rates, "lang string, rate double")
     return (
-        rows.join(F.broadcast(small_table(rows.sparkSession, rates, "lang string, rate double")), "lang")
+        rows.join(F.broadcast(rate_table), "lang")
         .where(lot < F.col("rate") * _LOTS)
         .select("lang", "text")
         .distinct()
@@ -198,9 +199,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
     play no part. A null text, or one without a letter, is ``und`` with score 0 and ambiguous.
     Ties go to the first language by name. An empty table gives an empty one.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
     return map_texts(
-        docs.select("doc_id", "text"),
-        lambda text: shared.value.predict(text),
-        "lang_pred string, score double, lead double",
+        docs.select("doc_id", "text"), model.predict, "lang_pred string, score double, lead double"
     ).select("doc_id", "lang_pred", "score", (F.col("lead") < min_lead).alias("ambiguous"))

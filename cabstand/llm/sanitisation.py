@@ -8,6 +8,7 @@ IC(c) = -log p(c) and PMI(c; t) = log p(c | t) - log p(c).
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -25,7 +26,6 @@ TERM_KIND = "term"
 REMOVED = "[REMOVED]"
 
 _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
-_UTF32_MARK = "﻿".encode("utf-32-be")
 
 
 @dataclass(frozen=True)
@@ -33,14 +33,15 @@ class Policy:
     """What is protected, and how much of it a term may disclose.
 
     The protected entities are the values of the ``kinds`` of identifiers. A term occurs with an
-    entity if it is among the ``reach`` terms on either side, and the pair counts once it is seen
-    in ``min_texts`` different texts. A term that discloses ``max_disclosure`` or more is cut to
-    its first ``stem_length`` characters, or removed if even these disclose as much.
+    entity if it is among the ``reach`` terms on either side. Each term is taken to occur in
+    ``smoothing`` further texts, so that chance meetings in a tiny corpus prove nothing. A term
+    that discloses ``max_disclosure`` or more is cut to its first ``stem_length`` characters, or
+    removed if even these disclose as much.
     """
 
     kinds: Mapping[str, Kind] = field(default_factory=KINDS.copy)
     max_disclosure: float = 0.95
-    min_texts: int = 2
+    smoothing: float = 0.25
     reach: int = 8
     stem_length: int = 2
 
@@ -102,12 +103,7 @@ def measure_disclosure(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         .groupBy("entity", "term", "content", "copies")
         .agg(F.min(F.xxhash64("nearby")).alias("passage"))
         .groupBy("entity", "term")
-        .agg(
-            F.count("*").alias("texts"),
-            F.sum("copies").alias("with_both"),
-            F.count_distinct("passage").alias("passages"),
-        )
-        .where(F.col("texts") >= policy.min_texts)
+        .agg(F.sum("copies").alias("with_both"), F.count_distinct("passage").alias("passages"))
     )
     entities = spill(
         mentions.select("entity", "content", "copies")
@@ -118,7 +114,7 @@ def measure_disclosure(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     terms = spill(_document_frequencies(docs, pairs.select("term").distinct(), policy))
     passages, information = F.col("passages"), F.col("information")
     elsewhere = F.greatest(F.col("with_term") - F.col("with_both"), F.lit(0))
-    mutual = F.log(passages / (passages + elsewhere)) + information
+    mutual = F.log(passages / (passages + elsewhere + policy.smoothing)) + information
     share = F.greatest(F.try_divide(mutual, information), F.lit(0.0))
     return (
         pairs.join(entities, "entity")
@@ -211,7 +207,7 @@ def replace_spans(text: Column, spans: Column) -> Column:
     def rebuild(wide: Column, merged: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             part = F.substring(wide, start * 4 + 1, (end - start) * 4)
-            return F.decode(F.concat(F.lit(_UTF32_MARK), part), "UTF-32")
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), part), "UTF-32")
 
         def with_following_text(span: Column, index: Column) -> Column:
             until = F.coalesce(F.get(merged, index + 1)["start"], F.length(text))
