@@ -139,7 +139,7 @@ def _severity(steps: Column, cutoffs: list[int]) -> Column:
     return F.greatest(F.lit(0), *excess).cast("int")
 
 
-def _strictest_safe_level(good_by_severity: dict[int, int], limit: float, error: float) -> tuple:
+def strictest_safe_level(good_by_severity: dict[int, int], limit: float, error: float) -> tuple:
     """Test levels from lenient to strict and stop at the first failure.
 
     Levels are nested, so this fixed sequence of tests needs no correction of its own.
@@ -213,7 +213,7 @@ def calibrate(
     )
     error = (1 - risk.confidence) / max(holdouts.count(), 1)
     certify = F.udf(
-        lambda good: _strictest_safe_level(good, risk.false_rejection, error),
+        lambda good: strictest_safe_level(good, risk.false_rejection, error),
         "level int, holdout_size bigint, false_rejection_bound double",
     )
     strata = holdouts.select("stratum", certify("good").alias("test")).select("stratum", "test.*")
