@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,6 @@ _MAX_SECONDS = 3 * 60 * 60
 _UNTRAINED_SECONDS_PER_MILE = 300
 
 _CATEGORIES = [*ROUTE_COLUMNS, "traffic_hour"]
-_HASHED_FEATURES = 512
 _DISTANCE_BAND = 0.1
 
 # A zone or hour needs about this much training weight before its own effect counts by half.
@@ -67,17 +66,13 @@ def fit_duration_model(history: DataFrame) -> PipelineModel | None:
     )
     if not totals["weight"]:
         return None
+    numbers, flags = ([f"{name}_{form}" for name in _CATEGORIES] for form in ("number", "flags"))
     stages = [
-        FeatureHasher(
-            inputCols=_CATEGORIES,
-            categoricalCols=_CATEGORIES,
-            numFeatures=_HASHED_FEATURES,
-            outputCol="categories",
-        ),
-        VectorAssembler(inputCols=["length", "length_squared", "categories"], outputCol="features"),
+        StringIndexer(inputCols=_CATEGORIES, outputCols=numbers, handleInvalid="keep"),
+        OneHotEncoder(inputCols=numbers, outputCols=flags, dropLast=False, handleInvalid="keep"),
+        VectorAssembler(inputCols=["length", "length_squared", *flags], outputCol="features"),
         LinearRegression(
             weightCol="weight",
-            solver="normal",
             regParam=_SHRINKAGE / totals["weight"],
             standardization=False,
         ),

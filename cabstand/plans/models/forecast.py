@@ -13,25 +13,35 @@ from cabstand.functions.trips import pickup_day
 from cabstand.session import pin, pin_and_measure
 from cabstand.sources.snapshots import read_snapshot
 
-# A day is ordinary if the city's total is within this factor of the median for its weekday.
-_ORDINARY_FACTOR = 2
+# A day counts half as much as one this many days later, for the usual volume and in the forecast.
+_USUAL_HALF_LIFE = 14
+_HALF_LIFE = 90
+
+# A day counts a quarter if the logarithm of its total is this far from its weekday's usual one.
+_TOLERANCE = 0.5
 
 # A zone needs about this many trips on a weekday before its own weekly rhythm counts by half.
 _PRIOR_TRIPS = 400
 
 
-def _ordinary_days(history: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """The days to learn from, with their ``city_trips``. Outages and double loads are left out."""
+def _weighted_days(history: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Every day with its ``city_trips`` and a ``weight``, which is lower for old and unusual days.
+
+    The usual volume is a median in which a day counts by the logarithm of its trips. So neither
+    the empty days before a feed began nor one flood of rows can move it.
+    """
     day = F.date_add(F.lit(first_day), F.col("id").cast("int"))
     calendar = history.sparkSession.range((last_day - first_day).days + 1).select(
         day.alias("day"), F.weekday(day).alias("weekday")
     )
-    trips, usual = F.col("city_trips"), F.col("usual")
+    volume, age = F.log1p("city_trips"), F.datediff(F.lit(last_day), "day")
+    votes = F.ceil(1000 * volume * F.pow(0.5, age / _USUAL_HALF_LIFE))
+    usual = or_zero(F.percentile(volume, 0.5, votes).over(Window.partitionBy("weekday")))
+    trust = F.pow(1 + F.pow((volume - usual) / _TOLERANCE, 2), -2)
     return (
         calendar.join(history.groupBy("day").agg(F.sum("trips").alias("city_trips")), "day", "left")
         .fillna(0, "city_trips")
-        .withColumn("usual", F.median(trips).over(Window.partitionBy("weekday")))
-        .where(trips.between(usual / _ORDINARY_FACTOR, usual * _ORDINARY_FACTOR))
+        .withColumn("weight", trust * F.pow(0.5, age / _HALF_LIFE))
     )
 
 
@@ -41,17 +51,15 @@ def weekday_forecasts(history: DataFrame, first_day: date, last_day: date) -> Da
     A zone is expected to keep its share of the city's volume for that weekday. Where it has
     enough trips to show a rhythm of its own, the forecast moves toward that.
     """
-    days, totals = pin_and_measure(
-        _ordinary_days(history, first_day, last_day), trips=F.sum("city_trips")
-    )
-    city = days.groupBy("weekday").agg(
-        F.count("*").alias("days"), F.sum("city_trips").alias("city_trips")
-    )
-    trips_by_weekday = [F.sum(F.when(F.col("weekday") == d, F.col("trips"))) for d in range(7)]
+    weight = F.col("weight")
+    trips, city_trips = weight * F.col("trips"), F.sum(weight * F.col("city_trips"))
+    days, totals = pin_and_measure(_weighted_days(history, first_day, last_day), trips=city_trips)
+    city = days.groupBy("weekday").agg(F.sum(weight).alias("days"), city_trips.alias("city_trips"))
+    trips_by_weekday = [F.sum(F.when(F.col("weekday") == d, trips)) for d in range(7)]
     zones = (
         history.join(days, "day")
         .groupBy("pulocationid")
-        .agg(F.sum("trips").alias("zone_trips"), F.array(*trips_by_weekday).alias("week"))
+        .agg(F.sum(trips).alias("zone_trips"), F.array(*trips_by_weekday).alias("week"))
         .select("pulocationid", "zone_trips", F.posexplode("week").alias("weekday", "seen"))
     )
     expected = F.try_divide("zone_trips", F.lit(totals["trips"])) * F.col("city_trips")

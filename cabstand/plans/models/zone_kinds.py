@@ -43,6 +43,8 @@ def _with_centres(profiles: DataFrame, kinds: int) -> DataFrame:
     for seed in count():
         search = KMeans(featuresCol="profile", k=kinds, tol=0.0, maxIter=_MAX_ITERATIONS, seed=seed)
         model = search.fit(profiles)
+        if model.summary.numIter >= _MAX_ITERATIONS:
+            raise RuntimeError(f"k-means did not settle in {_MAX_ITERATIONS} iterations")
         if sum(size > 0 for size in model.summary.clusterSizes) == kinds:
             centres = F.lit([centre.tolist() for centre in model.clusterCenters()])
             return model.transform(profiles).withColumn("centre", centres[F.col("prediction")])

@@ -43,7 +43,9 @@ def dump_in_pickup_order(
 ) -> None:
     """Write numbered trips to a new folder whose files, in name order, are in pickup order."""
     needed = trips.count() // (max_rows_per_file * _FILES_PER_DUMP_TASK)
-    tasks = min(max(needed, core_count(trips.sparkSession)), _MAX_DUMP_TASKS)
+    tasks = max(needed, core_count(trips.sparkSession))
+    if tasks > _MAX_DUMP_TASKS:
+        raise ValueError("so many files would not sort by name; raise max_rows_per_file")
     numbered = with_row_number(trips.select(*TRIP_COLUMNS), schemas.PICKUP_ORDER, "trip_no", tasks)
     numbered.write.option("maxRecordsPerFile", max_rows_per_file).parquet(path)
 

@@ -125,3 +125,26 @@ def test_equal_profiles_make_fewer_kinds(spark):
     kinds = zone_kinds.cluster_zones(zone_kinds.hourly_profiles(trips_table(spark, rows)))
 
     assert_same_rows(kinds, [(1, 20, 8, 1, 0.0), (2, 20, 8, 1, 0.0), (3, 20, 23, 3, 0.0)])
+
+
+@pytest.mark.parametrize("start", ["2023-01-01", "2023-02-15"])
+def test_forecasts_hold_for_a_feed_that_began_late(spark, sample_dir, start):
+    trips = read_snapshot(spark, sample_dir, "trips").where(f"pickup_datetime >= '{start}'")
+    counts = Counter((row.pulocationid, row.pickup_datetime.date()) for row in trips.collect())
+
+    rows = forecast.forecast_demand(trips, date(2022, 10, 1), date(2023, 2, 28), 28).collect()
+
+    def repeated(row):
+        return counts[row.pulocationid, date(2023, 2, 22) + timedelta((row.day.day - 1) % 7)]
+
+    error = sum((row.forecast_trips - row.actual_trips) ** 2 for row in rows)
+    assert error <= sum((repeated(row) - row.actual_trips) ** 2 for row in rows)
+
+
+def test_each_of_many_zones_has_a_duration_of_its_own(spark):
+    rows = [trip(route=(zone, zone), minutes=5 + 40 * (zone % 2)) for zone in range(400)]
+    timed = duration.timed_trips(trips_table(spark, rows))
+
+    scored = duration.predict_durations(duration.fit_duration_model(timed), timed)
+
+    assert scored.select("actual_seconds", F.round("predicted_seconds")).distinct().count() == 2
