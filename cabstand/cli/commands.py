@@ -19,15 +19,18 @@ from cabstand.plans.export import reconcile as reconciliation
 from cabstand.plans.export.outbox import Outbox, yesterday
 from cabstand.plans.ingest import catalog
 from cabstand.plans.ingest.etl import run_etl
-from cabstand.plans.ingest.loading import ledger_of, load_stage
+from cabstand.plans.ingest.loading import OnLoaded, ledger_of, load_stage
+from cabstand.plans.ingest.provisioning import provision_database
 from cabstand.plans.ingest.staging import PickupBounds
 from cabstand.plans.rollups.exact import exact_threshold
 from cabstand.plans.rollups.sketches import estimate_threshold, trips_over
-from cabstand.plans.store import compaction, compression
+from cabstand.plans.store import compaction, compression, upkeep
 from cabstand.plans.store.access import dump_in_pickup_order, preview_store
+from cabstand.plans.store.nightly import run_night
+from cabstand.plans.store.publishing import publish_catalog
 from cabstand.plans.store.trip_store import TripStore
-from cabstand.plans.store.upkeep import delete_trips, remove_copies
-from cabstand.plans.zones.directory import ZoneIds, zones_served_as
+from cabstand.plans.zones.directory import zones_served_as
+from cabstand.sources.database import Database
 from cabstand.sources.raw_files import RawFolder
 from cabstand.sources.stage import Stage
 from cabstand.sources.zone_files import read_lookup_csv, read_shape_file
@@ -81,26 +84,68 @@ def etl(
     first_pickup: datetime,
     last_pickup: datetime,
     service_zone: str,
+    on_loaded: OnLoaded | None,
+    allow_skipped: bool,
 ) -> DataFrame:
     """Load the raw files that are not loaded yet, then refresh the rollups."""
     store = _open(spark, store_path)
     if zones_served_as(store.location.read(), service_zone).isEmpty():
         raise ConstraintError(f"no location has the service zone {service_zone!r}")
-    shapes = read_shape_file(spark, shapes_path)
-    bounds = PickupBounds(first_pickup, last_pickup)
-    run = run_etl(raw_path, stage_path, store, store.location.read(), shapes, bounds, service_zone)
+    run = run_etl(
+        raw_path,
+        stage_path,
+        store,
+        store.location.read(),
+        read_shape_file(spark, shapes_path),
+        PickupBounds(first_pickup, last_pickup),
+        service_zone,
+        on_loaded=on_loaded,
+        allow_skipped=allow_skipped,
+    )
     store.refresh_rollups()
     return run.loaded_files()
 
 
-def load(spark: SparkSession, store_path: str, stage_path: str) -> DataFrame:
+def load(
+    spark: SparkSession, store_path: str, stage_path: str, on_loaded: OnLoaded | None
+) -> DataFrame:
     """Load the staged CSV files that are not loaded yet, then refresh the rollups."""
     store = _open(spark, store_path)
-    insertions = load_stage(Stage(spark, stage_path), store, ZoneIds(store.location.read()))
+    insertions = load_stage(Stage(spark, stage_path), store, store.zone_ids(), on_loaded)
     store.refresh_rollups()
     return ledger_of(store, insertions)
 
 
+def load_database(
+    spark: SparkSession,
+    module: str,
+    connection: str,
+    lookup_path: str,
+    stage_path: str,
+    seconds_per_file: float,
+    on_loaded: OnLoaded | None,
+) -> DataFrame:
+    """Create and fill the location and trip tables of a relational database."""
+    database = Database.of(module, connection, seconds_per_file)
+    result = provision_database(spark, database, lookup_path, stage_path, on_loaded)
+    if late := result.receipts.where(F.isnotnull("problem")).take(100):
+        raise TimeoutError("not loaded:\n" + "\n".join(f"{f.stage_file}: {f.problem}" for f in late))
+    return result.zones.orderBy("locationid")
+
+
+def nightly(
+    spark: SparkSession,
+    store_path: str,
+    stage_path: str,
+    outbox_path: str,
+    inserted_at: datetime | None,
+    on_loaded: OnLoaded | None,
+) -> DataFrame:
+    """Load the stage, refresh the rollups, compress settled partitions and export the day."""
+    store, now = _open(spark, store_path), inserted_at or utc_now()
+    return run_night(store, stage_path, outbox_path, now, on_loaded=on_loaded).orderBy(F.desc("day"))
+
+
 def watch_raw(
     spark: SparkSession,
     store_path: str,
@@ -112,7 +157,7 @@ def watch_raw(
     """Load raw files with zone ids as they land, keeping the rollups current."""
     store = _open(spark, store_path)
     bounds = PickupBounds(first_pickup, last_pickup)
-    zone_ids = ZoneIds(store.location.read())
+    zone_ids = store.zone_ids()
     stream = ingest_zoned_files(raw_path, store, zone_ids, bounds, every=every, refresh=True)
     stream.awaitTermination()
 
@@ -121,7 +166,7 @@ def watch_stage(spark: SparkSession, store_path: str, stage_path: str, every: st
     """Load staged CSV files as they appear, keeping the rollups current."""
     store = _open(spark, store_path)
     stage = Stage(spark, stage_path)
-    zone_ids = ZoneIds(store.location.read())
+    zone_ids = store.zone_ids()
     load_staged_files(stage, store, zone_ids, every=every, refresh=True).awaitTermination()
 
 
@@ -129,8 +174,12 @@ def refresh(spark: SparkSession, store_path: str, rebuild: bool) -> None:
     """Recompute the rollup days that gained trips since the last refresh."""
     store = _open(spark, store_path)
     if rebuild:
-        for rollup in store.rollups:
-            rollup.rebuild(store.trips())
+        with store.warehouse.change() as change:
+            store.trip.reindex(change)
+        with store.warehouse.change() as change:
+            for rollup in store.rollups:
+                rollup.table.replace(change, rollup.summarize(store.trips()))
+                store.trip.caught_up(change, rollup.name)
     else:
         store.refresh_rollups()
 
@@ -142,6 +191,13 @@ def preview(spark: SparkSession, store_path: str) -> None:
         rows.show(truncate=False)
 
 
+def schema(spark: SparkSession, store_path: str, name: str) -> None:
+    """Print a table's schema and five of its rows."""
+    rows = _open(spark, store_path).public_tables()[name]
+    rows.printSchema()
+    rows.show(5)
+
+
 def long_trips(
     spark: SparkSession, store_path: str, percent: int, exact: bool, days: list[date] | None
 ) -> DataFrame:
@@ -169,8 +225,8 @@ def sql(spark: SparkSession, store_path: str, query: str) -> DataFrame:
 
 
 def register(spark: SparkSession, store_path: str, database: str) -> None:
-    """Enter the store's tables and their new partitions into Spark's catalog."""
-    _open(spark, store_path).register_tables(database)
+    """Publish the store's tables and rollups by name in Spark's catalog."""
+    publish_catalog(_open(spark, store_path), database)
 
 
 def export(
@@ -179,7 +235,7 @@ def export(
     """Write an extract of the trips inserted yesterday, or back-fill other dates."""
     outbox = Outbox(spark, outbox_path)
     dates = dates or [yesterday()]
-    outbox.export_days(_open(spark, store_path).trips(), dates)
+    outbox.export_days(_open(spark, store_path).trip.read_inserted(dates), dates)
     return outbox.extract_sizes().where(on_days("export_date", dates)).orderBy("export_date")
 
 
@@ -201,23 +257,31 @@ def compact(spark: SparkSession, store_path: str) -> None:
         _log.info("merged %d files of %s", compaction.compact(table), table.name)
 
 
-def compress(spark: SparkSession, store_path: str, unsettled_too: bool) -> None:
-    """Compress the partitions of the trip table that ended at least a day ago."""
+def compress(spark: SparkSession, store_path: str, unsettled_too: bool, merge: bool) -> DataFrame:
+    """Compress the trip partitions that ended at least a day ago, and list what may be deleted."""
+    store = _open(spark, store_path)
     due_as_of = None if unsettled_too else utc_now()
-    partitions = compression.compress_partitions(_open(spark, store_path).trip, due_as_of)
+    partitions = compression.compress_partitions(store.trip, due_as_of, merge)
     _log.info("compressed %d partitions", len(partitions))
+    return store.reclaimable()
+
+
+def replace_month(spark: SparkSession, store_path: str, month: date, trips_path: str) -> None:
+    """Replace a month of trips by a republished version, and correct the rollups."""
+    trips = spark.read.schema(schemas.STORED_TRIP).parquet(trips_path)
+    upkeep.replace_month(_open(spark, store_path), month, trips)
 
 
 def dedupe(spark: SparkSession, store_path: str) -> None:
     """Keep only the first insertion of each trip, and correct the rollups."""
     store = _open(spark, store_path)
-    _log.info("removed copies on %d days", len(remove_copies(store.trip, store.rollups)))
+    _log.info("removed copies on %d days", len(upkeep.remove_copies(store.trip, store.rollups)))
 
 
 def delete(spark: SparkSession, store_path: str, where: str) -> DataFrame:
     """Delete the trips that meet a SQL condition, and correct the rollups."""
     store = _open(spark, store_path)
-    return delete_trips(store.trip, F.expr(where), store.rollups)
+    return upkeep.delete_trips(store.trip, F.expr(where), store.rollups)
 
 
 def drop_trips(spark: SparkSession, store_path: str) -> None:

@@ -6,11 +6,12 @@ import logging
 from argparse import ArgumentParser
 from collections.abc import Sequence
 from datetime import date, datetime
+from pkgutil import resolve_name
 from typing import Any
 
 from cabstand.cli import commands
 from cabstand.cli.reports import SNAPSHOT_JOBS, STORE_REPORTS
-from cabstand.errors import ConstraintError, SchemaError
+from cabstand.errors import ConstraintError, SchemaError, SkippedFilesError
 from cabstand.plans.ingest.catalog import FIRST_MONTH, LAST_MONTH
 from cabstand.plans.ingest.staging import DEFAULT_BOUNDS
 from cabstand.plans.zones.directory import CORE_SERVICE_ZONE
@@ -57,6 +58,16 @@ _RAW = _path("raw", "the folder with the raw Parquet files")
 _STAGE = _path("stage", "the folder for staged CSV files")
 _BOUNDS = _time("--first-pickup", DEFAULT_BOUNDS.first), _time("--last-pickup", DEFAULT_BOUNDS.last)
 _EVERY = _option("--every", metavar="INTERVAL", help="keep running, for example every '5 minutes'")
+_LOOKUP = _path("lookup", "the zone lookup, as CSV with a header")
+_OUTBOX = _path("outbox", "the folder from which the downstream system takes its extracts")
+_ON_LOADED = _option(
+    "--on-loaded",
+    type=resolve_name,
+    metavar="MODULE:FUNCTION",
+    help="your function that gets the paths of loaded staged files, to remove or archive them",
+)
+_TABLES = ("location", "trip", "pickup_location_daily_summary", "trip_distance_daily")
+_FAULTY_INPUT = (ConstraintError, FileNotFoundError, SchemaError, SkippedFilesError, TimeoutError)
 _RESULT = (
     _option("--output", help="write the whole result as Parquet to this new folder"),
     _option("--show", type=int, default=20, metavar="ROWS", help="rows to print without --output"),
@@ -65,7 +76,7 @@ _RESULT = (
 _COMMANDS = {
     commands.setup: [
         _STORE,
-        _path("lookup", "the zone lookup, as CSV with a header"),
+        _LOOKUP,
         _path("trips", "Parquet trips to start with", required=False),
         *_RESULT,
     ],
@@ -83,13 +94,33 @@ _COMMANDS = {
         _path("shapes", "the zone outlines in EPSG:2263, as GeoJSON or as Parquet with WKT"),
         *_BOUNDS,
         _option("--service-zone", default=CORE_SERVICE_ZONE, help="where early trips must lie"),
+        _option("--allow-skipped", action="store_true", help="go on without unloadable raw files"),
+        _ON_LOADED,
+        *_RESULT,
+    ],
+    commands.load: [_STORE, _STAGE, _ON_LOADED, *_RESULT],
+    commands.load_database: [
+        _option("--module", required=True, help="the DB-API module, such as sqlite3"),
+        _option("--connection", required=True, help="what that module's connect() takes"),
+        _LOOKUP,
+        _STAGE,
+        _option("--seconds-per-file", type=float, default=30.0, help="the limit for each try"),
+        _ON_LOADED,
+        *_RESULT,
+    ],
+    commands.nightly: [
+        _STORE,
+        _STAGE,
+        _OUTBOX,
+        _option("--inserted-at", type=datetime.fromisoformat, metavar="TIME", help="default: now"),
+        _ON_LOADED,
         *_RESULT,
     ],
-    commands.load: [_STORE, _STAGE, *_RESULT],
     commands.watch_raw: [_STORE, _RAW, *_BOUNDS, _EVERY],
     commands.watch_stage: [_STORE, _STAGE, _EVERY],
     commands.refresh: [_STORE, _option("--rebuild", action="store_true", help="all days instead")],
     commands.preview: [_STORE],
+    commands.schema: [_name(_TABLES), _STORE],
     commands.long_trips: [
         _STORE,
         _option("--percent", type=int, choices=range(1, 100), default=90, metavar="1..99"),
@@ -102,7 +133,7 @@ _COMMANDS = {
     commands.register: [_STORE, _option("--database", required=True)],
     commands.export: [
         _STORE,
-        _path("outbox", "the folder from which the downstream system takes its extracts"),
+        _OUTBOX,
         _dates("--dates", "+", "insertion dates (default: yesterday)"),
         *_RESULT,
     ],
@@ -112,6 +143,13 @@ _COMMANDS = {
     commands.compress: [
         _STORE,
         _option("--unsettled-too", action="store_true", help="also the newest partitions"),
+        _option("--merge", action="store_true", help="sort late trips in with compressed ones"),
+        *_RESULT,
+    ],
+    commands.replace_month: [
+        _STORE,
+        _option("--month", type=month, required=True, metavar="YYYY-MM"),
+        _path("trips", "the month's trips, as Parquet"),
     ],
     commands.dedupe: [_STORE],
     commands.delete: [_STORE, _option("--where", required=True, metavar="CONDITION"), *_RESULT],
@@ -147,7 +185,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     output, rows_to_show = options.pop("output", None), options.pop("show", None)
     try:
         result = options.pop("command")(spark, **options)
-    except (ConstraintError, FileNotFoundError, SchemaError) as error:
+    except _FAULTY_INPUT as error:
         raise SystemExit(f"cabstand: {error}") from error
     if output:
         result.write.parquet(output)

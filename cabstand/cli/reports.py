@@ -12,7 +12,7 @@ from cabstand.plans.models import duration, forecast, tariff, zone_kinds
 from cabstand.plans.quality import raw, stored
 from cabstand.plans.reports import demand, flows
 from cabstand.plans.rollups import audits, exact, sketches, summary
-from cabstand.plans.store import access, chunks, compression, trip_store, upkeep
+from cabstand.plans.store import access, chunks, compression, publishing, trip_store, upkeep
 from cabstand.plans.zones import areas, directory, layer, matching
 
 STORE_REPORTS: dict[str, Callable[[trip_store.TripStore], DataFrame]] = {
@@ -20,6 +20,8 @@ STORE_REPORTS: dict[str, Callable[[trip_store.TripStore], DataFrame]] = {
     "tables": lambda store: store.describe(),
     "storage": lambda store: compression.storage_by_month(store.trip),
     "loaded-files": lambda store: store.ledger.read(),
+    "loaded-sources": lambda store: store.sources.read(),
+    "reclaimable": lambda store: store.reclaimable(),
     "rejected-lines": lambda store: store.rejected_lines.read(),
     "rejected-trips": lambda store: store.rejected_trips.read(),
     # Answered from the rollups, without reading a trip.
@@ -80,6 +82,7 @@ SNAPSHOT_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         stored.arrival_lag_profile,
         stored.zone_key_audit,
         trip_store.setup_trip_store,
+        publishing.publish_store_catalog,
         access.preview_answers,
         access.read_pickup_period,
         access.latest_trips_per_route,

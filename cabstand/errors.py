@@ -7,3 +7,12 @@ class SchemaError(ValueError):
 
 class ConstraintError(ValueError):
     """Rows break a rule of the table that they were meant for."""
+
+
+class SkippedFilesError(ValueError):
+    """Raw files cannot be loaded; ``skipped`` gives the reason for each."""
+
+    def __init__(self, skipped: dict[str, str]) -> None:
+        lines = sorted(f"{name}: {reason}" for name, reason in skipped.items())
+        super().__init__("raw files cannot be loaded:\n" + "\n".join(lines))
+        self.skipped = skipped

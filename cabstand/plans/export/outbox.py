@@ -17,7 +17,7 @@ from cabstand import schemas
 from cabstand.functions.times import day_of, on_days, parse_date, utc_now
 from cabstand.functions.trips import pickup_day, trip_key
 from cabstand.operators.stacking import stack
-from cabstand.schemas import PICKUP_ORDER, TRIP_COLUMNS
+from cabstand.schemas import TRIP_COLUMNS
 from cabstand.session import pin_and_measure, scratch_folder
 from cabstand.sources.paths import Location
 from cabstand.sources.snapshots import read_snapshot
@@ -95,7 +95,8 @@ class Outbox:
 
     def send(self, change: Change, trips: DataFrame) -> None:
         """Add each trip that was never sent to the extract of its earliest insertion date."""
-        days = distinct_dates(trips, pickup_day())
+        times = ("pickup_datetime", "inserted_at")
+        days, export_dates = trips.agg(*[F.collect_set(day_of(name)) for name in times]).first()
         if not days:
             return
         known = self._known_trips(days).select(*TRIP_COLUMNS, F.lit(True).alias("is_known"))
@@ -106,9 +107,11 @@ class Outbox:
             .groupBy(*TRIP_COLUMNS)
             .agg(F.min("export_date").alias("export_date"), F.max("is_known").alias("is_known"))
             .where(F.isnull("is_known"))
-            .repartitionByRange("export_date", *PICKUP_ORDER)
+            .withColumn("trip_key", trip_key())
         )
-        draft = self.extracts.append_as_distributed(change, new.withColumn("trip_key", trip_key()))
+        if len(export_dates) > 1:
+            new = self.extracts.arrange(new)
+        draft = self.extracts.append_as_distributed(change, new)
         sent = self.extracts.read_draft(draft).groupBy("export_date", pickup_day())
         self.manifest.append(change, sent.agg(F.count("*").alias("num_trips")))
 

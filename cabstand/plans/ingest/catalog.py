@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cabstand.errors import SchemaError
 from cabstand.functions.filenames import enclosing_folder, file_month, file_stem
 from cabstand.sources.eras import (
     COORDINATE_ERAS,
@@ -114,6 +115,13 @@ def schema_problems(listing_with_era: DataFrame) -> DataFrame:
     )
 
 
+def require_schemas(listing_with_era: DataFrame) -> None:
+    """Fail, naming each file and field, if there are any :func:`schema_problems`."""
+    if problems := schema_problems(listing_with_era).collect():
+        lines = [f"{row.file_path}: {row.field_name} ({row.problem})" for row in problems]
+        raise SchemaError("raw files break the trip schema:\n" + "\n".join(sorted(lines)))
+
+
 def audit_schemas(listing: DataFrame) -> DataFrame:
     """:func:`schema_problems` of all files below an era's folder, also of those not routed."""
     path = F.col("file_path")

@@ -1,34 +1,36 @@
 """The main run: monthly raw files, through the stage, into the trip table.
 
-It can be stopped at any point and simply started again. A finished stage folder says that a raw
-file needs no transform, and the store's ledger says that a staged file needs no load. The ledger
-also names the folders, so clearing the stage after a run does not load their raw files again.
+It can be stopped at any point and simply started again. One of the store's ledgers says which
+staged files are loaded, the other which raw files. The second is shared with the stream of raw
+files, and it outlasts the stage.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Mapping
+from collections import Counter
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.errors import SchemaError
+from cabstand.errors import SkippedFilesError
+from cabstand.functions.filenames import file_stem
 from cabstand.functions.times import wall_clock
 from cabstand.operators.stacking import stack
-from cabstand.plans.ingest.catalog import UNROUTABLE, route_files, schema_problems
-from cabstand.plans.ingest.loading import ledger_of, load_stage, loaded_folders
+from cabstand.plans.ingest.catalog import UNROUTABLE, require_schemas, route_files
+from cabstand.plans.ingest.loading import OnLoaded, batches_by_size, ledger_of, load_stage
 from cabstand.plans.ingest.staging import DEFAULT_BOUNDS, PickupBounds, as_staged, select_trips
 from cabstand.plans.store.trip_store import TripStore
 from cabstand.plans.zones.directory import CORE_SERVICE_ZONE, ZoneIds
 from cabstand.plans.zones.layer import service_zone_index
 from cabstand.schemas import TRIP_COLUMNS
+from cabstand.session import pin
 from cabstand.sources.eras import ERAS, Era
 from cabstand.sources.paths import Location
 from cabstand.sources.raw_files import RawFile, RawFolder
-from cabstand.sources.stage import Stage
+from cabstand.sources.stage import Stage, stem_of
 
 _log = logging.getLogger(__name__)
 
@@ -38,10 +40,14 @@ WAVE_BYTES = 1024**4
 
 @dataclass(frozen=True)
 class EtlRun:
-    """What one run did. A load is known by the ``inserted_at`` of its rows."""
+    """What one run did. A load is known by the ``inserted_at`` of its rows.
+
+    ``skipped`` gives the reason for each raw file that could not be loaded.
+    """
 
     store: TripStore
     transformed: list[str]
+    skipped: dict[str, str]
     leftover_loads: list[datetime]
     new_loads: list[datetime]
 
@@ -54,73 +60,31 @@ class EtlRun:
         is_leftover = F.col("inserted_at").isin(*map(wall_clock, self.leftover_loads))
         is_new = F.col("inserted_at").isin(*map(wall_clock, self.new_loads))
         origin = F.when(is_leftover, "staged").otherwise("raw").alias("origin")
-        return self.store.trip.read().where(is_leftover | is_new).select(origin, *TRIP_COLUMNS)
-
-
-def _waves(names: list[str], sizes: Mapping[str, int], wave_bytes: int) -> Iterator[list[str]]:
-    wave = []
-    size = 0
-    for name in names:
-        if wave and size + sizes[name] > wave_bytes:
-            yield wave
-            wave = []
-            size = 0
-        wave.append(name)
-        size += sizes[name]
-    if wave:
-        yield wave
-
-
-def stage_and_load(
-    source_sizes: Mapping[str, int],
-    transform: Callable[[list[str]], DataFrame],
-    stage: Stage,
-    store: TripStore,
-    zone_ids: ZoneIds,
-    wave_bytes: int = WAVE_BYTES,
-) -> EtlRun:
-    """Load what an earlier run left in the stage, then stage and load the remaining sources.
-
-    ``transform`` returns the trips of some of the sources. Files in an unfinished folder are not
-    loaded, because their source is transformed again.
-    """
-    leftover_loads = load_stage(stage, store, zone_ids, finished_only=True)
-    remaining = stage.unstaged(sorted(source_sizes), loaded_folders(store))
-    new_loads = []
-    for wave in _waves(remaining, source_sizes, wave_bytes):
-        stage.write(as_staged(transform(wave)), wave)
-        _log.info("staged %d raw files", len(wave))
-        new_loads += load_stage(stage, store, zone_ids, finished_only=True)
-    return EtlRun(store, remaining, leftover_loads, new_loads)
+        dates = {load.date() for load in self.leftover_loads + self.new_loads}
+        trips = self.store.trip.read_inserted(dates)
+        return trips.where(is_leftover | is_new).select(origin, *TRIP_COLUMNS)
 
 
-def _route(raw: RawFolder, files: list[RawFile]) -> dict[str, Era]:
-    """The era of each file to load. Stray files are reported, and a broken schema stops the run."""
+def _route(raw: RawFolder, files: list[RawFile]) -> tuple[dict[str, Era], dict[str, str]]:
+    """The era of each file that can be loaded, and why the others cannot."""
     listing = raw.listing(files)
-    is_routable = F.col("era") != UNROUTABLE
-    is_readable = F.isnotnull("footer_fields")
-    best_copy_first = Window.partitionBy("stage_folder").orderBy(
-        (is_routable & is_readable).desc(), F.length("file_path"), "file_path"
-    )
-    skipped_as = (
-        F.when(~is_routable, "outside the folders and years of all eras")
-        .when(~is_readable, "not readable Parquet")
-        .when(F.row_number().over(best_copy_first) > 1, "a second file of that name")
-    )
-    routed = route_files(listing).join(listing, "file_path").withColumn("skipped_as", skipped_as)
-
-    if problems := schema_problems(routed.where(F.isnull("skipped_as"))).collect():
-        lines = [f"{row.file_path}: {row.field_name} ({row.problem})" for row in problems]
-        raise SchemaError("raw files break the trip schema:\n" + "\n".join(sorted(lines)))
-
+    skipped_as = F.when(
+        F.col("era") == UNROUTABLE, "outside the folders and years of all eras"
+    ).when(F.isnull("footer_fields"), "not readable Parquet")
+    routed = route_files(listing).join(listing, "file_path")
+    require_schemas(routed)
     by_name = {era.name: era for era in ERAS}
-    eras = {}
-    for path, era, reason in routed.select("file_path", "era", "skipped_as").collect():
-        if reason:
-            _log.warning("skipping %s: %s", path, reason)
-        else:
-            eras[path] = by_name[era]
-    return eras
+    rows = routed.select("file_path", "era", skipped_as).collect()
+    eras = {path: by_name[era] for path, era, reason in rows if not reason}
+    return eras, {path: reason for path, _, reason in rows if reason}
+
+
+def _staged_by_others(stage: Stage, store: TripStore, source_files: list[str]) -> list[str]:
+    """The sources named by a foreign finished folder that no recorded source accounts for."""
+    folders = stage.finished_by_others()
+    if folders:
+        folders -= {row[0] for row in store.sources.read().select("folder").distinct().collect()}
+    return [name for name in source_files if stem_of(name) in folders]
 
 
 def run_etl(
@@ -128,29 +92,55 @@ def run_etl(
     stage_folder: Location,
     store: TripStore,
     zone_lookup: DataFrame,
-    shapes: DataFrame,
+    shapes: DataFrame | None,
     bounds: PickupBounds = DEFAULT_BOUNDS,
     service_zone: str = CORE_SERVICE_ZONE,
+    *,
+    on_loaded: OnLoaded | None = None,
+    allow_skipped: bool = False,
     wave_bytes: int = WAVE_BYTES,
 ) -> EtlRun:
-    """Load the monthly files of all eras below ``raw_folder`` that are not loaded yet.
+    """Load all that is left in the stage, and then the raw files that are not loaded yet.
 
-    Trips that have only coordinates are kept if both of their ends lie in ``service_zone``.
+    Trips that have only coordinates need ``shapes``, and are kept if both of their ends lie in
+    ``service_zone``. A raw file that cannot be loaded stops the run before any is staged, unless
+    ``allow_skipped`` is set. The run removes the folders that it stages; the files that it found in
+    the stage go to ``on_loaded`` once they are loaded.
     """
     raw = RawFolder(store.spark, raw_folder)
     stage = Stage(store.spark, stage_folder)
     if not raw.root.exists():
         raise FileNotFoundError(f"there is no raw folder {raw.root}")
-    files = {file.source_file: file for file in raw.files()}
-    eras = _route(raw, [files[name] for name in stage.unstaged(files, loaded_folders(store))])
-    index = service_zone_index(shapes, zone_lookup, service_zone)
-
-    def transform(names: list[str]) -> DataFrame:
-        return stack(
+    zone_ids = ZoneIds(zone_lookup)
+    leftover_loads = load_stage(stage, store, zone_ids, on_loaded)
+
+    parts = pin(store.unloaded(raw.parts()))
+    files = {file.source_file: file for file in raw.files(parts) + raw.empty_files()}
+    staged = _staged_by_others(stage, store, list(files))
+    eras, skipped = _route(raw, [files[name] for name in sorted(files.keys() - set(staged))])
+    claims = Counter(map(stem_of, staged))
+    unclear = "one finished stage folder stands for several files of this name"
+    skipped |= {name: unclear for name in staged if claims[stem_of(name)] > 1}
+    if skipped and not allow_skipped:
+        raise SkippedFilesError(skipped)
+    for name, reason in skipped.items():
+        _log.warning("skipping %s: %s", name, reason)
+    if shapes is None and any(era.has_coordinates for era in eras.values()):
+        raise ValueError("the files before 2011 need zone shapes")
+    if done := [name for name in staged if name not in skipped]:
+        own = parts.where(F.col("source_file").isin(done))
+        with store.warehouse.change() as change:
+            store.sources.append(change, own.withColumn("folder", file_stem(F.col("source_file"))))
+
+    index = None if shapes is None else service_zone_index(shapes, zone_lookup, service_zone)
+    new_loads = []
+    for wave in batches_by_size({name: files[name].size_bytes for name in eras}, wave_bytes):
+        trips = stack(
             select_trips(raw.read(of_era, era.schema), era, index, bounds)
             for era in ERAS
-            if (of_era := [files[name] for name in names if eras[name] == era])
+            if (of_era := [files[name] for name in wave if eras[name] == era])
         )
-
-    sizes = {name: files[name].size_bytes for name in eras}
-    return stage_and_load(sizes, transform, stage, store, ZoneIds(zone_lookup), wave_bytes)
+        stage.write(as_staged(trips), wave, parts)
+        _log.info("staged %d raw files", len(wave))
+        new_loads += load_stage(stage, store, zone_ids)
+    return EtlRun(store, sorted(eras), skipped, leftover_loads, new_loads)

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Iterator, Mapping
 from datetime import datetime
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.functions.filenames import enclosing_folder
+from cabstand.errors import ConstraintError
 from cabstand.functions.numbers import parse_bigint, parse_double, parse_int
 from cabstand.functions.times import parse_time, utc_now, wall_clock
 from cabstand.functions.trips import fare, pickup_day
@@ -19,11 +19,10 @@ from cabstand.operators.stacking import stack
 from cabstand.plans.store.trip_store import TripStore
 from cabstand.plans.zones.directory import ZoneIds
 from cabstand.schemas import TRIP_COLUMNS, TRIP_TYPES
-from cabstand.session import pin, small_table, spill
-from cabstand.sources.database import Database
-from cabstand.sources.paths import StorePath
+from cabstand.session import pin_and_measure, spill
+from cabstand.sources.paths import StorePath, in_parallel
 from cabstand.sources.snapshots import read_snapshot
-from cabstand.sources.stage import MAX_ROWS_PER_FILE, TYPED_FILE_SUFFIX, Stage
+from cabstand.sources.stage import Stage
 from cabstand.sources.tables import distinct_dates
 from cabstand.sources.warehouse import Change
 
@@ -34,8 +33,12 @@ OUTCOMES = ("malformed", "no_passenger_count", "no_time", "unknown_zone", "loade
 # Lines with these outcomes point to a fault upstream and are kept. Incomplete trips are normal.
 _QUARANTINED = ("malformed", "unknown_zone")
 
-# Bounds the rows cached at once and the work that a stop can cost.
-FILES_PER_LOAD = 20_000
+# Bounds the work that a stop can cost, except that a folder is never divided.
+BYTES_PER_LOAD = 256 * 1024**3
+
+OnLoaded = Callable[[list[StorePath]], object]
+
+_FILES_PER_HANDOVER = 10_000
 
 _PARSERS = {
     "double": parse_double,
@@ -45,21 +48,24 @@ _PARSERS = {
 }
 
 
-def _read_field(name: str) -> Column:
-    """One of a line's ``fields``. Those of a typed file skip the checks, which cost the most."""
-    text = F.get("fields", TRIP_COLUMNS.index(name))
-    data_type = TRIP_TYPES[name]
-    is_untyped = ~F.col("stage_file").endswith(TYPED_FILE_SUFFIX)
-    checked = _PARSERS[data_type](F.trim(text))
-    return F.when(is_untyped, checked).when(text != "", text.try_cast(data_type))
+def _read_field(name: str, keeps_nan: Column | None) -> Column:
+    text = F.trim(F.get("fields", TRIP_COLUMNS.index(name)))
+    value = _PARSERS[TRIP_TYPES[name]](text)
+    if keeps_nan is None or TRIP_TYPES[name] != "double":
+        return value
+    is_published = text.isin("NaN", "Infinity", "-Infinity") & keeps_nan
+    return F.when(is_published, text.try_cast("double")).otherwise(value)
 
 
-def classify_lines(lines: DataFrame, zone_ids: ZoneIds) -> DataFrame:
+def classify_lines(
+    lines: DataFrame, zone_ids: ZoneIds, keeps_nan: Column | None = None
+) -> DataFrame:
     """Parse ``line_text`` into the trip columns and give each line the first fitting outcome.
 
-    Fields are split at every comma and trimmed; one that cannot be read is null.
+    Fields are split at every comma and trimmed; one that cannot be read is null. ``keeps_nan``
+    marks lines written from typed values, where NaN or infinity is the published distance or fare.
     """
-    fields = {name: _read_field(name) for name in TRIP_COLUMNS}
+    fields = {name: _read_field(name, keeps_nan) for name in TRIP_COLUMNS}
     parsed = lines.withColumn("fields", F.split("line_text", ",")).withColumns(
         {"is_malformed": F.size("fields") != len(fields), **fields}
     )
@@ -71,7 +77,7 @@ def classify_lines(lines: DataFrame, zone_ids: ZoneIds) -> DataFrame:
         .otherwise("loaded")
     )
     return zone_ids.flag_unlisted(parsed).select(
-        "stage_file",
+        *lines.drop("line_text").columns,
         *TRIP_COLUMNS,
         outcome.alias("outcome"),
         F.when(outcome.isin(*_QUARANTINED), F.col("line_text")).alias("line_text"),
@@ -82,11 +88,11 @@ def _loadable(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("outcome") == "loaded")
 
 
-def summarize_files(classified: DataFrame) -> DataFrame:
+def summarize_files(classified: DataFrame, *details: str) -> DataFrame:
     """Per staged file: its lines by outcome, and the span and fares of those that load."""
     is_loaded = F.col("outcome") == "loaded"
     loaded_pickup = F.when(is_loaded, F.col("pickup_datetime"))
-    return classified.groupBy("stage_file").agg(
+    return classified.groupBy("stage_file", *details).agg(
         F.count("*").alias("num_lines"),
         *[F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES],
         F.min(loaded_pickup).alias("first_pickup"),
@@ -95,60 +101,125 @@ def summarize_files(classified: DataFrame) -> DataFrame:
     )
 
 
-def load_lines(store: TripStore, change: Change, lines: DataFrame, zone_ids: ZoneIds) -> datetime:
-    """Add the trips, rejected lines and ledger rows of whole files; return their insertion time."""
-    now = utc_now()
-    stamp = {"inserted_at": wall_clock(now)}
-    classified = classify_lines(lines, zone_ids).persist()
-    try:
-        rejected = classified.where(F.col("outcome").isin(*_QUARANTINED))
-        store.trip.append(change, _loadable(classified).withColumns(stamp))
-        store.rejected_lines.append(change, rejected.withColumnRenamed("outcome", "reason"))
-        store.ledger.append(change, summarize_files(classified).withColumns(stamp))
-    finally:
-        classified.unpersist()
-    return now
+def load_lines(
+    stage: Stage,
+    store: TripStore,
+    change: Change,
+    lines: DataFrame,
+    zone_ids: ZoneIds,
+    inserted_at: datetime,
+) -> None:
+    """Add the trips, rejected lines and ledger rows of whole files to ``change``."""
+    stamp = {"inserted_at": wall_clock(inserted_at)}
+    parsed = classify_lines(lines, store.zone_ids(zone_ids), stage.wrote(F.col("stage_file")))
+    # Lines are parsed once. Among the drafts, the result goes when the change is published.
+    classified = spill(parsed, change.new_draft())
+    rejected = classified.where(F.col("outcome").isin(*_QUARANTINED))
+    additions = {
+        store.trip: _loadable(classified).withColumns(stamp),
+        store.rejected_lines: rejected.withColumnRenamed("outcome", "reason"),
+        store.ledger: summarize_files(classified, "size_bytes").withColumns(stamp),
+    }
+    in_parallel(lambda table: table.append(change, additions[table]), additions)
+
+
+def batches_by_size(sizes: Mapping[str, int], limit: int) -> Iterator[list[str]]:
+    """The names in order, in batches that stay within ``limit`` or have a single member."""
+    batch, size = [], 0
+    for name in sorted(sizes):
+        if batch and size + sizes[name] > limit:
+            yield batch
+            batch, size = [], 0
+        batch.append(name)
+        size += sizes[name]
+    if batch:
+        yield batch
+
+
+def hand_over(stage: Stage, files: DataFrame, on_loaded: OnLoaded | None) -> None:
+    """Tell the owner of loaded ``files``, if there is one, that they are no longer needed."""
+    if on_loaded:
+        for paths in batched(stage.paths(files), _FILES_PER_HANDOVER):
+            on_loaded(list(paths))
+
+
+def with_load_state(files: DataFrame, store: TripStore) -> DataFrame:
+    """Add ``is_loaded`` to staged files. One that has changed since its load is an error."""
+    entry = F.struct(F.col("size_bytes").alias("size_bytes")).alias("entry")
+    changed = F.when(F.col("entry.size_bytes") != F.col("size_bytes"), F.col("stage_file"))
+    known, found = pin_and_measure(
+        files.join(store.ledger.read().select("stage_file", entry), "stage_file", "left"),
+        changed=F.min(changed),
+    )
+    if found["changed"]:
+        raise ConstraintError(f"{found['changed']} is not the file that was loaded under that name")
+    return known.select(*files.columns, F.isnotnull("entry").alias("is_loaded"))
+
+
+def unloaded_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines of those ``files``, from :func:`with_load_state`, that are not loaded yet."""
+    new = Lookup(files.where(~F.col("is_loaded")).select("stage_file"))
+    return new.attach(lines, {"stage_file": F.col("stage_file")}, "inner")
 
 
 def load_stage(
     stage: Stage,
     store: TripStore,
     zone_ids: ZoneIds,
-    finished_only: bool = False,
-    on_loaded: Callable[[list[StorePath]], object] | None = None,
-    files_per_load: int = FILES_PER_LOAD,
+    on_loaded: OnLoaded | None = None,
+    bytes_per_load: int = BYTES_PER_LOAD,
+    inserted_at: datetime | None = None,
 ) -> list[datetime]:
     """Load the staged files that the store's ledger lacks; return the insertion times used.
 
-    A file's trips and its ledger row are published together, so it is loaded wholly or not at
-    all, and never twice. ``on_loaded`` is then told the files, so that their owner can remove
-    them. By default, those that ``stage`` itself wrote are removed and all others stay.
+    A file's trips, its ledger row and the raw files behind it are published together, so it is
+    loaded wholly or not at all, and never twice. Folders that ``stage`` itself has just made are
+    then removed. All other loaded files go to ``on_loaded``, so that their owner can remove them;
+    that includes those which an earlier run loaded before it was stopped.
     """
-    files = {stage.name_of(file): (file, size) for file, size in stage.files(finished_only).items()}
-    insertions = []
-    for names in batched(_not_in_ledger(store, list(files)), files_per_load):
-        batch = dict(files[name] for name in names)
-        with store.warehouse.change() as change:
-            insertions.append(load_lines(store, change, stage.read_lines(batch), zone_ids))
-        _log.info("loaded %d staged files", len(batch))
-        (on_loaded or stage.discard)(list(batch))
-    return insertions
-
+    is_csv, is_loaded = F.col("stage_file").endswith(".csv"), F.col("is_loaded")
+    if not stage.root.exists():
+        return []
+    files = with_load_state(stage.files(), store)
+    folders = (
+        files.groupBy("folder")
+        .agg(
+            F.sum(F.when(is_csv & ~is_loaded, F.col("size_bytes"))).alias("new_bytes"),
+            F.bool_or(is_loaded).alias("is_begun"),
+            F.bool_or(~stage.wrote(F.col("stage_file"))).alias("is_shared"),
+        )
+        .collect()
+    )
+    new_bytes = {row.folder: row.new_bytes for row in folders if row.new_bytes}
+    begun = {row.folder for row in folders if row.is_begun}
+    shared = {row.folder for row in folders if row.is_shared}
 
-def _not_in_ledger(store: TripStore, names: list[str]) -> list[str]:
-    if not names or not store.ledger.data_files():
-        return names
-    listed = small_table(store.spark, zip(names), "stage_file string")
-    new = listed.join(store.ledger.read(), "stage_file", "left_anti")
-    return sorted(row.stage_file for row in new.collect())
+    def record_origins(change: Change, names: Collection[str]) -> None:
+        if names and stage.origins.folder.exists():
+            origins = stage.origins.read().where(F.col("folder").isin(*names))
+            if not (new := origins.subtract(store.sources.read())).isEmpty():
+                store.sources.append(change, new)
 
+    def release(names: Collection[str]) -> None:
+        if left := set(names) - stage.discard(set(names) - shared):
+            hand_over(stage, files.where(is_csv & F.col("folder").isin(left)), on_loaded)
 
-def loaded_folders(store: TripStore) -> set[str]:
-    """The names of the stage folders, one per raw file, from which the store has loaded files."""
-    if not store.ledger.data_files():
-        return set()
-    folders = store.ledger.read().select(enclosing_folder(F.col("stage_file"))).distinct()
-    return {row[0] for row in folders.collect()}
+    nothing_to_load = (stage.folders() | begun) - new_bytes.keys()
+    with store.warehouse.change() as change:
+        record_origins(change, nothing_to_load)
+    release(nothing_to_load)
+    insertions = []
+    for batch in batches_by_size(new_bytes, bytes_per_load):
+        lines = stage.read_lines(batch)
+        if begun.intersection(batch):
+            lines = unloaded_lines(lines, files.where(F.col("folder").isin(batch)))
+        insertions.append(inserted_at or utc_now())
+        with store.warehouse.change() as change:
+            load_lines(stage, store, change, lines, zone_ids, insertions[-1])
+            record_origins(change, batch)
+        _log.info("loaded %d stage folders", len(batch))
+        release(batch)
+    return insertions
 
 
 def ledger_of(store: TripStore, insertions: list[datetime]) -> DataFrame:
@@ -162,7 +233,8 @@ def merge_lines(store: TripStore, lines: DataFrame, zone_ids: ZoneIds) -> DataFr
     This is for files that may have been loaded without a ledger. Equal trips share their pickup
     day, so only the stored trips of the staged days are compared.
     """
-    staged = _loadable(spill(classify_lines(lines, zone_ids).select("outcome", *TRIP_COLUMNS)))
+    classified = classify_lines(lines, store.zone_ids(zone_ids))
+    staged = _loadable(spill(classified.select("outcome", *TRIP_COLUMNS)))
     stored = store.trip.read_days(distinct_dates(staged, pickup_day()))
     inserted = spill(
         stack([staged, stored.withColumn("is_stored", F.lit(True))])
@@ -176,26 +248,6 @@ def merge_lines(store: TripStore, lines: DataFrame, zone_ids: ZoneIds) -> DataFr
     return inserted
 
 
-def load_into_database(
-    lines: DataFrame, zone_ids: ZoneIds, database: Database, rows_per_task: int = MAX_ROWS_PER_FILE
-) -> DataFrame:
-    """Load staged files into a database in parallel, one transaction each; return the receipts."""
-    database.create_tables()
-    # Written down, so that a repeated task gets the same rows as its first attempt.
-    classified = spill(
-        classify_lines(lines, zone_ids).withColumn("row_id", F.monotonically_increasing_id())
-    )
-    num_parts = F.ceil(F.col("loaded") / rows_per_task).alias("num_parts")
-    files = pin(summarize_files(classified).select("stage_file", num_parts))
-    trips = (
-        Lookup(files)
-        .attach(_loadable(classified), {"stage_file": F.col("stage_file")})
-        .withColumn("part_no", F.pmod(F.xxhash64("row_id"), "num_parts"))
-        .select("stage_file", "num_parts", "part_no", *TRIP_COLUMNS)
-    )
-    return pin(database.load(files, trips))
-
-
 def staged_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each staged file, how many lines would load and why the others would not."""
     zone_ids = ZoneIds(read_snapshot(spark, data_dir, "zone_lookup"))

@@ -18,7 +18,7 @@ from cabstand.plans.rollups.stored import DailyRollup
 from cabstand.plans.zones.directory import with_pickup_zone
 from cabstand.schemas import TRIP_COLUMNS
 from cabstand.sources.snapshots import read_normalized, read_snapshot
-from cabstand.sources.tables import AggregateTable
+from cabstand.sources.tables import PickupTable
 
 
 class DistanceCounts(DailyRollup):
@@ -28,7 +28,7 @@ class DistanceCounts(DailyRollup):
     keys = ("day", "value")
     schema = "day date, value double, occurrences bigint"
     # Unrounded distances make this table as long as the trips.
-    table_type = AggregateTable
+    table_type = PickupTable
 
     @staticmethod
     def summarize(trips: DataFrame) -> DataFrame:

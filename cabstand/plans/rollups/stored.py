@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from datetime import date, datetime
+from datetime import date
 from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.functions.times import wall_clock
-from cabstand.functions.trips import pickup_day
 from cabstand.session import pin_and_measure, scratch_folder
-from cabstand.sources.tables import AggregateTable, Grain, SmallAggregateTable, only_days
-from cabstand.sources.warehouse import Change, Note, Warehouse
+from cabstand.sources.tables import Grain, PickupTable, SmallPickupTable, only_days
+from cabstand.sources.trip_table import TripTable
+from cabstand.sources.warehouse import Change, Warehouse
 
 
 class StoredRollup(ABC):
@@ -26,7 +25,7 @@ class StoredRollup(ABC):
     name: ClassVar[str]
     keys: ClassVar[tuple[str, ...]]
     schema: ClassVar[str]
-    table_type: ClassVar[type[AggregateTable]] = SmallAggregateTable
+    table_type: ClassVar[type[PickupTable]] = SmallPickupTable
 
     def __init__(self, warehouse: Warehouse, grain: Grain = "month") -> None:
         self.warehouse = warehouse
@@ -57,10 +56,6 @@ class StoredRollup(ABC):
 class DailyRollup(StoredRollup):
     """A rollup by pickup ``day`` that can be recomputed from the trip table."""
 
-    def __init__(self, warehouse: Warehouse, grain: Grain = "month") -> None:
-        super().__init__(warehouse, grain)
-        self._progress = Note(warehouse, f"{self.name}/_refreshed_through")
-
     @classmethod
     def in_scratch(cls, trips: DataFrame) -> Self:
         """Build the rollup of ``trips`` in a scratch folder."""
@@ -69,34 +64,21 @@ class DailyRollup(StoredRollup):
         rollup.rebuild(trips)
         return rollup
 
-    def refreshed_through(self) -> datetime | None:
-        """The latest ``inserted_at`` that a refresh has seen."""
-        text = self._progress.read()
-        return datetime.fromisoformat(text) if text else None
-
-    def forget_progress(self, change: Change) -> None:
-        """Make the next refresh treat every trip as new."""
-        self._progress.write(change, "")
-
     def rebuild(self, trips: DataFrame) -> None:
         """Replace all rows by the rollup of ``trips``."""
         with self.warehouse.change() as change:
             self.table.replace(change, self.summarize(trips))
 
-    def refresh(self, trips: DataFrame) -> list[date]:
+    def refresh(self, trips: TripTable) -> list[date]:
         """Recompute and return the days that gained rows since the last refresh, however old.
 
-        ``trips`` is the whole trip table. New rows are known by their ``inserted_at``, so
-        Parquet statistics rule out the files of earlier loads.
+        Only their partitions are read, and insertion times play no part.
         """
-        seen = self.refreshed_through()
-        new = trips.where(F.col("inserted_at") > wall_clock(seen)) if seen else trips
-        last_inserts = dict(new.groupBy(pickup_day()).agg(F.max("inserted_at")).collect())
-        days = sorted(last_inserts)
+        days = trips.touched_days(self.name)
         if days:
             with self.warehouse.change() as change:
-                self.recompute(change, trips, days)
-                self._progress.write(change, max(last_inserts.values()).isoformat())
+                self.recompute(change, trips.read(trips.partitions_holding(days)), days)
+                trips.caught_up(change, self.name)
         return days
 
     def recompute(self, change: Change, trips: DataFrame, days: list[date]) -> None:

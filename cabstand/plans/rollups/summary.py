@@ -12,8 +12,20 @@ from cabstand.functions.trips import fare, pickup_day
 from cabstand.plans.rollups.stored import DailyRollup
 from cabstand.session import scratch_folder
 from cabstand.sources.snapshots import read_snapshot
+from cabstand.sources.trip_table import TripTable
 from cabstand.sources.warehouse import Warehouse
 
+_STATISTICS = (
+    "try_divide(total_passengers, num_passenger_counts) AS avg_passenger_count",
+    "min_passenger_count",
+    "max_passenger_count",
+    "try_divide(total_fare, num_fares) AS avg_fare_amount",
+    "min_fare_amount",
+    "max_fare_amount",
+    "num_trips",
+)
+PUBLIC_COLUMNS = ("pulocationid", "day", *_STATISTICS)
+
 
 def _partial_statistics() -> list[Column]:
     return [
@@ -29,17 +41,9 @@ def _partial_statistics() -> list[Column]:
     ]
 
 
-def statistics() -> list[Column | str]:
+def statistics() -> list[Column]:
     """The statistics that readers see, from partial ones. Null and NaN values play no part."""
-    return [
-        F.try_divide("total_passengers", "num_passenger_counts").alias("avg_passenger_count"),
-        "min_passenger_count",
-        "max_passenger_count",
-        F.try_divide("total_fare", "num_fares").alias("avg_fare_amount"),
-        "min_fare_amount",
-        "max_fare_amount",
-        "num_trips",
-    ]
+    return [F.expr(statistic) for statistic in _STATISTICS]
 
 
 class DailySummary(DailyRollup):
@@ -124,8 +128,12 @@ def late_data_refresh(
     trips = read_snapshot(spark, data_dir, "trips")
     then = wall_clock(last_refresh)
     summary = DailySummary(Warehouse(spark, scratch_folder(spark, "late-data")))
-    summary.refresh(trips.where(F.col("inserted_at") < then))
-    summary.refresh(trips)
+    table = TripTable(summary.warehouse, followers=[summary.name])
+    is_early = F.col("inserted_at") < then
+    for arrivals in (trips.where(is_early), trips.where(~is_early)):
+        with table.warehouse.change() as change:
+            table.append(change, arrivals)
+        summary.refresh(table)
     change_kind = (
         F.when(F.col("last_inserted_at") < then, "unchanged")
         .when(F.col("first_inserted_at") < then, "updated")

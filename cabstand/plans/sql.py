@@ -15,6 +15,10 @@ FARE = "if(isnan(fare_amount), NULL, fare_amount)"
 DISTANCE = "if(isnan(trip_distance), NULL, trip_distance)"
 EXACT_SECONDS = "((epoch_us(dropoff_datetime) - epoch_us(pickup_datetime)) / 1e6)"
 IN_BOUNDS = "pickup_datetime BETWEEN TIMESTAMP '2009-01-01' AND TIMESTAMP '2023-03-31'"
+LOCATIONS = """(
+    FROM zone_lookup
+    WHERE greatest(0, length(borough), length(zone_name), length(service_zone)) <= 50
+)"""
 CORE_ZONES = "(SELECT locationid FROM zone_lookup WHERE service_zone = 'Yellow Zone')"
 
 STATISTICS = f"""

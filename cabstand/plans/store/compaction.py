@@ -73,9 +73,7 @@ def compact(table: Table, target_bytes: int | None = None) -> int:
         .drop("_bundle")
     )
     with table.warehouse.change() as change:
-        table.append_as_distributed(change, bundled)
-        for file in numbers:
-            change.supersede(file)
+        table.rewrite(change, numbers, bundled)
     return len(numbers)
 
 

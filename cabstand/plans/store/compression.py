@@ -35,19 +35,25 @@ def uncompressed_files(table: Table) -> list[Entry]:
     return [file for file in table.data_files() if not file.path.name.endswith(_COMPRESSED_SUFFIX)]
 
 
-def compress_partitions(table: PickupTable, due_as_of: datetime | None = None) -> list[date]:
-    """Compress and return all partitions with an uncompressed file, or only those that are due.
+def compress_partitions(
+    table: PickupTable, due_as_of: datetime | None = None, merge: bool = False
+) -> list[date]:
+    """Compress the uncompressed files of all partitions, or of those due; return the partitions.
 
-    Late trips add such a file to an old partition, which the next run then compresses again.
+    Late trips add files to an old partition, and only these are rewritten. With ``merge`` they are
+    sorted in with its compressed files, which costs more and gives fewer files.
     """
-    names = {table.partition_of(file.path) for file in uncompressed_files(table)}
-    partitions = sorted(map(date.fromisoformat, names))
+    files = [file.path for file in uncompressed_files(table)]
     if due_as_of:
         [first_unsettled] = table.partitions_holding([(due_as_of - SETTLING_TIME).date()])
-        partitions = [partition for partition in partitions if partition < first_unsettled]
-    if partitions:
+        files = [file for file in files if table.partition_of(file) < first_unsettled.isoformat()]
+    partitions = sorted({date.fromisoformat(table.partition_of(file)) for file in files})
+    if merge:
+        files = [file.path for file in table.data_files(partitions)]
+    if files:
+        target = compressed(table)
         with table.warehouse.change() as change:
-            compressed(table).replace(change, table.read(partitions), partitions)
+            target.rewrite(change, files, target.arrange(table.read_paths(files)))
     return partitions
 
 

@@ -1,12 +1,9 @@
 """The results of the store jobs, stated in DuckDB SQL."""
 
-from cabstand.plans.sql import DAY, FARE, STATISTICS, TRIP, zones_listed_in
+from cabstand.plans.sql import DAY, FARE, LOCATIONS, STATISTICS, TRIP, zones_listed_in
 
 SETUP_TRIP_STORE = f"""
-WITH locations AS (
-    FROM zone_lookup
-    WHERE greatest(0, length(borough), length(zone_name), length(service_zone)) <= 50
-), stored AS (
+WITH locations AS {LOCATIONS}, stored AS (
     SELECT {DAY} AS day, pulocationid FROM trips WHERE {zones_listed_in("locations")}
 )
 SELECT 'location' AS table_name, count(*) AS num_rows,
@@ -22,6 +19,38 @@ UNION ALL
 SELECT 'trip_distance_daily', count(DISTINCT day), 0, min(day), max(day) FROM stored
 """
 
+_PUBLISHED_COLUMNS = {
+    "location": "locationid bigint, borough string, zone_name string, service_zone string",
+    "trip": "trip_distance double, fare_amount double, passenger_count int, pulocationid bigint, "
+    "dolocationid bigint, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, "
+    "inserted_at timestamp_ntz",
+    "pickup_location_daily_summary": "pulocationid bigint, day date, avg_passenger_count double, "
+    "min_passenger_count int, max_passenger_count int, avg_fare_amount double, "
+    "min_fare_amount double, max_fare_amount double, num_trips bigint",
+}
+
+
+def _profile(table: str, number: int, column: str, data_type: str) -> str:
+    number_or_null = column if data_type in ("int", "bigint", "double") else "NULL"
+    return f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, {number} AS column_no,
+    '{data_type}' AS data_type, count(*) AS num_rows,
+    count(*) FILTER (given IS NULL OR isnan(x)) AS num_missing,
+    min(x) FILTER (NOT isnan(x)) AS min_value, max(x) FILTER (NOT isnan(x)) AS max_value,
+    avg(x) FILTER (NOT isnan(x)) AS mean_value
+FROM (SELECT {column} AS given, {number_or_null}::DOUBLE AS x FROM {table})"""
+
+
+PUBLISH_STORE_CATALOG = f"""
+WITH location AS {LOCATIONS}, trip AS (FROM trips WHERE {zones_listed_in("location")}),
+pickup_location_daily_summary AS (
+    SELECT pulocationid, {DAY} AS day, {STATISTICS} FROM trip GROUP BY 1, 2
+)""" + " UNION ALL ".join(
+    _profile(table, number, *column.split())
+    for table, columns in _PUBLISHED_COLUMNS.items()
+    for number, column in enumerate(columns.split(", "), 1)
+)
+
 DEDUPE_TRIP_TABLE = f"""
 SELECT {TRIP}, min(inserted_at) AS inserted_at, max(inserted_at) AS last_inserted_at,
     count(*) AS num_copies

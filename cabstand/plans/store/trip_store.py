@@ -10,26 +10,35 @@ from cabstand.errors import ConstraintError
 from cabstand.functions.times import day_of, utc_now
 from cabstand.operators.stacking import stack
 from cabstand.plans.rollups.sketches import DistanceSketches
-from cabstand.plans.rollups.summary import DailySummary, daily_statistics
+from cabstand.plans.rollups.summary import PUBLIC_COLUMNS, DailySummary
 from cabstand.plans.zones.directory import ZoneIds
-from cabstand.session import scratch_folder
+from cabstand.session import scratch_folder, small_table
 from cabstand.sources.paths import Location, StorePath
 from cabstand.sources.snapshots import read_snapshot
-from cabstand.sources.tables import PickupTable, Table
+from cabstand.sources.tables import Table
+from cabstand.sources.trip_table import TripTable
 from cabstand.sources.warehouse import Change, Warehouse
 
-MAX_LOCATION_TEXT = 50
-
 _INITIAL_LOAD = "initial-load"
 _LEDGER = (
     "stage_file string, num_lines bigint, malformed bigint, no_passenger_count bigint, "
     "no_time bigint, unknown_zone bigint, loaded bigint, first_pickup timestamp_ntz, "
-    "last_pickup timestamp_ntz, total_fare double, inserted_at timestamp_ntz"
+    "last_pickup timestamp_ntz, total_fare double, inserted_at timestamp_ntz, size_bytes bigint"
 )
 _REJECTED_LINE = "stage_file string, line_text string, reason string"
 _REJECTED_TRIP = f"{schemas.STORED_TRIP}, reason string"
 
 
+def split_locations(zone_lookup: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that a location table takes, and those with over-long text. A bad key is an error."""
+    ids = zone_lookup.groupBy("locationid").count()
+    if bad := ids.where(F.isnull("locationid") | (F.col("count") > 1)).take(10):
+        raise ConstraintError(f"locationid is null or repeated: {[row[0] for row in bad]}")
+    longest = F.greatest(F.lit(0), *map(F.length, ("borough", "zone_name", "service_zone")))
+    fits = longest <= schemas.MAX_LOCATION_TEXT
+    return zone_lookup.where(fits), zone_lookup.where(~fits)
+
+
 class TripStore:
     """A folder with the locations under ``zones/`` and everything else under ``trips/``."""
 
@@ -42,10 +51,11 @@ class TripStore:
         self.rejected_locations = Table(zones, "rejected_locations", schemas.LOCATION)
 
         self.warehouse = trips = Warehouse(spark, self.root / "trips")
-        self.trip = PickupTable(trips, "trip", schemas.STORED_TRIP)
+        self.trip = TripTable(trips, followers=(DailySummary.name, DistanceSketches.name))
         self.rejected_trips = Table(trips, "rejected_trips", _REJECTED_TRIP)
         self.rejected_lines = Table(trips, "rejected_lines", _REJECTED_LINE)
         self.ledger = Table(trips, "loaded_files", _LEDGER)
+        self.sources = Table(trips, "loaded_sources", schemas.LOADED_SOURCE)
         self.summary = DailySummary(trips)
         self.sketches = DistanceSketches(trips)
         self.rollups = (self.summary, self.sketches)
@@ -67,44 +77,88 @@ class TripStore:
         self.load_locations(zone_lookup)
         if trips is not None and not self.warehouse.has_published(_INITIAL_LOAD):
             with self.warehouse.change(_INITIAL_LOAD) as change:
-                self.insert(change, trips, ZoneIds(self.location.read()))
-                for rollup in self.rollups:
-                    # These rows bring insertion times that an earlier refresh may have passed.
-                    rollup.forget_progress(change)
+                self.insert(change, trips)
         self.refresh_rollups()
 
+    def is_set_up(self) -> bool:
+        """Whether the store has a location table, to which all its trips must then refer."""
+        self.location.warehouse.recover()
+        return self.location.folder.exists()
+
+    def zone_ids(self, default: ZoneIds | None = None) -> ZoneIds:
+        """The ids that new trips may use; ``default`` serves only a store that is not set up."""
+        return default if default and not self.is_set_up() else ZoneIds(self.location.read())
+
+    def unloaded(self, parts: DataFrame) -> DataFrame:
+        """Those of the raw ``parts`` that no load has recorded.
+
+        A part is known by its full path or, should the raw folder have moved, by its path below
+        that folder together with its size.
+        """
+        self.warehouse.recover()
+        if not self.sources.folder.exists():
+            return parts
+        known = self.sources.read()
+        new = parts.join(known, "file_path", "left_anti").join(
+            known, ["relative_path", "size_bytes"], "left_anti"
+        )
+        begun = parts.join(new, "file_path", "left_anti").select(
+            "source_file", F.lit(True).alias("is_begun")
+        )
+        return (
+            new.join(begun.distinct(), "source_file", "left")
+            .withColumn("is_whole", F.col("is_whole") & F.isnull("is_begun"))
+            .select(parts.columns)
+        )
+
     def trips(self) -> DataFrame:
         """All stored trips, with their insertion time."""
         return self.trip.read().drop(self.trip.partition_by)
 
     def load_locations(self, zone_lookup: DataFrame) -> None:
-        """Replace the locations. Rows with over-long text are set aside; a bad key is an error."""
-        ids = zone_lookup.groupBy("locationid").count()
-        if bad := ids.where(F.isnull("locationid") | (F.col("count") > 1)).take(10):
-            raise ConstraintError(f"locationid is null or repeated: {[row[0] for row in bad]}")
-        longest = F.greatest(F.lit(0), *map(F.length, ("borough", "zone_name", "service_zone")))
+        """Replace the locations, setting aside rows with over-long text.
+
+        It is an error if a key is bad, or if a location that stored trips refer to would go.
+        """
+        locations, too_long = split_locations(zone_lookup)
+        going = self.location.read().join(locations, "locationid", "left_anti")
+        if self.location.data_files() and not going.isEmpty():
+            ends = F.explode(F.array(*schemas.ROUTE_COLUMNS)).alias("locationid")
+            if used := self.trip.read().select(ends).distinct().join(going, "locationid").take(10):
+                raise ConstraintError(f"stored trips refer to {sorted(row[0] for row in used)}")
         with self.location.warehouse.change() as change:
-            self.location.replace(change, zone_lookup.where(longest <= MAX_LOCATION_TEXT))
-            self.rejected_locations.replace(change, zone_lookup.where(longest > MAX_LOCATION_TEXT))
+            self.location.replace(change, locations)
+            self.rejected_locations.replace(change, too_long)
 
     def location_statuses(self) -> DataFrame:
         """Every row of the last location load, with the ``status`` 'loaded' or 'too_long'."""
         loaded = self.location.read().withColumn("status", F.lit("loaded"))
         return loaded.union(self.rejected_locations.read().withColumn("status", F.lit("too_long")))
 
-    def insert(self, change: Change, trips: DataFrame, zone_ids: ZoneIds) -> None:
+    def check(
+        self, trips: DataFrame, zone_ids: ZoneIds | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """The trips that may be stored, and with their ``reason`` those that break a rule.
+
+        A store that is not set up checks zones only if ``zone_ids`` are given.
+        """
+        reason = F.when(F.isnull("pickup_datetime") | F.isnull("dropoff_datetime"), "no_time")
+        if zone_ids or self.is_set_up():
+            trips = self.zone_ids(zone_ids).flag_unlisted(trips)
+            reason = reason.when(F.col("has_unlisted_zone"), "unknown_zone")
+        checked = trips.withColumn("reason", reason).select(self.rejected_trips.schema.names)
+        return checked.where(F.isnull("reason")), checked.where(F.isnotnull("reason"))
+
+    def insert(self, change: Change, trips: DataFrame, zone_ids: ZoneIds | None = None) -> None:
         """Append ``trips``, setting aside those that lack a time or name an unlisted zone."""
-        lacks_time = F.isnull("pickup_datetime") | F.isnull("dropoff_datetime")
-        reason = F.when(lacks_time, "no_time").when(F.col("has_unlisted_zone"), "unknown_zone")
-        checked = zone_ids.flag_unlisted(trips).withColumn("reason", reason)
-        self.trip.append(change, checked.where(F.isnull("reason")))
-        self.rejected_trips.append(change, checked.where(F.isnotnull("reason")))
+        accepted, rejected = self.check(trips, zone_ids)
+        self.trip.append(change, accepted)
+        self.rejected_trips.append(change, rejected)
 
     def refresh_rollups(self) -> None:
-        """Bring both rollups up to date with the rows inserted since their last refresh."""
-        trips = self.trip.read()
+        """Recompute in both rollups the days that gained rows since their last refresh."""
         for rollup in self.rollups:
-            rollup.refresh(trips)
+            rollup.refresh(self.trip)
 
     def drop_trips(self) -> StorePath | None:
         """Detach the trip table with its rollups and ledgers, and return where they are kept.
@@ -117,19 +171,29 @@ class TripStore:
         self.warehouse.root.move_to(kept_at)
         return kept_at
 
+    def public_columns(self) -> dict[Table, list[str]]:
+        """The four tables that readers see, each with its columns as SQL expressions."""
+        stored = {
+            table: [name for name in table.schema.names if name != table.partition_by]
+            for table in self._main_tables
+        }
+        return stored | {self.summary.table: list(PUBLIC_COLUMNS)}
+
+    def public_tables(self) -> dict[str, DataFrame]:
+        """These tables by name, as they are now."""
+        columns = self.public_columns()
+        return {table.name: table.read().selectExpr(columns[table]) for table in columns}
+
     def register_views(self) -> None:
-        """Make the four tables, as they are now, available to ``spark.sql`` under their names."""
-        self.location.read().createOrReplaceTempView(self.location.name)
-        self.trip.read().createOrReplaceTempView(self.trip.name)
-        daily_statistics(self.summary.read()).createOrReplaceTempView(self.summary.name)
-        self.sketches.read().createOrReplaceTempView(self.sketches.name)
-
-    def register_tables(self, database: str) -> None:
-        """Make the four tables known to all sessions that share the catalog. Repeat after loads."""
-        self.warehouse.recover()
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-        for table in self._main_tables:
-            table.register(database)
+        """Make them available to this session's SQL; ``trip`` keeps its partition column."""
+        for name, rows in (self.public_tables() | {self.trip.name: self.trip.read()}).items():
+            rows.createOrReplaceTempView(name)
+
+    def reclaimable(self) -> DataFrame:
+        """The folders that the store's owner may delete while no job writes, and their size."""
+        folders = self.location.warehouse.reclaimable() + self.warehouse.reclaimable()
+        rows = [(folder.uri, *folder.usage()) for folder in folders]
+        return small_table(self.spark, rows, "folder string, num_files bigint, size_bytes bigint")
 
     def describe(self) -> DataFrame:
         """Per table: its rows, the rows set aside, and the first and last pickup day it covers."""

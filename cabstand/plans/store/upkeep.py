@@ -54,12 +54,20 @@ def delete_trips(
     return deleted
 
 
-def replace_month(
-    table: PickupTable, month: date, trips: DataFrame, rollups: Sequence[DailyRollup] = ()
-) -> None:
-    """Make ``trips`` the whole content of ``month``. A trip of another month stops the job."""
+def replace_month(store: TripStore, month: date, trips: DataFrame) -> None:
+    """Make ``trips`` the whole content of ``month``. A trip of another month stops the job.
+
+    Trips that break the store's rules are set aside, and only once if the job is repeated.
+    """
     _, length = calendar.monthrange(month.year, month.month)
-    _rewrite(table, trips, [month.replace(day=day + 1) for day in range(length)], rollups)
+    days = [month.replace(day=day + 1) for day in range(length)]
+    accepted, rejected = store.check(trips)
+    with store.warehouse.change() as change:
+        store.trip.replace(change, accepted, store.trip.partitions_holding(days))
+        store.rejected_trips.append(change, rejected.exceptAll(store.rejected_trips.read()))
+        for rollup in store.rollups:
+            if rollup.table.folder.entries():
+                rollup.recompute(change, accepted, days)
 
 
 def first_insertions(trips: DataFrame) -> DataFrame:

@@ -23,9 +23,11 @@ STORED_TRIP = f"{TRIP}, inserted_at timestamp_ntz"
 EXPORTED_TRIP = f"record_id bigint, {TRIP}, export_date date"
 
 LOCATION = "locationid bigint, borough string, zone_name string, service_zone string"
+MAX_LOCATION_TEXT = 50
 ZONE_SHAPE = "objectid bigint, locationid bigint, wkt string"
 
 STAGED_LINE = "stage_file string, line_no bigint, line_text string"
+LOADED_SOURCE = "file_path string, relative_path string, size_bytes bigint, folder string"
 EXPORT_REQUEST = "run_id bigint, fired_at timestamp_ntz, date_param string"
 FILE_LISTING = (
     "file_path string, size_bytes bigint, "

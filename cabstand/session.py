@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Keeps one sketch per day or zone in a hash table instead of sorting the trips.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # By default each file counts 4 MB more, and the few large ones among many small share a task.
+    "spark.sql.files.openCostInBytes": "64k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams and iterations then reuse their compiled code instead of compiling it for each step.
@@ -27,8 +29,12 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-# One machine lists its own disk faster than it could start a job to do so.
-_LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "100000"}
+_LOCAL_SETTINGS = {
+    # One machine lists its own disk faster than it could start a job to do so.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
+    # A small write spends its time on opening files, which several tasks do faster than one.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+}
 
 
 def build_session(
@@ -91,9 +97,9 @@ def pin_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dic
     return pin(rows.observe(observation, *named)), observation.get
 
 
-def spill(rows: DataFrame) -> DataFrame:
-    """Like :func:`pin` for rows as many as the trips: Parquet is smaller and is read in part."""
-    folder = scratch_folder(rows.sparkSession, "spill") / "rows"
+def spill(rows: DataFrame, folder: StorePath | None = None) -> DataFrame:
+    """Like :func:`pin` for large results: Parquet is smaller and is read in part."""
+    folder = folder or scratch_folder(rows.sparkSession, "spill") / "rows"
     rows.write.parquet(folder.uri)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.literal)
 

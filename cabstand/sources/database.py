@@ -7,154 +7,184 @@ trips are committed together with a receipt, and a file with a receipt is never
 from __future__ import annotations
 
 import sys
+import threading
 import time
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import closing
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
-from typing import Any, TypeVar
-from uuid import uuid4
+from functools import partial
+from importlib import import_module
+from itertools import batched, chain
+from typing import Any
 
 import pyarrow
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.schemas import TIME_COLUMNS, TRIP_COLUMNS
-
-Result = TypeVar("Result")
+from cabstand.schemas import MAX_LOCATION_TEXT, TIME_COLUMNS, TRIP_COLUMNS
 
 # This module's code travels with the tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_COLUMNS = ", ".join(TRIP_COLUMNS)
-_COLUMN_TYPES = (
-    "trip_distance DOUBLE PRECISION, fare_amount DOUBLE PRECISION, passenger_count INTEGER, "
-    "pulocationid BIGINT, dolocationid BIGINT, "
-    "pickup_datetime TIMESTAMP NOT NULL, dropoff_datetime TIMESTAMP NOT NULL"
-)
+BulkWriter = Callable[[Any, str, pyarrow.RecordBatch], object]
+
+# The fewest parameters per statement that a common database allows.
+_VALUES_PER_INSERT = 999
+_TEXT = f"VARCHAR({MAX_LOCATION_TEXT})"
 _TABLES = {
-    "trip": _COLUMN_TYPES,
+    "location": (
+        "locationid BIGINT NOT NULL PRIMARY KEY, "
+        f"borough {_TEXT}, zone_name {_TEXT}, service_zone {_TEXT}"
+    ),
+    "trip": (
+        "trip_distance DOUBLE PRECISION, fare_amount DOUBLE PRECISION, passenger_count INTEGER, "
+        "pulocationid BIGINT, dolocationid BIGINT, "
+        "pickup_datetime TIMESTAMP NOT NULL, dropoff_datetime TIMESTAMP NOT NULL, "
+        "FOREIGN KEY (pulocationid) REFERENCES location (locationid), "
+        "FOREIGN KEY (dolocationid) REFERENCES location (locationid)"
+    ),
     "trip_receipt": "stage_file VARCHAR(700) PRIMARY KEY, rows_loaded BIGINT NOT NULL",
-    "trip_part": f"stage_file VARCHAR(700), run_id CHAR(32), part_no BIGINT, {_COLUMN_TYPES}",
 }
 
 
+@contextmanager
+def _time_limit(connection: Any, seconds: float) -> Iterator[Callable[[], None]]:
+    """Cancel the running statement after ``seconds``, and give a check for between statements."""
+    deadline = time.monotonic() + seconds
+
+    def check() -> None:
+        if time.monotonic() >= deadline:
+            raise TimeoutError(f"not loaded within {seconds} seconds")
+
+    cancel = getattr(connection, "cancel", None) or getattr(connection, "interrupt", lambda: None)
+    timer = threading.Timer(seconds, cancel)
+    timer.start()
+    try:
+        yield check
+    finally:
+        timer.cancel()
+
+
 @dataclass(frozen=True)
 class Database:
     """How tasks reach the database.
 
-    ``connect`` opens a connection with the wanted timeouts. ``placeholder`` is the module's
-    parameter mark, and ``timeout_errors`` are the exceptions after which a transaction is tried
-    again. When all ``attempts`` fail, so does the job.
+    ``connect`` opens a connection, on which the ``session_statements`` are run first.
+    ``placeholder`` is the module's parameter mark. A file that takes over ``seconds_per_file``,
+    or meets one of the ``timeout_errors``, is rolled back and can be tried again.
+
+    ``bulk_writer(cursor, table, batch)`` may send Arrow batches by the database's own bulk
+    protocol. Without it, they go as multi-row inserts.
     """
 
     connect: Callable[[], Any]
     placeholder: str = "?"
-    timeout_errors: tuple[type[Exception], ...] = (TimeoutError,)
-    attempts: int = 3
-    pause_seconds: float = 1.0
+    timeout_errors: tuple[type[Exception], ...] = ()
+    seconds_per_file: float = 30.0
+    session_statements: tuple[str, ...] = ()
+    bulk_writer: BulkWriter | None = None
+
+    @classmethod
+    def of(cls, module_name: str, target: str, seconds_per_file: float = 30.0) -> Database:
+        """The database that a DB-API module reaches by the connection string ``target``."""
+        module = import_module(module_name)
+        connect, statements = partial(module.connect, target), ()
+        if module_name == "sqlite3":
+            connect = partial(connect, timeout=seconds_per_file, isolation_level="IMMEDIATE")
+            statements = ("PRAGMA foreign_keys = ON",)
+        placeholder = "?" if module.paramstyle == "qmark" else "%s"
+        return cls(connect, placeholder, (module.OperationalError,), seconds_per_file, statements)
 
     def create_tables(self) -> None:
-        """Create the trip table and the loader's own tables where they are absent."""
-
-        def work(cursor: Any) -> None:
+        """Create the location, trip and receipt tables where they are absent."""
+        with self._transaction() as (_, cursor):
             for name, columns in _TABLES.items():
                 self._run(cursor, f"CREATE TABLE IF NOT EXISTS {name} ({columns})")
 
-        self._transaction(work)
-
-    def load(self, files: DataFrame, trips: DataFrame) -> DataFrame:
-        """Send ``trips`` now; computing the returned receipts then completes all ``files``.
-
-        ``trips`` says by ``stage_file``, ``num_parts`` and ``part_no`` which task sends a row. A
-        file of one part is committed by that task. A larger one is uploaded part by part, and
-        then taken over by a single transaction.
+    def add_locations(self, locations: DataFrame) -> None:
+        """Insert the locations that the database lacks, in one transaction."""
+        with self._transaction() as (_, cursor):
+            self._run(cursor, "SELECT locationid FROM location")
+            known = {zone_id for (zone_id,) in cursor.fetchall()}
+            new = (row for row in locations.toLocalIterator() if row.locationid not in known)
+            self._insert(cursor, "location", locations.columns, new)
+
+    def select(self, query: str) -> list[tuple]:
+        """The rows of a query with a small result."""
+        with self._transaction() as (_, cursor):
+            self._run(cursor, query)
+            return cursor.fetchall()
+
+    def load(self, lines: DataFrame) -> DataFrame:
+        """Send the ``lines`` that are ``loadable``, in one transaction for each ``stage_file``.
+
+        Rows stream through in batches, so a file may have any size. Computing the result does the
+        work; it has each file's ``rows_loaded``, or null and the ``problem`` after a timeout.
         """
-        run_id = uuid4().hex
-
-        def send(key: tuple, part: pyarrow.Table) -> pyarrow.Table:
-            stage_file, num_parts, part_no = (value.as_py() for value in key)
-            rows = list(zip(*(part[name].to_pylist() for name in TRIP_COLUMNS)))
-            if num_parts == 1:
-                self._commit_rows(stage_file, rows)
-            else:
-                self._upload_part(stage_file, run_id, part_no, rows)
-            return pyarrow.table({"rows_sent": [len(rows)]})
-
-        def settle(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
-            for batch in batches:
-                loaded = [self._commit_parts(f, run_id) for f in batch["stage_file"].to_pylist()]
-                yield batch.append_column("rows_loaded", pyarrow.array(loaded, pyarrow.int64()))
-
-        sent = (
-            trips.withColumns({name: F.col(name).cast("string") for name in TIME_COLUMNS})
-            .groupBy("stage_file", "num_parts", "part_no")
-            .applyInArrow(send, "rows_sent bigint")
-        )
-        sent.write.format("noop").mode("append").save()
-        names = files.select("stage_file")
-        return names.mapInArrow(settle, "stage_file string, rows_loaded bigint")
-
-    def _receipt(self, cursor: Any, stage_file: str) -> tuple[int] | None:
-        self._run(cursor, "SELECT rows_loaded FROM trip_receipt WHERE stage_file = ?", stage_file)
-        return cursor.fetchone()
 
-    def _commit_rows(self, stage_file: str, rows: Sequence[tuple]) -> None:
-        def work(cursor: Any) -> None:
-            if not self._receipt(cursor, stage_file):
-                # The receipt goes first, so that its key stops a second attempt running alongside.
-                self._insert(cursor, "trip_receipt", [(stage_file, len(rows))])
-                self._insert(cursor, f"trip ({_COLUMNS})", rows)
-
-        self._transaction(work)
-
-    def _commit_parts(self, stage_file: str, run_id: str) -> int:
-        """Take over the file's uploaded parts, if it has no receipt yet; return its rows."""
+        def send(
+            key: tuple[pyarrow.Scalar, ...], batches: Iterator[pyarrow.RecordBatch]
+        ) -> Iterator[pyarrow.RecordBatch]:
+            loaded = problem = None
+            try:
+                loaded = self._load_file(key[0].as_py(), batches)
+            except (TimeoutError, *self.timeout_errors) as error:
+                problem = repr(error)
+            yield pyarrow.record_batch(
+                {
+                    "stage_file": [key[0]],
+                    "rows_loaded": pyarrow.array([loaded], pyarrow.int64()),
+                    "problem": pyarrow.array([problem], pyarrow.string()),
+                }
+            )
+
+        return (
+            lines.withColumns({name: F.col(name).cast("string") for name in TIME_COLUMNS})
+            .groupBy("stage_file")
+            .applyInArrow(send, "stage_file string, rows_loaded bigint, problem string")
+        )
 
-        def work(cursor: Any) -> int:
-            if receipt := self._receipt(cursor, stage_file):
+    def _load_file(self, name: str, batches: Iterator[pyarrow.RecordBatch]) -> int:
+        write = self.bulk_writer or self._insert_batch
+        with self._transaction() as (connection, cursor):
+            self._run(cursor, "SELECT rows_loaded FROM trip_receipt WHERE stage_file = ?", name)
+            if receipt := cursor.fetchone():
                 return receipt[0]
-            uploaded = "FROM trip_part WHERE stage_file = ? AND run_id = ?"
-            self._run(cursor, f"SELECT count(*) {uploaded}", stage_file, run_id)
-            (num_rows,) = cursor.fetchone()
-            self._insert(cursor, "trip_receipt", [(stage_file, num_rows)])
-            take_over = f"INSERT INTO trip ({_COLUMNS}) SELECT {_COLUMNS} {uploaded}"
-            self._run(cursor, take_over, stage_file, run_id)
-            self._run(cursor, "DELETE FROM trip_part WHERE stage_file = ?", stage_file)
-            return num_rows
-
-        return self._transaction(work)
-
-    def _upload_part(self, stage_file: str, run_id: str, part_no: int, rows: list[tuple]) -> None:
-        part = (stage_file, run_id, part_no)
-
-        def work(cursor: Any) -> None:
-            if not self._receipt(cursor, stage_file):
-                earlier_attempt = "stage_file = ? AND run_id = ? AND part_no = ?"
-                self._run(cursor, f"DELETE FROM trip_part WHERE {earlier_attempt}", *part)
-                self._insert(cursor, "trip_part", [part + row for row in rows])
-
-        self._transaction(work)
+            # The receipt goes first, so that its key stops a second attempt running alongside.
+            self._run(cursor, "INSERT INTO trip_receipt VALUES (?, 0)", name)
+            loaded = 0
+            with _time_limit(connection, self.seconds_per_file) as check_time:
+                for batch in batches:
+                    trips = batch.filter(batch["loadable"]).select(TRIP_COLUMNS)
+                    write(cursor, "trip", trips)
+                    loaded += len(trips)
+                    check_time()
+            finish = "UPDATE trip_receipt SET rows_loaded = ? WHERE stage_file = ?"
+            self._run(cursor, finish, loaded, name)
+            return loaded
+
+    def _insert_batch(self, cursor: Any, table: str, batch: pyarrow.RecordBatch) -> None:
+        self._insert(cursor, table, batch.column_names, zip(*batch.to_pydict().values()))
+
+    def _insert(
+        self, cursor: Any, table: str, columns: Sequence[str], rows: Iterator[Sequence]
+    ) -> None:
+        marks = f"({', '.join('?' * len(columns))})"
+        for some in batched(rows, _VALUES_PER_INSERT // len(columns)):
+            values = ", ".join([marks] * len(some))
+            statement = f"INSERT INTO {table} ({', '.join(columns)}) VALUES {values}"
+            self._run(cursor, statement, *chain.from_iterable(some))
 
     def _run(self, cursor: Any, statement: str, *values: object) -> None:
         cursor.execute(statement.replace("?", self.placeholder), values)
 
-    def _insert(self, cursor: Any, target: str, rows: Sequence[tuple]) -> None:
-        if rows:
-            marks = ", ".join([self.placeholder] * len(rows[0]))
-            cursor.executemany(f"INSERT INTO {target} VALUES ({marks})", rows)
-
-    def _transaction(self, work: Callable[[Any], Result]) -> Result:
-        for _ in range(self.attempts - 1):
-            try:
-                return self._attempt(work)
-            except self.timeout_errors:
-                time.sleep(self.pause_seconds)
-        return self._attempt(work)
-
-    def _attempt(self, work: Callable[[Any], Result]) -> Result:
+    @contextmanager
+    def _transaction(self) -> Iterator[tuple[Any, Any]]:
         # Closing a connection rolls back what was not committed.
         with closing(self.connect()) as connection:
-            result = work(connection.cursor())
+            cursor = connection.cursor()
+            for statement in self.session_statements:
+                cursor.execute(statement)
+            yield connection, cursor
             connection.commit()
-            return result

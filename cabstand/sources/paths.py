@@ -12,13 +12,14 @@ from typing import NamedTuple, TypeVar
 
 from py4j.java_gateway import JavaClass, JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _CONCURRENT_CALLS = 8
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def in_parallel(call: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
@@ -84,6 +85,11 @@ class StorePath:
         """The path as Spark's readers need it, which would take ``*`` or ``[`` for a pattern."""
         return re.sub(r"([*?\[\]{}\\])", r"\\\1", self.uri)
 
+    @property
+    def quoted(self) -> str:
+        """The path as a string in Spark SQL."""
+        return "'" + re.sub(r"(['\\])", r"\\\1", self.uri) + "'"
+
     def relative_to(self, folder: StorePath) -> str:
         """The segments below ``folder``."""
         prefix = (folder / "").uri
@@ -124,6 +130,32 @@ class StorePath:
             level = [entry for listing in listings for entry in listing]
         return sorted(found)
 
+    def first_name(self) -> str:
+        """The name of any one entry, without fetching those of all others."""
+        names = (status.getPath().getName() for status in self._file_system.listStatus(self._path))
+        return next(name for name in names if not name.startswith(("_", ".")))
+
+    def listing(self, files_per_batch: int | None = None) -> DataFrame:
+        """``file_path``, ``relative_path`` and ``size_bytes`` of the non-empty files at any depth.
+
+        Spark lists them, so there may be any number. With ``files_per_batch`` it is a stream.
+        """
+        if files_per_batch:
+            options = {"maxFilesPerTrigger": files_per_batch, "ignoreMissingFiles": True}
+            reader, paths = self.spark.readStream.options(**options), self.literal
+        else:
+            reader, paths = self.spark.read, [self.literal] * self.exists()
+        return reader.load(paths, "binaryFile", _BINARY_FILE, recursiveFileLookup=True).select(
+            F.col("path").alias("file_path"),
+            F.substr("path", F.lit(len((self / "").uri) + 1)).alias("relative_path"),
+            F.col("length").alias("size_bytes"),
+        )
+
+    def usage(self) -> tuple[int, int]:
+        """The number of files below the folder, and their bytes."""
+        summary = self._file_system.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
     def make_folder(self) -> None:
         """Create the folder and its parents where they are absent."""
         self._file_system.mkdirs(self._path)

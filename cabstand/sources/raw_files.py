@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,22 +15,18 @@ from cabstand.functions.times import format_time
 from cabstand.operators.stacking import stack
 from cabstand.session import small_table
 from cabstand.sources.paths import Location, StorePath, in_parallel
-from cabstand.sources.scans import read_evenly
 
 RAW_PREFIX = "raw/"
 
-# A path up to the end of the monthly file's name.
-_MONTHLY_FILE = re.compile(r".*?\.parquet(?=/|\Z)", re.DOTALL)
-
 _Matches = tuple[StructField | None, ...]
 
 
 @dataclass(frozen=True)
 class RawFile:
-    """A monthly file. ``schema`` is null if it is not readable Parquet."""
+    """A monthly file and the ``paths`` to read of it. Only readable Parquet has a ``schema``."""
 
     source_file: str
-    path: StorePath
+    paths: tuple[StorePath, ...]
     size_bytes: int
     schema: StructType | None
 
@@ -47,13 +41,33 @@ class RawFolder:
         self.spark = spark
         self.root = StorePath.at(spark, location)
 
-    def files(self) -> list[RawFile]:
-        """Find the files and their schemas, from one footer per file."""
-        parts = defaultdict(list)
-        for entry in self.root.files():
-            if name := _MONTHLY_FILE.match(entry.path.relative_to(self.root)):
-                parts[name.group()].append(entry)
-        samples = [entries[0].path for entries in parts.values()]
+    def parts(self, files_per_batch: int | None = None) -> DataFrame:
+        """A listing of the Parquet files, each with the ``source_file`` that it is or belongs to.
+
+        ``is_whole`` says that all parts of that source are in the table. With ``files_per_batch``
+        it is a stream, in which that is never known.
+        """
+        path = F.col("relative_path")
+        return (
+            self.root.listing(files_per_batch)
+            .where(path.endswith(".parquet") | path.contains(".parquet/"))
+            .withColumns({"source_file": _source_file(path), "is_whole": F.lit(not files_per_batch)})
+        )
+
+    def files(self, parts: DataFrame | None = None) -> list[RawFile]:
+        """The monthly files that ``parts`` make up, by default all, with one footer's schema."""
+        if parts is None:
+            return self.files(self.parts()) + self.empty_files()
+        sources = sorted(
+            parts.groupBy("source_file")
+            .agg(
+                F.min("relative_path").alias("sample"),
+                F.sum("size_bytes"),
+                F.collect_list(F.when(~F.col("is_whole"), F.col("relative_path"))),
+            )
+            .collect()
+        )
+        samples = [self.root / source.sample for source in sources]
         footers = in_parallel(StorePath.parquet_footer, samples)
         # Spark starts a job to translate a schema, so it is asked once per distinct footer.
         translated = {
@@ -63,14 +77,25 @@ class RawFolder:
         }
         return [
             RawFile(
-                source_file=RAW_PREFIX + name,
-                path=self.root / name,
-                size_bytes=sum(entry.size_bytes for entry in entries),
+                source_file=name,
+                paths=tuple(self.root / path for path in paths or [name.removeprefix(RAW_PREFIX)]),
+                size_bytes=size_bytes,
                 schema=translated.get(footer),
             )
-            for (name, entries), footer in zip(parts.items(), footers)
+            for (name, _, size_bytes, paths), footer in zip(sources, footers)
         ]
 
+    def empty_files(self) -> list[RawFile]:
+        """The monthly files without a byte, which Spark's listings leave out."""
+        found, folders = [], [self.root]
+        while folders:
+            for path, is_folder, size_bytes in folders.pop().entries():
+                if not path.name.endswith(".parquet"):
+                    folders += [path] * is_folder
+                elif not is_folder and not size_bytes:
+                    found.append(RawFile(RAW_PREFIX + path.relative_to(self.root), (path,), 0, None))
+        return found
+
     def listing(self, files: Iterable[RawFile]) -> DataFrame:
         """``files`` as a table of ``file_path``, ``size_bytes`` and ``footer_fields``."""
         rows = [(file.source_file, file.size_bytes, _footer_fields(file.schema)) for file in files]
@@ -83,21 +108,17 @@ class RawFolder:
         absent columns are null, and so are values that do not fit the wanted type.
         """
         wanted = StructType.fromDDL(schema)
-        alike = defaultdict(dict)
+        alike = defaultdict(list)
         for file in files:
             if file.schema is None:
-                raise OSError(f"{file.path} is not readable Parquet")
-            alike[_matching_fields(file.schema, wanted)][file.path] = file.size_bytes
+                raise OSError(f"{file.paths[0]} is not readable Parquet")
+            alike[_matching_fields(file.schema, wanted)] += [p.literal for p in file.paths]
         if not alike:
             return small_table(self.spark, [], f"source_file string, {schema}")
-        return stack(
-            read_evenly(partial(self._read_alike, found, wanted), sizes)
-            for found, sizes in alike.items()
-        )
+        return stack(self._read_alike(found, wanted, paths) for found, paths in alike.items())
 
     def _read_alike(self, found: _Matches, wanted: StructType, paths: list[str]) -> DataFrame:
-        path = F.concat(F.lit(RAW_PREFIX), self.root.path_of_row(), F.lit("/"))
-        source_file = F.concat(F.substring_index(path, ".parquet/", 1), F.lit(".parquet"))
+        source_file = _source_file(self.root.path_of_row())
         return (
             self.spark.read.schema(StructType([field for field in found if field]))
             .parquet(*paths)
@@ -105,6 +126,12 @@ class RawFolder:
         )
 
 
+def _source_file(relative_path: Column) -> Column:
+    """The path up to the end of the monthly file's name."""
+    path = F.concat(F.lit(RAW_PREFIX), relative_path, F.lit("/"))
+    return F.concat(F.substring_index(path, ".parquet/", 1), F.lit(".parquet"))
+
+
 def _footer_fields(schema: StructType | None) -> list[tuple[str, str]] | None:
     return None if schema is None else [(f.name, f.dataType.simpleString()) for f in schema]
 

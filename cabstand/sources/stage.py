@@ -1,4 +1,8 @@
-"""The stage: normalized trips as headerless CSV, in one folder per monthly file."""
+"""The stage: normalized trips as headerless CSV, in one folder per monthly file.
+
+There is a staged file for every 100,000 rows, so lists of files stay in Spark. Only folders are
+named, moved and removed one by one.
+"""
 
 from __future__ import annotations
 
@@ -6,51 +10,52 @@ import hashlib
 import logging
 import re
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand import schemas
 from cabstand.operators.lookup import Lookup, with_position
 from cabstand.sources.paths import Location, StorePath, in_parallel
-from cabstand.sources.scans import read_evenly
-from cabstand.sources.tables import require_fields
-from cabstand.sources.warehouse import Warehouse
+from cabstand.sources.tables import Table, require_fields
+from cabstand.sources.warehouse import SetNote, Warehouse
 
 _log = logging.getLogger(__name__)
 
 STAGE_PREFIX = "stage/"
 FINISHED_MARKER = "_SUCCESS"
 
-# Each file is listed, moved and removed on its own, so very large loads should raise this.
 ROWS_PER_FILE_SETTING = "spark.cabstand.stagedRowsPerFile"
 MAX_ROWS_PER_FILE = 100_000
 
-# Ends the name of a file that was written here from typed values. In such a file "NaN" is the
-# published value and is loaded as such; in any other file it is unreadable text.
-TYPED_FILE_SUFFIX = ".typed.csv"
-
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][\w .()-]{0,150}", re.ASCII)
+_CSV_LINES = {"lineSep": "\n", "recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+# Spark ends the stem of every file of one write with the same UUID.
+_WRITE_ID_LENGTH = 36
 
 
-def _stem(source_file: str) -> str:
+def stem_of(source_file: str) -> str:
+    """The usual name of a source's stage folder."""
     return source_file.rpartition("/")[2].removesuffix(".parquet")
 
 
-def _digest(source_file: str) -> str:
-    return hashlib.md5(source_file.encode(), usedforsecurity=False).hexdigest()
-
-
-def _folder_names(source_files: Sequence[str]) -> dict[str, str]:
+def _folder_names(source_files: Sequence[str], taken: Collection[str]) -> dict[str, str]:
     """A source's stem, or a digest of its path if the stem is shared or no fit folder name."""
-    uses = Counter(map(_stem, source_files))
-    fit = {stem for stem, count in uses.items() if count == 1 and _PLAIN_NAME.fullmatch(stem)}
-    return {s: _stem(s) if _stem(s) in fit else _digest(s) for s in source_files}
+    uses = Counter(map(stem_of, source_files))
+    names = {}
+    for source in source_files:
+        name = stem_of(source)
+        if uses[name] > 1 or not _PLAIN_NAME.fullmatch(name):
+            name = hashlib.md5(source.encode(), usedforsecurity=False).hexdigest()
+        names[source] = f"{name}-{uuid4().hex}" if name in taken else name
+    return names
 
 
-def _with_size(folder: StorePath) -> tuple[StorePath, int]:
-    return folder, sum(entry.size_bytes for entry in folder.entries())
+def _folder_of(path: Column) -> Column:
+    """The first segment of a path below the stage; empty for a file that lies in no folder."""
+    return F.when(path.contains("/"), F.substring_index(path, "/", 1)).otherwise("")
 
 
 class Stage:
@@ -58,98 +63,128 @@ class Stage:
 
     def __init__(self, spark: SparkSession, location: Location) -> None:
         self.spark = spark
-        self._warehouse = Warehouse(spark, location)
-        self.root = self._warehouse.root
-        self._written: set[StorePath] = set()
-
-    def name_of(self, file: StorePath) -> str:
-        """What ledgers call a staged file."""
-        return STAGE_PREFIX + file.relative_to(self.root)
-
-    def unstaged(self, source_files: Iterable[str], past_folders: Iterable[str] = ()) -> list[str]:
-        """Those of ``source_files`` that have no finished folder, nor one in ``past_folders``."""
-        finished = {folder.name for folder in self._finished_folders()}.union(past_folders)
-        return [s for s in source_files if finished.isdisjoint({_stem(s), _digest(s)})]
-
-    def files(self, finished_only: bool = False) -> dict[StorePath, int]:
-        """The CSV files that hold anything, with their sizes."""
-        finished = self._finished_folders()
-        return {
-            path: size_bytes
-            for path, _, size_bytes in self.root.files()
-            if path.name.endswith(".csv") and size_bytes
-            if not finished_only or path.parent in finished
-        }
-
-    def write(self, trips: DataFrame, source_files: Sequence[str]) -> dict[str, StorePath]:
-        """Replace the folder of each source by its ``trips``, mark it finished and return it.
-
-        All sources are written in one job without a shuffle. One without trips ends up empty.
+        self._warehouse = warehouse = Warehouse(spark, location)
+        self.root = warehouse.root
+        self.origins = Table(warehouse, "_record/origins", schemas.LOADED_SOURCE)
+        self._write_ids = SetNote(warehouse, "_record/writes")
+        self._own_folders = SetNote(warehouse, "_record/folders")
+        self._made_now: set[str] = set()
+
+    def folders(self) -> set[str]:
+        """The names of the folders in the stage."""
+        self._warehouse.recover()
+        return {entry.path.name for entry in self.root.entries() if entry.is_folder}
+
+    def finished_by_others(self) -> set[str]:
+        """The folders that are marked as finished and that the stage has no record of writing."""
+        names = sorted(self.folders() - self._own_folders.read())
+        marked = in_parallel(lambda name: (self.root / name / FINISHED_MARKER).exists(), names)
+        return {name for name, is_marked in zip(names, marked) if is_marked}
+
+    def wrote(self, stage_file: Column) -> Column:
+        """Whether the stage's record says that it wrote this file itself, from typed values."""
+        stem = F.substring_index(F.substring_index(stage_file, "/", -1), ".", 1)
+        return F.right(stem, F.lit(_WRITE_ID_LENGTH)).isin(self._write_ids.read())
+
+    def files(self) -> DataFrame:
+        """``stage_file``, ``folder`` and ``size_bytes`` of every file that holds anything."""
+        self._warehouse.recover()
+        path = F.col("relative_path")
+        return self.root.listing().select(
+            F.concat(F.lit(STAGE_PREFIX), path).alias("stage_file"),
+            _folder_of(path).alias("folder"),
+            "size_bytes",
+        )
+
+    def paths(self, files: DataFrame) -> Iterator[StorePath]:
+        """The path of each ``stage_file``, without holding all of them at once."""
+        for (name,) in files.select("stage_file").toLocalIterator():
+            yield self.root / name.removeprefix(STAGE_PREFIX)
+
+    def write(
+        self, trips: DataFrame, source_files: Sequence[str], parts: DataFrame | None = None
+    ) -> dict[str, StorePath]:
+        """Write the ``trips`` of each source to its folder, mark that finished and return it.
+
+        All sources are written in one job without a shuffle, and each is published by one rename.
+        The files replace what the folder held. With ``parts``, the raw files behind the sources,
+        these are recorded as :attr:`origins`, and only new folders are used.
         """
         require_fields(trips, schemas.STAGED_TRIP)
         max_rows_per_file = self.spark.conf.get(ROWS_PER_FILE_SETTING, str(MAX_ROWS_PER_FILE))
-        folders = {s: self.root / name for s, name in _folder_names(source_files).items()}
-        drafted = {f"source={number}": folder for number, folder in enumerate(folders.values())}
-        rows = with_position(trips, "source_file", list(folders), "source")
+        existing = self.folders()
+        names = _folder_names(source_files, () if parts is None else existing)
+        rows = with_position(trips, "source_file", list(names), "source")
         with self._warehouse.change() as change:
-            for listing in in_parallel(StorePath.files, folders.values()):
-                for entry in listing:
+            for name in existing.intersection(names.values()):
+                for entry in (self.root / name).files():
                     change.supersede(entry.path)
             draft = change.new_draft()
             writer = rows.select(*schemas.TRIP_COLUMNS, "source").write.partitionBy("source")
             writer.option("maxRecordsPerFile", max_rows_per_file).csv(draft.uri)
-            for file, _, _ in draft.files():
-                name = file.name.removesuffix(".csv") + TYPED_FILE_SUFFIX
-                target = drafted[file.parent.name] / name
-                change.add(file, target)
-                self._written.add(target)
+            sources = {f"source={number}": source for number, source in enumerate(names)}
+            drafted = {sources[entry.path.name]: entry.path for entry in draft.entries()}
+            for source, folder in drafted.items():
+                change.add(folder, self.root / names[source])
+            if drafted:
+                example = next(iter(drafted.values())).first_name()
+                self._write_ids.add(change, [example.partition(".")[0][-_WRITE_ID_LENGTH:]])
+            self._own_folders.add(change, names.values())
+            if parts is not None:
+                self.origins.append(change, self._with_folder(parts, names))
+        self._made_now |= set(names.values()) - existing
+        folders = {source: self.root / name for source, name in names.items()}
         in_parallel(lambda folder: (folder / FINISHED_MARKER).write_text(""), folders.values())
-        filled = {file.parent for file in self._written}
-        if empty := [source for source, folder in folders.items() if folder not in filled]:
+        if empty := [source for source in names if source not in drafted]:
             _log.warning("no trips were staged from %s", ", ".join(empty))
         return folders
 
-    def discard(self, files: Iterable[StorePath]) -> None:
-        """Remove those of ``files`` that this object wrote. All others belong to someone else."""
-        own = self._written.intersection(files)
-        in_parallel(StorePath.remove, own)
-        self._written -= own
+    def discard(self, folders: Iterable[str]) -> set[str]:
+        """Remove and return those of ``folders`` that this object made. Others are not its own."""
+        own = self._made_now.intersection(folders)
+        in_parallel(lambda name: (self.root / name).remove(), own)
+        self._made_now -= own
+        return own
 
     def read_trips(self, folders: Mapping[str, StorePath]) -> DataFrame:
         """The trips in the ``folders`` that :meth:`write` returned, with their ``source_file``."""
-
-        def read(paths: list[str]) -> DataFrame:
-            trips = self.spark.read.csv(paths, schema=schemas.STAGED_TRIP)
-            return trips.withColumn("folder", F.substring_index(self.root.path_of_row(), "/", 1))
-
-        rows = read_evenly(read, dict(in_parallel(_with_size, folders.values())))
+        paths = [folder.literal for folder in folders.values()]
+        rows = self.spark.read.csv(paths, schema=schemas.STAGED_TRIP)
         sources = [(folder.name, source_file) for source_file, folder in folders.items()]
         return (
             Lookup.of_values(self.spark, sources, "folder string, source_file string")
-            .attach(rows, {"folder": F.col("folder")})
+            .attach(
+                rows.withColumn("folder", _folder_of(self.root.path_of_row())),
+                {"folder": F.col("folder")},
+            )
             .select("source_file", *schemas.TRIP_COLUMNS)
         )
 
-    def read_lines(self, files: Mapping[StorePath, int]) -> DataFrame:
-        """``stage_file`` and ``line_text`` of every line, also of empty and torn ones."""
-        reader = self.spark.read.option("lineSep", "\n")
-        return read_evenly(lambda paths: self._named(reader.text(paths)), files)
+    def read_lines(self, folders: Collection[str] | None = None) -> DataFrame:
+        """Every line of the CSV files in ``folders``, by default in all, even empty and torn ones.
+
+        A line has its ``line_text``, its ``stage_file`` and that file's ``size_bytes``.
+        """
+        if folders is not None and "" not in folders:
+            paths = [(self.root / name).literal for name in folders]
+            return self._named(self.spark.read.text(paths, **_CSV_LINES))
+        lines = self.spark.read.text([self.root.literal] * self.root.exists(), **_CSV_LINES)
+        if folders is not None:
+            lines = lines.where(_folder_of(self.root.path_of_row()).isin(*folders))
+        return self._named(lines)
 
     def stream_lines(self, files_per_batch: int) -> DataFrame:
         """Like :meth:`read_lines`, for files as they appear."""
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        return self._named(
-            reader.text(
-                self.root.literal, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv"
-            )
-        )
+        return self._named(reader.text(self.root.literal, **_CSV_LINES))
 
     def _named(self, lines: DataFrame) -> DataFrame:
-        stage_file = F.concat(F.lit(STAGE_PREFIX), self.root.path_of_row())
-        return lines.select(stage_file.alias("stage_file"), F.col("value").alias("line_text"))
+        return lines.select(
+            F.concat(F.lit(STAGE_PREFIX), self.root.path_of_row()).alias("stage_file"),
+            F.col("_metadata.file_size").cast("bigint").alias("size_bytes", metadata={}),
+            F.col("value").alias("line_text"),
+        )
 
-    def _finished_folders(self) -> set[StorePath]:
-        self._warehouse.recover()
-        folders = [entry.path for entry in self.root.entries() if entry.is_folder]
-        marked = in_parallel(lambda folder: (folder / FINISHED_MARKER).exists(), folders)
-        return {folder for folder, is_marked in zip(folders, marked) if is_marked}
+    def _with_folder(self, parts: DataFrame, names: Mapping[str, str]) -> DataFrame:
+        folders = Lookup.of_values(self.spark, list(names.items()), "source string, folder string")
+        return folders.attach(parts, {"source": F.col("source_file")}, "inner")

@@ -13,8 +13,7 @@ from pyspark.sql.types import StructType
 
 from cabstand.errors import ConstraintError, SchemaError
 from cabstand.functions.times import day_of, month_of, on_days, wall_clock
-from cabstand.operators.layout import arrange_for_writing, arrange_in_order
-from cabstand.session import core_count
+from cabstand.session import core_count, small_table
 from cabstand.sources.paths import Entry, StorePath, in_parallel
 from cabstand.sources.warehouse import Change, Note, Warehouse
 
@@ -88,19 +87,30 @@ class Table:
         elif StructType.fromDDL(declared) != self.schema:
             raise SchemaError(f"{self.folder} exists as ({declared}), not ({self.schema.toDDL()})")
 
-    def register(self, database: str) -> None:
+    def register(self, name: str) -> None:
         """Enter the table and its present partitions into Spark's catalog, as an external table."""
-        name = f"`{database}`.`{self.name}`"
         partitioning = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
-        location = self.folder.uri.replace("'", r"\'")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({self.schema.toDDL()}) "
-            f"USING parquet {partitioning} LOCATION '{location}'"
+            f"USING parquet {partitioning} LOCATION {self.folder.quoted}"
         )
         if self.partition_by:
             self.spark.catalog.recoverPartitions(name)
         self.spark.catalog.refreshTable(name)
 
+    def publish_view(self, name: str, columns: Sequence[str]) -> None:
+        """Create a view of SQL ``columns`` that lists the table's files anew for every query."""
+        # The view also reads a file without rows, which gives the schema while the table is empty.
+        blank = Table(self.warehouse, f"blank/{self.name}", self.schema.toDDL())
+        if not blank.folder.entries():
+            with self.warehouse.change() as change:
+                blank.append(change, small_table(self.spark, [], self.schema.toDDL()))
+        folders = f"{self.name}/{self.partition_by}=*" if self.partition_by else self.name
+        files = f"{self.warehouse.root.literal}/{{{blank.name},{folders}}}".replace("`", "``")
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(columns)} FROM parquet.`{files}`"
+        )
+
     def data_files(self, partitions: Iterable[object] | None = None) -> list[Entry]:
         """The files of the given partitions, by default of the whole table."""
         listings = in_parallel(StorePath.files, self._folders(partitions))
@@ -126,14 +136,24 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(draft.literal)
 
     def append(self, change: Change, rows: DataFrame) -> StorePath:
-        """Add ``rows`` as files of a good size, and return the draft folder that holds them.
+        """Add ``rows`` as files of a good size, and return the draft folder that holds them."""
+        return self.append_as_distributed(change, self.arrange(rows))
 
-        A partitioned table reads ``rows`` more than once, so pin them if they are costly.
-        """
-        return self.append_as_distributed(change, self._arrange(self._conform(rows)))
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Deal ``rows`` to tasks: few partitions for each task, and many tasks for a hot one."""
+        return self._arrange(self._conform(rows))
 
     def append_as_distributed(self, change: Change, rows: DataFrame) -> StorePath:
         """Like :meth:`append` without moving rows: it writes a file per task and partition."""
+        return self._write(change, rows)
+
+    def rewrite(self, change: Change, files: Iterable[StorePath], rows: DataFrame) -> None:
+        """Replace ``files`` by ``rows``, which are their own rows in another arrangement."""
+        self._write(change, rows)
+        for file in files:
+            change.supersede(file)
+
+    def _write(self, change: Change, rows: DataFrame) -> StorePath:
         rows = self._conform(rows)
         keys = [self.partition_by] if self.partition_by else []
         if self._sort_by:
@@ -170,9 +190,14 @@ class Table:
     def _arrange(self, rows: DataFrame) -> DataFrame:
         if not self.partition_by:
             return rows.hint("rebalance")
-        if self._sort_by:
-            return arrange_in_order(rows, self.partition_by, self._sort_by)
-        return arrange_for_writing(rows, self.partition_by)
+        if not self._sort_by:
+            return rows.hint("rebalance", self.partition_by)
+        # The task that a row comes from breaks ties, so that even copies of one row are split.
+        return (
+            rows.withColumn("_origin", F.spark_partition_id())
+            .repartitionByRange(self.partition_by, *self._sort_by, "_origin")
+            .drop("_origin")
+        )
 
     def _folder_names(self, partitions: Iterable[object]) -> set[str]:
         return {f"{self.partition_by}={value}" for value in partitions}
@@ -244,23 +269,11 @@ class PickupTable(Table):
             rows = rows.unionByName(self.read(partitions).where(~on_days(self._time_column, days)))
         self.replace(change, rows, partitions)
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        if self._sort_by:
-            return super()._arrange(rows)
-        return arrange_for_writing(rows, self.partition_by, day_of(self._time_column))
-
     def _conform(self, rows: DataFrame) -> DataFrame:
         return super()._conform(self.with_partition(rows))
 
 
-class AggregateTable(PickupTable):
-    """A :class:`PickupTable` for the rows of a costly aggregation, which it computes only once."""
-
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance", self.partition_by)
-
-
-class SmallAggregateTable(AggregateTable):
+class SmallPickupTable(PickupTable):
     """For partitions that the number of days and zones keeps small: each becomes one file."""
 
     def _arrange(self, rows: DataFrame) -> DataFrame:

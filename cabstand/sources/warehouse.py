@@ -9,7 +9,7 @@ after that, whoever uses the folder next finishes the moves. The tables stay pla
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -70,6 +70,12 @@ class Warehouse:
         self.recover()
         return (self._published / f"{name}.json").exists()
 
+    def reclaimable(self) -> list[StorePath]:
+        """The folders of replaced files and of failed jobs' drafts, which no reader needs."""
+        self.recover()
+        folders = (self.root / "_replaced", self.root / "_drafts")
+        return [entry.path for folder in folders for entry in folder.entries()]
+
     def recover(self) -> None:
         """Finish pending moves. File names are never reused, so repeating this is harmless."""
         for entry in self._pending.entries():
@@ -98,3 +104,29 @@ class Note:
         draft = change.new_draft()
         draft.write_text(text)
         change.add(draft, self._folder / draft.name)
+
+
+class SetNote:
+    """A set of short texts that is published together with the tables it describes."""
+
+    def __init__(self, warehouse: Warehouse, name: str) -> None:
+        self._warehouse = warehouse
+        self._folder = warehouse.root / name
+        self._note = Note(warehouse, name)
+
+    def read(self) -> set[str]:
+        """The published texts. A change that adds to them twice leaves two files."""
+        self._warehouse.recover()
+        texts = (entry.path.read_text() for entry in self._folder.entries())
+        return {line for text in texts for line in text.split("\n")}
+
+    def add(self, change: Change, texts: Iterable[str]) -> None:
+        """Add ``texts`` as part of ``change``."""
+        known = self.read()
+        if new := set(texts) - known:
+            self._note.write(change, "\n".join(sorted(known | new)))
+
+    def clear(self, change: Change) -> None:
+        """Take all texts out as part of ``change``."""
+        for entry in self._folder.entries():
+            change.supersede(entry.path)

@@ -6,18 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cabstand.functions.filenames import enclosing_folder
 from cabstand.functions.times import utc_now, wall_clock, whole_seconds
-from cabstand.operators.lookup import Lookup
-from cabstand.plans.ingest.loading import load_lines
+from cabstand.plans.ingest.catalog import require_schemas
+from cabstand.plans.ingest.loading import load_lines, unloaded_lines, with_load_state
 from cabstand.plans.ingest.staging import DEFAULT_BOUNDS, PickupBounds, select_trips
 from cabstand.plans.store.trip_store import TripStore
 from cabstand.plans.zones.directory import ZoneIds
 from cabstand.schemas import TIME_COLUMNS
-from cabstand.sources.eras import ERA_ZONED
+from cabstand.session import pin
+from cabstand.sources.eras import COORDINATE_FOLDER, ERA_ZONED
 from cabstand.sources.paths import Location
+from cabstand.sources.raw_files import RawFolder
 from cabstand.sources.stage import Stage
 from cabstand.sources.warehouse import Change
-from cabstand.streaming.batches import FILES_PER_BATCH, apply_each_batch, watch_parquet
+from cabstand.streaming.batches import FILES_PER_BATCH, apply_each_batch
 
 
 def ingest_zoned_files(
@@ -29,21 +32,30 @@ def ingest_zoned_files(
     every: str | None = None,
     refresh: bool = False,
 ) -> StreamingQuery:
-    """Append the trips of raw files from 2011 on as they land, by the rules of the batch load."""
-    raw = watch_parquet(store.spark, landing_folder, ERA_ZONED.schema, files_per_batch)
-    named = raw.withColumn("source_file", F.col("_metadata.file_path"))
-    trips = (
-        select_trips(named, ERA_ZONED, bounds=bounds)
-        .drop("source_file")
-        .withColumns({name: whole_seconds(name) for name in TIME_COLUMNS})
-        .dropna(subset=["passenger_count", "dropoff_datetime"])
-    )
+    """Append the trips of raw files from 2011 on as they land, by the rules of the batch load.
 
-    def insert(change: Change, batch: DataFrame) -> None:
-        store.insert(change, batch.withColumn("inserted_at", wall_clock(utc_now())), zone_ids)
+    The stream delivers file names, and each file is then checked and read by its own schema. A
+    faulty one stops the stream by name, which goes on once the file is mended or taken away.
+    Files that the batch load has recorded are skipped, and those before 2011 are left to it.
+    """
+    raw = RawFolder(store.spark, landing_folder)
+    is_zoned = enclosing_folder(F.col("source_file")) != COORDINATE_FOLDER
+
+    def insert(change: Change, landed: DataFrame) -> None:
+        parts = pin(store.unloaded(pin(landed)))
+        files = raw.files(parts)
+        require_schemas(raw.listing(files).withColumn("era", F.lit(ERA_ZONED.name)))
+        trips = (
+            select_trips(raw.read(files, ERA_ZONED.schema), ERA_ZONED, bounds=bounds)
+            .withColumns({name: whole_seconds(name) for name in TIME_COLUMNS})
+            .dropna(subset=["passenger_count", "dropoff_datetime"])
+        )
+        store.insert(change, trips.withColumn("inserted_at", wall_clock(utc_now())), zone_ids)
+        store.sources.append(change, parts.withColumn("folder", F.lit(None).cast("string")))
 
     afterwards = store.refresh_rollups if refresh else None
-    return apply_each_batch(trips, store.warehouse, "zoned-files", insert, every, afterwards)
+    landing = raw.parts(files_per_batch).where(is_zoned)
+    return apply_each_batch(landing, store.warehouse, "zoned-files", insert, every, afterwards)
 
 
 def load_staged_files(
@@ -57,11 +69,10 @@ def load_staged_files(
     """Load each staged file as it appears, unless the ledger has it from a batch load."""
 
     def load(change: Change, lines: DataFrame) -> None:
-        if store.ledger.data_files():
-            files = lines.select("stage_file").distinct()
-            new = Lookup(files.join(store.ledger.read(), "stage_file", "left_anti"))
-            lines = new.attach(lines, {"stage_file": F.col("stage_file")}, "inner")
-        load_lines(store, change, lines, zone_ids)
+        if store.ledger.folder.exists():
+            files = lines.select("stage_file", "size_bytes").distinct()
+            lines = unloaded_lines(lines, with_load_state(files, store))
+        load_lines(stage, store, change, lines, zone_ids, utc_now())
 
     lines = stage.stream_lines(files_per_batch)
     afterwards = store.refresh_rollups if refresh else None

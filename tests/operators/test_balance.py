@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 import pytest
 from pyspark.sql import functions as F
 
-from cabstand.operators import layout
 from cabstand.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from cabstand.operators.ordering import with_row_number
 from cabstand.session import small_table
+from cabstand.sources.tables import Table
 from tests.comparing import assert_same_rows, physical_plan
 
 _ROWS = 60_000
@@ -63,33 +61,21 @@ def test_copies_of_one_row_are_numbered_by_several_tasks(skewed):
     assert _largest_share(numbered) < 0.25
 
 
-@pytest.mark.parametrize(
-    "arrange",
-    [layout.arrange_for_writing, partial(layout.arrange_in_order, order=[])],
-    ids=["unsorted", "sorted"],
-)
-def test_a_hot_folder_is_written_by_several_tasks_and_others_by_one(monkeypatch, skewed, arrange):
-    monkeypatch.setattr(layout, "ROWS_PER_TASK", _ROWS // 10)
-    rows = skewed.withColumn("key", F.nullif("key", F.lit(7)))
-
-    arranged = arrange(rows, "key")
-
-    assert _largest_share(arranged) < 0.25
-    assert arranged.select("key", F.spark_partition_id()).distinct().count() < 200 + 20
-    assert_same_rows(arranged, rows)
-
-
-def test_a_repeated_task_deals_its_rows_alike_in_whatever_order_they_come(spark):
-    rows = spark.range(_ROWS, numPartitions=16).withColumn("key", F.col("id") % 50)
-
-    def dealt(rows):
-        return layout.arrange_for_writing(rows, "key").select("id", F.spark_partition_id())
-
-    backwards = rows.mapInArrow(lambda batches: (batch[::-1] for batch in batches), rows.schema)
-    assert_same_rows(dealt(backwards), dealt(rows))
-
-
-def test_rows_that_are_already_grouped_are_written_without_a_shuffle(spark):
-    grouped = spark.range(_ROWS, numPartitions=6).select(F.floor(F.col("id") / 10_000).alias("key"))
-
-    assert "Exchange" not in physical_plan(layout.arrange_for_writing(grouped, "key"))
+@pytest.mark.parametrize("order", [[], ["value"]], ids=["unsorted", "sorted"])
+def test_a_hot_folder_is_written_by_several_tasks_and_others_by_one(
+    spark, configure, warehouse, order
+):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "10k")
+    configure("spark.sql.shuffle.partitions", 16)
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.nullif(F.col("id") % 40, F.lit(7)))
+    rows = spark.range(_ROWS, numPartitions=16).select(F.xxhash64("id").alias("value"), key)
+    table = Table(warehouse, "numbers", "value bigint, key bigint", "key").written_as("none", order)
+
+    with warehouse.change() as change:
+        table.append(change, rows.toDF("value", "key"))
+
+    files = table.read().groupBy("_metadata.file_path").count().collect()
+    assert max(count for _, count in files) / _ROWS < 0.25
+    assert len(files) < 40 + 20
+    assert_same_rows(table.read(), rows)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import pytest
 
-from cabstand.errors import SchemaError
+from cabstand.errors import SchemaError, SkippedFilesError
 from cabstand.plans.ingest.etl import run_etl
+from cabstand.plans.ingest.loading import load_stage
 from cabstand.plans.ingest.staging import PickupBounds
 from cabstand.sources.eras import ERA_2009, ERA_2010
 from cabstand.sources.paths import StorePath
-from cabstand.sources.stage import Stage
+from cabstand.sources.stage import ROWS_PER_FILE_SETTING, Stage
 from cabstand.sources.tables import Table
 from tests.building import (
     NAN,
@@ -18,6 +21,7 @@ from tests.building import (
     file_names,
     lookup_table,
     shapes_table,
+    staged_line,
     stopped_at,
     write_lines,
     write_parquet,
@@ -111,15 +115,60 @@ def test_bounds_and_waves(store, run):
     assert len(finished.new_loads) == 2
 
 
-def test_stray_files_are_reported_and_skipped(raw, store, run, caplog):
+def test_stray_files_fail_the_run_unless_they_may_be_skipped(raw, store, run):
     write_parquet(raw / "Pre2011/trips_2015-01.parquet", [zoned_record()])
-    write_parquet(raw / "mirror/Post2011/trips_2023-01.parquet", [zoned_record()])
     write_lines(raw / "Post2011/trips_2023-02.parquet", "a cut-off download, made up for the test")
+    write_lines(raw / "Post2011/trips_2023-03.parquet")
 
-    run()
+    with pytest.raises(SkippedFilesError, match="trips_2023-02.parquet: not readable") as refusal:
+        run()
+    assert not store.trip.data_files()
 
+    assert run(allow_skipped=True).skipped == refusal.value.skipped
+    assert len(refusal.value.skipped) == 3
     assert_same_rows(_stored(store), _LOADED)
-    assert sum("skipping" in message for message in caplog.messages) == 3
+
+
+def test_files_of_one_name_all_load_whenever_they_come(raw, store, run):
+    write_parquet(raw / "mirror/Post2011/trips_2023-01.parquet", [zoned_record(fare=3.0)])
+    run()
+    write_parquet(raw / "later/Post2011/trips_2023-01.parquet", [zoned_record(fare=3.0)])
+
+    assert run().transformed == ["raw/later/Post2011/trips_2023-01.parquet"]
+
+    assert_same_rows(_stored(store), _LOADED + _LOADED[2:4])
+
+
+def test_all_leftovers_load_and_only_a_finished_folder_stands_for_its_raw_file(
+    spark, tmp_path, store, zone_ids, run
+):
+    stage, reported = tmp_path / "stage", []
+    write_lines(stage / "trips_2023-01/early.csv", staged_line(7))
+    load_stage(Stage(spark, stage), store, zone_ids)
+    write_lines(stage / "trips_2023-01/unfinished.csv", staged_line(8))
+    write_lines(stage / "without a raw file/a.csv", staged_line(9))
+    write_lines(stage / "trips_2009-05/_SUCCESS")
+
+    loaded = run(on_loaded=reported.extend).loaded_trips().select("origin", "fare_amount")
+
+    from_raw = [("raw", fare) for *_, fare in _LOADED[1:]]
+    assert_same_rows(loaded, [("staged", 8.0), ("staged", 9.0), *from_raw])
+    assert sorted(path.name for path in reported) == ["a.csv", "early.csv", "unfinished.csv"]
+    assert run(stage="another stage").transformed == []
+
+
+def test_file_calls_do_not_grow_with_the_staged_files(configure, raw, run):
+    configure(ROWS_PER_FILE_SETTING, 1)
+    run()
+
+    def calls_for(month, rows):
+        write_parquet(raw / f"Post2011/trips_2022-{month}.parquet", [zoned_record()] * rows)
+        calls, resolve = [], StorePath._path.fget
+        with patch.object(StorePath, "_path", property(lambda p: calls.append(p) or resolve(p))):
+            assert run().loaded_files().count() == rows
+        return len(calls)
+
+    assert calls_for("01", 1) >= calls_for("02", 60) - 5
 
 
 def test_a_missing_field_stops_the_run_before_anything_is_stored(raw, store, run):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from cabstand.errors import ConstraintError
 from cabstand.plans.ingest.loading import OUTCOMES, load_stage, merge_lines
 from cabstand.sources.stage import Stage
 from tests.building import append, at, staged_line, stopped_at, trip, write_lines
@@ -47,27 +48,54 @@ def test_files_of_others_stay_but_are_not_loaded_twice(stage, store, zone_ids):
     load_stage(stage, store, zone_ids)
 
     assert load_stage(stage, store, zone_ids) == []
-    assert len(stage.files()) == 3
+    assert stage.files().count() == 3
     assert store.trips().count() == 4
 
 
-def test_the_owner_hears_of_a_file_only_once_it_is_loaded(stage, store, zone_ids):
-    reported = []
+def test_the_owner_hears_of_a_file_once_it_is_loaded_and_again_after_a_stop(stage, store, zone_ids):
+    files, reported = sorted(stage.paths(stage.files())), []
 
     with stopped_at(Stage, "read_lines", call=2):
-        load_stage(stage, store, zone_ids, on_loaded=reported.extend, files_per_load=1)
-    assert reported == list(stage.files())[:1]
+        load_stage(stage, store, zone_ids, on_loaded=reported.extend, bytes_per_load=1)
+    assert sorted(reported) == files[:2]
     assert store.trips().count() == 3
 
+    reported.clear()
     load_stage(stage, store, zone_ids, on_loaded=reported.extend)
-    assert reported == list(stage.files())
+    assert sorted(reported) == files
     assert store.trips().count() == 4
 
 
+def test_lines_parse_alike_under_any_file_name(spark, tmp_path, store, zone_ids):
+    names = ["loose.csv", "a b+%/x.typed.csv", "deep/er/part-00000.c000.csv"]
+    for name in names:
+        write_lines(tmp_path / "in" / name, f"NaN,Infinity,2.7,1,1,{_TIMES}", "1,1,1,1,1,2020,2020")
+
+    load_stage(Stage(spark, tmp_path / "in"), store, zone_ids)
+
+    loaded = store.trips().select("trip_distance", "fare_amount", "passenger_count")
+    assert_same_rows(loaded, [(None, None, 2)] * len(names))
+    assert load_stage(Stage(spark, tmp_path / "in"), store, zone_ids) == []
+
+
+def test_a_new_file_in_a_loaded_folder_loads_and_a_changed_one_is_refused(
+    tmp_path, stage, store, zone_ids
+):
+    load_stage(stage, store, zone_ids)
+    write_lines(tmp_path / "stage/a/3.csv", staged_line(3))
+    load_stage(stage, store, zone_ids)
+    write_lines(tmp_path / "stage/a/3.csv", staged_line(3), staged_line(4))
+
+    with pytest.raises(ConstraintError, match="stage/a/3.csv"):
+        load_stage(stage, store, zone_ids, on_loaded=pytest.fail)
+
+    assert store.trips().count() == 5
+
+
 def test_a_merge_inserts_only_what_is_lacking(stage, store, zone_ids):
     committed = trip(miles=1.5, fare=2.0, minutes=0)
     append(store.trip, [committed])
-    lines = stage.read_lines(stage.files())
+    lines = stage.read_lines()
 
     inserted = merge_lines(store, lines, zone_ids)
 

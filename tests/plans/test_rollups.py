@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from cabstand.plans.rollups import audits
 from cabstand.plans.rollups.sketches import DistanceSketches
 from cabstand.plans.rollups.summary import DailySummary, daily_statistics
-from cabstand.sources.warehouse import Note
-from tests.building import NAN, at, file_names, stopped_at, trip, trips_table
+from cabstand.sources.trip_table import TripTable
+from tests.building import NAN, append, file_names, stopped_at, trip, trips_table
 from tests.comparing import assert_same_rows
 
 _EARLY = [trip("2020-05-01", fare=4.0), trip("2020-05-02"), trip("2023-01-10", fare=NAN)]
@@ -23,29 +24,57 @@ _SUMMARY = [
 
 
 @pytest.fixture
-def summary(spark, warehouse):
+def table(warehouse):
+    table = TripTable(warehouse, followers=[DailySummary.name])
+    append(table, _EARLY)
+    return table
+
+
+@pytest.fixture
+def summary(warehouse, table):
     summary = DailySummary(warehouse)
-    summary.refresh(trips_table(spark, _EARLY))
+    summary.refresh(table)
     return summary
 
 
-def test_a_refresh_recomputes_only_the_days_of_new_rows(spark, summary):
-    trips, untouched = trips_table(spark, _EARLY + _LATE), file_names(summary.table, ["2023-01-01"])
+def test_a_refresh_reads_and_recomputes_only_the_days_of_new_rows(table, summary):
+    untouched = file_names(summary.table, ["2023-01-01"])
+    append(table, _LATE)
+    # Deliberately corrupted, so that opening another partition would fail.
+    for entry in table.data_files(["2023-01-01"]):
+        Path(entry.path.plain).write_text("not Parquet")
 
-    assert summary.refresh(trips) == [date(2020, 5, 1)]
+    assert summary.refresh(table) == [date(2020, 5, 1)]
 
     assert_same_rows(daily_statistics(summary.read()), _SUMMARY)
     assert file_names(summary.table, ["2023-01-01"]) == untouched
-    assert summary.refreshed_through() == at("2023-02-01")
-    assert summary.refresh(trips) == []
+    assert summary.refresh(table) == []
+
+
+def test_rows_with_an_equal_or_older_insertion_time_reach_both_rollups(store):
+    for inserted in ("2023-02-01", "2023-02-01", "2023-01-15"):
+        append(store.trip, [trip(inserted=inserted)])
+        store.refresh_rollups()
+
+    assert [rollup.read().first().num_trips for rollup in store.rollups] == [3, 3]
+
+
+def test_an_insertion_date_is_read_from_the_partitions_that_it_touched(table):
+    append(table, _LATE)
+
+    rows = table.read_inserted([date(2023, 2, 1)])
+
+    assert_same_rows(rows.drop(table.partition_by), _LATE)
+    assert all("=2020-05-01" in path for path in rows.inputFiles())
+    assert not table.read_inserted([date(2023, 2, 2)]).inputFiles()
 
 
-def test_a_stopped_refresh_is_made_up_for(spark, summary):
-    trips = trips_table(spark, _EARLY + _LATE)
-    with stopped_at(Note, "write"):
-        summary.refresh(trips)
+def test_a_stopped_refresh_is_made_up_for(table, summary):
+    append(table, _LATE)
+    with stopped_at(TripTable, "caught_up"):
+        summary.refresh(table)
 
-    summary.refresh(trips)
+    summary.refresh(table)
 
     assert_same_rows(daily_statistics(summary.read()), _SUMMARY)
 

@@ -74,12 +74,27 @@ def test_a_partition_is_compressed_a_day_after_its_end_and_after_late_trips(tabl
     late = [trip("2023-01-20", route=(1, 1), inserted="2023-04-01")]
     append(table, late)
     assert compact(table) == 0
-    assert compression.compress_partitions(table) == [_JANUARY, _FEBRUARY]
+    assert compression.compress_partitions(table, merge=True) == [_JANUARY, _FEBRUARY]
 
     _assert_compressed(table, _JANUARY)
     assert_same_rows(table.read().drop(table.partition_by), _TRIPS + late)
 
 
+def test_late_trips_are_compressed_alone_and_replaced_bytes_are_reported(store, table):
+    replaced_bytes = sum(entry.size_bytes for entry in table.data_files())
+    compression.compress_partitions(table)
+    settled, late = file_names(table), [trip("2023-01-20", inserted="2023-04-01")]
+    append(table, late)
+    store.refresh_rollups()
+
+    assert compression.compress_partitions(table) == [_JANUARY]
+
+    assert settled < file_names(table) and not compression.uncompressed_files(table)
+    assert_same_rows(store.trips(), _TRIPS + late)
+    assert store.summary.refresh(table) == []
+    assert sum(row.size_bytes for row in store.reclaimable().collect()) > replaced_bytes
+
+
 def test_settled_months_are_reported_as_compressed(spark, odd_dir):
     report = compression.compress_settled_partitions(spark, odd_dir)
 

@@ -65,6 +65,19 @@ def test_a_null_or_repeated_location_id_stops_the_load(spark, store, zone_id):
     assert store.location.read().isEmpty()
 
 
+def test_only_locations_without_trips_may_go_and_no_writer_may_then_use_them(spark, store, zone_ids):
+    store.setup(lookup_table(spark), trips_table(spark, [trip(route=(1, 2))]))
+
+    with pytest.raises(ConstraintError, match=r"refer to \[2\]"):
+        store.setup(lookup_table(spark, LOOKUP_ROWS[:1]))
+    assert store.location.read().count() == 3
+
+    store.setup(lookup_table(spark, LOOKUP_ROWS[:2]))
+    with store.warehouse.change() as change:
+        store.insert(change, trips_table(spark, [trip(route=(3, 1))]), zone_ids)
+    assert _sizes(store)[:2] == [(2, 0), (1, 1)]
+
+
 def test_a_delete_corrects_minima_and_removes_emptied_days(filled):
     untouched = [file_names(table, [_FEBRUARY]) for table in (filled.trip, filled.summary.table)]
 
@@ -82,9 +95,12 @@ def test_a_delete_corrects_minima_and_removes_emptied_days(filled):
 
 def test_a_republished_month_replaces_all_of_the_old_one(spark, filled):
     untouched, new = file_names(filled.trip, [_FEBRUARY]), [trip("2023-01-31", fare=1.0)]
+    bad = [trip(route=(999, 1)), (*trip()[:6], None, at("2023-01-01"))]
 
-    upkeep.replace_month(filled.trip, _JANUARY, trips_table(spark, new), filled.rollups)
+    for _ in range(2):
+        upkeep.replace_month(filled, _JANUARY, trips_table(spark, new + bad))
 
+    assert_same_rows(filled.rejected_trips.read().drop("reason"), bad)
     assert_same_rows(filled.trips(), new + _TRIPS[4:])
     assert file_names(filled.trip, [_FEBRUARY]) == untouched
     assert summary_drift(filled.summary.read(), filled.trips()).isEmpty()
@@ -113,6 +129,13 @@ def test_dumped_files_are_bounded_and_in_order_by_name(spark, tmp_path):
     )
 
 
+def test_a_dump_whose_names_would_not_sort_is_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(access, "_MAX_DUMP_TASKS", 2)
+
+    with pytest.raises(ValueError, match="would not sort"):
+        access.dump_in_pickup_order(trips_table(spark, [trip()] * 200), str(tmp_path / "dump"), 1)
+
+
 def test_busy_routes_are_cut_to_their_newest_before_the_shuffle(spark, odd_dir):
     plan = physical_plan(access.latest_trips_per_route(spark, odd_dir))
 

@@ -3,28 +3,32 @@
 from __future__ import annotations
 
 import sqlite3
-from contextlib import closing
 from dataclasses import replace
 from functools import partial
 
 import pytest
 from pyspark import TaskContext
 
-from cabstand.plans.ingest.loading import load_into_database
+from cabstand.plans.ingest.provisioning import (
+    load_into_database,
+    prepare_database,
+    provision_database,
+)
 from cabstand.session import small_table
 from cabstand.sources.database import Database
-from tests.building import staged_line
+from tests.building import at, lookup_table, staged_line, write_lines
 from tests.comparing import assert_same_rows
 
 _FARES = [(float(fare),) for fare in range(12)]
-_RECEIPTS = [("large.csv", 10), ("small.csv", 2), ("torn.csv", 0)]
+_RECEIPTS = [("large.csv", 10, None), ("small.csv", 2, None), ("torn.csv", 0, None)]
+_ENDLESS = "WITH RECURSIVE n(i) AS (SELECT 1 UNION ALL SELECT i + 1 FROM n) SELECT max(i) FROM n"
 
 
 @pytest.fixture
-def database(tmp_path):
-    file = str(tmp_path / "trips.sqlite")
-    connect = partial(sqlite3.connect, file, timeout=60, isolation_level="IMMEDIATE")
-    return Database(connect, pause_seconds=0)
+def database(spark, tmp_path):
+    database = Database.of("sqlite3", str(tmp_path / "trips.sqlite"))
+    prepare_database(database, lookup_table(spark))
+    return database
 
 
 @pytest.fixture
@@ -34,17 +38,13 @@ def lines(spark):
     return small_table(spark, [*rows, ("torn.csv", "1.5,1")], "stage_file string, line_text string")
 
 
-def _select(database, query):
-    with closing(database.connect()) as connection:
-        return connection.execute(query).fetchall()
+def test_files_of_one_and_of_several_batches_are_loaded_once(configure, database, lines, zone_ids):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
 
-
-def test_small_and_split_files_are_loaded_once(database, lines, zone_ids):
     for _ in range(2):
-        assert_same_rows(load_into_database(lines, zone_ids, database, rows_per_task=3), _RECEIPTS)
+        assert_same_rows(load_into_database(lines, zone_ids, database), _RECEIPTS)
 
-    assert_same_rows(_select(database, "SELECT fare_amount FROM trip"), _FARES)
-    assert _select(database, "SELECT count(*) FROM trip_part") == [(0,)]
+    assert_same_rows(database.select("SELECT fare_amount FROM trip"), _FARES)
 
 
 def test_a_task_that_is_lost_after_its_commit_doubles_no_rows(database, lines, zone_ids):
@@ -56,27 +56,58 @@ def test_a_task_that_is_lost_after_its_commit_doubles_no_rows(database, lines, z
 
     flaky = replace(database, connect=partial(database.connect, factory=LostAfterCommit))
 
-    assert_same_rows(load_into_database(lines, zone_ids, flaky, rows_per_task=3), _RECEIPTS)
-    assert_same_rows(_select(database, "SELECT fare_amount FROM trip"), _FARES)
+    assert_same_rows(load_into_database(lines, zone_ids, flaky), _RECEIPTS)
+    assert_same_rows(database.select("SELECT fare_amount FROM trip"), _FARES)
+
+
+def test_a_timeout_half_way_is_rolled_back_and_tried_again(
+    configure, tmp_path, database, lines, zone_ids
+):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    timed_out = tmp_path / "timed-out"
+
+    def write(cursor, table, batch):
+        assert len(batch) <= 3
+        fares = batch["fare_amount"].to_pylist()
+        cursor.executemany(f"INSERT INTO {table} VALUES (0, ?, 1, 1, 1, '', '')", zip(fares))
+        if len(batch) == 1 and not timed_out.exists():
+            timed_out.touch()
+            raise TimeoutError
+
+    receipts = load_into_database(lines, zone_ids, replace(database, bulk_writer=write))
+
+    assert timed_out.exists()
+    assert_same_rows(receipts, _RECEIPTS)
+    assert_same_rows(database.select("SELECT fare_amount FROM trip"), _FARES)
 
 
-def _timing_out(database, times):
-    timeouts = [TimeoutError] * times
+def test_the_database_itself_refuses_unknown_zones(database, lines, zone_ids):
+    def write(cursor, table, batch):
+        cursor.execute(f"INSERT INTO {table} VALUES (0, 0, 1, 1, 99, '', '')")
 
-    def connect():
-        if timeouts:
-            raise timeouts.pop()
-        return database.connect()
+    with pytest.raises(Exception, match="FOREIGN KEY"):
+        load_into_database(lines, zone_ids, replace(database, bulk_writer=write))
 
-    return replace(database, connect=connect)
 
+def test_a_file_over_the_time_limit_is_reported_and_stays_for_the_next_run(spark, tmp_path):
+    write_lines(tmp_path / "lookup.csv", "id,b,z,s", "1,a,One,s", "2,a,Two,s", f"3,{'x' * 51},z,s")
+    write_lines(tmp_path / "stage/quick.csv", staged_line(1), staged_line(2).replace(",1,2,", ",,2,"))
+    write_lines(tmp_path / "stage/slow.csv", staged_line(4), staged_line(8).replace(",2,", ",3,"))
+    database, committed = Database.of("sqlite3", str(tmp_path / "new.sqlite")), []
 
-def test_timeouts_are_tried_again(database):
-    _timing_out(database, database.attempts - 1).create_tables()
+    def stall(cursor, table, batch):
+        cursor.execute(_ENDLESS)
 
-    assert _select(database, "SELECT count(*) FROM trip") == [(0,)]
+    def run(target):
+        lookup, stage = str(tmp_path / "lookup.csv"), tmp_path / "stage"
+        return provision_database(spark, target, lookup, stage, committed.extend)
 
+    stalled = run(replace(database, bulk_writer=stall, seconds_per_file=0.2))
+    assert stalled.receipts.where("problem IS NOT NULL").count() == 2 and not committed
 
-def test_the_last_timeout_fails_the_job(database):
-    with pytest.raises(TimeoutError):
-        _timing_out(database, database.attempts).create_tables()
+    time = at("2023-01-10 08:00")
+    assert_same_rows(
+        run(database).zones,
+        [(1, "One", 2, 0, 5.0, time), (2, "Two", 0, 3, None, None), (None, None, 1, 0, 2.0, time)],
+    )
+    assert sorted(path.name for path in committed) == ["quick.csv", "slow.csv"]

@@ -13,7 +13,7 @@ from cabstand.errors import SchemaError
 from cabstand.session import small_table
 from cabstand.sources.eras import ERA_ZONED
 from cabstand.sources.raw_files import RawFolder
-from cabstand.sources.stage import ROWS_PER_FILE_SETTING, Stage
+from cabstand.sources.stage import FINISHED_MARKER, ROWS_PER_FILE_SETTING, Stage
 from cabstand.sources.zone_files import read_lookup_csv, read_shape_file
 from tests.building import NAN, at, write_lines, write_parquet, zoned_record
 from tests.comparing import assert_same_rows
@@ -75,8 +75,9 @@ def test_staged_files_are_bounded_and_read_back_unchanged(spark, configure, tmp_
     folders = stage.write(_staged_trips(spark, rows).coalesce(1), sources)
 
     assert_same_rows(stage.read_trips(folders), rows)
-    assert max(len(file.read_text().splitlines()) for file in stage.files()) == 2
-    assert stage.unstaged([*sources, "new.parquet"]) == ["new.parquet"]
+    assert max(len(file.read_text().splitlines()) for file in stage.paths(stage.files())) == 2
+    assert [(folders[source] / FINISHED_MARKER).exists() for source in sources] == [True] * 3
+    assert stage.finished_by_others() == set()
 
 
 def test_a_source_without_trips_is_reported(spark, tmp_path, caplog):
@@ -111,9 +112,9 @@ def test_the_stage_removes_only_files_that_it_wrote(spark, tmp_path):
     stage = Stage(spark, tmp_path)
     stage.write(_staged_trips(spark, [_staged_row("ours.parquet", 1.0)]), ["ours.parquet"])
 
-    stage.discard(stage.files())
+    stage.discard(stage.folders())
 
-    assert [stage.name_of(file) for file in stage.files()] == ["stage/theirs/a.csv"]
+    assert [file.stage_file for file in stage.files().collect()] == ["stage/theirs/a.csv"]
 
 
 def test_large_files_among_many_small_ones_are_read_by_several_tasks(spark, configure, tmp_path):
@@ -122,9 +123,11 @@ def test_large_files_among_many_small_ones_are_read_by_several_tasks(spark, conf
         write_lines(tmp_path / f"a/{number}.csv", *["x" * 99] * (30_000 if number < 4 else 1))
     stage = Stage(spark, tmp_path)
 
-    tasks = stage.read_lines(stage.files()).groupBy(F.spark_partition_id()).count()
+    of_large_files = F.count_if(F.col("size_bytes") > 100).alias("large")
+    tasks = stage.read_lines().groupBy(F.spark_partition_id())
+    counts = tasks.agg(F.count("*").alias("all"), of_large_files)
 
-    assert tasks.agg(F.sum("count"), F.max("count")).first() == (120_096, 30_000)
+    assert counts.agg(F.sum("all"), F.max("large")).first() == (120_096, 30_000)
 
 
 def test_lookup_text_is_kept_as_written(spark, tmp_path):

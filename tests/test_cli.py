@@ -84,9 +84,26 @@ def test_registered_tables_are_external_and_complete(spark, loaded):
     for _ in range(2):
         _run(loaded, "register --database cabs", "store")
 
-        assert spark.table("cabs.trip").count() == 20
+        assert spark.table("cabs.trip").count() == spark.table("cabs.trip_by_partition").count() == 20
         assert spark.table("cabs.trip_distance_daily").count() == 2
-        spark.sql("DROP TABLE cabs.trip")
+        spark.sql("DROP TABLE cabs.trip_by_partition")
+
+
+def test_a_schema_is_printed_with_rows(loaded, capsys):
+    _run(loaded, "schema pickup_location_daily_summary", "store")
+
+    printed = capsys.readouterr().out
+    assert "avg_fare_amount: double" in printed and "2023-01-10" in printed
+
+
+def test_a_database_is_loaded_and_the_owner_hears_of_the_files(loaded, tmp_path, capsys):
+    write_lines(tmp_path / "stage/a.csv", building.staged_line(7.5))
+    options = f"--module sqlite3 --connection {tmp_path}/db --stage {tmp_path}/stage"
+
+    _run(loaded, f"load-database {options} --on-loaded builtins:print", "lookup")
+
+    printed = capsys.readouterr().out
+    assert "stage/a.csv" in printed and "|1|Market|1|0|7.5|" in printed.replace(" ", "")
 
 
 def test_only_missing_months_are_to_be_downloaded(loaded, capsys):
@@ -109,6 +126,7 @@ def test_a_day_of_upkeep(spark, tmp_path):
     for command in ("compact", "dedupe", "compress", "refresh", "refresh --rebuild"):
         _run(folder, command, "store")
     _run(folder, f"export --dates {utc_now():%Y-%m-%d}", "store", "outbox")
+    _run(folder, "nightly", "store", "stage", "outbox")
     _run(folder, "dump", "store", "target")
 
     summary = _result(folder, "report zone-summary", folder / "summary")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cabstand import schemas
 from cabstand.plans.export.outbox import Outbox
+from cabstand.plans.ingest.etl import run_etl
 from cabstand.plans.ingest.loading import load_stage
 from cabstand.plans.rollups.sketches import DistanceSketches, daily_percentiles
 from cabstand.plans.rollups.summary import DailySummary
@@ -131,6 +132,37 @@ def test_raw_files_are_ingested_once_and_the_rollups_follow(landing, store, zone
     assert_same_rows(store.summary.read().select("day", "num_trips"), [(_DAY, 2)])
 
 
+def test_drifted_types_load_and_a_missing_field_stops_the_stream_by_name(landing, store, zone_ids):
+    drifted = building.zoned_record(passenger_count=2)
+    lacking = {name: value for name, value in drifted.items() if name != "passenger_count"}
+    building.write_parquet(landing / "drifted.parquet", [drifted])
+    building.write_parquet(landing / "lacking.parquet", [lacking])
+
+    with pytest.raises(Exception, match=r"lacking.parquet: passenger_count \(missing\)"):
+        ingest_zoned_files(landing, store, zone_ids).awaitTermination()
+    building.write_parquet(landing / "lacking.parquet", [building.zoned_record()])
+    ingest_zoned_files(landing, store, zone_ids).awaitTermination()
+
+    assert_same_rows(store.trips().select("passenger_count"), [(1,), (2,)])
+
+
+def test_the_main_run_and_the_stream_store_each_raw_file_once(spark, tmp_path, store, zone_ids):
+    def land(name, fare):
+        building.write_parquet(tmp_path / "raw/Post2011" / name, [building.zoned_record(fare=fare)])
+
+    def main_run():
+        run_etl(tmp_path / "raw", tmp_path / "stage", store, building.lookup_table(spark), None)
+
+    land("a_2023-01.parquet", 1.0)
+    main_run()
+    land("b_2023-02.parquet/part-0.parquet", 2.0)
+    ingest_zoned_files(tmp_path / "raw/Post2011", store, zone_ids).awaitTermination()
+    land("b_2023-02.parquet/part-1.parquet", 3.0)
+    main_run()
+
+    assert_same_rows(store.trips().select("fare_amount"), [(1.0,), (2.0,), (3.0,)])
+
+
 def test_the_stream_and_the_batch_load_share_one_ledger(spark, landing, store, zone_ids):
     stage = Stage(spark, landing)
     building.write_lines(landing / "batch.csv", building.staged_line(1))
