@@ -21,7 +21,7 @@ from cabstand.functions.evaluation import computed_once
 from cabstand.functions.geometry import distance_to_edge, encloses, upward_edge
 from cabstand.functions.numbers import nan_to_null
 from cabstand.operators.lookup import Lookup
-from cabstand.session import core_count, pin
+from cabstand.session import core_count, pin_and_measure
 
 _POLYGON_KEY = ("objectid", "locationid", "polygon_no")
 _CELLS_ACROSS_A_POLYGON = 12
@@ -135,18 +135,24 @@ class ShapeIndex:
         self._given_edges = edges.select(*_POLYGON_KEY, upward_edge(*ends).alias("edge"))
 
     @cached_property
+    def _measured(self) -> tuple[DataFrame, dict]:
+        """The edges of each polygon, and the ``typical`` extent of polygons from the same pass."""
+        edge = F.col("edge")
+        width = F.max(_right(edge)) - F.min(_left(edge))
+        height = F.max(edge.y2) - F.min(edge.y1)
+        polygons = self._given_edges.groupBy(*_POLYGON_KEY).agg(
+            F.collect_list(edge).alias("edges"), F.greatest(width, height).alias("extent")
+        )
+        return pin_and_measure(polygons, typical=F.sqrt(F.avg(F.pow("extent", 2))))
+
+    @property
     def _edges(self) -> DataFrame:
-        return pin(self._given_edges)
+        return self._measured[0].select(*_POLYGON_KEY, F.explode("edges").alias("edge"))
 
-    @cached_property
+    @property
     def _cell_size(self) -> float:
         """A size at which the number of cells is proportional to the number of polygons."""
-        edge = F.col("edge")
-        width = F.max(_right(edge)) - F.min(_left(edge))
-        height = F.max(edge.y2) - F.min(edge.y1)
-        extents = self._edges.groupBy(*_POLYGON_KEY).agg(F.greatest(width, height).alias("extent"))
-        typical = extents.agg(F.sqrt(F.avg(F.pow("extent", 2)))).first()[0]
-        return (typical or 1.0) / _CELLS_ACROSS_A_POLYGON
+        return (self._measured[1]["typical"] or 1.0) / _CELLS_ACROSS_A_POLYGON
 
     @cached_property
     def _bands(self) -> Lookup:
