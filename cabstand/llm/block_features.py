@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from itertools import accumulate
@@ -56,7 +57,8 @@ def _own_parts(element: Element) -> set[str]:
 def _surroundings(blocks: list[Block], elements: list[Element]) -> tuple[dict, dict]:
     """For each element, the tags and the parts of the page that it lies in.
 
-    An element with most of the text and a main heading is a wrapper, whatever it is called.
+    An element with most of the text and a main heading is a wrapper, whatever it is called. A
+    header inside the content is the article's lead, not the page's header.
     """
     chars = [0, *accumulate(len(block.text) for block in blocks)]
     titles = [0, *accumulate(block.element.tag == "h1" for block in blocks)]
@@ -66,6 +68,8 @@ def _surroundings(blocks: list[Block], elements: list[Element]) -> tuple[dict, d
         own = _own_parts(element)
         if titles[end] > titles[first] and 2 * (chars[end] - chars[first]) > chars[-1]:
             own &= _PLAIN | {"header"}
+        if "header" in own and "content" in own | parts[element.parent]:
+            own = own - {"header"} | {"lead"}
         tags[element] = tags[element.parent] | {f"in:{element.tag}"}
         parts[element] = parts[element.parent] | own
     return tags, parts
@@ -76,30 +80,40 @@ def _container(block: Block) -> Element:
     return element.parent if element.end - element.first == 1 and element.parent else element
 
 
-def _regions(blocks: list[Block], parts: dict) -> tuple[Element, Element | None, int | None]:
-    """The element with the most prose, that around the headline and its prose, and the headline."""
-    prose = [
+def _prose(blocks: list[Block], parts: dict) -> list[float]:
+    """For each block its characters outside links; none in headings and in marked side parts."""
+    return [
         len(block.text) * (1 - block.link_share)
         if parts[block.element] <= _PLAIN and block.element.tag not in _HEADINGS
         else 0
         for block in blocks
     ]
+
+
+def _headline(blocks: list[Block], parts: dict) -> int | None:
+    """The main heading that is least likely to be the name of the site."""
+    candidates = [
+        ("content" in parts[block.element], -block.link_share, number)
+        for number, block in enumerate(blocks)
+        if block.element.tag == "h1" and parts[block.element] <= _PLAIN | {"lead"}
+    ]
+    return max(candidates)[-1] if candidates else None
+
+
+def _story(blocks: list[Block], prose: list[float], headline: int) -> Element:
+    """The smallest element with the headline and some prose after it."""
+    story, prose_before = blocks[headline].element, [0, *accumulate(prose)]
+    while story.parent and prose_before[story.end] == prose_before[headline]:
+        story = story.parent
+    return story
+
+
+def _densest(blocks: list[Block], prose: list[float], parts: dict) -> Element:
+    """The container with the most prose, if possible one that the page marks as content."""
     held = Counter()
     for block, amount in zip(blocks, prose, strict=True):
-        held[_container(block)] += amount
-    densest = max(held, key=held.get)
-
-    def fitness(number: int) -> tuple:
-        block, own = blocks[number], parts[blocks[number].element]
-        return "content" in own, own <= _PLAIN, -block.link_share, number < densest.end, number
-
-    titles = [number for number, block in enumerate(blocks) if block.element.tag == "h1"]
-    headline = max(titles, key=fitness, default=None)
-    story = None if headline is None else blocks[headline].element
-    prose_before = [0, *accumulate(prose)]
-    while story and story.parent and prose_before[story.end] == prose_before[headline]:
-        story = story.parent
-    return densest, story, headline
+        held[_container(block), amount > 0 and "content" in parts[block.element]] += amount
+    return max(held, key=lambda key: (key[1], held[key]))[0]
 
 
 def describe_blocks(blocks: list[Block], elements: list[Element]) -> list[list[str]]:
@@ -107,29 +121,38 @@ def describe_blocks(blocks: list[Block], elements: list[Element]) -> list[list[s
     if not blocks:
         return []
     tags, parts = _surroundings(blocks, elements)
-    densest, story, headline = _regions(blocks, parts)
+    prose, headline = _prose(blocks, parts), _headline(blocks, parts)
+    story = None if headline is None else _story(blocks, prose, headline)
+    densest, all_prose = _densest(blocks, prose, parts), max(sum(prose), 1)
     names_content = any("content" in own for own in parts.values())
+    links_before = [0, *accumulate(block.link_share > 0.8 for block in blocks)]
     described = []
     for number, block in enumerate(blocks):
         element, words = block.element, block.text.count(" ") + 1
         own = parts[element]
-        in_densest = densest.first <= number < densest.end
-        in_story = story and story.parent and story.first <= number < story.end
         plain = own <= _PLAIN
+        in_densest = densest.first <= number < densest.end
+        in_story = story and (story.first <= number < story.end if story.parent else "page")
+        side = None if headline is None else max(min(number - headline, 1), -1)
+        box = _container(block)
+        links = (links_before[box.end] - links_before[box.first]) / max(box.end - box.first, 1)
         stock = words <= _SHORT_WORDS and bool(_STOCK_PHRASE.search(block.text.lower()))
         described.append(
             [
                 *tags[element],
                 *(f"part:{part}" for part in own),
                 f"tag:{element.tag}",
+                f"tag:{element.tag}:{in_story}:{plain}",
                 f"words:{min(words.bit_length(), 7)}",
                 f"links:{round(block.link_share * 4)}",
+                f"prose_share:{int(3 * prose[number] / all_prose)}",
                 f"sentence:{block.text.endswith(('.', '!', '?'))}",
                 f"stock:{stock}",
-                f"headline:{None if headline is None else max(min(number - headline, 1), -1)}",
+                f"headline:{side}:{in_story}",
                 f"named:{names_content}:{'content' in own}:{plain}",
                 f"region:{in_densest}:{in_story}:{plain}",
-                f"beside_prose:{_container(block) is densest}:{plain}",
+                f"beside_prose:{box is densest}:{plain}",
+                f"beside_links:{math.ceil(2 * links)}:{box is densest}",
             ]
         )
     return described
