@@ -37,7 +37,7 @@ _COUNTED_CHARACTERS = {
     "n_digits": string.digits.encode(),
 }
 _SPACES_AND_CONTINUATION_BYTES = string.whitespace.encode() + bytes(range(0x80, 0xC0))
-_COUNTS = ("n_words", "word_chars", "n_lines", "n_dup_lines", "n_repeat_words", *_COUNTED_CHARACTERS)
+_COUNTS = ("n_words", "word_chars", "n_lines", "n_dup_lines", "n_repeat_words")
 
 
 @dataclass(frozen=True)
@@ -100,7 +100,7 @@ def measure_texts(docs: DataFrame, stratum: str = "lang") -> DataFrame:
             "text",
         ),
         _count,
-        ", ".join(f"{name} bigint" for name in _COUNTS),
+        ", ".join(f"{name} bigint" for name in (*_COUNTS, *_COUNTED_CHARACTERS)),
     )
     words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * words

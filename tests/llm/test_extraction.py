@@ -40,7 +40,8 @@ def _page(seed):
 
 
 def _pages(spark, rows):
-    return with_clashing_columns(small_table(spark, rows, "page_id bigint, url string, html string"))
+    pages = small_table(spark, rows, "page_id bigint, url string, html string")
+    return with_clashing_columns(pages)
 
 
 def _items(chains):
@@ -72,7 +73,8 @@ def _labellings(chain):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [*map(_page, range(120)), _page(0), (None, []), ("<p>a</p>", None), ("", [None])]
-    return train_extractor(with_clashing_columns(small_table(spark, rows, _LABELLED)), max_pages=100)
+    labelled = with_clashing_columns(small_table(spark, rows, _LABELLED))
+    return train_extractor(labelled, max_pages=100)
 
 
 @pytest.mark.parametrize(
@@ -95,7 +97,8 @@ def test_viterbi_and_forward_backward_agree_with_enumeration():
     chance = random.Random(0)
     chains = [_random_chain(chance) for _ in range(30)]
     likelihood, point = Likelihood(_items(chains)), np.random.default_rng(0).normal(size=12)
-    model = ChainModel(dict(zip(likelihood.names, point.tolist())), point[4:].reshape(2, 2, 2).tolist())
+    weights = dict(zip(likelihood.names, point.tolist()))
+    model = ChainModel(weights, point[4:].reshape(2, 2, 2).tolist())
 
     value, gradient = likelihood(point)
 
@@ -121,8 +124,9 @@ def test_neighbours_decide_where_features_say_nothing():
 
 def test_held_out_pages_are_extracted_exactly_without_a_shuffle(spark, model):
     pages = {seed: _page(seed) for seed in range(1_000, 1_100)}
+    rows = [(seed, "u", html) for seed, (html, _) in pages.items()]
 
-    found = extract_main_text(_pages(spark, [(i, "u", page[0]) for i, page in pages.items()]), model)
+    found = extract_main_text(_pages(spark, rows), model)
 
     assert sum(row.text == " ".join(pages[row.page_id][1]) for row in found.collect()) >= 98
     assert "Exchange" not in physical_plan(found)

@@ -12,7 +12,8 @@ from cabstand.llm import language
 from tests.comparing import assert_same_rows
 from tests.llm.building import ODD_ROWS, documents, numbered, prose
 
-_ALPHABETS = {f"l{n}": random.Random(n).sample("abcdefghijklmnopqrstuvwxyzäéñж", 9) for n in range(8)}
+_LETTERS = "abcdefghijklmnopqrstuvwxyzäéñж"
+_ALPHABETS = {f"l{n}": random.Random(n).sample(_LETTERS, 9) for n in range(8)}
 
 
 def _predict(spark, model, rows):

@@ -34,17 +34,10 @@ def corpus(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus, monkeypatch):
-    results = []
-
-    def keep(rows):
-        results.append(spill(rows))
-        return results[-1]
-
-    monkeypatch.setattr(corpus_pipeline, "spill", keep)
-
-    pieces = corpus_pipeline.run(spark, corpus)
+def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus, tmp_path):
+    pieces = corpus_pipeline.run(spark, corpus, str(tmp_path))
 
+    results = [spark.read.parquet(str(tmp_path / name)) for name, _ in corpus_pipeline.STAGES]
     masked = _PERSONAL[1].replace("someone@example.com", "[EMAIL]")
     distinct = [*_CLEAN, ODD_ROWS[4], *ODD_ROWS[6:9]]
     expected = [
@@ -65,7 +58,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus, monkey
 
 @pytest.mark.parametrize(
     ("name", "rows_left"),
-    zip(dict(corpus_pipeline.STAGES), [5, 6, 10, 10, 10], strict=True),
+    list(zip(dict(corpus_pipeline.STAGES), [5, 6, 10, 10, 10], strict=True)),
 )
 def test_each_stage_takes_odd_rows_and_no_rows(spark, corpus, name, rows_left):
     stage = dict(corpus_pipeline.STAGES)[name]

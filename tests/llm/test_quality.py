@@ -53,12 +53,14 @@ def test_the_chosen_level_breaks_the_limit_no_more_often_than_allowed():
 
 def test_counts_and_the_borders_of_the_base_check(spark):
     twice = "a b c d e " * 2
-    texts = ["é#<x>\n\n \nb c\nb c\n \nb c", prose(1, 10), twice + prose(2, 40), twice + prose(2, 39)]
+    lines = "é#<x>\n\n \nb c\nb c\n \nb c"
+    texts = [lines, prose(1, 10), twice + prose(2, 40), twice + prose(2, 39)]
 
     measured = quality.measure_texts(documents(spark, numbered([*texts, "x " * 6])))
 
+    counts = ("n_words", "n_dup_lines", "n_repeat_words")
     assert_same_rows(
-        measured.select("row_key.doc_id", "n_words", "n_dup_lines", "n_repeat_words", "base_failed"),
+        measured.select("row_key.doc_id", *counts, "base_failed"),
         [(0, 7, 2, 0, True), (1, 10, 0, 0, False), (2, 50, 0, 10, False), (3, 49, 0, 10, True)]
         + [(4, 6, 0, 6, True)],
     )

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabstand.llm import queries, sql
+from cabstand.llm.__main__ import main
 from cabstand.llm.corpus import read_table
 from tests.comparing import assert_same_rows
 from tests.llm.building import assert_agrees_with_sql
@@ -35,7 +36,8 @@ def test_equal_texts_share_fingerprint_and_group(spark, sample_dir):
 
     rows = queries.near_duplicates(spark, sample_dir).join(docs, "doc_id").collect()
 
-    assert len({(r.text, r.fingerprint, r.component_id) for r in rows}) == len({r.text for r in rows})
+    answers = {(row.text, row.fingerprint, row.component_id) for row in rows}
+    assert len(answers) == len({row.text for row in rows})
     assert all(len(row.fingerprint) == 16 and row.component_id <= row.doc_id for row in rows)
 
 
@@ -62,3 +64,10 @@ def test_the_span_list_has_the_counted_identifiers_and_further_terms(spark, samp
         assert [row.spans.count(kind) for row in rows] == [row[f"n_{kind}"] for row in rows]
     with_terms = [row for row in rows if "term" in row.spans]
     assert with_terms and all(sum(row[1:5]) for row in with_terms)
+
+
+def test_the_command_line_writes_tightly_packed_pieces(spark, sample_dir, tmp_path):
+    main(["packed-pieces", sample_dir, str(tmp_path / "pieces")])
+
+    pieces = spark.read.parquet(str(tmp_path / "pieces"))
+    assert pieces.agg(F.sum("length") / F.count_distinct("sequence_id")).first()[0] > 0.99 * 2048
