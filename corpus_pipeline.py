@@ -8,8 +8,9 @@ texts of any length in full.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cabstand.llm.corpus import DOCUMENT_COLUMNS, read_table
 from cabstand.llm.decontamination import drop_contaminated
@@ -18,7 +19,8 @@ from cabstand.llm.quality import drop_low_quality
 from cabstand.llm.sanitisation import sanitise
 from cabstand.llm.simhash import drop_near_duplicates
 from cabstand.llm.tokens import tokenize
-from cabstand.session import spill
+from cabstand.session import build_session, scratch_folder, spill
+from cabstand.sources.paths import StorePath
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,9 +74,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, each writing Parquet to the shared folder for the next."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``; each writes Parquet, which the next one reads.
+
+    With ``output``, the results stay in that folder under the names of their stages.
+    """
+    folder = StorePath.at(spark, output) if output else scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = spill(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = spill(stage(spark, docs, sf_dir), folder / name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("sf_dir", metavar="corpus", help="the folder with the Parquet tables")
+    parser.add_argument("output", help="a new folder for the results of the stages")
+    options = parser.parse_args()
+    run(build_session(), options.sf_dir, options.output)
