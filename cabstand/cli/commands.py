@@ -129,7 +129,8 @@ def load_database(
     database = Database.of(module, connection, seconds_per_file)
     result = provision_database(spark, database, lookup_path, stage_path, on_loaded)
     if late := result.receipts.where(F.isnotnull("problem")).take(100):
-        raise TimeoutError("not loaded:\n" + "\n".join(f"{f.stage_file}: {f.problem}" for f in late))
+        lines = [f"{file.stage_file}: {file.problem}" for file in late]
+        raise TimeoutError("files were not loaded, among them:\n" + "\n".join(lines))
     return result.zones.orderBy("locationid")
 
 
@@ -143,7 +144,8 @@ def nightly(
 ) -> DataFrame:
     """Load the stage, refresh the rollups, compress settled partitions and export the day."""
     store, now = _open(spark, store_path), inserted_at or utc_now()
-    return run_night(store, stage_path, outbox_path, now, on_loaded=on_loaded).orderBy(F.desc("day"))
+    days = run_night(store, stage_path, outbox_path, now, on_loaded=on_loaded)
+    return days.orderBy(F.desc("day"))
 
 
 def watch_raw(

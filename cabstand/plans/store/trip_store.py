@@ -30,7 +30,7 @@ _REJECTED_TRIP = f"{schemas.STORED_TRIP}, reason string"
 
 
 def split_locations(zone_lookup: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that a location table takes, and those with over-long text. A bad key is an error."""
+    """The rows that fit a location table, and those with over-long text. A bad key is an error."""
     ids = zone_lookup.groupBy("locationid").count()
     if bad := ids.where(F.isnull("locationid") | (F.col("count") > 1)).take(10):
         raise ConstraintError(f"locationid is null or repeated: {[row[0] for row in bad]}")

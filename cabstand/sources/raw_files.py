@@ -51,7 +51,8 @@ class RawFolder:
         return (
             self.root.listing(files_per_batch)
             .where(path.endswith(".parquet") | path.contains(".parquet/"))
-            .withColumns({"source_file": _source_file(path), "is_whole": F.lit(not files_per_batch)})
+            .withColumn("source_file", _source_file(path))
+            .withColumn("is_whole", F.lit(not files_per_batch))
         )
 
     def files(self, parts: DataFrame | None = None) -> list[RawFile]:
@@ -93,8 +94,8 @@ class RawFolder:
                 if not path.name.endswith(".parquet"):
                     folders += [path] * is_folder
                 elif not is_folder and not size_bytes:
-                    found.append(RawFile(RAW_PREFIX + path.relative_to(self.root), (path,), 0, None))
-        return found
+                    found.append(path)
+        return [RawFile(RAW_PREFIX + f.relative_to(self.root), (f,), 0, None) for f in found]
 
     def listing(self, files: Iterable[RawFile]) -> DataFrame:
         """``files`` as a table of ``file_path``, ``size_bytes`` and ``footer_fields``."""

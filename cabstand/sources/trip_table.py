@@ -18,9 +18,8 @@ from cabstand.sources.warehouse import Change, SetNote, Warehouse
 def _arrivals() -> Column:
     """Aggregate the pairs of insertion date and pickup day, whose number the calendar bounds."""
     pair = F.struct(day_of("inserted_at").alias("inserted"), day_of("pickup_datetime").alias("day"))
-    return F.array_join(
-        F.transform(F.collect_set(pair), lambda each: F.concat_ws(" ", each.inserted, each.day)), ","
-    ).alias("arrivals")
+    texts = F.transform(F.collect_set(pair), lambda each: F.concat_ws(" ", each.inserted, each.day))
+    return F.array_join(texts, ",").alias("arrivals")
 
 
 class TripTable(PickupTable):

@@ -65,7 +65,7 @@ def test_a_null_or_repeated_location_id_stops_the_load(spark, store, zone_id):
     assert store.location.read().isEmpty()
 
 
-def test_only_locations_without_trips_may_go_and_no_writer_may_then_use_them(spark, store, zone_ids):
+def test_only_unused_locations_may_go_and_no_writer_may_then_use_them(spark, store, zone_ids):
     store.setup(lookup_table(spark), trips_table(spark, [trip(route=(1, 2))]))
 
     with pytest.raises(ConstraintError, match=r"refer to \[2\]"):

@@ -25,7 +25,7 @@ _TRIPS = [
     trip("2023-01-10 08:00"),
     trip("2023-01-10 08:30", miles=NAN, fare=NAN, riders=None, route=(2, 1), inserted="2023-01-11"),
     trip("2023-01-17", miles=0, fare=-4, riders=0, route=(2, 2), minutes=0, inserted="2023-01-19"),
-    trip("2023-01-16 23:59", miles=10, fare=None, route=(None, 4), minutes=6, inserted="2023-01-19"),
+    trip("2023-01-16T23", miles=10, fare=None, route=(None, 4), minutes=6, inserted="2023-01-19"),
     trip("2023-03-01 09:00", miles=10, fare=30, route=(9, 9), minutes=5, inserted="2023-02-28"),
 ]
 
@@ -65,7 +65,11 @@ _EXPECTED = {
         (date(2023, 1, 19), 2, 2, 2, 3, 3),
         (date(2023, 2, 28), 1, 0, 1, -1, -1),
     ],
-    "zone_key_audit": [(2, "several_shapes", 2, 4), (4, "no_shape", 0, 1), (9, "not_in_lookup", 1, 1)],
+    "zone_key_audit": [
+        (2, "several_shapes", 2, 4),
+        (4, "no_shape", 0, 1),
+        (9, "not_in_lookup", 1, 1),
+    ],
     "export_missed_dates": [(date(2023, 1, 10), 2, 1), (date(2023, 1, 19), 2, 2)],
     "chunk_inventory": [
         (1, "s.c1", at("2023-01-10"), False, 4, 1, at("2023-01-19"), True),
@@ -113,7 +117,7 @@ _EXPECTED = {
 @pytest.fixture(scope="module")
 def city(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("city")
-    starts = map(at, ["2023-01-10", "2023-01-17", "2023-03-23", "2023-03-23 00:00:01", "2023-01-10"])
+    starts = ["2023-01-10", "2023-01-17", "2023-03-23", "2023-03-23 00:00:01", "2023-01-10"]
     tables = {
         ("trips", schemas.STORED_TRIP): _TRIPS,
         ("zone_lookup", schemas.LOCATION): [*building.LOOKUP_ROWS, (4, None, "Fen", "Outer Zone")],
@@ -128,7 +132,7 @@ def city(spark, tmp_path_factory):
         ],
         ("trip_chunks", schemas.CHUNK): [
             (n, "other" if n == 5 else "trip", "s", f"c{n}", start, start + timedelta(7), n == 2)
-            for n, start in enumerate(starts, 1)
+            for n, start in enumerate(map(at, starts), 1)
         ],
     }
     for (name, schema), rows in tables.items():

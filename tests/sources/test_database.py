@@ -91,8 +91,8 @@ def test_the_database_itself_refuses_unknown_zones(database, lines, zone_ids):
 
 def test_a_file_over_the_time_limit_is_reported_and_stays_for_the_next_run(spark, tmp_path):
     write_lines(tmp_path / "lookup.csv", "id,b,z,s", "1,a,One,s", "2,a,Two,s", f"3,{'x' * 51},z,s")
-    write_lines(tmp_path / "stage/quick.csv", staged_line(1), staged_line(2).replace(",1,2,", ",,2,"))
-    write_lines(tmp_path / "stage/slow.csv", staged_line(4), staged_line(8).replace(",2,", ",3,"))
+    write_lines(tmp_path / "stage/a.csv", staged_line(1), staged_line(2).replace(",1,2,", ",,2,"))
+    write_lines(tmp_path / "stage/b.csv", staged_line(4), staged_line(8).replace(",2,", ",3,"))
     database, committed = Database.of("sqlite3", str(tmp_path / "new.sqlite")), []
 
     def stall(cursor, table, batch):
@@ -110,4 +110,4 @@ def test_a_file_over_the_time_limit_is_reported_and_stays_for_the_next_run(spark
         run(database).zones,
         [(1, "One", 2, 0, 5.0, time), (2, "Two", 0, 3, None, None), (None, None, 1, 0, 2.0, time)],
     )
-    assert sorted(path.name for path in committed) == ["quick.csv", "slow.csv"]
+    assert sorted(path.name for path in committed) == ["a.csv", "b.csv"]

@@ -84,7 +84,8 @@ def test_registered_tables_are_external_and_complete(spark, loaded):
     for _ in range(2):
         _run(loaded, "register --database cabs", "store")
 
-        assert spark.table("cabs.trip").count() == spark.table("cabs.trip_by_partition").count() == 20
+        assert spark.table("cabs.trip").count() == 20
+        assert spark.table("cabs.trip_by_partition").count() == 20
         assert spark.table("cabs.trip_distance_daily").count() == 2
         spark.sql("DROP TABLE cabs.trip_by_partition")
 
