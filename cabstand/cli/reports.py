@@ -108,6 +108,7 @@ SNAPSHOT_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         exact.trips_over_p90_by_month,
         exact.long_trip_share_by_zone,
         audits.stale_summary_days,
+        audits.drifted_summary_groups,
         audits.sketch_accuracy_by_month,
         outbox.daily_export,
         outbox.export_backfill,

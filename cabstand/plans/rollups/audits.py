@@ -17,6 +17,16 @@ from cabstand.plans.rollups.sketches import REPORTED_PERCENTS, DistanceSketches
 from cabstand.plans.rollups.summary import DailySummary
 from cabstand.sources.snapshots import read_snapshot
 
+_MEASURES = {
+    "count": ("num_trips",),
+    "totals": ("num_passenger_counts", "total_passengers", "num_fares", "total_fare"),
+    "extremes": (
+        *("min_passenger_count", "max_passenger_count"),
+        *("min_fare_amount", "max_fare_amount"),
+    ),
+}
+_SUM_TOLERANCE = 1e-9
+
 
 def summary_drift(summary: DataFrame, trips: DataFrame) -> DataFrame:
     """The days on which a stored :class:`DailySummary` miscounts the trips of some zone.
@@ -43,6 +53,46 @@ def summary_drift(summary: DataFrame, trips: DataFrame) -> DataFrame:
     )
 
 
+def _differs(name: str) -> Column:
+    """Whether a measure differs between both sides by more than the order of additions explains."""
+    held, real = F.col(f"held.{name}"), F.col(f"real.{name}")
+    is_close = F.abs(held - real) <= _SUM_TOLERANCE * F.greatest(F.abs(real), F.lit(1.0))
+    return ~(held.eqNullSafe(real) | (is_close.eqNullSafe(True) & F.lit(name == "total_fare")))
+
+
+def drifted_groups(entries: DataFrame, trips: DataFrame) -> DataFrame:
+    """The zones and days whose summary ``entries``, taken together, disagree with ``trips``.
+
+    The ``problem`` is the first that applies: the group is 'missing' from the summary, is
+    'orphaned' without trips, or has the wrong 'count', 'totals' or 'extremes'.
+    """
+    keys, measures = DailySummary.keys, [name for names in _MEASURES.values() for name in names]
+    renamed = entries.withColumnsRenamed(
+        {"sum_passenger_count": "total_passengers", "sum_fare_amount": "total_fare"}
+    ).withColumns(dict.fromkeys(("first_inserted_at", "last_inserted_at"), F.col("refreshed_at")))
+    held, real = (
+        rows.select(F.struct(*keys).alias("group"), F.struct(*measures).alias(side))
+        for side, rows in (
+            ("held", DailySummary.merge(renamed, *keys)),
+            ("real", DailySummary.summarize(trips)),
+        )
+    )
+    problem = F.coalesce(
+        F.when(F.isnull("held"), "missing").when(F.isnull("real"), "orphaned"),
+        *[F.when(_differs(name), kind) for kind, names in _MEASURES.items() for name in names],
+    )
+    return (
+        held.join(real, "group", "full")
+        .select(
+            "group.*",
+            problem.alias("problem"),
+            or_zero("held.num_trips").alias("summarized_trips"),
+            or_zero("real.num_trips").alias("stored_trips"),
+        )
+        .dropna(subset="problem")
+    )
+
+
 def _rank_error(percent: int) -> Column:
     """Aggregate by what share of the distances the estimate ``p<percent>`` misses its rank."""
     estimate = F.col(f"p{percent}")
@@ -84,6 +134,12 @@ def stale_summary_days(
     return summary_drift(summary.read(), trips)
 
 
+def drifted_summary_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zones and days that the stored daily summary gets wrong, and in what way."""
+    entries = read_snapshot(spark, data_dir, "stored_daily_summary")
+    return drifted_groups(entries, read_snapshot(spark, data_dir, "trips"))
+
+
 def sketch_accuracy_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the monthly percentiles from the stored daily sketches are from their true ranks."""
     trips = read_snapshot(spark, data_dir, "trips")

@@ -28,6 +28,12 @@ ZONE_SHAPE = "objectid bigint, locationid bigint, wkt string"
 
 STAGED_LINE = "stage_file string, line_no bigint, line_text string"
 LOADED_SOURCE = "file_path string, relative_path string, size_bytes bigint, folder string"
+SUMMARY_ENTRY = (
+    "entry_id bigint, pulocationid bigint, day date, num_trips bigint, "
+    "num_passenger_counts bigint, sum_passenger_count bigint, min_passenger_count int, "
+    "max_passenger_count int, num_fares bigint, sum_fare_amount double, min_fare_amount double, "
+    "max_fare_amount double, refreshed_at timestamp_ntz"
+)
 EXPORT_REQUEST = "run_id bigint, fired_at timestamp_ntz, date_param string"
 FILE_LISTING = (
     "file_path string, size_bytes bigint, "

@@ -13,6 +13,7 @@ from cabstand.sources.eras import ERAS, Era
 
 SNAPSHOT_SCHEMAS = {
     "trips": schemas.STORED_TRIP,
+    "stored_daily_summary": schemas.SUMMARY_ENTRY,
     "trip_chunks": schemas.CHUNK,
     "staged_lines": schemas.STAGED_LINE,
     "store_listing": schemas.FILE_LISTING,

@@ -19,7 +19,8 @@ def run_sql(data_dir, sql):
         for name in SNAPSHOT_SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
-            connection.sql(f"CREATE VIEW {name} AS FROM '{files}'")
+            if path.exists():
+                connection.sql(f"CREATE VIEW {name} AS FROM '{files}'")
         result = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         return list(zip(result.columns, types)), result.fetchall()

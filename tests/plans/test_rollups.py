@@ -7,9 +7,11 @@ from pathlib import Path
 
 import pytest
 
+from cabstand import schemas
 from cabstand.plans.rollups import audits
 from cabstand.plans.rollups.sketches import DistanceSketches
 from cabstand.plans.rollups.summary import DailySummary, daily_statistics
+from cabstand.session import small_table
 from cabstand.sources.trip_table import TripTable
 from tests.building import NAN, append, file_names, stopped_at, trip, trips_table
 from tests.comparing import assert_same_rows
@@ -94,6 +96,27 @@ def test_the_audit_finds_deleted_and_moved_trips(spark, summary):
     )
 
 
+def test_entries_are_added_up_before_their_drift_is_named(spark):
+    day = date(2023, 1, 10)
+    fares_held = {None: (0.1, 0.2), 2: (0.1, 0.2, 0.2), 3: (0.1, 0.21), 4: (0.0, 0.3), 5: (1.0,)}
+    entries = [
+        (0, zone, day, 1, 1, 1, 1, 1, 1, fare, fare, fare, None)
+        for zone, fares in fares_held.items()
+        for fare in fares
+    ]
+    rows = [trip(fare=fare, route=(zone, 1)) for zone in (None, 1, 2, 3, 4) for fare in (0.1, 0.2)]
+
+    drift = audits.drifted_groups(
+        small_table(spark, entries, schemas.SUMMARY_ENTRY), trips_table(spark, rows)
+    )
+
+    assert_same_rows(
+        drift.drop("day"),
+        [(1, "missing", 0, 2), (2, "count", 3, 2), (3, "totals", 2, 2), (4, "extremes", 2, 2)]
+        + [(5, "orphaned", 1, 0)],
+    )
+
+
 def test_the_audit_measures_how_far_a_stale_sketch_is_off(spark):
     rows = [trip(miles=float(miles)) for miles in range(1, 201)]
     stale = DistanceSketches.summarize(trips_table(spark, rows[:100]))
