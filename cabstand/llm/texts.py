@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from cabstand.llm.corpus import whole_text
 
-_PART_BYTES = 2 * 1024 * 1024
+_PART_BYTES = 6 * 1024 * 1024
 
 
 def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

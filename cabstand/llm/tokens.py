@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import os
+import string
+import struct
 from functools import cached_property
-from itertools import batched, chain, pairwise
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -18,7 +22,11 @@ ID_TYPE = np.dtype("<u4")
 
 _MAX_REMEMBERED_WORDS = 600_000
 _WORDS_PER_CALL = 2_000
-_PROBE = " It's  one,\ttwo \n\n3 4\x0b- é\x0c\r'd "
+_PROBE = " It's  ONE,\ttwo!? \n\n3 4\x0b- Élan.\x0c\r'd unbelievably$$ éÄx".encode()
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
+# In UTF-8, the accents that can combine with a Latin letter start with one of these bytes.
+_ACCENT_STARTS = (b"\xcc", b"\xcd")
 
 
 def default_vocabulary() -> Path:
@@ -28,11 +36,16 @@ def default_vocabulary() -> Path:
     return Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class _Encoder:
     """Encodes the texts of one task.
 
-    Where white space only separates words, each distinct word is encoded just once, which is
-    several times faster and gives the same ids.
+    A tokenizer that ignores case and white space, and parts letters from punctuation, gives the
+    same ids if each distinct word is encoded just once, which is several times faster. A probe
+    tells whether it does; any other gets whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -47,33 +60,57 @@ class _Encoder:
         return tokenizer
 
     @cached_property
-    def _drops_white_space(self) -> bool:
-        probe = _PROBE.encode()
-        return self._whole(probe) == b"".join(map(self._whole, probe.split()))
+    def _goes_by_words(self) -> bool:
+        return self._word_by_word([_PROBE]) == [self._whole(_PROBE)]
 
-    def _whole(self, text: bytes) -> bytes:
-        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE).tobytes()
-
-    def _learn(self, words: tuple[bytes, ...]) -> None:
-        spelled = b" ".join(words).decode(errors="replace").split(" ")
-        encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        borders = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        encoded = (ids[start:end] for start, end in pairwise(borders.tolist()))
-        self._known.update(zip(words, encoded, strict=True))
+    @cached_property
+    def _fragile(self) -> list[bytes]:
+        """What a change of case or an added space could turn into something else."""
+        special = self._tokenizer.get_added_tokens_decoder().values()
+        return [*_ACCENT_STARTS, *(token.content.encode().lower() for token in special)]
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The packed ids of each text."""
-        if not self._drops_white_space:
-            return [self._whole(text) for text in texts]
+    def _whole(self, text: bytes) -> bytes:
+        decoded = text.decode(errors="replace")
+        return _packed(self._tokenizer.encode(decoded, add_special_tokens=False).ids)
+
+    def _with_fewer_words(self, text: bytes) -> bytes:
+        """A text with the same ids, in which "Word," has become "word" and ","."""
+        lower = text.lower()
+        if any(part in lower for part in self._fragile):
+            return text
+        codes = np.frombuffer(lower, np.uint8)
+        marks = np.flatnonzero(_IS_PUNCTUATION.take(codes))
+        return np.insert(codes, marks[_IS_LETTER[codes[marks - 1]]], ord(" ")).tobytes()
+
+    def _learn(self, words: list[bytes]) -> None:
+        merge, others = self._tokenizer.model.tokenize, []
+        for word in words:
+            if word.isalpha() and word.islower():
+                self._known[word] = _packed([token.id for token in merge(word.decode())])
+            else:
+                others.append(word)
+        for some in batched(others, _WORDS_PER_CALL):
+            texts = [word.decode(errors="replace") for word in some]
+            encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+            ids = _packed(encoding.ids)
+            borders = np.searchsorted(encoding.word_ids, range(len(some) + 1)) * ID_TYPE.itemsize
+            encoded = (ids[start:end] for start, end in pairwise(borders.tolist()))
+            self._known.update(zip(some, encoded, strict=True))
+
+    def _word_by_word(self, texts: list[bytes]) -> list[bytes]:
         if len(self._known) > _MAX_REMEMBERED_WORDS:
             self._known.clear()
-        split = [text.split() for text in texts]
-        unknown = set(chain.from_iterable(split)).difference(self._known)
-        for words in batched(unknown, _WORDS_PER_CALL):
-            self._learn(words)
-        return [b"".join(map(self._known.get, words)) for words in split]
+        simplified = pa.array(map(self._with_fewer_words, texts), pa.binary())
+        split = pc.ascii_split_whitespace(simplified.view(pa.string()))
+        words = split.values.view(pa.binary()).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn([word for word in distinct if word not in self._known])
+        ids = pa.array(map(self._known.get, distinct), pa.binary()).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The packed ids of each UTF-8 text."""
+        return self._word_by_word(texts) if self._goes_by_words else list(map(self._whole, texts))
 
 
 def tokenize(docs: DataFrame, vocabulary: str | Path | None = None, end_id: int = 1) -> DataFrame:
@@ -83,7 +120,7 @@ def tokenize(docs: DataFrame, vocabulary: str | Path | None = None, end_id: int
     alone, and no text is truncated. The vocabulary is read here and travels with the tasks.
     """
     encoder = _Encoder(Path(vocabulary or default_vocabulary()).read_text(encoding="utf-8"))
-    end = np.array([end_id], ID_TYPE).tobytes()
+    end = _packed([end_id])
 
     def encode(texts: list[bytes]) -> list[tuple[int, bytes]]:
         return [(len(ids) // ID_TYPE.itemsize + 1, ids + end) for ids in encoder.encode(texts)]

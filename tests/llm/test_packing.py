@@ -52,7 +52,7 @@ def test_the_knapsack_finds_the_best_filling_for_each_size():
     assert columns @ prices == pytest.approx(best)
 
 
-def test_generated_columns_improve_on_the_start_and_reach_the_known_optimum():
+def test_the_linear_program_reaches_a_known_optimum():
     # The example of Chvátal, "Linear Programming" (1983), which needs 452.25 rolls.
     sizes, demand = np.array([14, 31, 36, 45]), np.array([211, 395, 610, 97])
 
@@ -60,7 +60,14 @@ def test_generated_columns_improve_on_the_start_and_reach_the_known_optimum():
 
     assert repeats @ basis == pytest.approx(demand)
     assert repeats.sum() == pytest.approx(452.25, abs=0.5)
-    assert cutting_stock.solve_relaxation(sizes, demand, 100, pricings=0)[1].sum() > 453
+
+
+def test_generated_columns_remove_the_waste_of_the_greedy_start():
+    sizes, demand = np.array([4, 5, 6, 8, 11]), np.array([400, 200, 400, 100, 200])
+
+    start, end = (cutting_stock.solve_relaxation(sizes, demand, 20, n)[1].sum() for n in (0, 100))
+
+    assert start > 408 and end == pytest.approx(sizes @ demand / 20)
 
 
 @pytest.mark.parametrize("seed", range(12))
@@ -82,14 +89,16 @@ def test_rounded_patterns_have_one_place_for_each_item(seed):
 def test_ids_are_those_of_encoding_each_text_whole(spark, name):
     vocabulary = default_vocabulary().with_name(name)
     texts = ["It's  3.14,\tO'Neil 's", "a<|endoftext|>b", "e ́é ΟΔΟΣ   \x1c\x85x"]
+    chance = random.Random(0)
+    bits = [*map(chr, range(32, 256)), *"sS'  \u0301İ", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts += ["".join(chance.choices(bits + [" "] * 40, k=60)) for _ in range(1_500)]
     rows, tokenizer = numbered(texts) + ODD_ROWS, Tokenizer.from_file(str(vocabulary))
 
     tokens = tokenize(documents(spark, rows), vocabulary)
 
     ids = [tokenizer.encode(row[1] or "", add_special_tokens=False).ids + [1] for row in rows]
-    assert_same_rows(
-        tokens, [(row[0], len(own), np.array(own, ID_TYPE).tobytes()) for row, own in zip(rows, ids)]
-    )
+    packed = [(len(own), np.array(own, ID_TYPE).tobytes()) for own in ids]
+    assert_same_rows(tokens, [(row[0], *own) for row, own in zip(rows, packed)])
 
 
 @pytest.mark.parametrize(
