@@ -13,12 +13,18 @@ from cabstand.functions.numbers import or_zero
 from cabstand.session import core_count, pin, pin_and_measure
 
 _STEPS_PER_PIN = 10
+_SALTS = 1024
 
 
 def _link_to_smallest(edges: DataFrame) -> DataFrame:
-    """Add to each edge the ``smallest`` of its source and all that source's targets."""
+    """Add to each edge the ``smallest`` of its source and all that source's targets.
+
+    In the end one node is linked to its whole component, so the join is salted by target.
+    """
+    salted = edges.withColumn("salt", F.pmod(F.xxhash64("target"), F.lit(_SALTS)))
     smallest = F.least(F.col("source"), F.min("target")).alias("smallest")
-    return edges.join(edges.groupBy("source").agg(smallest), "source")
+    by_source = salted.groupBy("source").agg(smallest, F.collect_set("salt").alias("salt"))
+    return salted.join(by_source.withColumn("salt", F.explode("salt")), ["source", "salt"])
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
