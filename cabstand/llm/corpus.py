@@ -58,25 +58,27 @@ def without(docs: DataFrame, findings: DataFrame, key: Column | None = None) ->
     return join_findings(docs, keys, "left_anti", key).select("doc.*")
 
 
-def with_group_minimum(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
-    """Add as ``name`` the smallest ``value`` of each row's ``group``, however large that is.
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, value: str) -> DataFrame:
+    """Add to ``rows`` the ``value`` of their group, if any, however large that group is.
 
-    The largest groups, of which there can only be a fixed number, get theirs by broadcast, and
-    their rows are spread evenly in the shuffle that serves the other groups.
+    ``groups`` has one row for each ``key``, with the number of its ``members``. The largest
+    groups, of which there can only be a fixed number, are broadcast, and their rows are spread
+    evenly in the shuffle that serves the others.
     """
-    groups, totals = pin_and_measure(
-        rows.groupBy(group)
-        .agg(F.min(value).alias("least"), F.count("*").alias("members"))
-        .where(F.col("members") > 1),
-        members=F.sum("members"),
-    )
+    groups, totals = pin_and_measure(groups, members=F.sum("members"))
     is_hot = F.col("members") > (totals.get("members") or 0) / _MOST_HOT_KEYS
-    hot = groups.where(is_hot).select(group, F.col("least").alias("hot_least"))
-    others = groups.where(~is_hot).select(group, F.lit(-1).alias("salt"), "least")
-    salt = F.when(F.col("hot_least").isNull(), -1).otherwise(F.spark_partition_id())
+    hot = groups.where(is_hot).select(key, F.col(value).alias("hot_value"))
+    others = groups.where(~is_hot).select(key, F.lit(-1).alias("salt"), value)
+    salt = F.when(F.col("hot_value").isNull(), -1).otherwise(F.spark_partition_id())
     return (
-        rows.join(F.broadcast(hot), group, "left")
+        rows.join(F.broadcast(hot), key, "left")
         .withColumn("salt", salt)
-        .join(others, [group, "salt"], "left")
-        .select(*rows.columns, F.coalesce("hot_least", "least", value).alias(name))
+        .join(others, [key, "salt"], "left")
+        .select(*rows.columns, F.coalesce("hot_value", value).alias(value))
     )
+
+
+def with_group_minimum(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """Add as ``name`` the smallest ``value`` among the rows with the same ``key``."""
+    groups = rows.groupBy(key).agg(F.min(value).alias(name), F.count("*").alias("members"))
+    return join_groups(rows, groups, key, name)

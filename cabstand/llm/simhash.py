@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.llm import golay
-from cabstand.llm.corpus import join_findings, row_key, with_group_minimum, without
+from cabstand.llm.corpus import join_findings, join_groups, row_key, with_group_minimum, without
 from cabstand.llm.texts import map_texts
 from cabstand.operators.graphs import connected_components
 from cabstand.session import pin, pin_and_measure, spill
@@ -126,20 +126,26 @@ def near_duplicate_groups(
         )
     )
     rank = F.struct(F.col("row_key.doc_id").isNull().alias("unnamed"), "row_key")
-    links = pin(fingerprint_links(pin(prints.select("fingerprint").distinct()), max_distance))
+    distinct = pin(
+        prints.groupBy("fingerprint").agg(F.min(rank).alias("first"), F.count("*").alias("members"))
+    )
+    links = pin(fingerprint_links(distinct, max_distance))
     linked = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     components = connected_components(linked, links).toDF("fingerprint", "component")
-    # This join stands alone in its job so that Spark can split a much-copied fingerprint.
-    members = spill(
-        prints.join(pin(components), "fingerprint", "left").select(
-            rank.alias("rank"), "fingerprint", F.coalesce("component", "fingerprint").alias("group")
-        )
+    leaders = with_group_minimum(
+        pin(components.join(distinct, "fingerprint")), "component", "first", "leader"
+    ).select("fingerprint", "leader")
+    groups = (
+        distinct.join(leaders, "fingerprint", "left")
+        .where((F.col("members") > 1) | F.col("leader").isNotNull())
+        .select("fingerprint", "members", F.coalesce("leader", "first").alias("leader"))
     )
-    return with_group_minimum(members, "group", "rank", "leader").select(
-        "rank.row_key",
+    leader = F.coalesce("leader", rank)
+    return join_groups(prints, groups, "fingerprint", "leader").select(
+        "row_key",
         "fingerprint",
-        F.col("leader.row_key.doc_id").alias("component_id"),
-        (F.col("rank") == F.col("leader")).alias("leads"),
+        leader["row_key"]["doc_id"].alias("component_id"),
+        (rank == leader).alias("leads"),
     )
 
 
