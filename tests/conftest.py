@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
     """A session that retries failed tasks, in a time zone whose clocks skip an hour in March."""
     settings = {
         "spark.driver.memory": "4g",
+        # The jobs are tiny, so optimising their code would take longer than running them.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
