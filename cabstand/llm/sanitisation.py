@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.evaluation import computed_once
 from cabstand.llm.arrays import let, merge_spans
-from cabstand.llm.corpus import join_findings, join_side, row_key, whole_text
+from cabstand.llm.corpus import join_findings, join_groups, join_side, row_key, whole_text
 from cabstand.llm.identifiers import KINDS, Kind, find_identifiers, locate
 from cabstand.operators.lookup import Lookup
 from cabstand.session import pin, spill
@@ -105,19 +105,23 @@ def measure_disclosure(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         .groupBy("entity", "term")
         .agg(F.sum("copies").alias("with_both"), F.count_distinct("passage").alias("passages"))
     )
-    entities = spill(
+    entities = (
         mentions.select("entity", "content", "copies")
         .distinct()
         .groupBy("entity")
         .agg(F.log(docs.count() / F.sum("copies")).alias("information"))
+        .join(pairs.groupBy("entity").agg(F.count("*").alias("members")), "entity")
     )
-    terms = spill(_document_frequencies(docs, pairs.select("term").distinct(), policy))
+    terms = _document_frequencies(docs, pairs.select("term").distinct(), policy)
     passages, information = F.col("passages"), F.col("information")
     elsewhere = F.greatest(F.col("with_term") - F.col("with_both"), F.lit(0))
     mutual = F.log(passages / (passages + elsewhere + policy.smoothing)) + information
     share = F.greatest(F.try_divide(mutual, information), F.lit(0.0))
+    # With equal counts the rarest entity is disclosed most, so a frequent term needs few rows.
     return (
-        pairs.join(entities, "entity")
+        join_groups(pairs, entities, "entity", "information")
+        .groupBy("term", "with_both", passages)
+        .agg(F.max(information).alias("information"))
         .join(terms, "term")
         .groupBy("term")
         .agg(F.max(share).alias("disclosure"))
@@ -127,7 +131,8 @@ def measure_disclosure(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each ``term`` that discloses too much, with its ``disclosure`` and its ``substitute``."""
     term = F.col("term")
-    risky = pin(measure_disclosure(docs, policy).where(F.col("disclosure") >= policy.max_disclosure))
+    measured = measure_disclosure(docs, policy)
+    risky = pin(measured.where(F.col("disclosure") >= policy.max_disclosure))
     is_stem = term.endswith("*")
     stems = risky.where(is_stem).select(term.alias("stem"), F.lit(True).alias("stem_reveals"))
     hides = F.col("stem_reveals").isNull() & (F.length(term) > policy.stem_length)
