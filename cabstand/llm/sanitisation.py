@@ -19,12 +19,13 @@ from cabstand.functions.evaluation import computed_once
 from cabstand.llm.arrays import let, merge_spans
 from cabstand.llm.corpus import join_findings, join_groups, join_side, row_key, whole_text
 from cabstand.llm.identifiers import KINDS, Kind, find_identifiers, locate
-from cabstand.operators.lookup import Lookup
-from cabstand.session import pin, spill
+from cabstand.session import spill
 
 TERM_KIND = "term"
 REMOVED = "[REMOVED]"
 
+_MOST_COMMON_TERMS = 500_000
+_COMMON_TERM_BYTES = 24
 _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 
 
@@ -92,7 +93,7 @@ def _document_frequencies(docs: DataFrame, wanted: DataFrame, policy: Policy) ->
 
 
 def measure_disclosure(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """For each ``term`` or stem seen with an entity, the highest ``disclosure`` of any entity.
+    """For each ``term`` or stem near an entity: its ``documents`` and its highest ``disclosure``.
 
     In p(c | t), a passage counts once however often it was copied. Otherwise every ordinary word
     in a much-copied signature would seem to reveal its owner.
@@ -124,15 +125,14 @@ def measure_disclosure(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         .agg(F.max(information).alias("information"))
         .join(terms, "term")
         .groupBy("term")
-        .agg(F.max(share).alias("disclosure"))
+        .agg(F.max("with_term").alias("documents"), F.max(share).alias("disclosure"))
     )
 
 
-def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Each ``term`` that discloses too much, with its ``disclosure`` and its ``substitute``."""
+def revealing_terms(measured: DataFrame, policy: Policy = Policy()) -> DataFrame:
+    """Each ``term`` of :func:`measure_disclosure` that discloses too much, and its substitute."""
     term = F.col("term")
-    measured = measure_disclosure(docs, policy)
-    risky = pin(measured.where(F.col("disclosure") >= policy.max_disclosure))
+    risky = measured.where(F.col("disclosure") >= policy.max_disclosure)
     is_stem = term.endswith("*")
     stems = risky.where(is_stem).select(term.alias("stem"), F.lit(True).alias("stem_reveals"))
     hides = F.col("stem_reveals").isNull() & (F.length(term) > policy.stem_length)
@@ -140,22 +140,32 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         risky.where(~is_stem)
         .withColumn("stem", _stem(term, policy))
         .join(stems, "stem", "left")
-        .select(
-            term, "disclosure", F.when(hides, F.col("stem")).otherwise(REMOVED).alias("substitute")
-        )
+        .select(term, F.when(hides, F.col("stem")).otherwise(REMOVED).alias("substitute"))
     )
 
 
-def _substitutes_by_row(docs: DataFrame, revealing: DataFrame) -> DataFrame:
+def _common_terms(harmless: DataFrame) -> DataFrame:
+    """The terms with at least a fixed share of all occurrences, which bounds their number."""
+    occurrences = harmless.agg(F.sum("documents")).first()[0] or 0
+    is_common = F.col("documents") > occurrences / _MOST_COMMON_TERMS
+    return harmless.where(is_common & (F.octet_length("term") <= _COMMON_TERM_BYTES)).select("term")
+
+
+def _substitutes_by_row(docs: DataFrame, measured: DataFrame, policy: Policy) -> DataFrame:
     """For the rows that have revealing terms, a map from their spellings to ``substitutes``."""
     own = F.struct(row_key().alias("key"), F.array_distinct(_spellings(whole_text())).alias("all"))
     spellings = docs.select(computed_once(own).alias("own")).select(
         F.col("own.key").alias("row_key"), F.explode("own.all").alias("spelling")
     )
+    terms = spellings.withColumn("term", F.lower("spelling"))
+    revealing, is_broadcast = join_side(revealing_terms(measured, policy))
+    if not is_broadcast:
+        # Harmless common words make up most of any text; without them, little is shuffled.
+        common = _common_terms(measured.where(F.col("disclosure") < policy.max_disclosure))
+        terms = terms.join(F.broadcast(common), "term", "left_anti")
     entries = F.collect_set(F.struct("spelling", "substitute"))
     return (
-        Lookup(revealing.select("term", "substitute"))
-        .attach(spellings, {"term": F.lower("spelling")}, "inner")
+        terms.join(revealing, "term")
         .groupBy("row_key")
         .agg(F.map_from_entries(entries).alias("substitutes"))
     )
@@ -198,7 +208,7 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     repeated id are treated like any other, and repeated rows are no further evidence. Columns
     other than ``doc_id`` and ``text`` only pass through. An empty table gives an empty one.
     """
-    substitutes = _substitutes_by_row(docs, revealing_terms(docs, policy))
+    substitutes = _substitutes_by_row(docs, spill(measure_disclosure(docs, policy)), policy)
     text = F.coalesce(F.col("doc.text").cast("string"), F.lit(""))
     spans = _spans(text, F.col("substitutes"), policy)
     return join_findings(docs, substitutes, "left").select(

@@ -156,7 +156,7 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
 def write_shards(docs: DataFrame, folder: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
     """Write each shard as one Parquet file in ``folder/shard=<name>`` and return what is stored.
 
-    ``folder`` must not exist yet. A task handles whole shards, so its work is bounded too.
+    ``folder`` must not exist yet. Whole shards are dealt to ``spark.sql.shuffle.partitions`` tasks.
     """
     target = StorePath.at(docs.sparkSession, folder)
     rows = assign_shards(docs, max_bytes)

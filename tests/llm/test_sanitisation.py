@@ -64,7 +64,8 @@ def test_identifiers_are_those_of_the_plain_patterns(spark):
     chance = random.Random(0)
     bits = [*"@.. -+(_0😀é\n", "a", "b.c", "x@y.z", "255", "256", "1.2.3.4", "+1 (555) 010", _CARD]
     texts = ["".join(chance.choices(bits, k=chance.randint(1, 25))) for _ in range(1_500)]
-    rows = numbered([*texts, "a@b.c_d@e.f", "00000000000000000001.2.3.4.5", f"{_CARD} 1"]) + ODD_ROWS
+    texts += ["a@b.c_d@e.f", "00000000000000000001.2.3.4.5", f"{_CARD} 1"]
+    rows = numbered(texts) + ODD_ROWS
 
     found = sanitisation.find_personal_data(documents(spark, rows), _IDENTIFIERS_ONLY)
 
@@ -86,13 +87,15 @@ def test_spans_are_replaced_in_texts_of_any_length_and_other_rows_stay(spark):
 
     result = sanitisation.sanitise(docs, _IDENTIFIERS_ONLY, length_column="n_chars")
 
+    expected = numbered(changed.values()) + clean + ODD_ROWS
     assert result.dtypes == docs.dtypes
-    assert_same_rows(result.select(result.columns[:5]), numbered(changed.values()) + clean + ODD_ROWS)
+    assert_same_rows(result.select(result.columns[:5]), expected)
 
 
 def test_disclosure_is_mutual_information_over_information_content(spark, letters):
-    found = dict(sanitisation.measure_disclosure(documents(spark, letters)).collect())
+    measured = sanitisation.measure_disclosure(documents(spark, letters))
 
+    found = dict(measured.select("term", "disclosure").collect())
     information = math.log(300 / 30)
     assert found["xq"] == pytest.approx(1 + math.log(30 / 30.25) / information)
     assert found["quillon"] == pytest.approx(1 + math.log(30 / 31.25) / information)
