@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable
 from itertools import groupby
 
@@ -13,7 +12,7 @@ from cabstand.functions.times import month_of
 from cabstand.functions.trips import fare, pickup_month
 from cabstand.operators.lookup import Lookup
 from cabstand.plans.store.compression import uncompressed_files
-from cabstand.session import core_count, small_table
+from cabstand.session import core_count, pin
 from cabstand.sources.paths import Entry, StorePath
 from cabstand.sources.tables import PickupTable, Table
 
@@ -24,15 +23,13 @@ _MAX_TARGET_BYTES = 128 * 1024 * 1024
 
 def partition_files(table: Table) -> DataFrame:
     """``num_files`` and ``stored_bytes`` of each partition, as of now."""
-    num_files, stored_bytes = Counter(), Counter()
-    for entry in table.data_files():
-        partition = table.partition_of(entry.path)
-        num_files[partition] += 1
-        stored_bytes[partition] += entry.size_bytes
-    rows = [(partition, num_files[partition], size) for partition, size in stored_bytes.items()]
     name = table.partition_by
-    files = small_table(table.spark, rows, f"{name} string, num_files bigint, stored_bytes bigint")
-    return files.withColumn(name, F.col(name).try_cast(table.schema[name].dataType))
+    value = F.substring_index(F.substring_index("relative_path", "/", 1), "=", -1)
+    return pin(
+        table.file_listing()
+        .groupBy(value.try_cast(table.schema[name].dataType).alias(name))
+        .agg(F.count("*").alias("num_files"), F.sum("size_bytes").alias("stored_bytes"))
+    )
 
 
 def _bundles(files: Iterable[Entry], target_bytes: int) -> list[list[StorePath]]:
@@ -56,7 +53,7 @@ def compact(table: Table, target_bytes: int | None = None) -> int:
     Large and compressed files, and partitions with a single small one, are not read. Each new
     file is one task, so a partition of any size spreads over the cluster.
     """
-    files = uncompressed_files(table)
+    files = uncompressed_files(table, (target_bytes or _MAX_TARGET_BYTES) // 2)
     per_core = sum(file.size_bytes for file in files) // core_count(table.spark)
     target_bytes = target_bytes or min(max(per_core, _MIN_TARGET_BYTES), _MAX_TARGET_BYTES)
     bundles = _bundles(files, target_bytes)

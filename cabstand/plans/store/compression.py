@@ -30,9 +30,12 @@ def compressed(table: Table) -> Table:
     return table.written_as(_CODEC, sort_by=[*ROUTE_COLUMNS, *map(F.desc, TIME_COLUMNS)])
 
 
-def uncompressed_files(table: Table) -> list[Entry]:
-    """The data files that are not in the compressed form."""
-    return [file for file in table.data_files() if not file.path.name.endswith(_COMPRESSED_SUFFIX)]
+def uncompressed_files(table: Table, max_bytes: int | None = None) -> list[Entry]:
+    """The data files that are not in the compressed form. Spark sorts all others out."""
+    files = table.file_listing().where(~F.col("relative_path").endswith(_COMPRESSED_SUFFIX))
+    if max_bytes is not None:
+        files = files.where(F.col("size_bytes") <= max_bytes)
+    return [Entry(table.folder / path, False, size) for path, size in sorted(files.collect())]
 
 
 def compress_partitions(

@@ -116,6 +116,11 @@ class Table:
         listings = in_parallel(StorePath.files, self._folders(partitions))
         return [entry for listing in listings for entry in listing]
 
+    def file_listing(self) -> DataFrame:
+        """The ``relative_path`` and ``size_bytes`` of all data files, listed by Spark."""
+        self.warehouse.recover()
+        return self.folder.listing().drop("file_path")
+
     def partition_of(self, file: StorePath) -> str:
         """The partition value of a data file, as text."""
         return file.parent.name.partition("=")[2]
