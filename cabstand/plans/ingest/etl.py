@@ -114,13 +114,15 @@ def run_etl(
     zone_ids = ZoneIds(zone_lookup)
     leftover_loads = load_stage(stage, store, zone_ids, on_loaded)
 
-    parts = pin(store.unloaded(raw.parts()))
+    all_parts = raw.parts()
+    parts = pin(store.unloaded(all_parts))
     files = {file.source_file: file for file in raw.files(parts) + raw.empty_files()}
     staged = _staged_by_others(stage, store, list(files))
     eras, skipped = _route(raw, [files[name] for name in sorted(files.keys() - set(staged))])
     claims = Counter(map(stem_of, staged))
     unclear = "one finished stage folder stands for several files of this name"
     skipped |= {name: unclear for name in staged if claims[stem_of(name)] > 1}
+    skipped |= dict.fromkeys(store.changed(all_parts), "changed since it was loaded")
     if skipped and not allow_skipped:
         raise SkippedFilesError(skipped)
     for name, reason in skipped.items():

@@ -58,19 +58,19 @@ def load_into_database(
 ) -> DataFrame:
     """Load staged files in parallel, one transaction each, and return their receipts.
 
-    A file that times out in all ``attempts`` is not loaded: it is logged, and its receipt has a
-    ``problem`` in place of ``rows_loaded``.
+    A file that times out in all ``attempts``, or that differs from the one loaded under its name,
+    is not loaded: its receipt has a ``problem`` in place of ``rows_loaded``.
     """
     loadable = (F.col("outcome") == "loaded").alias("loadable")
     pending = spill(classify_lines(lines, zone_ids).select("stage_file", loadable, *TRIP_COLUMNS))
-    timed_out, receipts = F.isnotnull("problem"), []
+    failed, receipts = F.isnotnull("problem"), []
     for attempts_left in reversed(range(attempts)):
-        tried, counts = pin_and_measure(database.load(pending), late=F.count_if(timed_out))
-        receipts.append(tried.where(~timed_out) if attempts_left else tried)
+        tried, counts = pin_and_measure(database.load(pending), late=F.count_if(failed))
+        receipts.append(tried.where(~failed) if attempts_left else tried)
         if not counts["late"]:
             break
-        _log.warning("%d staged files timed out; %d tries left", counts["late"], attempts_left)
-        late = Lookup(tried.where(timed_out).select("stage_file"))
+        _log.warning("%d staged files failed; %d tries left", counts["late"], attempts_left)
+        late = Lookup(tried.where(failed).select("stage_file"))
         pending = late.attach(pending, {"stage_file": F.col("stage_file")}, "inner")
     return stack(receipts)
 

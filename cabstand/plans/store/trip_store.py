@@ -93,14 +93,14 @@ class TripStore:
         """Those of the raw ``parts`` that no load has recorded.
 
         A part is known by its full path or, should the raw folder have moved, by its path below
-        that folder together with its size.
+        that folder together with its size and the time of its last change.
         """
         self.warehouse.recover()
         if not self.sources.folder.exists():
             return parts
         known = self.sources.read()
         new = parts.join(known, "file_path", "left_anti").join(
-            known, ["relative_path", "size_bytes"], "left_anti"
+            known, ["relative_path", "size_bytes", "modified_ms"], "left_anti"
         )
         begun = parts.join(new, "file_path", "left_anti").select(
             "source_file", F.lit(True).alias("is_begun")
@@ -111,6 +111,14 @@ class TripStore:
             .select(parts.columns)
         )
 
+    def changed(self, parts: DataFrame) -> list[str]:
+        """The sources of which one of the raw ``parts`` had another size when it was loaded."""
+        if not self.sources.folder.exists():
+            return []
+        known = self.sources.read().select("file_path", F.col("size_bytes").alias("loaded_bytes"))
+        resized = parts.join(known, "file_path").where(F.col("size_bytes") != F.col("loaded_bytes"))
+        return [row[0] for row in resized.select("source_file").distinct().collect()]
+
     def trips(self) -> DataFrame:
         """All stored trips, with their insertion time."""
         return self.trip.read().drop(self.trip.partition_by)

@@ -27,7 +27,9 @@ MAX_LOCATION_TEXT = 50
 ZONE_SHAPE = "objectid bigint, locationid bigint, wkt string"
 
 STAGED_LINE = "stage_file string, line_no bigint, line_text string"
-LOADED_SOURCE = "file_path string, relative_path string, size_bytes bigint, folder string"
+LOADED_SOURCE = (
+    "file_path string, relative_path string, size_bytes bigint, modified_ms bigint, folder string"
+)
 SUMMARY_ENTRY = (
     "entry_id bigint, pulocationid bigint, day date, num_trips bigint, "
     "num_passenger_counts bigint, sum_passenger_count bigint, min_passenger_count int, "

@@ -120,7 +120,7 @@ class Database:
         """Send the ``lines`` that are ``loadable``, in one transaction for each ``stage_file``.
 
         Rows stream through in batches, so a file may have any size. Computing the result does the
-        work; it has each file's ``rows_loaded``, or null and the ``problem`` after a timeout.
+        work; it has each file's ``rows_loaded``, or null and the ``problem``, such as a timeout.
         """
 
         def send(
@@ -129,7 +129,7 @@ class Database:
             loaded = problem = None
             try:
                 loaded = self._load_file(key[0].as_py(), batches)
-            except (TimeoutError, *self.timeout_errors) as error:
+            except (TimeoutError, FileExistsError, *self.timeout_errors) as error:
                 problem = repr(error)
             yield pyarrow.record_batch(
                 {
@@ -150,6 +150,8 @@ class Database:
         with self._transaction() as (connection, cursor):
             self._run(cursor, "SELECT rows_loaded FROM trip_receipt WHERE stage_file = ?", name)
             if receipt := cursor.fetchone():
+                if sum(batch["loadable"].true_count for batch in batches) != receipt[0]:
+                    raise FileExistsError("other trips were loaded under this name")
                 return receipt[0]
             # The receipt goes first, so that its key stops a second attempt running alongside.
             self._run(cursor, "INSERT INTO trip_receipt VALUES (?, 0)", name)

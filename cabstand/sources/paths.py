@@ -136,9 +136,10 @@ class StorePath:
         return next(name for name in names if not name.startswith(("_", ".")))
 
     def listing(self, files_per_batch: int | None = None) -> DataFrame:
-        """``file_path``, ``relative_path`` and ``size_bytes`` of the non-empty files at any depth.
+        """The non-empty files at any depth. Spark lists them, so there may be any number.
 
-        Spark lists them, so there may be any number. With ``files_per_batch`` it is a stream.
+        Each has its ``file_path``, ``relative_path``, ``size_bytes`` and ``modified_ms``. With
+        ``files_per_batch`` they come as a stream.
         """
         if files_per_batch:
             options = {"maxFilesPerTrigger": files_per_batch, "ignoreMissingFiles": True}
@@ -149,6 +150,7 @@ class StorePath:
             F.col("path").alias("file_path"),
             F.substr("path", F.lit(len((self / "").uri) + 1)).alias("relative_path"),
             F.col("length").alias("size_bytes"),
+            F.unix_millis("modificationTime").alias("modified_ms"),
         )
 
     def usage(self) -> tuple[int, int]:

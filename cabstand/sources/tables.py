@@ -119,7 +119,7 @@ class Table:
     def file_listing(self) -> DataFrame:
         """The ``relative_path`` and ``size_bytes`` of all data files, listed by Spark."""
         self.warehouse.recover()
-        return self.folder.listing().drop("file_path")
+        return self.folder.listing().select("relative_path", "size_bytes")
 
     def partition_of(self, file: StorePath) -> str:
         """The partition value of a data file, as text."""

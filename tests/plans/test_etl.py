@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from unittest.mock import patch
 
 import pytest
@@ -139,6 +140,20 @@ def test_files_of_one_name_all_load_whenever_they_come(raw, store, run):
     assert_same_rows(_stored(store), _LOADED + _LOADED[2:4])
 
 
+def test_a_moved_raw_folder_is_not_loaded_again_and_a_changed_file_is_named(spark, tmp_path, store):
+    def run(folder):
+        return run_etl(tmp_path / folder, tmp_path / "stage", store, lookup_table(spark), None)
+
+    write_parquet(tmp_path / "first/Post2011/a_2023-01.parquet", [zoned_record()])
+    run("first")
+    shutil.copytree(tmp_path / "first", tmp_path / "moved")
+    write_parquet(tmp_path / "first/Post2011/a_2023-01.parquet", [zoned_record(extra="column")])
+
+    assert run("moved").transformed == []
+    with pytest.raises(SkippedFilesError, match="a_2023-01.parquet: changed since"):
+        run("first")
+
+
 def test_all_leftovers_load_and_only_a_finished_folder_stands_for_its_raw_file(
     spark, tmp_path, store, zone_ids, run
 ):

@@ -47,6 +47,15 @@ def test_files_of_one_and_of_several_batches_are_loaded_once(configure, database
     assert_same_rows(database.select("SELECT fare_amount FROM trip"), _FARES)
 
 
+def test_a_file_that_differs_from_its_loaded_namesake_is_reported(database, lines, zone_ids):
+    load_into_database(lines, zone_ids, database)
+
+    grown = lines.union(lines.where("stage_file = 'small.csv'"))
+    receipts = load_into_database(grown, zone_ids, database, attempts=1)
+
+    assert [row.stage_file for row in receipts.collect() if row.problem] == ["small.csv"]
+
+
 def test_a_task_that_is_lost_after_its_commit_doubles_no_rows(database, lines, zone_ids):
     class LostAfterCommit(sqlite3.Connection):
         def commit(self):
