@@ -33,7 +33,7 @@ ODD_ROWS = [
     (901, None, "en", "a", 0),
     (902, "", None, None, None),
     (903, " \t\n\x0b\x0c\r", "en", "a", 6),
-    (904, "ÄÖ İ ß 😀 \x00 x y", "de", "a", 1),
+    (904, "ÄÖ İ\u00a0ß 😀 \x00 x\u2028y", "de", "a", 1),
     (905, LONG_TEXT, "en", "a", len(LONG_TEXT)),
     (906, prose(906), "en", "a", 1),
     (906, prose(906), "en", "a", 1),

@@ -36,7 +36,7 @@ _CASES = {
         [(0, 2, "cc-by", 1.0), (0, 5, "cc-by-nc-4.0", 1.0)],
     ),
     "back to back": ("cc by " * 3_000, [(i, i + 2, "cc-by", 1.0) for i in range(0, 6000, 2)]),
-    "non-ASCII joins words": ("écc by all rights reserved", []),
+    "non-ASCII joins words": ("écc by all\u00a0rights reserved", []),
     "at the far end": (f"{LONG_TEXT}\nALL_rights, reserved", [(60_000, 60_003, "reserved", 1.0)]),
 }
 

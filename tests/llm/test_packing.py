@@ -88,7 +88,7 @@ def test_rounded_patterns_have_one_place_for_each_item(seed):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_are_those_of_encoding_each_text_whole(spark, name):
     vocabulary = default_vocabulary().with_name(name)
-    texts = ["It's  3.14,\tO'Neil 's", "a<|endoftext|>b", "e ́é ΟΔΟΣ   \x1c\x85x"]
+    texts = ["It's  3.14,\tO'Neil 's", "a<|endoftext|>b", "e \u0301e\u0301 ΟΔΟΣ \u00a0 \x1c\x85x"]
     chance = random.Random(0)
     bits = [*map(chr, range(32, 256)), *"sS'  \u0301İ", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
     texts += ["".join(chance.choices(bits + [" "] * 40, k=60)) for _ in range(1_500)]

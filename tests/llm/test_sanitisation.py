@@ -77,8 +77,8 @@ def test_identifiers_are_those_of_the_plain_patterns(spark):
 
 def test_spans_are_replaced_in_texts_of_any_length_and_other_rows_stay(spark):
     changed = {
-        f"😀 a@b.co,﻿ {_CARD}!": "😀 [EMAIL],﻿ [CARD]!",
-        "+1 555 010.2.3.4 and 1.2.3.4@b.co﻿": "[PHONE] and [EMAIL]﻿",
+        f"😀 a@b.co,\ufeff {_CARD}!": "😀 [EMAIL],\ufeff [CARD]!",
+        "+1 555 010.2.3.4 and 1.2.3.4@b.co\ufeff": "[PHONE] and [EMAIL]\ufeff",
         f"{LONG_TEXT} 10.0.0.1": f"{LONG_TEXT} [IP]",
         "é a@b.co " * 20_000: "é [EMAIL] " * 20_000,
     }
