@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from functools import partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +17,10 @@ from pyspark.sql.types import StructType
 
 from cabstand.llm.corpus import whole_text
 
-_PART_BYTES = 6 * 1024 * 1024
+_PART_BYTES = 2 * 1024 * 1024
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+BatchFunction = Callable[[list[bytes]], Iterable[tuple]]
 
 
 def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -24,24 +30,35 @@ def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start, end - start)
 
 
-def map_text_batches(
-    rows: DataFrame, function: Callable[[list[bytes]], Iterable[tuple]], schema: str
-) -> DataFrame:
+def _release_memory() -> None:
+    """Give freed memory back to the system, since Spark keeps idle Python workers alive."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def map_text_batches(rows: DataFrame, start: Callable[[], BatchFunction], schema: str) -> DataFrame:
     """Replace the column ``text`` by the fields of ``schema``; other columns pass through.
 
-    ``function`` takes a list of UTF-8 texts, null being empty, and gives one tuple for each.
+    Each task calls ``start`` for its own function, which takes a list of UTF-8 texts, null being
+    empty, and gives one tuple for each. A session without a byte limit of its own for Arrow
+    batches gets a small one, because Spark's default suits short rows.
     """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _PART_BYTES * 7 // 8)
     kept = rows.drop("text").schema
     added = StructType.fromDDL(schema)
     types = to_arrow_schema(added).types
     names = kept.names + added.names
 
+    def apply(function: BatchFunction, part: pa.RecordBatch) -> pa.RecordBatch:
+        fields = zip(*function(part["text"].to_pylist()), strict=True)
+        columns = [pa.array(*field) for field in zip(fields, types, strict=True)]
+        return pa.RecordBatch.from_arrays(part.columns[:-1] + columns, names)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in _parts(batch):
-                fields = zip(*function(part["text"].to_pylist()), strict=True)
-                columns = [pa.array(*field) for field in zip(fields, types, strict=True)]
-                yield pa.RecordBatch.from_arrays(part.columns[:-1] + columns, names)
+        yield from map(partial(apply, start()), chain.from_iterable(map(_parts, batches)))
+        _release_memory()
 
     texts = rows.select(*kept.names, whole_text().cast("binary").alias("text"))
     return texts.mapInArrow(run, StructType(kept.fields + added.fields))
@@ -49,4 +66,4 @@ def map_text_batches(
 
 def map_texts(rows: DataFrame, function: Callable[[bytes], tuple], schema: str) -> DataFrame:
     """Like :func:`map_text_batches` for a ``function`` of a single text."""
-    return map_text_batches(rows, lambda texts: map(function, texts), schema)
+    return map_text_batches(rows, lambda: partial(map, function), schema)

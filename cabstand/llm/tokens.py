@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import string
 import struct
-from functools import cached_property
+from functools import partial
 from itertools import batched, pairwise
 from pathlib import Path
 
@@ -48,26 +48,16 @@ class _Encoder:
     tells whether it does; any other gets whole texts.
     """
 
-    def __init__(self, definition: str) -> None:
-        self._definition = definition
+    def __init__(self, definition: str, end_id: int) -> None:
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._end = _packed([end_id])
         self._known: dict[bytes, bytes] = {}
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _goes_by_words(self) -> bool:
-        return self._word_by_word([_PROBE]) == [self._whole(_PROBE)]
-
-    @cached_property
-    def _fragile(self) -> list[bytes]:
-        """What a change of case or an added space could turn into something else."""
+        # What a change of case or an added space could turn into something else.
         special = self._tokenizer.get_added_tokens_decoder().values()
-        return [*_ACCENT_STARTS, *(token.content.encode().lower() for token in special)]
+        self._fragile = [*_ACCENT_STARTS, *(token.content.encode().lower() for token in special)]
+        self._goes_by_words = self._word_by_word([_PROBE]) == [self._whole(_PROBE)]
 
     def _whole(self, text: bytes) -> bytes:
         decoded = text.decode(errors="replace")
@@ -108,9 +98,10 @@ class _Encoder:
         ids = pa.array(map(self._known.get, distinct), pa.binary()).take(words.indices)
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The packed ids of each UTF-8 text."""
-        return self._word_by_word(texts) if self._goes_by_words else list(map(self._whole, texts))
+    def __call__(self, texts: list[bytes]) -> list[tuple[int, bytes]]:
+        """The number of tokens and the packed ids of each UTF-8 text, with the end id."""
+        encoded = self._word_by_word(texts) if self._goes_by_words else map(self._whole, texts)
+        return [(len(ids) // ID_TYPE.itemsize + 1, ids + self._end) for ids in encoded]
 
 
 def tokenize(docs: DataFrame, vocabulary: str | Path | None = None, end_id: int = 1) -> DataFrame:
@@ -119,11 +110,9 @@ def tokenize(docs: DataFrame, vocabulary: str | Path | None = None, end_id: int
     Ids are packed as little-endian unsigned 32-bit numbers. A null or empty text has the end id
     alone, and no text is truncated. The vocabulary is read here and travels with the tasks.
     """
-    encoder = _Encoder(Path(vocabulary or default_vocabulary()).read_text(encoding="utf-8"))
-    end = _packed([end_id])
-
-    def encode(texts: list[bytes]) -> list[tuple[int, bytes]]:
-        return [(len(ids) // ID_TYPE.itemsize + 1, ids + end) for ids in encoder.encode(texts)]
-
-    rows = docs.select(F.col("doc_id").cast("bigint"), "text")
-    return map_text_batches(rows, encode, "doc_tokens bigint, ids binary")
+    definition = Path(vocabulary or default_vocabulary()).read_text(encoding="utf-8")
+    return map_text_batches(
+        docs.select(F.col("doc_id").cast("bigint"), "text"),
+        partial(_Encoder, definition, end_id),
+        "doc_tokens bigint, ids binary",
+    )
