@@ -43,11 +43,13 @@ class DirectoryLevel:
     """The buckets that one pass settled, and the largest ``depth`` among them.
 
     ``overflows`` tells whether copies of one row, which no bit can part, overfill a bucket.
+    ``shards`` estimates how many shards the buckets make, further pages included.
     """
 
     buckets: DataFrame
     depth: int
     overflows: bool
+    shards: int
 
     def slots(self, name: str) -> DataFrame:
         """The directory proper: for each prefix of ``self.depth`` bits, its bucket as ``name``."""
@@ -89,7 +91,11 @@ def _split_level(sizes: DataFrame, top: int, max_bytes: int) -> DataFrame:
         .withColumn("exists", (depth == 0) | parent_split)
         .where(F.col("exists") & (~split | (depth == bottom)))
         .select(
-            depth, "prefix", split.alias("split"), F.when(overfull, fitting).alias("rows_per_page")
+            depth,
+            "prefix",
+            split.alias("split"),
+            F.when(overfull, fitting).alias("rows_per_page"),
+            F.when(overfull, F.ceil(size / max_bytes)).otherwise(1).alias("pages"),
         )
     )
 
@@ -106,9 +112,10 @@ def build_directory(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> list[Direc
             oversized=F.count_if(split),
             depth=F.max(F.when(~split, F.col("depth"))),
             overfull=F.count("rows_per_page"),
+            shards=F.sum(F.when(~split, F.col("pages"))),
         )
-        settled = buckets.where(~split)
-        levels.append(DirectoryLevel(settled, found.get("depth") or 0, bool(found.get("overfull"))))
+        depth, overfull, shards = (found.get(name) or 0 for name in ("depth", "overfull", "shards"))
+        levels.append(DirectoryLevel(buckets.where(~split), depth, overfull > 0, shards))
         if not found.get("oversized"):
             break
         oversized, _ = join_side(buckets.where(split).select("prefix"))
@@ -127,18 +134,7 @@ def _with_overflow_pages(rows: DataFrame) -> DataFrame:
     return rows.where(~overflows).union(paged.select(rows.columns))
 
 
-def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
-    """Add each row's UTF-8 size ``n_bytes``, its ``shard`` and the ``depth`` of its prefix.
-
-    A shard is named by its prefix and page, such as ``h0110-0``, and holds at most ``max_bytes``
-    of text; exactly that many still fit. Only a single longer text exceeds the limit: it stays
-    whole, alone in its shard. Id and text are hashed together, so copies under other ids spread
-    evenly. Repeated rows all stay, and fill further pages where they are too many for one.
-
-    A null text has no bytes, and a null id is hashed like any other. Other columns pass through,
-    except that the three added ones replace their namesakes. An empty table gives an empty one.
-    """
-    levels = build_directory(docs, max_bytes)
+def _with_shards(docs: DataFrame, levels: list[DirectoryLevel]) -> DataFrame:
     rows = docs.drop(*_ADDED).select(F.struct("*").alias("doc"), *_hash_and_size())
     names = [f"level_{number}" for number in range(len(levels))]
     for name, level in zip(names, levels, strict=True):
@@ -153,12 +149,37 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     return rows.select("doc.*", "n_bytes", "depth", shard.alias("shard"))
 
 
+def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
+    """Add each row's UTF-8 size ``n_bytes``, its ``shard`` and the ``depth`` of its prefix.
+
+    A shard is named by its prefix and page, such as ``h0110-0``, and holds at most ``max_bytes``
+    of text; exactly that many still fit. Only a single longer text exceeds the limit: it stays
+    whole, alone in its shard. Id and text are hashed together, so copies under other ids spread
+    evenly. Repeated rows all stay, and fill further pages where they are too many for one.
+
+    A null text has no bytes, and a null id is hashed like any other. Other columns pass through,
+    except that the three added ones replace their namesakes. An empty table gives an empty one.
+    """
+    return _with_shards(docs, build_directory(docs, max_bytes))
+
+
+def _task_of(shard: Column, task_bits: int) -> Column:
+    """The first ``task_bits`` of a shard's prefix; each further page goes to the next task."""
+    prefix = F.rpad(F.regexp_extract(shard, "h([01]*)-", 1), task_bits, "0")
+    page = F.substring_index(shard, "-", -1).cast("bigint")
+    return ((F.conv(prefix, 2, 10).cast("bigint") + page) % (1 << task_bits)).cast("int")
+
+
 def write_shards(docs: DataFrame, folder: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
     """Write each shard as one Parquet file in ``folder/shard=<name>`` and return what is stored.
 
-    ``folder`` must not exist yet. Whole shards are dealt to ``spark.sql.shuffle.partitions`` tasks.
+    ``folder`` must not exist yet. There is about one task for each shard, so the work of a task
+    does not grow with the corpus.
     """
     target = StorePath.at(docs.sparkSession, folder)
-    rows = assign_shards(docs, max_bytes)
-    rows.repartition("shard").write.parquet(target.uri, partitionBy="shard", compression="zstd")
+    levels = build_directory(docs, max_bytes)
+    task_bits = max(sum(level.shards for level in levels) - 1, 1).bit_length()
+    rows = _with_shards(docs, levels)
+    dealt = rows.repartitionById(1 << task_bits, _task_of(F.col("shard"), task_bits))
+    dealt.write.parquet(target.uri, partitionBy="shard", compression="zstd")
     return docs.sparkSession.read.schema(rows.schema).parquet(target.literal)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,5 +57,13 @@ def test_odd_rows_and_masses_of_copies_are_written_within_the_limit(spark, tmp_p
     assert len(list(tmp_path.rglob("*.parquet"))) == len(sizes)
 
 
+def test_a_task_writes_few_shards_however_many_there_are(spark, tmp_path):
+    write_shards(documents(spark, _ROWS), str(tmp_path / "shards"), 6_000)
+
+    shards_by_task = Counter(file.name.split("-")[1] for file in tmp_path.rglob("*.parquet"))
+    assert shards_by_task.total() >= 40
+    assert max(shards_by_task.values()) <= 4
+
+
 def test_no_documents_give_no_shards(spark, tmp_path):
     assert write_shards(documents(spark, []), str(tmp_path / "shards")).isEmpty()
