@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabstand.llm.corpus import whole_text
+from cabstand.llm.corpus import join_side, whole_text
 
 START = "(start)"
 UNKNOWN = "(unknown)"
@@ -100,6 +100,24 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
+def _handovers(rows: DataFrame) -> DataFrame:
+    """For each block of a conversation that has several, what it must know of the others."""
+    size = F.col("size")
+    in_order = Window.partitionBy("block.conv_id").orderBy("block")
+    last = F.max(F.struct("turn", "role", "next_state"))
+    return (
+        rows.groupBy("block")
+        .agg(F.count("*").alias("size"), last.alias("last"))
+        .select(
+            "block",
+            F.lag("last.next_state").over(in_order).alias("entry_state"),
+            (F.sum(size).over(in_order) - size).alias("earlier"),
+            F.lead(size).over(in_order).isNotNull().alias("continues"),
+        )
+        .where((F.col("earlier") > 0) | F.col("continues"))
+    )
+
+
 def _with_states(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     """Add each turn's ``position``, the ``state`` that it starts from, and ``is_last``."""
     turn, role = F.col("turn").cast("bigint"), F.col("role")
@@ -112,28 +130,20 @@ def _with_states(turns: DataFrame, template: ChatTemplate) -> DataFrame:
         F.coalesce(role.cast("string"), F.lit("")).alias("role"),
         whole_text().alias("text"),
     ).withColumn("next_state", F.when(role.isin(*template.turns), role).otherwise(UNKNOWN))
-    size = F.col("size")
-    blocks_in_order = Window.partitionBy("block.conv_id").orderBy("block")
-    blocks = (
-        rows.groupBy("block")
-        .agg(F.count("*").alias("size"), F.max(F.struct("turn", role, "next_state")).alias("last"))
+    in_block = Window.partitionBy("block", "split").orderBy("turn", "role", "text")
+    state = F.coalesce(F.lag("next_state").over(in_block), "entry_state", F.lit(START))
+    position = F.coalesce("earlier", F.lit(0)) + F.row_number().over(in_block) - 1
+    ends_block = F.lead("next_state").over(in_block).isNull()
+    return (
+        rows.join(join_side(_handovers(rows))[0], "block", "left")
+        .withColumn("split", F.col("earlier").isNotNull())
         .select(
-            "block",
-            F.lag("last.next_state", 1, START).over(blocks_in_order).alias("entry_state"),
-            (F.sum(size).over(blocks_in_order) - size).alias("earlier"),
-            F.when(F.lead(size).over(blocks_in_order).isNull(), size).alias("final_number"),
+            *("block.conv_id", "block", "split", "role", "text"),
+            position.alias("position"),
+            state.alias("state"),
+            (ends_block & ~F.col("continues").eqNullSafe(True)).alias("is_last"),
         )
     )
-    in_block = Window.partitionBy("block").orderBy("turn", "role", "text")
-    number = F.row_number().over(in_block)
-    return rows.join(blocks, "block").select(
-        "block.conv_id",
-        (F.col("earlier") + number - 1).alias("position"),
-        role,
-        "text",
-        F.coalesce(F.lag("next_state").over(in_block), "entry_state").alias("state"),
-        number.eqNullSafe(F.col("final_number")).alias("is_last"),
-    )
 
 
 def _segment(text: Column, loss: bool = False) -> Column:
@@ -145,7 +155,8 @@ def format_turns(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) ->
 
     That is its ``position`` in the conversation, the ``state`` before it, whether the template
     allows it (``in_order``), whether it ``completes`` the conversation, and its ``segments``, each
-    a ``text`` with a ``loss`` flag. No conversation is gathered in one task.
+    a ``text`` with a ``loss`` flag. Tasks sort one ``block`` of 64 turn numbers at a time, and a
+    conversation with several blocks is ``split`` over them.
 
     Turns out of order are flagged and formatted all the same. A null text or role is empty, and
     long texts stay whole. An unknown role is out of order, as is the turn after it. Null turn
@@ -182,6 +193,8 @@ def format_turns(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) ->
             F.coalesce(*allowed, F.lit(False)).alias("in_order"),
             (F.col("is_last") & role.isin(*template.accepting)).alias("completes"),
             F.concat(opening.otherwise(F.array()), body).alias("segments"),
+            "block",
+            "split",
         )
     )
 
@@ -191,18 +204,22 @@ def join_turns(formatted: DataFrame, turns_per_example: int | None = None) -> Da
 
     An example is one row, and ``in_order`` and ``complete`` tell whether it is fit for training.
     It holds a whole conversation, or with ``turns_per_example`` one numbered ``part`` of it.
+    Only split conversations are shuffled again; the others are joined where they were sorted.
     """
     part = F.floor(F.col("position") / turns_per_example) if turns_per_example else F.lit(0)
     in_order = F.sort_array(F.collect_list(F.struct("position", "segments")))
-    return (
-        formatted.groupBy("conv_id", part.cast("bigint").alias("part"))
-        .agg(
+
+    def examples(rows: DataFrame, *keys: str) -> DataFrame:
+        grouped = rows.groupBy(*keys, "conv_id", part.cast("bigint").alias("part"))
+        return grouped.agg(
             F.flatten(in_order["segments"]).alias("segments"),
             F.bool_and("in_order").alias("in_order"),
             F.bool_or("completes").alias("complete"),
-        )
-        .withColumn("text", F.array_join("segments.text", ""))
-    )
+        ).drop(*keys)
+
+    in_place = examples(formatted.where(~F.col("split")), "block", "split")
+    gathered = examples(formatted.where("split"))
+    return in_place.union(gathered).withColumn("text", F.array_join("segments.text", ""))
 
 
 def parse_turns(text: Column, template: ChatTemplate = DEFAULT_TEMPLATE) -> Column:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabstand.llm import chat
+from cabstand.operators.lookup import BROADCAST_LIMIT_SETTING
 from cabstand.session import small_table
 from tests.comparing import physical_plan
 from tests.llm.building import LONG_TEXT, with_clashing_columns
@@ -122,3 +123,19 @@ def test_a_huge_conversation_is_formatted_by_many_tasks_without_python(spark, co
     assert max(count for _, count in tasks) < 5_000
     assert chat.join_turns(formatted, turns_per_example=100).count() == 200
     assert "Python" not in physical_plan(chat.join_turns(formatted))
+
+
+@pytest.mark.parametrize("broadcast_limit", ["0", "1000000"])
+def test_short_and_split_conversations_are_joined_alike(spark, configure, broadcast_limit):
+    configure(BROADCAST_LIMIT_SETTING, broadcast_limit)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    said = [(_ROLES[letter], f"text {turn}") for turn, letter in enumerate("suattaua")]
+    rows = [(step, step * turn, *each) for step in (1, 20, 500) for turn, each in enumerate(said)]
+
+    examples = _examples(spark, rows)
+
+    split = chat.format_turns(_turns(spark, rows)).where("split").collect()
+    assert {row.conv_id for row in split} == {20, 500}
+    assert list(map(tuple, examples[1].turns)) == said
+    assert examples[1].in_order and examples[1].complete
+    assert examples[1][1:] == examples[20][1:] == examples[500][1:]
