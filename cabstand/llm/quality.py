@@ -7,6 +7,7 @@ far these cutoffs must be relaxed until an exact binomial bound proves them safe
 
 from __future__ import annotations
 
+import operator
 import string
 from collections import Counter
 from collections.abc import Mapping
@@ -37,7 +38,7 @@ _COUNTED_CHARACTERS = {
     "n_digits": string.digits.encode(),
 }
 _SPACES_AND_CONTINUATION_BYTES = string.whitespace.encode() + bytes(range(0x80, 0xC0))
-_COUNTS = ("n_words", "word_chars", "n_lines", "n_dup_lines", "n_repeat_words")
+_COUNTS = ("n_words", "word_chars", "n_lines", "n_dup_lines", "n_repeat_words", "n_doubled_words")
 
 
 @dataclass(frozen=True)
@@ -61,6 +62,7 @@ def default_rules() -> dict[str, Column]:
         "capitals": F.try_divide("n_capitals", "word_chars"),
         "digits": F.try_divide("n_digits", "word_chars"),
         "duplicate_lines": F.try_divide("n_dup_lines", "n_lines"),
+        "doubled_words": F.try_divide("n_doubled_words", "n_words"),
         "long_words": 1 - F.try_divide("n_words", "word_chars"),
     }
 
@@ -83,6 +85,7 @@ def _count(text: bytes) -> tuple[int, ...]:
         len(lines),
         len(lines) - len(set(lines)),
         _repeated_words(words),
+        sum(map(operator.eq, words, words[1:])),
         *(len(text) - len(text.translate(None, kind)) for kind in _COUNTED_CHARACTERS.values()),
     )
 

@@ -96,6 +96,18 @@ def test_each_stratum_gets_the_cutoffs_that_its_holdout_allows(spark):
     assert strata["plain"].false_rejection_bound == pytest.approx(corrected)
 
 
+def test_stuttering_texts_go_once_the_labels_show_them_to_be_bad(spark):
+    # Deliberately corrupted for the test: every word is said twice, which repeats no window.
+    stutters = [" ".join(f"{word} {word}" for word in prose(seed).split()) for seed in range(40)]
+    docs = documents(spark, numbered(stutters + [prose(seed) for seed in range(40, 340)]))
+    labels = _labels(spark, [(doc_id, int(doc_id >= 40)) for doc_id in range(10, 330)])
+
+    rejected = quality.assess_quality(docs, labels).where("NOT kept")
+
+    expected = [(doc_id, False) for doc_id in range(40)]
+    assert_same_rows(rejected.select("row_key.doc_id", "base_failed"), expected)
+
+
 def test_without_labels_odd_rows_face_only_the_base_check(spark):
     docs = documents(spark, ODD_ROWS)
 
