@@ -25,6 +25,8 @@ from cabstand.session import core_count, pin_and_measure
 
 _POLYGON_KEY = ("objectid", "locationid", "polygon_no")
 _CELLS_ACROSS_A_POLYGON = 12
+# The share of a cell by which an edge's reach is widened, so that rounding cannot lose a cell.
+_SLACK = 0.001
 
 
 def _cell(coordinate: Column, size: float) -> Column:
@@ -54,6 +56,23 @@ def _by_grid_row(edges: DataFrame, size: float, margin: float = 0.0) -> DataFram
     return edges.withColumn("cell_y", rows).repartition(core_count(edges.sparkSession), "cell_y")
 
 
+def _reach_in_row(edge: Column, row: Column, size: float) -> tuple[Column, Column]:
+    """The least and greatest x of an edge within one row of cells, never beyond its own ends."""
+
+    def share_below(level: Column) -> Column:
+        return F.try_divide(level * size - edge.y1, edge.y2 - edge.y1)
+
+    shares = (
+        F.greatest(share_below(row - _SLACK), F.lit(0.0)),
+        F.least(share_below(row + 1 + _SLACK), F.lit(1.0)),
+    )
+    ends = [edge.x1 + share * (edge.x2 - edge.x1) for share in shares]
+    return (
+        F.greatest(F.least(*ends) - _SLACK * size, _left(edge)),
+        F.least(F.greatest(*ends) + _SLACK * size, _right(edge)),
+    )
+
+
 def _cut_into_cells(edges: DataFrame, size: float) -> DataFrame:
     """Per cell, its ``polygons``, each with its ``shape`` and the ``edges`` in that cell.
 
@@ -63,9 +82,10 @@ def _cut_into_cells(edges: DataFrame, size: float) -> DataFrame:
     """
     edge, row, column = F.col("edge"), F.col("cell_y"), F.col("cell_x")
     right_end_y = F.when(edge.x1 > edge.x2, edge.y1).otherwise(edge.y2)
+    left, right = _reach_in_row(edge, row, size)
     details = {
-        "first": _cell(_left(edge), size),
-        "last": _cell(_right(edge), size),
+        "first": _cell(left, size),
+        "last": _cell(right, size),
         "crosses_floor": _cell(edge.y1, size) < row,
         "turn": F.when(_cell(right_end_y, size) == row, right_end_y),
     }
