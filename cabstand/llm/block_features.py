@@ -8,25 +8,8 @@ from collections import Counter
 from itertools import accumulate
 
 from cabstand.llm.dom import Block, Element
+from cabstand.llm.page_parts import named_parts
 
-# Words by which sites name the parts of a page in classes, ids and roles.
-_NAME_WORDS = {
-    "content": "article body content entry main post story text prose blog",
-    "menu": "nav navbar navigation menu menubar breadcrumb breadcrumbs crumbs pager pagination "
-    "tabs toc links",
-    "header": "header head hdr masthead topbar top logo brand",
-    "footer": "footer foot ftr bottom contentinfo copyright legal imprint colophon",
-    "sidebar": "sidebar side aside rail widget complementary related recommended popular trending "
-    "teaser more",
-    "notice": "cookie cookies consent gdpr notice alert popup modal dialog overlay disclaimer",
-    "advert": "ad ads adv advert adverts advertisement advertising adsbygoogle banner sponsor "
-    "sponsored promo promotion",
-    "form": "form search login signup subscribe newsletter",
-    "comment": "comment comments cmt reply replies respond responses discussion disqus feedback",
-    "meta": "share sharing social tags byline author meta date",
-    "hidden": "hidden",
-}
-_PART_OF_WORD = {word: part for part, words in _NAME_WORDS.items() for word in words.split()}
 _PART_OF_TAG = {
     "article": "content",
     "main": "content",
@@ -38,7 +21,6 @@ _PART_OF_TAG = {
     "dialog": "notice",
     "form": "form",
 }
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Stock phrases of notices, footers and calls to action.
 _STOCK_PHRASE = re.compile(
     "©|cookie|rights reserved|privacy|subscribe|newsletter|sign up|log in|advertis|sponsored"
@@ -50,8 +32,7 @@ _PLAIN = frozenset({"content"})
 
 
 def _own_parts(element: Element) -> set[str]:
-    parts = {_PART_OF_WORD.get(word.lower()) for word in _NAME_WORD.findall(element.names)}
-    return (parts | {_PART_OF_TAG.get(element.tag)}) - {None}
+    return (named_parts(element.names) | {_PART_OF_TAG.get(element.tag)}) - {None}
 
 
 def _surroundings(blocks: list[Block], elements: list[Element]) -> tuple[dict, dict]:

@@ -7,6 +7,8 @@ from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
+from cabstand.llm.page_parts import named_parts
+
 # HTML elements that start a new block, and those whose content a reader does not see as prose.
 _BLOCKS = frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset "
@@ -17,6 +19,8 @@ _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
 )
+# Inline elements in which sites wrap adverts and notices.
+_WRAPPERS = frozenset({"a", "ins", "small", "span"})
 # The open elements that a start tag ends, besides a paragraph.
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -51,6 +55,19 @@ class Block:
     link_share: float
 
 
+def _names(tag: str, attributes: dict[str, str | None]) -> str:
+    """Class, id and role, and the tag of a custom element, which its site has chosen too."""
+    chosen = (tag if "-" in tag else None, *map(attributes.get, ("class", "id", "role")))
+    return " ".join(filter(None, chosen))
+
+
+def _stands_apart(tag: str, attributes: dict[str, str | None]) -> bool:
+    """Whether an inline or custom element is named as boilerplate, and so is a block of its own."""
+    if "-" in tag:
+        return bool(named_parts(_names(tag, attributes)) - {"content", "meta"})
+    return tag in _WRAPPERS and bool(named_parts(_names(tag, attributes)) & {"advert", "notice"})
+
+
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
@@ -58,43 +75,50 @@ class _BlockReader(HTMLParser):
         self.elements = [Element("body", "", None, 0)]
         self._current = self.elements[0]
         self._open = Counter()
+        # Inline tags inside an open element of the same name, whose end tags do not close that.
+        self._nested = Counter()
         self._unseen = 0
-        self._in_link = False
+        # The element around the open link; a link without an end tag ends with it.
+        self._around_link: Element | None = None
         self._pieces: list[str] = []
         self._linked = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        attributes = dict(attrs)
         if tag in _BLOCKS:
             self._end_block()
             while self._current.tag == "p" or self._current.tag in _IMPLIED_ENDS.get(tag, ()):
                 self._close()
-        elif tag not in _UNSEEN:
-            self._in_link |= tag == "a" and "href" in dict(attrs)
-            if tag in ("br", "hr"):
-                self.handle_data(" ")
-            return
-        given = dict(attrs)
-        names = " ".join(given.get(key) or "" for key in ("class", "id", "role")) if given else ""
-        if "hidden" in given or _HIDING_STYLE.search(given.get("style") or ""):
-            names += " hidden"
-        self._current = Element(tag, names, self._current, len(self.blocks))
-        self.elements.append(self._current)
-        self._open[tag] += 1
-        self._unseen += tag in _UNSEEN
+            self._enter(tag, attributes)
+        elif tag in _UNSEEN:
+            self._enter(tag, attributes)
+        elif tag in ("br", "hr"):
+            self.handle_data(" ")
+        elif not self._unseen and _stands_apart(tag, attributes):
+            self._end_block()
+            self._enter(tag, attributes)
+        elif self._open[tag]:
+            self._nested[tag] += 1
+        if tag == "a" and "href" in attributes:
+            self._around_link = self._current
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
-            self._in_link = False
-        elif tag in _BLOCKS:
+            self._around_link = None
+        if self._nested[tag]:
+            self._nested[tag] -= 1
+            return
+        still_open = self._open[tag]
+        if tag in _BLOCKS or (still_open and tag not in _UNSEEN):
             self._end_block()
-        if still_open := self._open[tag]:
-            while self._open[tag] == still_open:
-                self._close()
+        while still_open and self._open[tag] == still_open:
+            self._close()
 
     def handle_data(self, data: str) -> None:
         if not self._unseen:
             self._pieces.append(data)
-            self._linked += len(data.strip()) * self._in_link
+            if self._around_link:
+                self._linked += len(data.strip())
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Skip ``<![...]>`` as browsers do; the base class fails on keywords that it lacks."""
@@ -112,11 +136,23 @@ class _BlockReader(HTMLParser):
             self.blocks.append(Block(text, self._current, min(self._linked / len(text), 1)))
         self._pieces, self._linked = [], 0
 
+    def _enter(self, tag: str, attributes: dict[str, str | None]) -> None:
+        names = _names(tag, attributes)
+        if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or ""):
+            names += " hidden"
+        self._current = Element(tag, names, self._current, len(self.blocks))
+        self.elements.append(self._current)
+        self._open[tag] += 1
+        self._unseen += tag in _UNSEEN
+
     def _close(self) -> None:
         element, self._current = self._current, self._current.parent
         element.end = len(self.blocks)
         self._open[element.tag] -= 1
+        self._nested[element.tag] = 0
         self._unseen -= element.tag in _UNSEEN
+        if element is self._around_link:
+            self._around_link = None
 
 
 def read_blocks(html: str) -> tuple[list[Block], list[Element]]:

@@ -93,6 +93,33 @@ def test_leaf_blocks(html, texts):
     assert [block.text for block in read_blocks(html)[0]] == texts
 
 
+@pytest.mark.parametrize(
+    ("html", "blocks"),
+    [
+        ('<p>a<span id="ad">b<span>c</span>d</span>e', [("a", "p"), ("bcd", "span"), ("e", "p")]),
+        ('<div><ins class="sponsored">a</div>b', [("a", "ins"), ("b", "body")]),
+        ("a<site-footer>b</site-footer>c", [("a", "body"), ("b", "site-footer"), ("c", "body")]),
+        ('<p>a<span class="comment">b</span><x-emoji>c</x-emoji><img id="ad">d', [("abcd", "p")]),
+        ('<p>a<button><span class="ad">b</span></button>c', [("ac", "p")]),
+    ],
+    ids=["nested", "unclosed", "custom", "ordinary", "unseen"],
+)
+def test_only_inline_elements_named_as_boilerplate_are_blocks(html, blocks):
+    assert [(block.text, block.element.tag) for block in read_blocks(html)[0]] == blocks
+
+
+@pytest.mark.parametrize(
+    ("html", "shares"),
+    [
+        ('<ul><li><a href="/">a<li>b</ul>c', [1, 0, 0]),
+        ('<a href="/"><h2>a</h2><p>b</p></a><p>c', [1, 1, 0]),
+    ],
+    ids=["unclosed", "around blocks"],
+)
+def test_a_link_ends_at_the_latest_with_the_element_around_it(html, shares):
+    assert [block.link_share for block in read_blocks(html)[0]] == shares
+
+
 def test_viterbi_and_forward_backward_agree_with_enumeration():
     chance = random.Random(0)
     chains = [_random_chain(chance) for _ in range(30)]
@@ -132,6 +159,19 @@ def test_held_out_pages_are_extracted_exactly_without_a_shuffle(spark, model):
     assert "Exchange" not in physical_plan(found)
 
 
+def test_unclosed_links_and_inline_adverts_leave_the_article_as_it_is(spark, model):
+    pages = {seed: _page(seed) for seed in range(2_000, 2_100)}
+    advert = '</h1><ins class="advert">Buy two, pay for three.</ins>'
+    rows = [
+        (seed, "u", html.replace("</a>", "").replace("</h1>", advert))
+        for seed, (html, _) in pages.items()
+    ]
+
+    found = extract_main_text(_pages(spark, rows), model)
+
+    assert sum(row.text == " ".join(pages[row.page_id][1]) for row in found.collect()) >= 98
+
+
 def test_odd_pages(spark, model):
     deep = "<div>" * 20_000 + f"<article><h1>Title 😀</h1><p>{LONG_TEXT}"
     rows = [(1, None, None), (None, "u", ""), (3, "u", '<nav><a href="/">Home</a></nav>')]
