@@ -95,16 +95,15 @@ def _document_frequencies(docs: DataFrame, wanted: DataFrame, policy: Policy) ->
 def measure_disclosure(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """For each ``term`` or stem near an entity: its ``documents`` and its highest ``disclosure``.
 
-    In p(c | t), a passage counts once however often it was copied. Otherwise every ordinary word
-    in a much-copied signature would seem to reveal its owner.
+    All counts are of rows, so each copy of a text counts in every one of them.
     """
     mentions = spill(_mentions(docs, policy))
     pairs = spill(
         mentions.withColumn("term", F.explode(_terms_and_stems(F.col("nearby"), policy)))
-        .groupBy("entity", "term", "content", "copies")
-        .agg(F.min(F.xxhash64("nearby")).alias("passage"))
+        .select("entity", "term", "content", "copies")
+        .distinct()
         .groupBy("entity", "term")
-        .agg(F.sum("copies").alias("with_both"), F.count_distinct("passage").alias("passages"))
+        .agg(F.sum("copies").alias("with_both"))
     )
     entities = (
         mentions.select("entity", "content", "copies")
@@ -114,14 +113,13 @@ def measure_disclosure(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         .join(pairs.groupBy("entity").agg(F.count("*").alias("members")), "entity")
     )
     terms = _document_frequencies(docs, pairs.select("term").distinct(), policy)
-    passages, information = F.col("passages"), F.col("information")
-    elsewhere = F.greatest(F.col("with_term") - F.col("with_both"), F.lit(0))
-    mutual = F.log(passages / (passages + elsewhere + policy.smoothing)) + information
+    information = F.col("information")
+    mutual = F.log(F.col("with_both") / (F.col("with_term") + policy.smoothing)) + information
     share = F.greatest(F.try_divide(mutual, information), F.lit(0.0))
     # With equal counts the rarest entity is disclosed most, so a frequent term needs few rows.
     return (
         join_groups(pairs, entities, "entity", "information")
-        .groupBy("term", "with_both", passages)
+        .groupBy("term", "with_both")
         .agg(F.max(information).alias("information"))
         .join(terms, "term")
         .groupBy("term")
@@ -205,7 +203,7 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     itself is absent. Spans of different kinds may overlap.
 
     Null and empty texts have no spans; long ones are searched in full. Rows with a null or
-    repeated id are treated like any other, and repeated rows are no further evidence. Columns
+    repeated id are treated like any other, and each copy of a row counts as a document. Columns
     other than ``doc_id`` and ``text`` only pass through. An empty table gives an empty one.
     """
     substitutes = _substitutes_by_row(docs, spill(measure_disclosure(docs, policy)), policy)

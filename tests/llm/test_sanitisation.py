@@ -115,6 +115,17 @@ def test_revealing_terms_are_generalised_or_removed(spark, configure, letters, b
     assert_same_rows(result.select("doc_id", "text"), [(r[0], expected(r[1])) for r in letters])
 
 
+@pytest.mark.parametrize(("copies", "alone"), [(12, 0), (333, 0), (333, 1)])
+def test_a_name_in_a_much_copied_signature_is_replaced(spark, copies, alone):
+    texts = ["regards Quillon q@example.com"] * copies + ["regards Quillon"] * alone
+    texts += [f"quiet regards {number}" for number in range(1_000 - len(texts))]
+
+    result = sanitisation.sanitise(documents(spark, numbered(texts)))
+
+    clean = [text.replace("Quillon", "qu*").replace("q@example.com", "[EMAIL]") for text in texts]
+    assert_same_rows(result.select("doc_id", "text"), list(enumerate(clean)))
+
+
 def test_one_meeting_in_a_tiny_corpus_proves_nothing(spark):
     docs = documents(spark, numbered(["Write to a@b.co today", "Nothing here"]))
 
