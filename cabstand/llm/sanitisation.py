@@ -1,6 +1,6 @@
 """Personal data, and the words that give it away, removed with built-in functions only.
 
-Masking an e-mail address is of little use if a rare name that always stands next to it stays.
+Masking an e-mail address is of little use if a rare name that always comes with it stays.
 Following Sánchez and Batet, "C-sanitized" (2016), the corpus itself tells which terms do that:
 a term t discloses the share PMI(c; t) / IC(c) of the information in a protected entity c, where
 IC(c) = -log p(c) and PMI(c; t) = log p(c | t) - log p(c).
@@ -26,6 +26,7 @@ REMOVED = "[REMOVED]"
 
 _MOST_COMMON_TERMS = 500_000
 _COMMON_TERM_BYTES = 24
+_ROUNDING_MARGIN = 1 + 1e-9
 _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 
 
@@ -34,16 +35,15 @@ class Policy:
     """What is protected, and how much of it a term may disclose.
 
     The protected entities are the values of the ``kinds`` of identifiers. A term occurs with an
-    entity if it is among the ``reach`` terms on either side. Each term is taken to occur in
-    ``smoothing`` further texts, so that chance meetings in a tiny corpus prove nothing. A term
-    that discloses ``max_disclosure`` or more is cut to its first ``stem_length`` characters, or
-    removed if even these disclose as much.
+    entity if both are anywhere in the same document. Each term is taken to occur in ``smoothing``
+    further texts, so that chance meetings in a tiny corpus prove nothing. A term that discloses
+    ``max_disclosure`` or more is cut to its first ``stem_length`` characters, or removed if even
+    these disclose as much.
     """
 
     kinds: Mapping[str, Kind] = field(default_factory=KINDS.copy)
     max_disclosure: float = 0.95
     smoothing: float = 0.25
-    reach: int = 8
     stem_length: int = 2
 
 
@@ -62,69 +62,97 @@ def _terms_and_stems(spellings: Column, policy: Policy) -> Column:
     )
 
 
-def _mentions(docs: DataFrame, policy: Policy) -> DataFrame:
-    """Each ``entity`` of each distinct text, with the terms ``nearby`` and the text's copies."""
-
-    def describe(match: Column) -> Column:
-        sides = F.reverse(_spellings(match["before"])), _spellings(match["after"])
-        nearby = F.concat(*(F.slice(side, 1, policy.reach) for side in sides))
-        # Only a digest of the identifier reaches the intermediate files.
-        return F.struct(F.md5(F.lower(match["value"])).alias("entity"), nearby.alias("nearby"))
-
+def _texts_with_entities(docs: DataFrame, policy: Policy) -> DataFrame:
+    """Each distinct text that has ``entities``, with all its ``terms`` and its ``copies``."""
     matches = F.concat(*(find_identifiers(whole_text(), kind) for kind in policy.kinds.values()))
-    found = F.struct(
-        F.xxhash64(whole_text()).alias("content"), F.transform(matches, describe).alias("mentions")
-    )
+    entities = F.array_distinct(F.transform(matches, lambda match: F.md5(F.lower(match["value"]))))
+    terms = _terms_and_stems(_spellings(F.col("text")), policy)
     return (
-        docs.select(computed_once(found).alias("found"))
-        .select("found.content", F.posexplode("found.mentions").alias("number", "mention"))
-        .groupBy("content", "number", "mention.entity", "mention.nearby")
+        docs.select(whole_text().alias("text"))
+        .withColumn("entities", computed_once(entities))
+        .where(F.size("entities") > 0)
+        .groupBy("text", "entities")
         .agg(F.count("*").alias("copies"))
+        .select(
+            F.xxhash64("text").alias("content"),
+            "copies",
+            "entities",
+            F.array_join(terms, " ").alias("terms"),
+        )
     )
 
 
-def _document_frequencies(docs: DataFrame, wanted: DataFrame, policy: Policy) -> DataFrame:
-    """In how many of all documents each term occurs, at least for the ``wanted`` terms."""
+def _entities_by_text(texts: DataFrame) -> DataFrame:
+    """The ``entities`` of each text, each as its number of ``documents`` and a hash of its texts.
+
+    Entities that occur in exactly the same texts are disclosed alike, and so become one.
+    """
+    mentions = texts.select("content", "copies", F.explode("entities").alias("entity"))
+    spread = F.struct(F.sum("copies").alias("documents"), F.bit_xor("content").alias("texts"))
+    entities = mentions.groupBy("entity").agg(spread.alias("spread"), F.count("*").alias("members"))
+    return (
+        join_groups(mentions, entities, "entity", "spread")
+        .groupBy("content")
+        .agg(F.collect_set("spread").alias("entities"))
+    )
+
+
+def _document_frequencies(docs: DataFrame, policy: Policy) -> DataFrame:
+    """In how many ``documents`` each term and each stem occurs."""
     terms = docs.select(F.explode(_terms_and_stems(_spellings(whole_text()), policy)).alias("term"))
-    wanted, is_broadcast = join_side(wanted)
-    if is_broadcast:
-        terms = terms.join(wanted, "term", "left_semi")
-    return terms.groupBy("term").agg(F.count("*").alias("with_term"))
+    return terms.groupBy("term").agg(F.count("*").alias("documents"))
 
 
-def measure_disclosure(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """For each ``term`` or stem near an entity: its ``documents`` and its highest ``disclosure``.
+def _common_terms(terms: DataFrame) -> DataFrame:
+    """The terms with at least a fixed share of all occurrences, which bounds their number."""
+    occurrences = terms.agg(F.sum("documents")).first()[0] or 0
+    is_common = F.col("documents") > occurrences / _MOST_COMMON_TERMS
+    return terms.where(is_common & (F.octet_length("term") <= _COMMON_TERM_BYTES))
+
 
-    All counts are of rows, so each copy of a text counts in every one of them.
+def _with_frequencies(occurrences: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """Add the ``documents`` of each term. Only the occurrences of rare terms are shuffled."""
+    common = F.broadcast(_common_terms(frequencies))
+    rare = occurrences.join(common, "term", "left_anti")
+    return occurrences.join(common, "term").unionByName(rare.join(frequencies, "term"))
+
+
+def measure_disclosure(
+    docs: DataFrame, policy: Policy = Policy(), at_least: float = 0.0
+) -> DataFrame:
+    """For each ``term`` or stem: its ``documents`` and its highest ``disclosure`` of an entity.
+
+    All counts are of whole rows, so each copy of a text counts in every one of them. The
+    disclosure is null if the term meets no entity or discloses less than ``at_least``. Raising
+    that saves work and changes no other value.
     """
-    mentions = spill(_mentions(docs, policy))
-    pairs = spill(
-        mentions.withColumn("term", F.explode(_terms_and_stems(F.col("nearby"), policy)))
-        .select("entity", "term", "content", "copies")
-        .distinct()
-        .groupBy("entity", "term")
-        .agg(F.sum("copies").alias("with_both"))
-    )
-    entities = (
-        mentions.select("entity", "content", "copies")
-        .distinct()
-        .groupBy("entity")
-        .agg(F.log(docs.count() / F.sum("copies")).alias("information"))
-        .join(pairs.groupBy("entity").agg(F.count("*").alias("members")), "entity")
+    total = F.lit(docs.count())
+    texts = spill(_texts_with_entities(docs, policy))
+    frequencies = spill(_document_frequencies(docs, policy))
+    occurrences = (
+        texts.drop("entities")
+        .join(join_side(_entities_by_text(texts))[0], "content")
+        .select("copies", "entities", F.explode(F.split("terms", " ")).alias("term"))
     )
-    terms = _document_frequencies(docs, pairs.select("term").distinct(), policy)
-    information = F.col("information")
-    mutual = F.log(F.col("with_both") / (F.col("with_term") + policy.smoothing)) + information
+    with_term, with_entity = F.col("documents"), F.col("entity.documents")
+    # A term of a single text meets all its entities equally often, and discloses the rarest most.
+    rivals = F.when(with_term == F.col("copies"), F.array(F.array_min("entities")))
+    # A more frequent term falls short even if it is in every document of the entity.
+    most_documents = with_entity * F.pow(total / with_entity, 1 - at_least) * _ROUNDING_MARGIN
+    information = F.log(total / with_entity)
+    mutual = F.log(F.col("with_both") / (with_term + policy.smoothing)) + information
     share = F.greatest(F.try_divide(mutual, information), F.lit(0.0))
-    # With equal counts the rarest entity is disclosed most, so a frequent term needs few rows.
-    return (
-        join_groups(pairs, entities, "entity", "information")
-        .groupBy("term", "with_both")
-        .agg(F.max(information).alias("information"))
-        .join(terms, "term")
+    highest = (
+        _with_frequencies(occurrences, frequencies)
+        .withColumn("entity", F.explode(F.coalesce(rivals, "entities")))
+        .where(with_term <= most_documents)
+        .groupBy("term", "documents", "entity")
+        .agg(F.sum("copies").alias("with_both"))
+        .where(share >= at_least)
         .groupBy("term")
-        .agg(F.max("with_term").alias("documents"), F.max(share).alias("disclosure"))
+        .agg(F.max(share).alias("disclosure"))
     )
+    return frequencies.join(highest, "term", "left")
 
 
 def revealing_terms(measured: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -142,13 +170,6 @@ def revealing_terms(measured: DataFrame, policy: Policy = Policy()) -> DataFrame
     )
 
 
-def _common_terms(harmless: DataFrame) -> DataFrame:
-    """The terms with at least a fixed share of all occurrences, which bounds their number."""
-    occurrences = harmless.agg(F.sum("documents")).first()[0] or 0
-    is_common = F.col("documents") > occurrences / _MOST_COMMON_TERMS
-    return harmless.where(is_common & (F.octet_length("term") <= _COMMON_TERM_BYTES)).select("term")
-
-
 def _substitutes_by_row(docs: DataFrame, measured: DataFrame, policy: Policy) -> DataFrame:
     """For the rows that have revealing terms, a map from their spellings to ``substitutes``."""
     own = F.struct(row_key().alias("key"), F.array_distinct(_spellings(whole_text())).alias("all"))
@@ -159,7 +180,8 @@ def _substitutes_by_row(docs: DataFrame, measured: DataFrame, policy: Policy) ->
     revealing, is_broadcast = join_side(revealing_terms(measured, policy))
     if not is_broadcast:
         # Harmless common words make up most of any text; without them, little is shuffled.
-        common = _common_terms(measured.where(F.col("disclosure") < policy.max_disclosure))
+        harmless = F.isnull("disclosure") | (F.col("disclosure") < policy.max_disclosure)
+        common = _common_terms(measured.where(harmless)).select("term")
         terms = terms.join(F.broadcast(common), "term", "left_anti")
     entries = F.collect_set(F.struct("spelling", "substitute"))
     return (
@@ -206,7 +228,8 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     repeated id are treated like any other, and each copy of a row counts as a document. Columns
     other than ``doc_id`` and ``text`` only pass through. An empty table gives an empty one.
     """
-    substitutes = _substitutes_by_row(docs, spill(measure_disclosure(docs, policy)), policy)
+    measured = spill(measure_disclosure(docs, policy, at_least=policy.max_disclosure))
+    substitutes = _substitutes_by_row(docs, measured, policy)
     text = F.coalesce(F.col("doc.text").cast("string"), F.lit(""))
     spans = _spans(text, F.col("substitutes"), policy)
     return join_findings(docs, substitutes, "left").select(

@@ -38,8 +38,11 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus, tmp_pa
     pieces = corpus_pipeline.run(spark, corpus, str(tmp_path))
 
     results = [spark.read.parquet(str(tmp_path / name)) for name, _ in corpus_pipeline.STAGES]
-    masked = _PERSONAL[1].replace("someone@example.com", "[EMAIL]")
     distinct = [*_CLEAN, ODD_ROWS[4], *ODD_ROWS[6:9]]
+    # Words that only the document with the address has give that address away.
+    elsewhere = {word for row in distinct for word in row[1].split()}
+    words = [word if word in elsewhere else f"{word[:2]}*" for word in _PERSONAL[1].split()[:-1]]
+    masked = " ".join([*words, "[EMAIL]"])
     expected = [
         [*distinct, ODD_ROWS[5], *_COPIES, _LEAK, _PERSONAL],
         [*distinct, _LEAK, _PERSONAL],

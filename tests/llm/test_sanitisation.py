@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import random
 import re
+from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -126,6 +128,47 @@ def test_a_name_in_a_much_copied_signature_is_replaced(spark, copies, alone):
     assert_same_rows(result.select("doc_id", "text"), list(enumerate(clean)))
 
 
+@pytest.mark.parametrize("near", [0, 5])
+def test_a_name_counts_wherever_it_stands_in_the_document(spark, near):
+    filler = "our quiet office " * 20
+    texts = [f"{filler}Quillon q@example.com"] * near
+    texts += [f"Quillon {filler}q@example.com"] * (10 - near)
+    texts += [f"Quarles, 7 office {_CARD}"] + [f"{filler}{number}" for number in range(200)]
+
+    result = sanitisation.sanitise(documents(spark, numbered(texts)))
+
+    masked = [text.replace("q@example.com", "[EMAIL]").replace(_CARD, "[CARD]") for text in texts]
+    clean = [re.sub("Quillon|Quarles", "qu*", text) for text in masked]
+    assert_same_rows(result.select("doc_id", "text"), list(enumerate(clean)))
+
+
+@pytest.mark.parametrize("at_least", [0.0, 0.95])
+def test_disclosures_are_those_of_counting_all_pairs(spark, monkeypatch, at_least):
+    monkeypatch.setattr(sanitisation, "_MOST_COMMON_TERMS", 300)
+    chance, texts = random.Random(0), []
+    for _ in range(300):
+        words = [f"w{int(chance.paretovariate(0.6))}" for _ in range(20)]
+        words += [f"p{int(chance.paretovariate(0.5))}@b.co" for _ in range(chance.randint(0, 3))]
+        texts += [" ".join(words)] * chance.choice([1, 1, 1, 2, 9])
+    with_term, with_entity, with_both, highest = Counter(), Counter(), Counter(), {}
+    for text in texts:
+        terms = {form for word in re.findall(r"\w+", text) for form in (word, f"{word[:2]}*")}
+        entities = set(re.findall(r"\S+@\S+", text))
+        with_term.update(terms)
+        with_entity.update(entities)
+        with_both.update(product(terms, entities))
+    for (term, entity), both in with_both.items():
+        information = math.log(len(texts) / with_entity[entity])
+        share = 1 + math.log(both / (with_term[term] + 0.25)) / information
+        highest[term] = max(highest.get(term, 0.0), share)
+
+    measured = sanitisation.measure_disclosure(documents(spark, numbered(texts)), at_least=at_least)
+
+    expected = {term: share for term, share in highest.items() if share >= at_least}
+    found = dict(measured.select("term", "disclosure").dropna().collect())
+    assert found and found == pytest.approx(expected)
+
+
 def test_one_meeting_in_a_tiny_corpus_proves_nothing(spark):
     docs = documents(spark, numbered(["Write to a@b.co today", "Nothing here"]))
 
