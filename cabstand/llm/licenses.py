@@ -3,13 +3,15 @@
 Every run of k words is hashed and joined to the places where templates have it. A hit votes for
 its diagonal: the position in the text minus that in the template. A quoted notice piles its
 votes on one diagonal, and each inserted or missing word moves the rest to a neighbouring one.
-Neighbours are merged into bands, and the words under a band are then compared with the template.
+Neighbours are merged into bands, and the stretches under a band that fit the template best are
+its matches.
 
-Texts are read once. Only votes are shuffled, each with the few words around it.
+Texts are read once. Only votes are shuffled, with the words around them that a match may cover.
 """
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Sequence
 
@@ -17,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabstand.functions.evaluation import computed_once
+from cabstand.llm.alignment import allowed_edits, best_stretches
 from cabstand.llm.corpus import row_key, whole_text
 from cabstand.llm.license_templates import KEY_PHRASES, NOTICES, WORD, Template
 from cabstand.session import small_table, spill
@@ -25,8 +28,14 @@ from cabstand.session import small_table, spill
 MAX_WORDS_PER_TEMPLATE = 2_000
 MAX_WORDS_IN_ALL_TEMPLATES = 1_000_000
 
-_MAX_DRIFT = 8
-_ONE_LETTER_PER_WORD = "".join(chr(0x4E00 + i) for i in range(MAX_WORDS_PER_TEMPLATE + 1))
+
+def _gram_size(length: int, gram_words: int, min_score: float) -> int:
+    """The longest run of words, up to ``gram_words``, of which every match keeps one intact."""
+    runs = (
+        math.ceil((max(length, round(edits / (1 - min_score), 6)) - edits) / (edits + 1))
+        for edits in range(1, allowed_edits(length, min_score) + 1)
+    )
+    return min(length, gram_words, *runs)
 
 
 def _template_table(
@@ -37,17 +46,16 @@ def _template_table(
         raise ValueError(f"templates must have from 1 to {MAX_WORDS_PER_TEMPLATE} words each")
     if sum(lengths) > MAX_WORDS_IN_ALL_TEMPLATES:
         raise ValueError(f"templates may have {MAX_WORDS_IN_ALL_TEMPLATES} words together")
-    length = F.size("wording")
+    rows = [
+        (number, each.label, each.words, each.required, length)
+        + (_gram_size(length, gram_words, min_score), allowed_edits(length, min_score))
+        for number, (each, length) in enumerate(zip(templates, lengths, strict=True))
+    ]
     return small_table(
         spark,
-        [(number, each.label, each.words, each.required) for number, each in enumerate(templates)],
-        "template int, label string, wording array<string>, required array<string>",
-    ).withColumns(
-        {
-            "length": length,
-            "gram_size": F.least(length, F.lit(gram_words)),
-            "edits": F.floor(F.round(length * (1 - min_score) / min_score, 6)).cast("int"),
-        }
+        rows,
+        "template int, label string, wording array<string>, required array<string>, "
+        "length int, gram_size int, edits int",
     )
 
 
@@ -66,14 +74,24 @@ def _votes(docs: DataFrame, templates: DataFrame, sizes: Sequence[int]) -> DataF
     places = templates.select(
         "*", F.explode(F.sequence(F.lit(0), F.col("length") - F.col("gram_size"))).alias("place")
     ).select(
-        _gram_hash("wording", "place", sizes).alias("gram"), "template", "place", "length", "edits"
+        _gram_hash("wording", "place", sizes).alias("gram"),
+        F.get("wording", F.col("place") - 1).alias("previous"),
+        F.get("wording", F.col("place") + F.col("gram_size")).alias("next"),
+        *("template", "place", "length", "edits"),
     )
     lower = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
     words = F.regexp_extract_all(lower, F.lit(WORD), 0)
     position, size = F.col("position"), F.col("gram_size")
     diagonal = position - F.col("place")
-    start = F.greatest(position - _MAX_DRIFT, diagonal, F.lit(0))
-    end = F.least(position + size + _MAX_DRIFT, diagonal + F.col("length"))
+    edits = F.col("edits")
+
+    def margin(neighbour: str, at: Column) -> Column:
+        # Where the wording goes on, so do the votes. Elsewhere each edit can hide a whole gram.
+        return F.when(F.get("words", at) == F.col(neighbour), 0).otherwise(edits * size)
+
+    after = position + size
+    start = F.greatest(position - margin("previous", position - 1), diagonal - edits, F.lit(0))
+    end = F.least(after + margin("next", after), diagonal + F.col("length") + edits)
     return (
         docs.select(computed_once(F.struct(row_key().alias("row_key"), words.alias("words"))))
         .select("col.*")
@@ -104,48 +122,30 @@ def _bands(votes: DataFrame) -> DataFrame:
     return (
         votes.groupBy("row_key", "template", "edits", "diagonal")
         .agg(F.collect_set("vote").alias("votes"))
-        .withColumn("jumps", step > F.least("edits", F.lit(_MAX_DRIFT)))
+        .withColumn("jumps", step > F.col("edits"))
         .withColumn("band", F.count_if("jumps").over(in_order))
         .groupBy("row_key", "template", "band")
         .agg(F.flatten(F.collect_list("votes")).alias("votes"))
     )
 
 
-def _spelled(words: Column) -> Column:
-    """One letter for each word, so that the edit distance of strings becomes that of words."""
-    alphabet = F.lit(_ONE_LETTER_PER_WORD)
-    letters = F.transform(
-        words, lambda word: F.substring(alphabet, F.array_position("wording", word) + 1, 1)
-    )
-    return F.array_join(letters, "")
-
-
 def _verified(bands: DataFrame, templates: DataFrame, min_score: float) -> DataFrame:
-    def numbered(vote: Column) -> Column:
-        return F.transform(
-            vote["words"],
-            lambda word, step: F.struct((vote["start"] + step).alias("at"), word.alias("word")),
-        )
-
-    length, size, words = F.col("length"), F.col("gram_size"), F.col("span.word")
+    @F.udf("array<struct<start: int, end: int, score: double>>", useArrow=False)
+    def stretches(votes, wording, required):
+        seen = {at: word for vote in votes for at, word in enumerate(vote.words, vote.start)}
+        first = min(seen)
+        words = [seen.get(at, "") for at in range(first, max(seen) + 1)]
+        found = best_stretches(words, wording, required, min_score)
+        return [(first + start, first + end, score) for start, end, score in found]
+
+    length, size = F.col("length"), F.col("gram_size")
     # An edit destroys at most as many grams as a gram has words.
     enough_votes = F.size("votes") >= length - size + 1 - size * F.col("edits")
-    span = F.sort_array(F.flatten(F.transform("votes", numbered)))
-    seen = F.col("seen")
-    each_once = F.filter(seen, lambda item, index: ~item.eqNullSafe(F.get(seen, index - 1)))
-    start, end = F.array_min("span.at"), F.array_max("span.at") + 1
-    distance = F.levenshtein(_spelled(words), _spelled(F.col("wording")))
-    score = 1 - distance / F.greatest(F.size(words), length)
-    phrase = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
-    match = F.struct(start.alias("start"), end.alias("end"), "label", score.alias("score"))
     return (
         bands.join(F.broadcast(templates), "template")
         .where(enough_votes)
-        .withColumn("seen", computed_once(span))
-        .withColumn("span", computed_once(each_once))
-        .where(F.forall("required", lambda part: F.contains(phrase, part)))
-        .select("row_key", computed_once(match).alias("match"))
-        .where(F.round("match.score", 9) >= min_score)
+        .select("row_key", "label", F.inline(stretches("votes", "wording", "required")))
+        .select("row_key", F.struct("start", "end", "label", "score").alias("match"))
     )
 
 
@@ -167,7 +167,7 @@ def scan_licenses(
     are read. An empty table gives an empty one.
     """
     table = _template_table(docs.sparkSession, templates, gram_words, min_score)
-    sizes = sorted({min(len(template.words), gram_words) for template in templates})
+    sizes = sorted({_gram_size(len(each.words), gram_words, min_score) for each in templates})
     votes = spill(_votes(docs, table, sizes))
     is_vote = F.col("template").isNotNull()
     matches = (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from cabstand.llm.license_templates import NOTICES, Template
@@ -19,6 +21,16 @@ _CASES = {
         " ".join([*_MIT[:15], "x", "y", "z", *_MIT[15:35], *_MIT[37:]]),
         [(0, _LENGTH + 1, "mit", 1 - 5 / (_LENGTH + 1))],
     ),
+    "as many words inserted as allowed": (
+        " ".join(["before", *_MIT[:25], *["x"] * 12, *_MIT[25:], "after"]),
+        [(1, _LENGTH + 13, "mit", 1 - 12 / (_LENGTH + 12))],
+    ),
+    "one word too many inserted": (" ".join([*_MIT[:25], *["x"] * 13, *_MIT[25:]]), []),
+    "shortened and followed by a word": (
+        "under the Apache License 2.0 today",
+        [(0, 6, "apache-2.0", 1 - 1 / 7)],
+    ),
+    "short notice split in the middle": ("under the new MIT License", [(0, 5, "mit", 0.8)]),
     "second word replaced": (
         " ".join([_MIT[0], "was", *_MIT[2:]]),
         [(0, _LENGTH, "mit", 1 - 1 / _LENGTH)],
@@ -56,6 +68,42 @@ def test_matches(scanned, doc_id, case):
         assert_same_rows(matches, _CASES[case][1])
 
 
+def _plain_matches(words):
+    candidates, matches = [], []
+    for start in range(len(words)):
+        row = list(range(_LENGTH + 1))
+        for size, word in enumerate(words[start:], 1):
+            above, row = row, [size]
+            for place, own in enumerate(_MIT):
+                row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (word != own)))
+            if "without restriction" in " ".join(words[start : start + size]):
+                candidates.append((row[-1] / max(size, _LENGTH), start, start + size))
+    for loss, start, end in sorted(candidates, key=lambda each: (*each[:2], -each[2])):
+        if loss <= 0.2 and all(end <= match[0] or match[1] <= start for match in matches):
+            matches.append((start, end, "mit", 1 - loss))
+    return matches
+
+
+def test_matches_are_those_of_scoring_every_stretch(spark):
+    chance = random.Random(0)
+
+    def edited():
+        words = list(_MIT)
+        for _ in range(chance.randint(0, 8)):
+            at = chance.randrange(len(words))
+            words[at : at + chance.randint(0, 2)] = ["x"] * chance.choice([0, 1, 1, 2, 9])
+        return words + ["y"] * chance.randint(0, 3)
+
+    texts = [edited() + edited() for _ in range(40)]
+
+    found = scan_licenses(documents(spark, numbered(map(" ".join, texts))), [NOTICES[1]])
+
+    assert_same_rows(
+        [(row.row_key.doc_id, *match) for row in found.collect() for match in row.matches],
+        [(doc_id, *match) for doc_id, words in enumerate(texts) for match in _plain_matches(words)],
+    )
+
+
 def test_odd_rows_keep_their_place(scanned):
     odd = [(key.doc_id, *rest) for key, *rest in scanned if key.doc_id not in range(len(_CASES))]
 
