@@ -17,7 +17,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.functions.numbers import or_zero
 from cabstand.llm.binomial import upper_bound
 from cabstand.llm.corpus import row_key, without
 from cabstand.llm.texts import map_texts
@@ -163,23 +162,26 @@ class Thresholds:
 
     ``strata`` has for each stratum the ``level`` by which cutoffs are relaxed (0: not at all,
     50: nothing is rejected), its ``holdout_size`` and the proven ``false_rejection_bound``.
+    Strata with too few labels, or none, share the three values of their ``pool``.
     """
 
     rules: Mapping[str, Column]
     cutoffs: list[int]
     strata: DataFrame
+    pool: tuple[int, int, float]
 
     def judge(self, measured: DataFrame) -> DataFrame:
         """Add ``kept`` and the stratum's ``false_rejection_bound`` to measured texts."""
         severity = _severity(_steps(self.rules), self.cutoffs)
-        passes = severity <= F.coalesce("level", F.lit(_LEVELS))
+        level, _, bound = map(F.lit, self.pool)
+        passes = severity <= F.coalesce("level", level)
         return (
             Lookup(self.strata)
             .attach(measured, {"stratum": F.col("stratum")})
             .select(
                 *measured.columns,
                 (~F.col("base_failed") & passes).alias("kept"),
-                or_zero("false_rejection_bound").alias("false_rejection_bound"),
+                F.coalesce("false_rejection_bound", bound).alias("false_rejection_bound"),
             )
         )
 
@@ -195,6 +197,9 @@ def calibrate(
     The guarantee covers all rules together, among documents that pass the base check, and holds
     for all strata at once by Bonferroni's correction. Copies of a text count once, as they are no
     independent evidence. Null labels are ignored; a text labelled both ways counts as good.
+
+    Strata whose holdout is too small for any proof are tested as one pool. Its bound holds for
+    their documents together, not for each of these strata.
     """
     rules = rules or default_rules()
     verdicts = labels.select("doc_id", (F.col("quality").cast("int") > 0).alias("good")).dropna()
@@ -212,15 +217,25 @@ def calibrate(
         .groupBy("stratum", _severity(F.col("steps"), cutoffs).alias("severity"))
         .count()
         .groupBy("stratum")
-        .agg(F.map_from_entries(F.collect_list(F.struct("severity", "count"))).alias("good"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("severity", "count"))).alias("good"),
+            F.sum("count").alias("size"),
+        )
     )
-    error = (1 - risk.confidence) / max(holdouts.count(), 1)
+    # Only sizes decide what is pooled, so the choice tells nothing about the tests' outcomes.
+    doubt = 1 - risk.confidence
+    is_enough = F.pow(F.lit(1 - risk.false_rejection), "size") <= doubt / max(holdouts.count(), 1)
+    too_few = holdouts.where(~is_enough).select(F.explode("good"))
+    pooled = dict(too_few.groupBy("key").sum("value").collect())
+    error = doubt / max(holdouts.where(is_enough).count() + bool(pooled), 1)
+    pool = strictest_safe_level(pooled, risk.false_rejection, error)
     certify = F.udf(
-        lambda good: strictest_safe_level(good, risk.false_rejection, error),
+        lambda good: strictest_safe_level(good, risk.false_rejection, error) if good else pool,
         "level int, holdout_size bigint, false_rejection_bound double",
     )
-    strata = holdouts.select("stratum", certify("good").alias("test")).select("stratum", "test.*")
-    return Thresholds(rules, cutoffs, strata)
+    test = certify(F.when(is_enough, F.col("good")))
+    strata = holdouts.select("stratum", test.alias("test")).select("stratum", "test.*")
+    return Thresholds(rules, cutoffs, strata, pool)
 
 
 def assess_quality(
@@ -229,8 +244,10 @@ def assess_quality(
     """For each row of ``docs`` its counts, ``base_failed`` and whether it is ``kept``.
 
     Null and empty texts have no words and fail the base check; long ones count in full. Null is
-    a stratum like any other. A stratum with too few labels for a proof, about a hundred good
-    ones in the holdout, loses nothing beyond the base check. A score equal to its cutoff passes.
+    a stratum like any other. Strata with too few labels for a proof, about a hundred good ones in
+    the holdout, are pooled; if the pool has too few as well, they lose nothing beyond the base
+    check. A score equal to its cutoff passes.
+
     Rows without an id are judged but have no label, and repeated rows get the same verdict.
     Only ``doc_id``, ``text`` and the stratum are read. An empty table gives an empty one.
     """

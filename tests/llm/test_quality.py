@@ -96,6 +96,23 @@ def test_each_stratum_gets_the_cutoffs_that_its_holdout_allows(spark):
     assert strata["plain"].false_rejection_bound == pytest.approx(corrected)
 
 
+def test_strata_with_too_few_labels_are_judged_as_one_pool(spark):
+    langs = ["en"] * 300 + ["de", "fr", "es"] * 60
+    good = [(seed, prose(seed), lang, "a", 1) for seed, lang in enumerate(langs)]
+    junk_langs = ["en", "de", "fr", "es"] * 20 + ["unlabelled"]
+    junk = [(seed, _junk(seed), lang, "a", 1) for seed, lang in enumerate(junk_langs, 1_000)]
+    labels = [(row[0], 1) for row in good] + [(row[0], 0) for row in junk[:-1]]
+    measured = spill(quality.measure_texts(documents(spark, good + junk)))
+
+    thresholds = quality.calibrate(measured, _labels(spark, labels))
+
+    kept = thresholds.judge(measured).where("kept").select("row_key.doc_id")
+    assert_same_rows(kept, [row[:1] for row in good])
+    (pool,) = thresholds.strata.where("stratum.name != 'en'").drop("stratum").distinct().collect()
+    assert 60 < pool.holdout_size < 180
+    assert pool.false_rejection_bound == pytest.approx(upper_bound(0, pool.holdout_size, 0.05 / 2))
+
+
 def test_stuttering_texts_go_once_the_labels_show_them_to_be_bad(spark):
     # Deliberately corrupted for the test: every word is said twice, which repeats no window.
     stutters = [" ".join(f"{word} {word}" for word in prose(seed).split()) for seed in range(40)]
