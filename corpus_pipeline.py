@@ -60,9 +60,10 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place all tokens in sequences of 2048 and return one row for each piece of a document.
 
+    Each piece carries its token ``ids``, so the result alone is enough to assemble the sequences.
     A null or empty text is its end token alone. Rows with a null or repeated id are all packed.
     """
-    return pack_documents(tokenize(docs), capacity=2048, keep_ids=False)
+    return pack_documents(tokenize(docs), capacity=2048)
 
 
 STAGES = [

@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from cabstand.llm.corpus import DOCUMENT_COLUMNS
+from cabstand.llm.packing import assemble_sequences
 from cabstand.llm.tokens import tokenize
 from cabstand.session import small_table, spill
 from tests.comparing import assert_same_rows
@@ -59,6 +60,18 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus, tmp_pa
     assert sum(piece.length for piece in pieces) == sum(tokens for _, tokens in ids)
 
 
+def test_the_stored_pieces_are_enough_to_assemble_the_sequences(spark, corpus):
+    docs = documents(spark, _CLEAN)
+
+    pieces = spill(corpus_pipeline.pack(spark, docs, corpus))
+
+    sequences = dict(assemble_sequences(pieces).select("sequence_id", "ids").collect())
+    rebuilt = {row[0]: b"" for row in _CLEAN}
+    for piece in pieces.orderBy("start").collect():
+        rebuilt[piece.doc_id] += sequences[piece.sequence_id][4 * piece.offset :][: len(piece.ids)]
+    assert rebuilt == dict(tokenize(docs).select("doc_id", "ids").collect())
+
+
 @pytest.mark.parametrize(
     ("name", "rows_left"),
     list(zip(dict(corpus_pipeline.STAGES), [5, 6, 10, 10, 10], strict=True)),
