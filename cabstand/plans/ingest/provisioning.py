@@ -8,13 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.functions.numbers import or_zero
 from cabstand.operators.lookup import Lookup
 from cabstand.operators.stacking import stack
 from cabstand.plans.ingest.loading import OnLoaded, classify_lines, hand_over
 from cabstand.plans.store.trip_store import split_locations
 from cabstand.plans.zones.directory import ZoneIds
 from cabstand.schemas import TRIP_COLUMNS
-from cabstand.session import pin_and_measure, small_table, spill
+from cabstand.session import core_count, pin, pin_and_measure, small_table, spill
 from cabstand.sources.database import Database
 from cabstand.sources.paths import Location
 from cabstand.sources.stage import Stage
@@ -22,19 +23,6 @@ from cabstand.sources.zone_files import read_lookup_csv
 
 _log = logging.getLogger(__name__)
 
-_ZONE_CONTENTS = """
-SELECT locationid, max(zone_name), sum(pickups), sum(dropoffs), sum(fares), max(last_pickup)
-FROM (
-    SELECT pulocationid AS locationid, NULL AS zone_name, count(*) AS pickups, 0 AS dropoffs,
-        sum(fare_amount) AS fares, max(pickup_datetime) AS last_pickup
-    FROM trip GROUP BY pulocationid
-    UNION ALL SELECT dolocationid, NULL, 0, count(*), NULL, NULL FROM trip GROUP BY dolocationid
-    UNION ALL SELECT locationid, zone_name, 0, 0, NULL, NULL FROM location
-    UNION ALL SELECT NULL, NULL, 0, 0, NULL, NULL
-) AS contents
-GROUP BY locationid
-"""
-
 
 @dataclass(frozen=True)
 class Provisioning:
@@ -77,16 +65,26 @@ def load_into_database(
 
 def zone_contents(spark: SparkSession, database: Database) -> DataFrame:
     """Pickups, drop-offs, fares and the last pickup of each location, and of the null zone."""
-    rows = [
-        (zone_id, name, int(pickups), int(dropoffs), fares, last and str(last))
-        for zone_id, name, pickups, dropoffs, fares, last in database.select(_ZONE_CONTENTS)
-    ]
-    schema = (
-        "locationid bigint, zone_name string, num_pickups bigint, num_dropoffs bigint, "
-        "total_fare double, last_pickup string"
+    is_pickup = F.col("end") == 0
+    ends = F.posexplode(F.array("pulocationid", "dolocationid")).alias("end", "zone")
+    totals = (
+        database.read_trips(spark, core_count(spark))
+        .select("fare_amount", "pickup_datetime", ends)
+        .groupBy("zone")
+        .agg(
+            F.count_if(is_pickup).alias("num_pickups"),
+            F.count_if(~is_pickup).alias("num_dropoffs"),
+            F.sum(F.when(is_pickup, F.col("fare_amount"))).alias("total_fare"),
+            F.max(F.when(is_pickup, F.col("pickup_datetime"))).alias("last_pickup"),
+        )
+    )
+    names = [*database.select("SELECT locationid, zone_name FROM location"), (None, None)]
+    return pin(
+        small_table(spark, names, "locationid bigint, zone_name string")
+        .join(totals, F.col("locationid").eqNullSafe(F.col("zone")), "left")
+        .withColumns({name: or_zero(name) for name in ("num_pickups", "num_dropoffs")})
+        .drop("zone")
     )
-    last_pickup = F.col("last_pickup").cast("timestamp_ntz")
-    return small_table(spark, rows, schema).withColumn("last_pickup", last_pickup)
 
 
 def provision_database(

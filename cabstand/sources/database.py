@@ -19,8 +19,10 @@ from typing import Any
 
 import pyarrow
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cabstand.schemas import MAX_LOCATION_TEXT, TIME_COLUMNS, TRIP_COLUMNS
 
@@ -31,6 +33,11 @@ BulkWriter = Callable[[Any, str, pyarrow.RecordBatch], object]
 
 # The fewest parameters per statement that a common database allows.
 _VALUES_PER_INSERT = 999
+_ROWS_PER_FETCH = 10_000
+_FETCHED_TRIP = (
+    "trip_distance double, fare_amount double, passenger_count int, pulocationid bigint, "
+    "dolocationid bigint, pickup_datetime string, dropoff_datetime string"
+)
 _TEXT = f"VARCHAR({MAX_LOCATION_TEXT})"
 _TABLES = {
     "location": (
@@ -76,6 +83,9 @@ class Database:
 
     ``bulk_writer(cursor, table, batch)`` may send Arrow batches by the database's own bulk
     protocol. Without it, they go as multi-row inserts.
+
+    ``range_key`` is an integer expression, never null, by whose ranges tasks read the trips back.
+    A row number suits best; the default works in any database.
     """
 
     connect: Callable[[], Any]
@@ -84,17 +94,19 @@ class Database:
     seconds_per_file: float = 30.0
     session_statements: tuple[str, ...] = ()
     bulk_writer: BulkWriter | None = None
+    range_key: str = "coalesce(pulocationid, 0)"
 
     @classmethod
     def of(cls, module_name: str, target: str, seconds_per_file: float = 30.0) -> Database:
         """The database that a DB-API module reaches by the connection string ``target``."""
         module = import_module(module_name)
-        connect, statements = partial(module.connect, target), ()
+        connect, statements, key = partial(module.connect, target), (), cls.range_key
         if module_name == "sqlite3":
             connect = partial(connect, timeout=seconds_per_file, isolation_level="IMMEDIATE")
-            statements = ("PRAGMA foreign_keys = ON",)
+            statements, key = ("PRAGMA foreign_keys = ON",), "rowid"
         placeholder = "?" if module.paramstyle == "qmark" else "%s"
-        return cls(connect, placeholder, (module.OperationalError,), seconds_per_file, statements)
+        errors = (module.OperationalError,)
+        return cls(connect, placeholder, errors, seconds_per_file, statements, range_key=key)
 
     def create_tables(self) -> None:
         """Create the location, trip and receipt tables where they are absent."""
@@ -116,6 +128,32 @@ class Database:
             self._run(cursor, query)
             return cursor.fetchall()
 
+    def read_trips(self, spark: SparkSession, parts: int) -> DataFrame:
+        """The trip table, of which each of ``parts`` tasks streams one range of ``range_key``."""
+        key, schema = self.range_key, StructType.fromDDL(_FETCHED_TRIP)
+        first, last = (
+            self.select(f"SELECT {end}({key}) FROM trip")[0][0] or 0 for end in ("min", "max")
+        )
+        width = (last - first) // parts + 1
+        query = f"SELECT {', '.join(schema.names)} FROM trip WHERE {key} BETWEEN ? AND ?"
+        fields = to_arrow_schema(schema)
+
+        def fetch(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
+            for part in chain.from_iterable(batch["id"].to_pylist() for batch in batches):
+                start = first + part * width
+                with self._transaction() as (_, cursor):
+                    self._run(cursor, query, start, min(start + width - 1, last))
+                    while rows := cursor.fetchmany(_ROWS_PER_FETCH):
+                        columns = dict(zip(fields.names, zip(*rows), strict=True))
+                        columns |= {name: list(map(str, columns[name])) for name in TIME_COLUMNS}
+                        yield pyarrow.RecordBatch.from_pydict(columns, fields)
+
+        return (
+            spark.range(parts, numPartitions=parts)
+            .mapInArrow(fetch, schema)
+            .withColumns({name: F.col(name).cast("timestamp_ntz") for name in TIME_COLUMNS})
+        )
+
     def load(self, lines: DataFrame) -> DataFrame:
         """Send the ``lines`` that are ``loadable``, in one transaction for each ``stage_file``.
 

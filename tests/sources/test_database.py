@@ -13,6 +13,7 @@ from cabstand.plans.ingest.provisioning import (
     load_into_database,
     prepare_database,
     provision_database,
+    zone_contents,
 )
 from cabstand.session import small_table
 from cabstand.sources.database import Database
@@ -47,6 +48,28 @@ def test_files_of_one_and_of_several_batches_are_loaded_once(configure, database
     assert_same_rows(database.select("SELECT fare_amount FROM trip"), _FARES)
 
 
+@pytest.mark.parametrize("by_row_number", [True, False])
+def test_the_zone_report_reads_the_trips_inside_tasks(
+    spark, database, lines, zone_ids, by_row_number
+):
+    def hide_fares(action, table, column, *_):
+        return sqlite3.SQLITE_DENY if column == "fare_amount" else sqlite3.SQLITE_OK
+
+    def connect():
+        connection = database.connect()
+        if TaskContext.get() is None:
+            connection.set_authorizer(hide_fares)
+        return connection
+
+    load_into_database(lines, zone_ids, database)
+    guarded = replace(database, connect=connect) if by_row_number else Database(connect)
+
+    zones = zone_contents(spark, guarded).drop("zone_name")
+
+    used = [(1, 12, 0, 66.0, at("2023-01-10 08:00")), (2, 0, 12, None, None)]
+    assert_same_rows(zones, [*used, (3, 0, 0, None, None), (None, 0, 0, None, None)])
+
+
 def test_a_file_that_differs_from_its_loaded_namesake_is_reported(database, lines, zone_ids):
     load_into_database(lines, zone_ids, database)
 
